@@ -17,6 +17,7 @@ from touchtally.functions.exact import (
 from touchtally.functions.measures import mean_cents, retally, retally_with_reach, stddev_cents
 from touchtally.functions.scoring import confidence_level
 from touchtally.operators.timeline import FREQUENCY, WINDOW_DAYS, frequency_tallies, window_tallies
+from touchtally.scale.skew import first_per_key
 from touchtally.storage.workspace import materialize
 
 # The fewest contacts on which a frequency is reported: overall, and for one channel.
@@ -182,14 +183,9 @@ def contacts_above_recommendation(deployments: DataFrame, min_sample: int = MIN_
     peaks = per_client.withColumn("peaking_client", F.when(at_peak, F.col("client_id")))
     histogram = materialize(retally(peaks, [*keys, FREQUENCY], F.count("peaking_client").alias("clients")))
 
-    best_first = Window.partitionBy("channel").orderBy(mean_cents().desc_nulls_last(), FREQUENCY)
-    recommended = (
-        retally(histogram, ["channel", FREQUENCY])
-        .filter(F.col("contacts") >= min_sample)
-        .withColumn("place", F.row_number().over(best_first))
-        .filter(F.col("place") == 1)
-        .select(F.col("channel").alias("advised_channel"), F.col(FREQUENCY).alias("recommended_contacts"))
-    )
+    candidates = retally(histogram, ["channel", FREQUENCY]).filter(F.col("contacts") >= min_sample)
+    best = first_per_key(candidates, ["channel"], [mean_cents().desc_nulls_last(), F.asc(FREQUENCY)])
+    recommended = best.select("channel", FREQUENCY).toDF("advised_channel", "recommended_contacts")
 
     def excess(measure: str) -> Column:
         return F.sum(F.when(F.col(FREQUENCY) > F.col("recommended_contacts"), F.col(measure)).otherwise(0))

@@ -88,6 +88,15 @@ def salted_join(
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """The first row of each key in ``order``.
+
+    This needs no salt: Spark applies the limit on the map side too, so each task sends one row per key.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_place", place).filter(F.col("_place") == 1).drop("_place")
+
+
 def flag_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], flag: str) -> DataFrame:
     """Keep all rows and add the column ``flag``, true on the first row of each key in ``order``.
 
