@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from touchtally.functions.exact import ratio
 from touchtally.operators.timeline import FREQUENCY_DAYS, client_days, client_timeline, of_known_clients
 from touchtally.period import Period
-from touchtally.scale.bounded import collect_at_most, local_frame
+from touchtally.scale.bounded import Vocabulary
 from touchtally.storage.workspace import materialize
 
 MAX_CAMPAIGNS = 10_000
@@ -114,13 +114,10 @@ def campaign_audience_overlap(deployments: DataFrame, collision_days: int = 7) -
     adds up the bits of its clients; a pair first appears as a finished count.
     """
     known = deployments.dropna(subset=["client_id", "campaign_id"])
-    listed = collect_at_most(known.select("campaign_id").distinct(), MAX_CAMPAIGNS, "campaigns")
-    numbered = enumerate(sorted(row.campaign_id for row in listed))
-    catalog = F.broadcast(local_frame(deployments.sparkSession, numbered, "number int, campaign_id string"))
-
-    touches = client_days(known.join(catalog, "campaign_id"), by=["number"])
-    counts = materialize(_count_bits(_campaign_sets(touches, len(listed) // WORD_BITS + 1, collision_days)))
-    audiences = counts.filter(F.col("other") == F.col("number")).join(catalog, "number")
+    catalog = Vocabulary(known, "campaign_id", MAX_CAMPAIGNS)
+    touches = client_days(catalog.encode(known), by=["number"])
+    counts = materialize(_count_bits(_campaign_sets(touches, len(catalog) // WORD_BITS + 1, collision_days)))
+    audiences = catalog.decode(counts.filter(F.col("other") == F.col("number")))
 
     def audience(key: str, side: str) -> DataFrame:
         return audiences.select("number", "campaign_id", "shared_clients").toDF(

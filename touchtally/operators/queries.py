@@ -26,7 +26,7 @@ from touchtally.operators import (
 from touchtally.period import ANALYSIS_DATE, LOOKBACK_MONTHS, Period, add_months
 from touchtally.sources.tables import read_table, recent_deployments
 from touchtally.storage.sinks import publish_view, replace_folder
-from touchtally.storage.workspace import new_folder
+from touchtally.storage.workspace import output_path
 
 
 def _last_548_days(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
@@ -38,8 +38,7 @@ def _feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
 
 
 def _store(report: DataFrame, output_dir: str | None, name: str, single_file: bool) -> DataFrame:
-    output_dir = output_dir or new_folder(report.sparkSession, "reports")
-    return replace_folder(report, f"{output_dir}/{name}", single_file)
+    return replace_folder(report, output_path(report.sparkSession, output_dir, name), single_file)
 
 
 # Reports that are published as views, and the closing reports drawn from them.

@@ -1,5 +1,7 @@
 """Small file operations on the file system that Spark itself uses for a path (HDFS, S3, local)."""
 
+import json
+
 from pyspark.sql import SparkSession
 
 
@@ -43,6 +45,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def read_json(spark: SparkSession, path: str) -> dict:
+    """The content of a small JSON file."""
+    return json.loads(read_text(spark, path))
+
+
+def write_json(spark: SparkSession, path: str, content: dict) -> None:
+    """Write a small JSON file, replacing an earlier one."""
+    write_text(spark, path, json.dumps(content, indent=2, ensure_ascii=False))
+
+
 class OwnFolder:
     """A folder made by this run. It cannot be built on an existing path, so removing it is safe."""
 

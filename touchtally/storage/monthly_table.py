@@ -39,7 +39,7 @@ class MonthlyTable:
             return
         staged = files.OwnFolder(self.spark, f"{self.path}/_staging/{uuid.uuid4().hex}")
         sinks.replace_partitioned(sinks.gather_months(rows), staged.path, ["year_month"])
-        files.write_text(self.spark, self._note, json.dumps({"staged": staged.path, "months": list(months)}))
+        files.write_json(self.spark, self._note, {"staged": staged.path, "months": list(months)})
         self.recover()
         staged.remove()
 
@@ -54,13 +54,13 @@ class MonthlyTable:
             if not files.exists(self.spark, sinks.month_folder(pending["staged"], month)):
                 no_rows = local_frame(self.spark, [], self.schema).drop("year_month")
                 sinks.replace_folder(no_rows, sinks.month_folder(self.path, month))
-        files.write_text(self.spark, self._note, "{}")
+        files.write_json(self.spark, self._note, {})
 
     def _pending_rewrite(self) -> dict:
         if not files.exists(self.spark, self._note):
             return {}
         try:
-            return json.loads(files.read_text(self.spark, self._note))
+            return files.read_json(self.spark, self._note)
         except json.JSONDecodeError:
             # The note is only ever written while the table is whole, so a torn one leaves nothing to do.
             return {}

@@ -25,6 +25,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/touchtally/{label}-{uuid.uuid4().hex}"
 
 
+def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    """Where to store a result: under the caller's folder, or else in a new one."""
+    return f"{output_dir or new_folder(spark, 'output')}/{name}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute a result once and continue from a Parquet copy that lasts until the application ends.
 
