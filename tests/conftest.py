@@ -6,7 +6,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests import messy_data
+from tests.builders import write_tables
 from touchtally.scale.skew import HEAVY_KEY_ROWS_SETTING
+from touchtally.session import RECOMMENDED_SETTINGS
 
 
 @pytest.fixture(scope="session")
@@ -14,6 +17,7 @@ def spark(tmp_path_factory):
     # A zone with daylight saving time, so that any dependence on the session zone shows.
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=RECOMMENDED_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         .config("spark.sql.session.timeZone", "America/Toronto")
@@ -31,6 +35,16 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def messy_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("messy"), **messy_data.tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Take the paths meant for large inputs: keys are heavy from 20 rows and nothing is broadcast."""

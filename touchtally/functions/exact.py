@@ -1,7 +1,7 @@
 """Arithmetic whose result does not depend on how the rows are partitioned.
 
-Money is summed as whole cents and rounding is done on the integer numerator and denominator, so
-a rate that lies exactly on a half is rounded away from zero on every run and on every cluster.
+Money is summed as whole cents, and a rounded figure comes from a single division of two integers.
+So a rate that lies exactly on a half is rounded away from zero on every run and on every cluster.
 """
 
 from pyspark.sql import Column
@@ -46,20 +46,21 @@ def percent(part: Operand, whole: Operand) -> Column:
 
 
 def nearest_integer(numerator: Operand, denominator: Operand) -> Column:
-    """The integer nearest to a quotient of integers, halves away from zero; null if dividing by 0."""
-    top, bottom = wide(numerator), wide(denominator)
-    nudged = top * 2 + F.when(top < 0, -F.abs(bottom)).otherwise(F.abs(bottom))
-    return F.call_function("div", nudged, F.when(bottom != 0, bottom * 2))
+    """The whole number nearest to a quotient of integers, halves away from zero; null if dividing by 0.
 
+    While the numerator is below 2**52, the division gives a half exactly when the fraction is one.
+    """
+    return F.round(ratio(numerator, denominator))
 
-def rounded_ratio(numerator: Operand, denominator: Operand, digits: int = 2) -> Column:
+
+def rounded_ratio(numerator: Operand, denominator: Operand, digits: int) -> Column:
     """A quotient of integers, rounded half away from zero."""
-    return nearest_integer(wide(numerator) * 10**digits, denominator) / 10**digits
+    return nearest_integer(as_column(numerator) * 10**digits, denominator) / 10**digits
 
 
 def rounded_percent(part: Operand, whole: Operand) -> Column:
     """A percentage of integers, rounded half away from zero to two decimals."""
-    return rounded_ratio(wide(part) * 100, whole)
+    return nearest_integer(as_column(part) * 10_000, whole) / 100
 
 
 def rounded_money(cents: Operand, shares: Operand) -> Column:
@@ -69,6 +70,6 @@ def rounded_money(cents: Operand, shares: Operand) -> Column:
 
 def sample_stddev(count: Operand, total: Operand, total_of_squares: Operand) -> Column:
     """The sample standard deviation of integers from their exact sums; null below two values."""
-    n = wide(count)
-    spread = n * wide(total_of_squares) - wide(total) * wide(total)
-    return F.sqrt(ratio(spread.cast("double"), (n * (n - 1)).cast("double")))
+    n, summed = wide(count), wide(total)
+    spread = n * as_column(total_of_squares) - summed * summed
+    return F.sqrt(ratio(spread.cast("double"), n * (n - 1)))

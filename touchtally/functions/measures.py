@@ -11,44 +11,41 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchtally.functions.exact import Operand, ratio, sample_stddev, to_cents, wide
+from touchtally.functions.exact import Operand, ratio, sample_stddev, to_cents
 
 OUTCOMES = ("response", "conversion")
 
+MEASURES = {
+    "contacts": "count(*)",
+    "identified_contacts": "count(tactic_id)",
+    # Dirty flags such as 2 or -1 enter the flag sums as stored, but are not counted as outcomes.
+    "responses": "count_if(response_flag = 1)",
+    "response_sum": "sum(response_flag)",
+    "response_values": "count(response_flag)",
+    "conversions": "count_if(conversion_flag = 1)",
+    "conversion_sum": "sum(conversion_flag)",
+    "conversion_values": "count(conversion_flag)",
+    "cents": "sum(cents)",
+    "revenue_values": "count(cents)",
+    # Most contacts earn nothing; leaving them out spares the slow decimal arithmetic.
+    "cents_squared": "sum(cast(nullif(cents, 0) AS decimal(19, 0)) * cents)",
+}
+
 
 def days_to(outcome: str) -> Column:
     """Days from a contact to its response or conversion; null unless that flag is 1."""
     return F.when(F.col(f"{outcome}_flag") == 1, F.datediff(f"{outcome}_date", "deployment_date"))
 
 
-def _measures() -> dict[str, Column]:
-    cents = to_cents("revenue")
-    return {
-        "contacts": F.count("*"),
-        "identified_contacts": F.count("tactic_id"),
-        # Dirty flags such as 2 or -1 enter the flag sums as stored, but are not counted as outcomes.
-        "responses": F.count_if(F.col("response_flag") == 1),
-        "response_sum": F.sum("response_flag"),
-        "response_values": F.count("response_flag"),
-        "conversions": F.count_if(F.col("conversion_flag") == 1),
-        "conversion_sum": F.sum("conversion_flag"),
-        "conversion_values": F.count("conversion_flag"),
-        "cents": F.sum(cents),
-        "revenue_values": F.count("revenue"),
-        # Most contacts earn nothing; leaving them out spares the slow wide arithmetic.
-        "cents_squared": F.sum(F.when(cents != 0, wide(cents) * wide(cents))),
-    }
-
-
 def tally(deployments: DataFrame, keys: Sequence[Operand], *extra: Column) -> DataFrame:
     """One row per group of deployments with every additive measure and any ``extra`` aggregates."""
-    measures = [measure.alias(name) for name, measure in _measures().items()]
-    return deployments.groupBy(*keys).agg(*measures, *extra)
+    measures = [F.expr(f"{aggregate} AS {name}") for name, aggregate in MEASURES.items()]
+    return deployments.withColumn("cents", to_cents("revenue")).groupBy(*keys).agg(*measures, *extra)
 
 
 def retally(tallies: DataFrame, keys: Sequence[Operand], *extra: Column) -> DataFrame:
     """Add the rows of an earlier tally up to coarser groups."""
-    return tallies.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in _measures()], *extra)
+    return tallies.groupBy(*keys).agg(*[F.expr(f"sum({name}) AS {name}") for name in MEASURES], *extra)
 
 
 def retally_with_reach(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:

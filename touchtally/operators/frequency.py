@@ -12,7 +12,6 @@ from touchtally.functions.exact import (
     rounded_percent,
     to_money,
     to_money_or_zero,
-    wide,
 )
 from touchtally.functions.measures import mean_cents, retally, retally_with_reach, stddev_cents
 from touchtally.functions.scoring import confidence_level
@@ -107,8 +106,8 @@ def optimal_frequency(deployments: DataFrame, min_sample: int = MIN_CHANNEL_SAMP
     # Both conversion rates over a common denominator, which keeps the lift a ratio of integers.
     compared = groups.withColumns(
         {
-            "own": wide("conversion_sum") * _at_baseline("conversion_values"),
-            "baseline": wide("conversion_values") * _at_baseline("conversion_sum"),
+            "own": F.col("conversion_sum").cast("double") * _at_baseline("conversion_values"),
+            "baseline": F.col("conversion_values").cast("double") * _at_baseline("conversion_sum"),
         }
     )
     by_revenue = Window.partitionBy("channel").orderBy(mean_cents().desc_nulls_last())

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from touchtally.functions.exact import rounded_percent
 from touchtally.functions.measures import OUTCOMES
+from touchtally.scale.skew import salted_join
 from touchtally.schema import DEPLOYMENTS
+from touchtally.storage.workspace import materialize
 
 
 def _count_each(rows: DataFrame, conditions: dict[str, Column], label: str, count: str) -> DataFrame:
@@ -24,16 +26,17 @@ def null_profile(table: DataFrame) -> DataFrame:
 
 
 def duplicate_tactics(deployments: DataFrame) -> DataFrame:
-    """Tactic ids that occur more than once. One version means exact copies; more mean a conflict."""
-    versions = deployments.filter(F.col("tactic_id").isNotNull()).groupBy(*DEPLOYMENTS.names).count()
-    return (
-        versions.groupBy("tactic_id")
-        .agg(
-            F.sum("count").alias("copies"),
-            F.count("*").alias("versions"),
-            F.count_distinct("client_id").alias("clients"),
-        )
-        .filter(F.col("copies") > 1)
+    """Tactic ids that occur more than once. One version means exact copies; more mean a conflict.
+
+    The ids are counted on their own first, so that whole rows are compared only where an id repeats.
+    """
+    identified = deployments.filter(F.col("tactic_id").isNotNull())
+    repeated = materialize(identified.groupBy("tactic_id").count().filter("count > 1").select("tactic_id"))
+    versions = salted_join(identified, repeated, ["tactic_id"], "left_semi").groupBy(*DEPLOYMENTS.names).count()
+    return versions.groupBy("tactic_id").agg(
+        F.sum("count").alias("copies"),
+        F.count("*").alias("versions"),
+        F.count_distinct("client_id").alias("clients"),
     )
 
 

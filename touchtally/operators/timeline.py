@@ -86,22 +86,25 @@ def contact_frequency(deployments: DataFrame, window_days: Sequence[int] = WINDO
     contacts = with_ordered_slices(deployments.select(*CONTACT_COLUMNS), CLIENT_DAY, same_day_order)
     contacts = contacts.withColumn("day", F.unix_date("deployment_date"))
 
-    # A struct key matches null clients too, and lets the numbering reuse the join's partitioning.
-    piece = F.struct("client_id", "day", "slice").alias("piece")
-    in_sequence = Window.partitionBy("client_id").orderBy("day", "slice")
+    # The client as a key that is never null, so that the join can reuse the numbering's shuffle and sort.
+    client_key = F.coalesce(F.concat("client_id", F.lit(".")), F.lit("")).alias("client_key")
+    piece = ["client_key", "day", "slice"]
+    earlier = client_timeline().orderBy("day", "slice").rowsBetween(Window.unboundedPreceding, -1)
     pieces = tally(contacts, ["client_id", "day", "slice"]).select(
-        piece,
-        (F.sum("contacts").over(in_sequence) - F.col("contacts")).alias("earlier_contacts"),
-        (F.col("day") - F.lag("day").over(in_sequence)).alias("days_since_last_piece"),
+        client_key,
+        "day",
+        "slice",
+        F.zeroifnull(F.sum("contacts").over(earlier)).alias("earlier_contacts"),
+        F.max("day").over(earlier).alias("previous_day"),
         *[count.alias(name) for name, count in other_contacts(window_days).items()],
     )
 
-    place = F.row_number().over(Window.partitionBy("piece").orderBy(*same_day_order))
-    gap = F.when(F.col("place") == 1, F.col("days_since_last_piece")).otherwise(0)
+    place = F.row_number().over(Window.partitionBy(*piece).orderBy(*same_day_order))
+    gap = F.when(F.col("place") == 1, F.col("day") - F.col("previous_day")).otherwise(0)
     return (
-        contacts.select(piece, *CONTACT_COLUMNS)
-        .join(pieces, "piece", "left")
+        contacts.select("*", client_key)
         .withColumn("place", place)
+        .join(pieces.hint("merge"), piece, "left")
         .select(
             *CONTACT_COLUMNS,
             gap.alias("days_since_last_contact"),
