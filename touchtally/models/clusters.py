@@ -48,8 +48,7 @@ def _best_centres(clients: DataFrame, point: list[Column], clusters: int) -> lis
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     placed = clients.repartition(partitions, "client_id").sortWithinPartitions("client_id")
     with cached(placed.select(array_to_vector(F.array(*point)).alias("features"))) as points:
-        if not points.count():
-            return []
+        points.count()
         fits = [partial(KMeans(k=clusters, seed=seed, maxIter=100, tol=0.005).fit, points) for seed in SEEDS]
         best = min(run_together(spark, *fits), key=lambda model: model.summary.trainingCost)
     return sorted(np.round(best.clusterCenters(), 9).tolist())
@@ -57,7 +56,7 @@ def _best_centres(clients: DataFrame, point: list[Column], clusters: int) -> lis
 
 def _nearest(point: list[Column], centres: list[list[float]]) -> Column:
     distances = [sum((x - c) * (x - c) for x, c in zip(point, centre, strict=True)) for centre in centres]
-    to_centres = F.array(*distances).cast("array<double>")
+    to_centres = F.array(*distances)
     return (F.array_position(to_centres, F.array_min(to_centres)) - 1).cast("int")
 
 
@@ -71,7 +70,8 @@ def client_clusters(deployments: DataFrame, as_of: date, model_dir: str, cluster
     clients = materialize(described.select("client_id", F.col("contacts").alias("total_contacts"), *features))
     scaling = _scaling(clients, list(features))
     point = [_standardised(name, **moments) for name, moments in scaling.items()]
-    centres = _best_centres(clients, point, clusters)
+    clients_differ = any(moments["deviation"] for moments in scaling.values())
+    centres = _best_centres(clients, point, clusters) if clients_differ else [[0.0] * len(point)]
 
     members = clients.select("client_id", "total_contacts", _nearest(point, centres).alias("cluster_id"))
     sizes = dict(members.groupBy("cluster_id").count().collect())
