@@ -1,10 +1,16 @@
 """Campaign, audience and client reports, on cases worked out by hand."""
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests.builders import contact, day, frame, sale
-from tests.comparison import rows_of
+from tests.comparison import assert_matches_sql, rows_of
+from touchtally.definitions import definition
+from touchtally.functions import measures
 from touchtally.functions.scoring import SegmentRules
 from touchtally.operators import attribution, audience, campaigns, engagement, lifetime, summary, trends
-from touchtally.period import Period
+from touchtally.period import ANALYSIS_DATE, Period
+from touchtally.sources.tables import recent_deployments
 
 
 def test_the_two_editions_count_repeated_and_missing_ids_differently(spark):
@@ -87,3 +93,16 @@ def test_censored_clients_leave_the_curve_without_lowering_it(spark):
     rows = frame(spark, [sale("a", after=2), contact("b", 7), sale("c", after=5), sale("d", after=11)])
     result = lifetime.first_conversion_survival(rows, day(10)).drop("segment")
     assert rows_of(result) == [(2, 4, 1, 0, 0.75), (3, 3, 0, 1, 0.75), (5, 2, 1, 0, 0.375), (10, 1, 0, 1, 0.375)]
+
+
+def test_large_catalog_is_compared_in_several_passes(spark, messy_dir, as_if_large, monkeypatch):
+    monkeypatch.setattr(audience, "WORDS_PER_PASS", 1)
+    overlap = audience.campaign_audience_overlap(recent_deployments(spark, messy_dir, ANALYSIS_DATE))
+    assert_matches_sql(overlap, definition("campaign_audience_overlap"), messy_dir)
+
+
+def test_groups_that_share_a_fingerprint_fail_the_report(spark, monkeypatch):
+    monkeypatch.setattr(measures, "fingerprint", lambda keys: F.length("campaign_id"))
+    rows = frame(spark, [contact(campaign_id="x"), contact(campaign_id="y")])
+    with pytest.raises(Exception, match="share a fingerprint"):
+        campaigns.campaign_performance(rows).collect()

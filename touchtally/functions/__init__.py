@@ -1 +1 @@
-"""Column expressions shared by all jobs: exact money, dates, additive measures and client scoring."""
+"""Column expressions shared by all jobs: exact money, dates, keys, additive measures and client scoring."""

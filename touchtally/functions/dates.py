@@ -18,6 +18,11 @@ def month_start(day: Operand = "deployment_date") -> Column:
     return F.trunc(day, "month")
 
 
+def months_through(first: Operand, last: Operand) -> Column:
+    """The array of the first days of all months from one date's month to another's."""
+    return F.sequence(month_start(first), month_start(last), F.expr("INTERVAL 1 MONTH"))
+
+
 def months_apart(later: Operand, earlier: Operand) -> Column:
     """Calendar months from one date's month to another's."""
     return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)

@@ -6,12 +6,13 @@ the map side and a very large group costs no more to shuffle than a small one. C
 measures that a report does not use, together with the columns they would read.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchtally.functions.exact import Operand, ratio, sample_stddev, to_cents
+from touchtally.functions.keys import fingerprint
 
 OUTCOMES = ("response", "conversion")
 
@@ -43,6 +44,23 @@ def tally(deployments: DataFrame, keys: Sequence[Operand], *extra: Column) -> Da
     return deployments.withColumn("cents", to_cents("revenue")).groupBy(*keys).agg(*measures, *extra)
 
 
+def tally_with_distinct(
+    deployments: DataFrame, keys: Sequence[str], distinct: Mapping[str, str], *extra: Column
+) -> DataFrame:
+    """``tally`` for groups with long labels, plus exact distinct counts, given as name and counted column.
+
+    In a single aggregate, every id would be shuffled together with the labels and all running sums.
+    Here it travels with just a fingerprint of the labels, which halves the work. Should two groups
+    ever share a fingerprint, the query fails rather than miscounts.
+    """
+    group = fingerprint(keys).alias("_group")
+    counts = [F.count_distinct(column).alias(name) for name, column in distinct.items()]
+    sums = tally(deployments, keys, *extra).select("*", group)
+    is_unique = F.count("*").over(Window.partitionBy("_group")) == 1
+    checked = F.when(is_unique, F.col("_group")).otherwise(F.raise_error("two groups share a fingerprint"))
+    return sums.withColumn("_group", checked).join(deployments.groupBy(group).agg(*counts), "_group").drop("_group")
+
+
 def retally(tallies: DataFrame, keys: Sequence[Operand], *extra: Column) -> DataFrame:
     """Add the rows of an earlier tally up to coarser groups."""
     return tallies.groupBy(*keys).agg(*[F.expr(f"sum({name}) AS {name}") for name in MEASURES], *extra)

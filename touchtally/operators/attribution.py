@@ -1,14 +1,16 @@
 """Rule-based credit for conversions to the channels that led up to them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchtally.functions.exact import to_cents, to_money
+from touchtally.functions.exact import ratio, to_cents, to_money
 from touchtally.operators.timeline import client_timeline, of_known_clients
 
+MODELS = ("first_touch", "last_touch", "linear")
+
 
 def _journey_days(deployments: DataFrame) -> DataFrame:
-    """Per client, day and channel: the contacts made, and the conversions that happened on that day."""
+    """Per client, day and channel: a row for the contacts made, and one for the conversions that happened."""
     nothing = F.lit(0)
 
     def entry(day: Column, contacts: Column, conversions: Column, cents: Column) -> Column:
@@ -25,51 +27,54 @@ def _journey_days(deployments: DataFrame) -> DataFrame:
     return (
         deployments.select("client_id", "channel", F.inline(F.array(contact, conversion)))
         .filter(F.col("day").isNotNull())
-        .groupBy("client_id", "day", "channel")
+        .groupBy("client_id", "day", "channel", (F.col("contacts") > 0).alias("is_touch"))
         .agg(*[F.sum(name).alias(name) for name in ("contacts", "conversions", "cents")])
     )
 
 
-def _credited_touches(touches: Column) -> Column:
-    """For each model, the touches among which it splits a conversion."""
-
-    def of_day(day: Column) -> Column:
-        return F.filter(touches, lambda touch: touch.day == day)
-
-    models = {
-        "linear": touches,
-        "first_touch": of_day(F.array_min(touches.day)),
-        "last_touch": of_day(F.array_max(touches.day)),
-    }
-    return F.array(
-        *[F.struct(F.lit(model).alias("model"), chosen.alias("credited")) for model, chosen in models.items()]
-    )
+def _credit(model: str, amount: str, lookback_days: int) -> Column:
+    """The conversions or cents that a model awards to a row: to its touches, or to a conversion without any."""
+    if model == "linear":
+        per_touch = F.sum(ratio(amount, "touches")).over(client_timeline().rangeBetween(0, lookback_days))
+    else:
+        credited_day = Window.partitionBy("client_id", f"{model}_day")
+        per_touch = ratio(F.sum(amount).over(credited_day), F.sum("contacts").over(credited_day))
+    return F.when(F.col("touches") > 0, per_touch * F.col("contacts")).otherwise(F.col(amount))
 
 
 def conversion_attribution(deployments: DataFrame, lookback_days: int = 30) -> DataFrame:
     """Conversions and revenue per channel under the first-touch, last-touch and linear models.
 
     A conversion's touches are its client's contacts in the ``lookback_days`` up to the conversion
-    date; without any, the converting contact takes all the credit. Contacts are counted per day and
-    channel first, so a conversion meets a few such counts however often its client was contacted.
+    date; without any, the converting contact takes all the credit. Conversions and touches are never
+    paired: a window looking back tells each conversion how to split, and the touches add up their shares.
     """
-    touch = F.when(F.col("contacts") > 0, F.struct("day", "channel", "contacts"))
-    itself = F.array(F.struct("day", "channel", F.lit(1).alias("contacts")))
-    conversions = (
-        _journey_days(of_known_clients(deployments))
-        .withColumn("touches", F.collect_list(touch).over(client_timeline().rangeBetween(-lookback_days, 0)))
-        .filter(F.col("conversions") > 0)
-        .withColumn("touches", F.when(F.size("touches") > 0, F.col("touches")).otherwise(itself))
+    day, is_touch = F.col("day"), F.col("is_touch")
+    before = client_timeline().rangeBetween(-lookback_days, 0)
+    after = client_timeline().rangeBetween(0, lookback_days)
+    placed = _journey_days(of_known_clients(deployments)).withColumns(
+        {
+            "touches": F.sum("contacts").over(before),
+            "first_touch_day": F.when(is_touch, day).otherwise(F.min(F.when(is_touch, day)).over(before)),
+            "last_touch_day": F.max(F.when(is_touch, day)).over(before),
+            "leads_to_conversion": F.sum("conversions").over(after) > 0,
+        }
     )
-    all_contacts = F.aggregate("credited.contacts", F.lit(0).cast("bigint"), lambda total, n: total + n)
-    share = F.col("contacts") / F.col("all_contacts")
+    awards = [
+        F.struct(
+            F.lit(model).alias("model"),
+            *[_credit(model, amount, lookback_days).alias(amount) for amount in ("conversions", "cents")],
+        )
+        for model in MODELS
+    ]
     return (
-        conversions.select("conversions", "cents", F.inline(_credited_touches(F.col("touches"))))
-        .withColumn("all_contacts", all_contacts)
-        .select("model", "conversions", "cents", "all_contacts", F.inline("credited"))
+        placed.filter("leads_to_conversion")
+        .withColumn("awards", F.array(*awards))
+        .select("channel", F.inline("awards"))
+        .filter(F.col("conversions") > 0)
         .groupBy("model", "channel")
         .agg(
-            F.sum(F.col("conversions") * share).alias("attributed_conversions"),
-            to_money(F.sum(F.col("cents") * share)).alias("attributed_revenue"),
+            F.sum("conversions").alias("attributed_conversions"),
+            to_money(F.sum("cents")).alias("attributed_revenue"),
         )
     )

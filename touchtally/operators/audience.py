@@ -1,19 +1,23 @@
 """Exact audience sizes: daily rolling reach, and the clients that campaigns have in common."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchtally.functions.exact import ratio
 from touchtally.operators.timeline import FREQUENCY_DAYS, client_days, client_timeline, of_known_clients
 from touchtally.period import Period
-from touchtally.scale.bounded import Vocabulary
+from touchtally.scale.ordering import with_global_position
 from touchtally.storage.workspace import materialize
 
-MAX_CAMPAIGNS = 10_000
-
 # Campaigns per word of a bit set. Two counters per bit still fit whole-stage code generation.
 WORD_BITS = 32
 
+# A larger catalog of campaigns takes several passes rather than ever wider rows.
+WORDS_PER_PASS = 16
+
 
 def rolling_reach(deployments: DataFrame, period: Period, window_days: int = FREQUENCY_DAYS) -> DataFrame:
     """For each channel and every day of the period, contacts and distinct clients in the trailing window.
@@ -63,18 +67,18 @@ def rolling_reach(deployments: DataFrame, period: Period, window_days: int = FRE
     )
 
 
-def _campaign_sets(touches: DataFrame, words: int, collision_days: int) -> DataFrame:
-    """Per client and campaign number, bit sets of the client's campaigns: all, and those close in time."""
+def _campaign_sets(touches: DataFrame, words: Sequence[int], collision_days: int) -> DataFrame:
+    """Per client and campaign number, words of two bit sets: all the client's campaigns, and those close in time."""
     number = F.col("number")
     own_bit = F.call_function("shiftleft", F.lit(1), number % WORD_BITS)
-    bits = [F.when(F.floor(number / WORD_BITS) == word, own_bit).otherwise(0) for word in range(words)]
+    bits = {word: F.when(F.floor(number / WORD_BITS) == word, own_bit).otherwise(0) for word in words}
     ever = client_timeline().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     nearby = client_timeline().rangeBetween(-collision_days, collision_days)
     marked = touches.select(
         "client_id",
         "number",
-        *[F.bit_or(bit).over(ever).alias(f"shared_{word}") for word, bit in enumerate(bits)],
-        *[F.bit_or(bit).over(nearby).alias(f"colliding_{word}") for word, bit in enumerate(bits)],
+        *[F.bit_or(bit).over(ever).alias(f"shared_{word}") for word, bit in bits.items()],
+        *[F.bit_or(bit).over(nearby).alias(f"colliding_{word}") for word, bit in bits.items()],
     )
     sets = [
         F.struct(
@@ -82,7 +86,7 @@ def _campaign_sets(touches: DataFrame, words: int, collision_days: int) -> DataF
             F.bit_or(f"shared_{word}").alias("shared"),
             F.bit_or(f"colliding_{word}").alias("colliding"),
         )
-        for word in range(words)
+        for word in words
     ]
     return marked.groupBy("client_id", "number").agg(F.array(*sets).alias("sets"))
 
@@ -114,10 +118,16 @@ def campaign_audience_overlap(deployments: DataFrame, collision_days: int = 7) -
     adds up the bits of its clients; a pair first appears as a finished count.
     """
     known = deployments.dropna(subset=["client_id", "campaign_id"])
-    catalog = Vocabulary(known, "campaign_id", MAX_CAMPAIGNS)
-    touches = client_days(catalog.encode(known), by=["number"])
-    counts = materialize(_count_bits(_campaign_sets(touches, len(catalog) // WORD_BITS + 1, collision_days)))
-    audiences = catalog.decode(counts.filter(F.col("other") == F.col("number")))
+    numbered = with_global_position(materialize(known.select("campaign_id").distinct()), [F.asc("campaign_id")])
+    catalog = materialize(numbered.select("campaign_id", (F.col("position") - 1).cast("int").alias("number")))
+    words = range(catalog.count() // WORD_BITS + 1)
+    touches = client_days(known.join(catalog, "campaign_id"), by=["number"])
+    passes = [
+        _campaign_sets(touches, words[first : first + WORDS_PER_PASS], collision_days)
+        for first in words[::WORDS_PER_PASS]
+    ]
+    counts = materialize(_count_bits(reduce(DataFrame.union, passes)))
+    audiences = counts.filter(F.col("other") == F.col("number")).join(catalog, "number")
 
     def audience(key: str, side: str) -> DataFrame:
         return audiences.select("number", "campaign_id", "shared_clients").toDF(

@@ -22,7 +22,7 @@ from touchtally.functions.measures import (
     retally,
     retally_with_reach,
     tally,
-    unique_clients,
+    tally_with_distinct,
 )
 from touchtally.functions.scoring import confidence_level
 
@@ -33,10 +33,10 @@ TOP_CAMPAIGNS = 10
 MIN_TOP_DEPLOYMENTS = 1000
 
 
-def _campaign_tallies(deployments: DataFrame, *extra: Column) -> DataFrame:
+def _campaign_tallies(deployments: DataFrame, **distinct: str) -> DataFrame:
     delay_totals = [F.sum(days_to(outcome)).alias(f"{outcome}_days") for outcome in OUTCOMES]
     delay_counts = [F.count(days_to(outcome)).alias(f"dated_{outcome}s") for outcome in OUTCOMES]
-    return tally(deployments, CAMPAIGN_GROUP, unique_clients(), *delay_totals, *delay_counts, *extra)
+    return tally_with_distinct(deployments, CAMPAIGN_GROUP, distinct, *delay_totals, *delay_counts)
 
 
 def campaign_performance(deployments: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def campaign_performance(deployments: DataFrame) -> DataFrame:
 
     The volume counts distinct tactic ids, while the rates are taken over all rows.
     """
-    return _campaign_tallies(deployments, F.count_distinct("tactic_id").alias("total_deployments")).select(
+    return _campaign_tallies(deployments, total_deployments="tactic_id", unique_clients="client_id").select(
         *CAMPAIGN_GROUP,
         "total_deployments",
         "unique_clients",
@@ -63,7 +63,7 @@ def campaign_performance(deployments: DataFrame) -> DataFrame:
 
 def campaign_performance_raw(deployments: DataFrame) -> DataFrame:
     """``campaign_performance`` unrounded, with volume and rates taken over rows that have a tactic id."""
-    return _campaign_tallies(deployments).select(
+    return _campaign_tallies(deployments, unique_clients="client_id").select(
         *CAMPAIGN_GROUP,
         F.col("identified_contacts").alias("total_deployments"),
         "unique_clients",

@@ -83,26 +83,27 @@ def frequency_cap_suppression(
     are taken in a fold over the client's contact days, of which there is one per calendar day at most.
     """
 
-    def decide(sent_days: Column, plan: Column) -> Column:
-        room = cap - F.size(F.filter(sent_days, lambda sent: sent >= plan.day - window_days))
-        return F.concat(sent_days, F.array_repeat(plan.day, F.least(plan.planned, room).cast("int")))
+    def decide(so_far: Column, plan: Column) -> Column:
+        in_window = F.filter(so_far.sent_days, lambda sent: sent >= plan.day - window_days)
+        allowed = F.least(plan.planned, cap - F.size(in_window))
+        return F.struct(
+            F.concat(in_window, F.array_repeat(plan.day, allowed.cast("int"))).alias("sent_days"),
+            F.concat(so_far.allowed, F.array(allowed)).alias("allowed"),
+        )
 
-    calendars = (
+    nothing_yet = F.struct(F.array(), F.array()).cast("struct<sent_days: array<int>, allowed: array<bigint>>")
+    return (
         client_days(deployments.dropna(subset=CLIENT_DAY))
         .repartition("client_id")
         .groupBy("client_id")
         .agg(F.sort_array(F.collect_list(F.struct("day", F.col("contacts").alias("planned")))).alias("plans"))
-    )
-    allowed = F.size(F.filter("sent_days", lambda sent: sent == F.col("day"))).cast("bigint")
-    return (
-        calendars.withColumn("sent_days", F.aggregate("plans", F.array().cast("array<int>"), decide))
-        .select("client_id", "sent_days", F.inline("plans"))
-        .withColumn("allowed", allowed)
+        .withColumn("allowed", F.aggregate("plans", nothing_yet, decide).allowed)
+        .select("client_id", F.inline(F.arrays_zip("plans", "allowed")))
         .select(
             "client_id",
-            F.date_from_unix_date("day").alias("deployment_date"),
-            "planned",
+            F.date_from_unix_date("plans.day").alias("deployment_date"),
+            "plans.planned",
             "allowed",
-            (F.col("planned") - F.col("allowed")).alias("suppressed"),
+            (F.col("plans.planned") - F.col("allowed")).alias("suppressed"),
         )
     )

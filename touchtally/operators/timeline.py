@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from touchtally.functions.measures import tally
 from touchtally.scale.ordering import with_ordered_slices
+from touchtally.scale.skew import HeavyKeys
 
 # Lengths of the trailing windows in days; the first is the one that the reports call "frequency".
 WINDOW_DAYS = (30, 60, 90)
@@ -51,8 +52,15 @@ def client_timeline() -> WindowSpec:
 
 
 def contacts_within(days: int) -> Column:
-    """The client's contacts from ``days`` before a tally's day up to and including that day."""
-    return F.sum("contacts").over(client_timeline().rangeBetween(-days, 0))
+    """The client's contacts from ``days`` before a tally's day up to and including that day.
+
+    This is a difference of two running sums, because Spark adds a sliding frame up afresh for every day.
+    """
+
+    def up_to(offset: int) -> Column:
+        return F.sum("contacts").over(client_timeline().rangeBetween(Window.unboundedPreceding, offset))
+
+    return up_to(0) - F.zeroifnull(up_to(-days - 1))
 
 
 def other_contacts(window_days: Sequence[int] = (FREQUENCY_DAYS,)) -> dict[str, Column]:
@@ -75,22 +83,34 @@ def window_tallies(deployments: DataFrame, window_days: Sequence[int], by: Seque
     return client_days(deployments, by).withColumns(counts).select("*", F.inline(F.array(*windows)))
 
 
-def contact_frequency(deployments: DataFrame, window_days: Sequence[int] = WINDOW_DAYS) -> DataFrame:
-    """Every contact with its gap since the previous one, its sequence number and its trailing counts.
+def _same_day_order() -> list[Column]:
+    return [F.asc_nulls_last(name) for name in CONTACT_COLUMNS if name not in CLIENT_DAY]
 
-    Contacts of one day count each other and are numbered by their remaining columns, so that the
-    result is repeatable. The full rows are shuffled once, by client and day rather than by client;
-    a day that is itself too large for one task is numbered in slices.
+
+def _number_by_client(contacts: DataFrame, window_days: Sequence[int]) -> DataFrame:
+    """``contact_frequency`` of ordinary clients: one shuffle and one sort serve all windows."""
+    in_order = client_timeline().orderBy("day", *_same_day_order())
+    return contacts.withColumns({"day": F.unix_date("deployment_date"), "contacts": F.lit(1)}).select(
+        *CONTACT_COLUMNS,
+        (F.col("day") - F.lag("day").over(in_order)).alias("days_since_last_contact"),
+        F.row_number().over(in_order).cast("bigint").alias("contact_number"),
+        *[count.alias(name) for name, count in other_contacts(window_days).items()],
+    )
+
+
+def _number_by_day(contacts: DataFrame, window_days: Sequence[int]) -> DataFrame:
+    """``contact_frequency`` of heavy clients: each day is numbered apart, and day tallies supply the rest.
+
+    A day that is itself too large for one task is numbered in slices.
     """
-    same_day_order = [F.col(name).asc_nulls_last() for name in CONTACT_COLUMNS if name not in CLIENT_DAY]
-    contacts = with_ordered_slices(deployments.select(*CONTACT_COLUMNS), CLIENT_DAY, same_day_order)
-    contacts = contacts.withColumn("day", F.unix_date("deployment_date"))
+    sliced = with_ordered_slices(contacts, CLIENT_DAY, _same_day_order())
+    sliced = sliced.withColumn("day", F.unix_date("deployment_date"))
 
     # The client as a key that is never null, so that the join can reuse the numbering's shuffle and sort.
     client_key = F.coalesce(F.concat("client_id", F.lit(".")), F.lit("")).alias("client_key")
     piece = ["client_key", "day", "slice"]
     earlier = client_timeline().orderBy("day", "slice").rowsBetween(Window.unboundedPreceding, -1)
-    pieces = tally(contacts, ["client_id", "day", "slice"]).select(
+    pieces = tally(sliced, ["client_id", "day", "slice"]).select(
         client_key,
         "day",
         "slice",
@@ -99,10 +119,10 @@ def contact_frequency(deployments: DataFrame, window_days: Sequence[int] = WINDO
         *[count.alias(name) for name, count in other_contacts(window_days).items()],
     )
 
-    place = F.row_number().over(Window.partitionBy(*piece).orderBy(*same_day_order))
+    place = F.row_number().over(Window.partitionBy(*piece).orderBy(*_same_day_order()))
     gap = F.when(F.col("place") == 1, F.col("day") - F.col("previous_day")).otherwise(0)
     return (
-        contacts.select("*", client_key)
+        sliced.select("*", client_key)
         .withColumn("place", place)
         .join(pieces.hint("merge"), piece, "left")
         .select(
@@ -112,3 +132,18 @@ def contact_frequency(deployments: DataFrame, window_days: Sequence[int] = WINDO
             *other_contacts(window_days),
         )
     )
+
+
+def contact_frequency(deployments: DataFrame, window_days: Sequence[int] = WINDOW_DAYS) -> DataFrame:
+    """Every contact with its gap since the previous one, its sequence number and its trailing counts.
+
+    Contacts of one day count each other and are numbered by their remaining columns, so that the
+    result is repeatable. The full rows are shuffled once: by client, or by client and day where a
+    client has too many rows for one task.
+    """
+    contacts = deployments.select(*CONTACT_COLUMNS)
+    heavy = HeavyKeys.find(contacts, ["client_id"])
+    if not heavy:
+        return _number_by_client(contacts, window_days)
+    ordinary = _number_by_client(contacts.filter(~heavy.matches()), window_days)
+    return ordinary.unionByName(_number_by_day(contacts.filter(heavy.matches()), window_days))

@@ -1,18 +1,28 @@
-"""Spark settings that suit these jobs. The library works without them and never changes a given session."""
+"""Spark settings that suit these jobs. Master, memory and partitions are left to spark-submit."""
 
 from pyspark.sql import SparkSession
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+
+# Streaming state grows with the clients, so it belongs on disk rather than on the heap.
+STATE_ON_DISK = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 RECOMMENDED_SETTINGS = {
-    # Streaming state grows with the clients, so it belongs on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def start_session(app_name: str) -> SparkSession:
-    """A session with the recommended settings. Master, memory and partitions are left to spark-submit."""
+    """A session with the recommended settings. The library also works without them."""
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS).getOrCreate()
+
+
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Make RocksDB the state store of new streams. Settings that the session already has are kept."""
+    for name, value in STATE_ON_DISK.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)

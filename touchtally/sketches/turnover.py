@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchtally.functions.dates import month_start, months_through
+from touchtally.functions.keys import fingerprint
 from touchtally.operators.partitions import OFFER_KEY
 
 # 2**14 hashes: 128 KiB at most and a standard error of about 0.8%.
@@ -13,24 +15,26 @@ ENTRY_BITS = 14
 
 def day_sketches(offers: DataFrame, keys: Sequence[str] = OFFER_KEY) -> DataFrame:
     """One row per feed and day with a sketch of its distinct keys."""
-    # The hash skips nulls, so it is also told where they are.
-    key = F.xxhash64(*keys, *map(F.isnull, keys))
-    return offers.groupBy("feed", "effect_date").agg(F.theta_sketch_agg(key, ENTRY_BITS).alias("keys"))
+    sketch = F.theta_sketch_agg(fingerprint(keys), ENTRY_BITS)
+    return offers.groupBy("feed", "effect_date").agg(sketch.alias("keys"))
 
 
 def day_overlaps(sketches: DataFrame) -> DataFrame:
     """Estimated keys and shared keys of every two days of a feed, from ``day_sketches`` alone.
 
-    The pairs of days are the result itself. Their number follows the calendar, not the number of keys.
+    The pairs of days are the result itself; their number follows the calendar, not the number of keys.
+    Each sketch is sent to its own and every later month, so a long feed is shared among many tasks.
     """
 
-    def side(age: str) -> DataFrame:
-        estimated = sketches.select("feed", "effect_date", "keys", F.theta_sketch_estimate("keys"))
-        return estimated.toDF("feed", f"{age}_date", f"{age}_keys", f"approx_keys_{age}")
+    def side(age: str, month: Column) -> DataFrame:
+        estimated = sketches.select("feed", month, "effect_date", "keys", F.theta_sketch_estimate("keys"))
+        return estimated.toDF("feed", "month", f"{age}_date", f"{age}_keys", f"approx_keys_{age}")
 
+    last_load = F.max("effect_date").over(Window.partitionBy("feed"))
     return (
-        side("old")
-        .join(side("new"), "feed")
+        side("old", months_through("effect_date", last_load))
+        .withColumn("month", F.explode("month"))
+        .join(side("new", month_start("effect_date")), ["feed", "month"])
         .filter(F.col("old_date") < F.col("new_date"))
         .select(
             "feed",
