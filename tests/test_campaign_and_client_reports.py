@@ -106,3 +106,50 @@ def test_groups_that_share_a_fingerprint_fail_the_report(spark, monkeypatch):
     rows = frame(spark, [contact(campaign_id="x"), contact(campaign_id="y")])
     with pytest.raises(Exception, match="share a fingerprint"):
         campaigns.campaign_performance(rows).collect()
+
+
+def test_path_names_each_channel_once_in_order_of_first_touch(spark):
+    journey = [contact(on=0, channel="too early"), contact(on=1, channel="SMS"), contact(on=1, channel=None)]
+    journey += [sale(on=20, after=11, revenue=80.0), contact(on=25, channel="SMS")]
+    paths = attribution.conversion_paths(frame(spark, [*journey, sale("b", after=31, revenue=None)]))
+    assert rows_of(paths) == [("(unknown) > SMS > EMAIL", 3, 1, 80.0), (None, 0, 1, 0.0)]
+
+
+def test_client_can_pass_several_depths_of_reach_in_one_week(spark):
+    monday = 5
+    rows = [contact("a", monday), contact("a", monday + 6), contact("a", monday + 14), contact("b", monday + 14)]
+    assert rows_of(audience.campaign_reach_build(frame(spark, rows)).drop("campaign_id")) == [
+        (day(monday), 2, 1, 1, 1, 0),
+        (day(monday + 14), 2, 1, 2, 1, 1),
+    ]
+
+
+def test_easy_audience_raises_the_rate_but_not_the_index(spark):
+    def sent(campaign, segment, contacts, sales):
+        labels = {"campaign_id": campaign, "segment": segment}
+        return [(sale if n < sales else contact)(f"{campaign}{segment}{n}", **labels) for n in range(contacts)]
+
+    rows = sent("easy", "keen", 10, 5) + sent("hard", "keen", 2, 1) + sent("hard", None, 8, 1)
+    result = campaigns.campaign_conversion_index(frame(spark, rows))
+    shown = result.select("campaign_id", "conversion_rate", "conversion_index")
+    assert rows_of(shown) == [("easy", 50.0, 1.0), ("hard", 20.0, 1.0)]
+
+
+def test_young_month_is_completed_by_the_delays_of_settled_ones(spark):
+    settled = [sale(on=0, after=1), sale(on=0, after=8), sale(on=0, after=11)]
+    young = [sale(on=35, after=2), sale(on=35, after=6), contact(on=35, channel="new")]
+    result = trends.projected_conversions(frame(spark, settled + young), day(40), settling_days=10)
+    assert rows_of(result.drop("projected_conversion_rate")) == [
+        ("2025-01", "EMAIL", 3, 2, 1.0, 2.0),
+        ("2025-02", "EMAIL", 2, 1, 0.5, 2.0),
+        ("2025-02", "new", 1, 0, None, None),
+    ]
+
+
+def test_control_group_mirrors_every_stratum_and_follows_its_name(spark, messy_dir):
+    rows = recent_deployments(spark, messy_dir, ANALYSIS_DATE)
+    drawn = engagement.control_group(rows, "spring", one_in=5)
+    strata = drawn.groupBy("client_segment", "total_contacts").agg(F.count_if("is_held_out") - F.count("*") / 5)
+    assert all(abs(surplus) < 1 for *_, surplus in rows_of(strata))
+    assert rows_of(engagement.control_group(rows.repartition(3), "spring", one_in=5)) == rows_of(drawn)
+    assert rows_of(engagement.control_group(rows, "autumn", one_in=5)) != rows_of(drawn)

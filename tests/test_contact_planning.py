@@ -9,11 +9,14 @@ from itertools import product
 import pytest
 
 from tests.builders import contact, day, frame, offer, sale
-from tests.comparison import rows_of, run_sql
+from tests.comparison import assert_same_rows, rows_of, run_sql
+from touchtally.definitions import expand
 from touchtally.models import queries, uplift
 from touchtally.models.allocation import allocate
 from touchtally.models.contact_plan import contact_plan
+from touchtally.period import ANALYSIS_DATE
 from touchtally.scale.bounded import local_frame
+from touchtally.sources.tables import read_table
 
 OPTIONS = "client_id string, campaign_id string, channel string, expected_revenue double, room int"
 
@@ -121,3 +124,17 @@ def test_plan_for_the_sample_stays_within_cap_and_past_volume(spark, data_root):
     assert len(plan) > 100 and all(row.expected_revenue > 0 for row in plan)
     assert all(loads[client] + added <= 3 for client, added in Counter(row.client_id for row in plan).items())
     assert Counter(row.channel for row in plan) <= volume
+
+
+def test_uplift_on_messy_rows_covers_every_client(spark, messy_dir):
+    estimates = queries.extra_contact_uplift(spark, messy_dir).filter("uplift BETWEEN -1 AND 1")
+    clients = run_sql(expand("SELECT DISTINCT client_id FROM {{known_client_deployments}}"), messy_dir)
+    assert_same_rows(estimates.select("client_id"), clients)
+
+
+def test_plan_on_messy_rows_gives_only_offered_campaigns_once(spark, messy_dir, as_if_large):
+    tables = [read_table(spark, messy_dir, name) for name in ("deployments", "campaigns", "offer_partitions")]
+    plan = rows_of(contact_plan(*tables, ANALYSIS_DATE, capacity={"EMAIL": 4, "SMS": 2}))
+    offered = "SELECT clnt_id, campaign_id FROM offer_partitions WHERE feed = 'eligibility'"
+    assert Counter(row[:2] for row in plan) <= Counter(set(rows_of(run_sql(offered, messy_dir))))
+    assert Counter(row[2] for row in plan) == {"EMAIL": 4, "SMS": 2} and not any(None in row for row in plan)

@@ -1,6 +1,6 @@
 """Contact frequency and contact pressure, on cases worked out by hand."""
 
-from tests.builders import contact, day, frame, sale
+from tests.builders import contact, day, event, frame, sale
 from tests.comparison import rows_of
 from touchtally.operators import fatigue, frequency, pressure, timeline
 
@@ -73,3 +73,21 @@ def test_contacts_of_one_day_share_their_gap(spark):
     rows = [contact("a", 0), contact("a", 13), sale("a", 13)]
     result = fatigue.contact_gap_response(frame(spark, rows)).select("gap_weeks", "deployments", "response_rate")
     assert rows_of(result) == [(1, 2, 50.0), (None, 1, 0.0)]
+
+
+def test_tighter_cap_puts_its_share_of_the_days_revenue_at_risk(spark):
+    rows = [contact("a", 0), sale("a", 5, revenue=90.0), contact("a", 5), contact("b", 0), contact(None, 5)]
+    assert rows_of(pressure.frequency_cap_scenarios(frame(spark, rows), caps=(0, 2, 3))) == [
+        (0, 4, 4, 100.0, 2, 1.0, 90.0),
+        (2, 4, 1, 25.0, 1, 0.5, 45.0),
+        (3, 4, 0, 0.0, 0, 0.0, 0.0),
+    ]
+
+
+def test_opt_out_counts_once_and_only_for_its_own_client(spark):
+    rows = [contact("a", 0), sale("a", 9), contact("b", 0, tactic_id="a-9")]
+    events = frame(spark, [event(1, "a-9", "opt_out"), event(2, "a-9", "opt_out"), event(3, "a-0")], "outcome_events")
+    assert rows_of(fatigue.opt_outs_by_frequency(frame(spark, rows), events, min_sample=1)) == [
+        ("EMAIL", 0, 2, 0, 0, 0.0, None),
+        ("EMAIL", 1, 1, 1, 1, 100.0, 1.0),
+    ]

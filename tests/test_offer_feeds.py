@@ -75,3 +75,20 @@ def test_contact_sees_the_feeds_latest_snapshot_even_if_it_lacks_the_client(spar
     contacts = frame(spark, [contact("a", on) for on in (0, 2, 3)])
     result = offers.offer_status_at_contact(contacts, snapshots, Period(day(0), day(5)))
     assert [row[4:] for row in rows_of(result)] == [(None, 0, None), (day(1), 1, "ELIGIBLE"), (day(3), 0, None)]
+
+
+def test_offer_that_returns_after_an_absence_was_dropped_rather_than_changed(spark):
+    rows = [offer("a", 0), offer("a", 1), offer("a", 2, "ACCEPTED"), offer("b", 0), offer("b", 2, "ACCEPTED")]
+    history = offers.offer_status_history(frame(spark, rows, "offer_partitions"))
+    assert rows_of(offers.offer_status_transitions(history)) == [
+        ("ACCEPTED", "open", None, 2, 1.0, 100.0),
+        ("ELIGIBLE", "changed", "ACCEPTED", 1, 2.0, 50.0),
+        ("ELIGIBLE", "dropped", None, 1, 1.0, 50.0),
+    ]
+
+
+def test_contact_is_a_breach_only_while_its_campaign_is_suppressed(spark):
+    listed = frame(spark, [offer("a", 1, "BLOCKED"), offer("b", 4, "BLOCKED")], "offer_partitions")
+    contacts = frame(spark, [*[contact("a", on) for on in (0, 1, 3, 4)], contact("a", 1, campaign_id="other")])
+    result = offers.suppression_breaches(contacts, listed, Period(day(0), day(5)))
+    assert rows_of(result) == [("other", 1, 0, 0, None), ("spring", 3, 2, 1, day(3))]

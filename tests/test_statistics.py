@@ -9,7 +9,7 @@ import pytest
 from tests.builders import contact, frame
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from touchtally.definitions import expand
-from touchtally.models import bootstrap, queries, removal_effect, response_curve
+from touchtally.models import bootstrap, portfolio, queries, removal_effect, response_curve
 from touchtally.period import ANALYSIS_DATE
 from touchtally.sources.tables import recent_deployments
 
@@ -106,3 +106,14 @@ def test_bootstrap_agrees_with_the_clustered_standard_error(spark, data_root):
 def test_bootstrap_does_not_depend_on_partitioning(spark, messy_dir):
     rows = recent_deployments(spark, messy_dir, ANALYSIS_DATE)
     assert_same_rows(bootstrap.frequency_rate_bootstrap(rows), bootstrap.frequency_rate_bootstrap(rows.repartition(5)))
+
+
+def test_portfolio_equals_a_greedy_choice_over_sets_and_stops_when_all_are_covered(spark, messy_dir, contacts):
+    audiences = contacts[contacts.responded == 1].groupby("campaign_id").client_id.agg(set).to_dict()
+    everyone, covered, expected = set.union(*audiences.values()), set(), []
+    while covered != everyone:
+        best = max(sorted(audiences), key=lambda campaign: len(audiences[campaign] - covered))
+        added, covered = audiences[best] - covered, audiences[best] | covered
+        expected.append((len(expected) + 1, best, len(added), len(covered), 100 * len(covered) / len(everyone)))
+    deployments = recent_deployments(spark, messy_dir, ANALYSIS_DATE)
+    assert rows_of(portfolio.campaign_portfolio(deployments, size=100)) == expected

@@ -13,6 +13,7 @@ from touchtally.models import (
     client_value,
     clusters,
     fixed_effects,
+    portfolio,
     propensity,
     recommender,
     removal_effect,
@@ -49,6 +50,11 @@ def frequency_response_curve(spark: SparkSession, data_dir: str, as_of: date = A
     return response_curve.frequency_response_curve(recent_deployments(spark, data_dir, as_of))
 
 
+def campaign_portfolio(spark: SparkSession, data_dir: str, as_of: date = ANALYSIS_DATE) -> DataFrame:
+    """The ten campaigns that together win a response from the most clients."""
+    return portfolio.campaign_portfolio(recent_deployments(spark, data_dir, as_of))
+
+
 def response_propensity(
     spark: SparkSession, data_dir: str, as_of: date = ANALYSIS_DATE, output_dir: str | None = None
 ) -> DataFrame:

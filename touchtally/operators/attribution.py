@@ -1,4 +1,4 @@
-"""Rule-based credit for conversions to the channels that led up to them."""
+"""The channels that led up to conversions: their credit under fixed rules, and the paths they form."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -7,10 +7,14 @@ from touchtally.functions.exact import ratio, to_cents, to_money
 from touchtally.operators.timeline import client_timeline, of_known_clients
 
 MODELS = ("first_touch", "last_touch", "linear")
+UNKNOWN_CHANNEL = "(unknown)"
 
 
-def _journey_days(deployments: DataFrame) -> DataFrame:
-    """Per client, day and channel: a row for the contacts made, and one for the conversions that happened."""
+def _journey_days(deployments: DataFrame, lookback_days: int) -> DataFrame:
+    """Per client, day and channel: a row for the conversions that happened, and one for the touches made.
+
+    Touches are the contacts that a conversion of their client follows within ``lookback_days``.
+    """
     nothing = F.lit(0)
 
     def entry(day: Column, contacts: Column, conversions: Column, cents: Column) -> Column:
@@ -25,10 +29,13 @@ def _journey_days(deployments: DataFrame) -> DataFrame:
     contact = entry(F.col("deployment_date"), F.lit(1), nothing, nothing)
     conversion = entry(converted_on, nothing, F.lit(1), F.zeroifnull(to_cents("revenue")))
     return (
-        deployments.select("client_id", "channel", F.inline(F.array(contact, conversion)))
+        of_known_clients(deployments)
+        .select("client_id", "channel", F.inline(F.array(contact, conversion)))
         .filter(F.col("day").isNotNull())
         .groupBy("client_id", "day", "channel", (F.col("contacts") > 0).alias("is_touch"))
         .agg(*[F.sum(name).alias(name) for name in ("contacts", "conversions", "cents")])
+        .withColumn("coming_conversions", F.sum("conversions").over(client_timeline().rangeBetween(0, lookback_days)))
+        .filter(F.col("coming_conversions") > 0)
     )
 
 
@@ -51,13 +58,11 @@ def conversion_attribution(deployments: DataFrame, lookback_days: int = 30) -> D
     """
     day, is_touch = F.col("day"), F.col("is_touch")
     before = client_timeline().rangeBetween(-lookback_days, 0)
-    after = client_timeline().rangeBetween(0, lookback_days)
-    placed = _journey_days(of_known_clients(deployments)).withColumns(
+    placed = _journey_days(deployments, lookback_days).withColumns(
         {
             "touches": F.sum("contacts").over(before),
             "first_touch_day": F.when(is_touch, day).otherwise(F.min(F.when(is_touch, day)).over(before)),
             "last_touch_day": F.max(F.when(is_touch, day)).over(before),
-            "leads_to_conversion": F.sum("conversions").over(after) > 0,
         }
     )
     awards = [
@@ -68,8 +73,7 @@ def conversion_attribution(deployments: DataFrame, lookback_days: int = 30) -> D
         for model in MODELS
     ]
     return (
-        placed.filter("leads_to_conversion")
-        .withColumn("awards", F.array(*awards))
+        placed.withColumn("awards", F.array(*awards))
         .select("channel", F.inline("awards"))
         .filter(F.col("conversions") > 0)
         .groupBy("model", "channel")
@@ -78,3 +82,28 @@ def conversion_attribution(deployments: DataFrame, lookback_days: int = 30) -> D
             to_money(F.sum("cents")).alias("attributed_revenue"),
         )
     )
+
+
+def conversion_paths(deployments: DataFrame, lookback_days: int = 30) -> DataFrame:
+    """Conversions and revenue per path, such as 'EMAIL > SMS'; the path is null without any touch.
+
+    A path names each channel of a conversion's touches once, in the order in which they first reached
+    the client. Channels that first did so on the same day are in text order.
+    """
+    touched_by = F.when(F.col("is_touch"), F.coalesce("channel", F.lit(UNKNOWN_CHANNEL)))
+    recent_days = F.collect_list("day_channels").over(client_timeline().rangeBetween(-lookback_days, 0))
+    steps = F.array_distinct(F.flatten("recent_days"))
+    path = F.when(F.size(steps) > 0, F.array_join(steps, " > "))
+    return (
+        _journey_days(deployments, lookback_days)
+        .groupBy("client_id", "day")
+        .agg(
+            F.sort_array(F.collect_list(touched_by)).alias("day_channels"),
+            F.sum("conversions").alias("conversions"),
+            F.sum("cents").alias("cents"),
+        )
+        .withColumn("recent_days", recent_days)
+        .filter(F.col("conversions") > 0)
+        .groupBy(path.alias("path"), F.size(steps).alias("channels"))
+        .agg(F.sum("conversions").alias("conversions"), to_money(F.sum("cents")).alias("total_revenue"))
+    )

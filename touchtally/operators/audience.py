@@ -1,4 +1,4 @@
-"""Exact audience sizes: daily rolling reach, and the clients that campaigns have in common."""
+"""Exact audience sizes: daily rolling reach, its build-up per campaign, and the clients that campaigns share."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchtally.functions.exact import ratio
+from touchtally.functions.measures import tally
 from touchtally.operators.timeline import FREQUENCY_DAYS, client_days, client_timeline, of_known_clients
 from touchtally.period import Period
 from touchtally.scale.ordering import with_global_position
@@ -67,6 +68,33 @@ def rolling_reach(deployments: DataFrame, period: Period, window_days: int = FRE
     )
 
 
+def campaign_reach_build(deployments: DataFrame, depths: Sequence[int] = (1, 2, 3)) -> DataFrame:
+    """Per campaign and week with contacts, the clients reached at least once, twice and so on until then.
+
+    It shows when a campaign stops finding new clients and only repeats itself. A client is counted
+    in the one week in which it passes each depth, so the reach is a running sum.
+    """
+    reach = {f"reach_{depth}_plus": depth for depth in depths}
+    week = F.trunc("deployment_date", "week").alias("week_start")
+    received = F.sum("contacts").over(Window.partitionBy("client_id", "campaign_id").orderBy("week_start"))
+
+    def passes(depth: int) -> Column:
+        return (F.col("received") >= depth) & (F.col("received") - F.col("contacts") < depth)
+
+    so_far = Window.partitionBy("campaign_id").orderBy("week_start")
+    return (
+        tally(of_known_clients(deployments), ["client_id", "campaign_id", week])
+        .withColumn("received", received)
+        .groupBy("campaign_id", "week_start")
+        .agg(
+            F.sum("contacts").alias("deployments"),
+            F.count_if(passes(1)).alias("new_clients"),
+            *[F.count_if(passes(depth)).alias(name) for name, depth in reach.items()],
+        )
+        .withColumns({name: F.sum(name).over(so_far) for name in reach})
+    )
+
+
 def _campaign_sets(touches: DataFrame, words: Sequence[int], collision_days: int) -> DataFrame:
     """Per client and campaign number, words of two bit sets: all the client's campaigns, and those close in time."""
     number = F.col("number")

@@ -25,6 +25,7 @@ from touchtally.functions.measures import (
     tally_with_distinct,
 )
 from touchtally.functions.scoring import confidence_level
+from touchtally.operators.timeline import FREQUENCY, frequency_tallies
 
 CAMPAIGN_GROUP = ["campaign_id", "campaign_name", "channel", "offer_type"]
 
@@ -106,6 +107,33 @@ def top_campaigns_raw(performance: DataFrame, count: int = 5) -> DataFrame:
     return _best_converting(performance, count)
 
 
+def campaign_conversion_index(
+    deployments: DataFrame, top_frequency: int = 5, prior_conversions: float = 10
+) -> DataFrame:
+    """Each campaign's conversions against those that its channels, segments and frequencies would explain.
+
+    A league table by raw rate rewards easy audiences. Here every contact is expected to convert at the
+    rate of all contacts with its channel, marketing segment and 30-day frequency (up to ``top_frequency``).
+    An index above 1 beats that. ``prior_conversions`` are added to both sides, so that a small campaign
+    stays near 1 instead of leading by luck.
+    """
+    stratum = ["channel", "segment", FREQUENCY]
+    days = frequency_tallies(deployments, by=["campaign_id", "channel", "segment"])
+    cells = retally(days.withColumn(FREQUENCY, F.least(FREQUENCY, F.lit(top_frequency))), ["campaign_id", *stratum])
+    alike = Window.partitionBy(*stratum)
+    expected = F.col("contacts") * ratio(F.sum("conversions").over(alike), F.sum("contacts").over(alike))
+    totals = retally(cells.withColumn("expected", expected), ["campaign_id"], F.sum("expected").alias("expected"))
+    index = ratio(F.col("conversions") + prior_conversions, F.col("expected") + prior_conversions)
+    return totals.select(
+        "campaign_id",
+        F.col("contacts").alias("deployments"),
+        "conversions",
+        percent("conversions", "contacts").alias("conversion_rate"),
+        F.col("expected").alias("expected_conversions"),
+        index.alias("conversion_index"),
+    )
+
+
 def campaign_rollup(
     deployments: DataFrame, dimensions: Sequence[str] = ("campaign_id", "channel", "offer_type")
 ) -> DataFrame:

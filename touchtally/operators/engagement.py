@@ -1,5 +1,6 @@
-"""Client engagement: scores, value segments, moves between segments and targeting tiers."""
+"""Client engagement: scores, value segments, moves between segments, targeting tiers and control groups."""
 
+import hashlib
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -140,3 +141,19 @@ def engagement_deciles(deployments: DataFrame) -> DataFrame:
         F.col("position").alias("score_rank"),
         F.expr("10 * (position - 1) div positions + 1").cast("int").alias("decile"),
     )
+
+
+def control_group(deployments: DataFrame, experiment: str, one_in: int = 20) -> DataFrame:
+    """Every client, with ``is_held_out`` on those to leave uncontacted so that true lift can be measured.
+
+    Clients are lined up by segment and number of contacts, equals in an order drawn from the name of
+    the experiment, and every ``one_in``-th is held out. So the group mirrors the others in both respects
+    to within one client, and the same clients and name always give the same group.
+    """
+    clients = client_tallies(of_known_clients(deployments)).select(
+        "client_id", client_segment().alias("client_segment"), F.col("contacts").alias("total_contacts")
+    )
+    drawn = clients.withColumn("lot", F.sha2(F.concat(F.lit(f"{experiment}:"), "client_id"), 256))
+    lined_up = with_global_position(drawn, [F.asc(name) for name in ("client_segment", "total_contacts", "lot")])
+    first_place = int.from_bytes(hashlib.sha256(experiment.encode()).digest()[:4]) % one_in
+    return lined_up.select(*clients.columns, (F.col("position") % one_in == first_place).alias("is_held_out"))

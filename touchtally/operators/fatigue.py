@@ -1,11 +1,15 @@
-"""Wear-out: how response depends on the rest between contacts and on repetition by one campaign."""
+"""Wear-out: what short rests and repetition do to response, and what high frequency costs in opt-outs."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchtally.functions.exact import percent, ratio
 from touchtally.functions.measures import retally
-from touchtally.operators.timeline import client_days, client_timeline, of_known_clients
+from touchtally.operators.frequency import MIN_CHANNEL_SAMPLE
+from touchtally.operators.outcomes import opted_out_contacts
+from touchtally.operators.timeline import FREQUENCY, client_days, client_timeline, frequency_tallies, of_known_clients
+from touchtally.scale.skew import salted_join
+from touchtally.storage.workspace import materialize
 
 
 def contact_gap_response(deployments: DataFrame) -> DataFrame:
@@ -44,3 +48,26 @@ def contact_sequence_fatigue(deployments: DataFrame) -> DataFrame:
         response_rate.alias("response_rate"),
         ratio(response_rate, first_rate).alias("response_index"),
     )
+
+
+def opt_outs_by_frequency(
+    deployments: DataFrame, outcome_events: DataFrame, min_sample: int = MIN_CHANNEL_SAMPLE
+) -> DataFrame:
+    """Per channel and 30-day frequency, the contacts answered with an opt-out beside those that converted.
+
+    Mean revenue alone can favour a frequency that drives clients away. Since tactic ids get reused,
+    an opt-out must name both the contact's id and its client.
+    """
+    opt_outs = materialize(opted_out_contacts(outcome_events))
+    marked = salted_join(of_known_clients(deployments), opt_outs.withColumn("opted_out", F.lit(True)), opt_outs.columns)
+    lost = F.sum(F.when(F.col("opted_out"), F.col("contacts")).otherwise(0)).alias("opt_outs")
+    groups = retally(frequency_tallies(marked, by=["channel", "opted_out"]), ["channel", FREQUENCY], lost)
+    return groups.filter(F.col("contacts") >= min_sample).select(
+        "channel",
+        FREQUENCY,
+        F.col("contacts").alias("deployments"),
+        "opt_outs",
+        "conversions",
+        percent("opt_outs", "contacts").alias("opt_out_rate"),
+        ratio("conversions", "opt_outs").alias("conversions_per_opt_out"),
+    )

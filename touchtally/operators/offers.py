@@ -65,6 +65,22 @@ def offer_status_history(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def offer_status_transitions(history: DataFrame) -> DataFrame:
+    """The offer funnel: how the periods of ``offer_status_history`` in each status end, and after how long.
+
+    A period is 'changed' to a ``next_status``, 'dropped' from the feed, or still 'open'.
+    """
+    in_order = Window.partitionBy(*OFFER_KEY).orderBy("valid_from")
+    continues = F.lead("valid_from").over(in_order) == F.col("valid_to")
+    ending = F.when(F.col("valid_to").isNull(), "open").when(continues, "changed").otherwise("dropped")
+    return (
+        history.withColumns({"ending": ending, "next_status": F.when(continues, F.lead("offer_status").over(in_order))})
+        .groupBy("offer_status", "ending", "next_status")
+        .agg(F.count("*").alias("periods"), F.avg("load_days").alias("avg_load_days"))
+        .withColumn("share_pct", percent("periods", F.sum("periods").over(Window.partitionBy("offer_status"))))
+    )
+
+
 def _snapshot_in_force(loaded: list[date], period: Period) -> list[tuple[date, date]]:
     """Each day of the period from the first load on, with the latest load day up to it."""
     after_period = period.end + timedelta(1)
@@ -100,6 +116,21 @@ def offer_status_at_contact(deployments: DataFrame, snapshots: DataFrame, period
     )
 
 
+def suppression_breaches(deployments: DataFrame, suppressions: DataFrame, period: Period) -> DataFrame:
+    """Per campaign, the contacts that went to a client with one of its offers on the suppression list.
+
+    A contact is checked against the list's latest snapshot up to its day; earlier contacts are left out.
+    """
+    checked = offer_status_at_contact(deployments, suppressions, period).filter(F.col("snapshot_date").isNotNull())
+    is_breach = F.col("offers") > 0
+    return checked.groupBy("campaign_id").agg(
+        F.count("*").alias("checked_deployments"),
+        F.count_if(is_breach).alias("breaches"),
+        F.count_distinct(F.when(is_breach, F.col("client_id"))).alias("affected_clients"),
+        F.max(F.when(is_breach, F.col("deployment_date"))).alias("last_breach_date"),
+    )
+
+
 def treatment_window_outcomes(treatment_rows: DataFrame, outcome_events: DataFrame) -> DataFrame:
     """Per offer, the treatments whose client responded or converted inside the treatment window.
 

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchtally.functions.exact import percent, to_money_or_zero
 from touchtally.functions.measures import retally_with_reach
 from touchtally.operators.timeline import (
     CLIENT_DAY,
@@ -74,10 +75,8 @@ def over_contact_episodes(
     )
 
 
-def frequency_cap_suppression(
-    deployments: DataFrame, cap: int = CONTACT_CAP, window_days: int = FREQUENCY_DAYS
-) -> DataFrame:
-    """Per client and day, how many planned contacts a cap allows and how many it suppresses.
+def _capped_days(deployments: DataFrame, caps: Sequence[int], window_days: int, *measures: str) -> DataFrame:
+    """Per client, ``day`` and ``cap``: the ``planned`` contacts, the ``allowed`` ones and the day's measures.
 
     Suppressed contacts do not use up the cap, so each day depends on the decisions before it. They
     are taken in a fold over the client's contact days, of which there is one per calendar day at most.
@@ -85,25 +84,58 @@ def frequency_cap_suppression(
 
     def decide(so_far: Column, plan: Column) -> Column:
         in_window = F.filter(so_far.sent_days, lambda sent: sent >= plan.day - window_days)
-        allowed = F.least(plan.planned, cap - F.size(in_window))
+        allowed = F.least(plan.planned, F.col("cap") - F.size(in_window))
         return F.struct(
             F.concat(in_window, F.array_repeat(plan.day, allowed.cast("int"))).alias("sent_days"),
             F.concat(so_far.allowed, F.array(allowed)).alias("allowed"),
         )
 
     nothing_yet = F.struct(F.array(), F.array()).cast("struct<sent_days: array<int>, allowed: array<bigint>>")
+    plan = F.struct("day", F.col("contacts").alias("planned"), *measures)
     return (
         client_days(deployments.dropna(subset=CLIENT_DAY))
         .repartition("client_id")
         .groupBy("client_id")
-        .agg(F.sort_array(F.collect_list(F.struct("day", F.col("contacts").alias("planned")))).alias("plans"))
+        .agg(F.sort_array(F.collect_list(plan)).alias("plans"))
+        .withColumn("cap", F.explode(F.lit(list(caps))))
         .withColumn("allowed", F.aggregate("plans", nothing_yet, decide).allowed)
-        .select("client_id", F.inline(F.arrays_zip("plans", "allowed")))
-        .select(
-            "client_id",
-            F.date_from_unix_date("plans.day").alias("deployment_date"),
-            "plans.planned",
-            "allowed",
-            (F.col("plans.planned") - F.col("allowed")).alias("suppressed"),
+        .select("client_id", "cap", F.inline(F.arrays_zip("plans", "allowed")))
+        .select("client_id", "cap", "plans.*", "allowed")
+        .withColumn("suppressed", F.col("planned") - F.col("allowed"))
+    )
+
+
+def frequency_cap_suppression(
+    deployments: DataFrame, cap: int = CONTACT_CAP, window_days: int = FREQUENCY_DAYS
+) -> DataFrame:
+    """Per client and day, how many planned contacts a cap allows. Suppressed contacts do not use it up."""
+    return _capped_days(deployments, [cap], window_days).select(
+        "client_id", F.date_from_unix_date("day").alias("deployment_date"), "planned", "allowed", "suppressed"
+    )
+
+
+def frequency_cap_scenarios(
+    deployments: DataFrame, caps: Sequence[int] = (2, 3, 4, 6), window_days: int = FREQUENCY_DAYS
+) -> DataFrame:
+    """What each of several caps would have saved in contacts, and put at risk in conversions and revenue.
+
+    Where part of a day's contacts is suppressed, the same part of that day's outcomes is at risk.
+    """
+    suppressed = F.col("suppressed")
+    lost_share = suppressed / F.col("planned")
+    clients = (
+        _capped_days(deployments, caps, window_days, "conversions", "cents")
+        .groupBy("client_id", "cap")
+        .agg(
+            *[F.sum(name).alias(name) for name in ("planned", "suppressed")],
+            *[F.sum(F.col(name) * lost_share).alias(name) for name in ("conversions", "cents")],
         )
     )
+    return clients.groupBy("cap").agg(
+        F.sum("planned").alias("deployments"),
+        F.sum(suppressed).alias("suppressed"),
+        percent(F.sum(suppressed), F.sum("planned")).alias("suppressed_pct"),
+        F.count_if(suppressed > 0).alias("capped_clients"),
+        F.sum("conversions").alias("conversions_at_risk"),
+        to_money_or_zero(F.sum("cents")).alias("revenue_at_risk"),
+    )

@@ -15,15 +15,18 @@ from touchtally.operators import (
     fatigue,
     frequency,
     lifetime,
+    monitoring,
     offers,
     partitions,
     pressure,
     quality,
+    reconciliation,
     summary,
     timeline,
     trends,
 )
 from touchtally.period import ANALYSIS_DATE, LOOKBACK_MONTHS, Period, add_months
+from touchtally.sources.csv_export import parse_data_lines
 from touchtally.sources.tables import read_table, recent_deployments
 from touchtally.storage.sinks import publish_view, replace_folder
 from touchtally.storage.workspace import output_path
@@ -200,6 +203,17 @@ def frequency_cap_suppression(spark: SparkSession, data_dir: str) -> DataFrame:
     return pressure.frequency_cap_suppression(read_table(spark, data_dir, "deployments"))
 
 
+def frequency_cap_scenarios(spark: SparkSession, data_dir: str, as_of: date = ANALYSIS_DATE) -> DataFrame:
+    """The contacts saved and the revenue put at risk by caps of two, three, four and six."""
+    return pressure.frequency_cap_scenarios(recent_deployments(spark, data_dir, as_of))
+
+
+def opt_outs_by_frequency(spark: SparkSession, data_dir: str, as_of: date = ANALYSIS_DATE) -> DataFrame:
+    """Opt-outs beside conversions per channel and 30-day frequency."""
+    events = read_table(spark, data_dir, "outcome_events")
+    return fatigue.opt_outs_by_frequency(recent_deployments(spark, data_dir, as_of), events)
+
+
 # Campaigns and audiences.
 
 
@@ -233,6 +247,26 @@ def conversion_attribution(spark: SparkSession, data_dir: str, as_of: date = ANA
     return attribution.conversion_attribution(recent_deployments(spark, data_dir, as_of))
 
 
+def conversion_paths(spark: SparkSession, data_dir: str, as_of: date = ANALYSIS_DATE) -> DataFrame:
+    """Conversions and revenue by the sequence of channels that led to them."""
+    return attribution.conversion_paths(recent_deployments(spark, data_dir, as_of))
+
+
+def campaign_reach_build(spark: SparkSession, data_dir: str, as_of: date = ANALYSIS_DATE) -> DataFrame:
+    """Week by week, the clients that each campaign has reached once, twice and three times."""
+    return audience.campaign_reach_build(recent_deployments(spark, data_dir, as_of))
+
+
+def campaign_conversion_index(spark: SparkSession, data_dir: str, as_of: date = ANALYSIS_DATE) -> DataFrame:
+    """Each campaign's conversions against those that its audience would explain."""
+    return campaigns.campaign_conversion_index(recent_deployments(spark, data_dir, as_of))
+
+
+def projected_conversions(spark: SparkSession, data_dir: str, as_of: date = ANALYSIS_DATE) -> DataFrame:
+    """Monthly conversions per channel, completed by those that are still to come."""
+    return trends.projected_conversions(recent_deployments(spark, data_dir, as_of), as_of)
+
+
 # Clients.
 
 
@@ -262,6 +296,14 @@ def first_conversion_survival(spark: SparkSession, data_dir: str, as_of: date =
     return lifetime.first_conversion_survival(recent_deployments(spark, data_dir, as_of), as_of)
 
 
+def control_group(
+    spark: SparkSession, data_dir: str, as_of: date = ANALYSIS_DATE, output_dir: str | None = None
+) -> DataFrame:
+    """Store this month's balanced draw of one client in twenty to be left uncontacted."""
+    clients = engagement.control_group(recent_deployments(spark, data_dir, as_of), experiment=f"{as_of:%Y-%m}")
+    return _store(clients, output_dir, "control_group", single_file=False)
+
+
 # Offer feeds.
 
 
@@ -295,6 +337,32 @@ def treatment_window_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return offers.treatment_window_outcomes(_feed(spark, data_dir, offers.TREATMENTS), events)
 
 
+def offer_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How offers move from one status to the next, and how long that takes."""
+    history = offers.offer_status_history(_feed(spark, data_dir, offers.ELIGIBILITY))
+    return offers.offer_status_transitions(history)
+
+
+def suppression_breaches(spark: SparkSession, data_dir: str, as_of: date = ANALYSIS_DATE) -> DataFrame:
+    """Contacts that went out although the suppression list held the client, per campaign."""
+    deployments = read_table(spark, data_dir, "deployments")
+    suppressions = _feed(spark, data_dir, offers.SUPPRESSION)
+    return offers.suppression_breaches(deployments, suppressions, Period.months_to(as_of))
+
+
+# Monitoring.
+
+
+def volume_anomalies(spark: SparkSession, data_dir: str, as_of: date = ANALYSIS_DATE) -> DataFrame:
+    """Each channel's daily volume, judged against the same weekday of the last eight weeks."""
+    return monitoring.volume_anomalies(read_table(spark, data_dir, "deployments"), Period.months_to(as_of))
+
+
+def contact_mix_drift(spark: SparkSession, data_dir: str, as_of: date = ANALYSIS_DATE) -> DataFrame:
+    """How far the mix of channels, segments and offer types moves from month to month."""
+    return monitoring.contact_mix_drift(recent_deployments(spark, data_dir, as_of))
+
+
 # Data quality, over whole tables.
 
 
@@ -317,3 +385,15 @@ def dq_campaign_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deployments that disagree with the campaign calendar."""
     deployments = read_table(spark, data_dir, "deployments")
     return quality.campaign_calendar(deployments, read_table(spark, data_dir, "campaigns"))
+
+
+def outcome_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcomes on which the deployments and the outcome feed agree or differ."""
+    deployments = read_table(spark, data_dir, "deployments")
+    return reconciliation.outcome_reconciliation(deployments, read_table(spark, data_dir, "outcome_events"))
+
+
+def export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivered file's rows that match the deployments, differ from them or are new."""
+    exported = parse_data_lines(read_table(spark, data_dir, "deployment_lines"))
+    return reconciliation.export_reconciliation(exported, read_table(spark, data_dir, "deployments"))

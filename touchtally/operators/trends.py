@@ -1,11 +1,13 @@
-"""Performance per month and channel."""
+"""Performance per month and channel, and where the latest months will end up."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchtally.functions.dates import month_start, year_month
-from touchtally.functions.exact import ratio, rounded_percent, to_money
-from touchtally.functions.measures import tally, unique_clients
+from touchtally.functions.exact import percent, ratio, rounded_percent, to_money
+from touchtally.functions.measures import days_to, tally, unique_clients
 
 
 def _channel_months(deployments: DataFrame) -> DataFrame:
@@ -45,3 +47,37 @@ def monthly_trends_raw(deployments: DataFrame) -> DataFrame:
         ratio("conversion_sum", "conversion_values").alias("conversion_rate"),
         to_money("cents").alias("total_revenue"),
     )
+
+
+def projected_conversions(deployments: DataFrame, as_of: date, settling_days: int = 90) -> DataFrame:
+    """Per month and channel, the conversions seen up to ``as_of`` and how many there will be in the end.
+
+    Recent months look weak because their conversions are still coming. Contacts that are at least
+    ``settling_days`` old show what share of a channel's conversions has come after each number of days;
+    ``maturity`` is the mean of that share over a month's contacts. Only conversions dated 0 to
+    ``settling_days`` after their contact count. A channel without a settled conversion gets no projection.
+    """
+    age = F.least(F.datediff(F.lit(as_of), "deployment_date"), F.lit(settling_days))
+    delay = F.when(days_to("conversion").between(0, age), days_to("conversion"))
+    cells = deployments.groupBy("channel", month_start().alias("month"), age.alias("age"), delay.alias("delay")).count()
+
+    # Contacts stand at their age and settled conversions at their delay, so one running sum compares them.
+    rows, none = F.col("count"), F.lit(0)
+    converted = F.when(F.col("delay").isNotNull(), rows).otherwise(none)
+    settled = F.when(F.col("age") == settling_days, converted).otherwise(none)
+    entries = [F.struct("age", rows, converted, none), F.struct("delay", none, none, settled)]
+    entry = "struct<days: int, contacts: bigint, conversions: bigint, settled: bigint>"
+    channel = Window.partitionBy("channel")
+    arrived = ratio(F.sum("settled").over(channel.orderBy("days")), F.sum("settled").over(channel))
+    return (
+        cells.select("channel", "month", F.inline(F.array(*[fields.cast(entry) for fields in entries])))
+        .withColumn("arrived", arrived)
+        .groupBy(year_month("month").alias("year_month"), "channel")
+        .agg(
+            F.sum("contacts").alias("deployments"),
+            F.sum("conversions").alias("conversions"),
+            ratio(F.sum(F.col("contacts") * F.col("arrived")), F.sum("contacts")).alias("maturity"),
+        )
+        .withColumn("projected_conversions", ratio("conversions", "maturity"))
+        .withColumn("projected_conversion_rate", percent("projected_conversions", "deployments"))
+    )

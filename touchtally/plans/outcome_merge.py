@@ -1,38 +1,17 @@
 """Merge late and restated outcomes from the outcome feed into the stored deployments."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchtally.functions.dates import utc_date
 from touchtally.functions.measures import OUTCOMES
+from touchtally.operators.outcomes import latest_outcomes, reported_outcomes
 from touchtally.plans.deployment_store import DeploymentStore
-from touchtally.scale.skew import HeavyKeys, first_per_key, salted_join
+from touchtally.scale.skew import HeavyKeys, salted_join
 from touchtally.storage.sinks import months_of, replace_folder
 from touchtally.storage.workspace import materialize
 
 KEY = ["tactic_id"]
 
-# Of a contact's events of one type, the greatest in these columns is the last word.
-LATEST_BY = ("event_id", "received_time", "event_time", "revenue")
-
-
-def latest_outcomes(events: DataFrame) -> DataFrame:
-    """Each tactic id's last recorded response and last recorded conversion."""
-    usable = events.dropna(subset=["tactic_id", "event_time"]).filter(F.col("outcome_type").isin(*OUTCOMES))
-    return first_per_key(usable, ["tactic_id", "outcome_type"], [F.desc(name) for name in LATEST_BY])
-
-
-def reported_outcomes(latest: DataFrame) -> DataFrame:
-    """``latest_outcomes`` as one row per tactic id: when it responded and converted, and for how much."""
-
-    def of_type(outcome: str, value: Column) -> Column:
-        return F.max(F.when(F.col("outcome_type") == outcome, value))
-
-    return latest.groupBy(*KEY).agg(
-        *[of_type(outcome, utc_date("event_time")).alias(f"reported_{outcome}") for outcome in OUTCOMES],
-        of_type("conversion", F.col("revenue")).alias("reported_revenue"),
-    )
-
 
 def _apply_reported(joined: DataFrame) -> DataFrame:
     """Overlay deployments with their reported outcomes, and note in ``differs`` whether that mattered."""

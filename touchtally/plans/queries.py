@@ -20,7 +20,7 @@ from touchtally.plans.sql_report import run_sql_report, stack_reports
 from touchtally.plans.trends_refresh import read_trends, refresh_trends
 from touchtally.plans.validated_load import load_validated
 from touchtally.schema import DEPLOYMENTS
-from touchtally.sources.csv_export import data_lines, file_outlines, parse_lines
+from touchtally.sources.csv_export import parse_data_lines
 from touchtally.sources.tables import read_table
 from touchtally.storage.workspace import new_folder
 
@@ -84,8 +84,7 @@ def monthly_trends_refresh(
 ) -> DataFrame:
     """Store the trends of the files from before this month, then refresh them with this month's files."""
     output_dir = output_dir or new_folder(spark, "trends")
-    lines = read_table(spark, data_dir, "deployment_lines")
-    rows = Period.months_to(as_of).select(parse_lines(data_lines(lines, file_outlines(lines))))
+    rows = Period.months_to(as_of).select(parse_data_lines(read_table(spark, data_dir, "deployment_lines")))
     this_month = f"deployments_{as_of:%Y-%m}"
     refresh_trends(output_dir, rows.filter(F.col("file_name") < this_month), "history")
     refresh_trends(output_dir, rows.filter(F.col("file_name") >= this_month), this_month)

@@ -117,3 +117,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     # As a generator the parser runs once per line; a plain struct would be parsed again by each filter.
     split = lines.select("*", F.inline(F.array(fields)))
     return split.select(*lines.columns, *_typed_columns(), fault.alias("fault"))
+
+
+def parse_data_lines(lines: DataFrame) -> DataFrame:
+    """The rows that ``read_deployments`` gives, with their file and line, from numbered lines."""
+    return parse_lines(data_lines(lines, file_outlines(lines)))

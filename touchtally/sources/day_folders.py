@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ def feed_folders(spark: SparkSession, root: str) -> dict[str, str]:
     names = files.subfolders(spark, root)
     holds_days = any(name.startswith(DAY_PREFIX) for name in names)
     folders = [root] if holds_days else [f"{root}/{name}" for name in names]
-    return {folder.rpartition("/")[2].removeprefix("feed="): folder for folder in folders}
+    return {unquote(folder.rpartition("/")[2].removeprefix("feed=")): folder for folder in folders}
 
 
 def read_days(spark: SparkSession, feeds: dict[str, str], days: Iterable[date], columns: str) -> DataFrame:

@@ -5,11 +5,12 @@ state store. Both sides are kept as Parquet by month instead, and a batch is joi
 months near its own rows.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from touchtally.functions.dates import utc_date, year_month
+from touchtally.functions.exact import Operand
 from touchtally.functions.measures import OUTCOMES
 from touchtally.scale.sharing import cached
 from touchtally.scale.skew import HeavyKeys, salted_join
@@ -36,13 +37,26 @@ def _contacts(seen: DataFrame) -> DataFrame:
 
 
 def _matches_completed_by(batch_id: int, seen: DataFrame, max_days: int) -> DataFrame:
-    """The matches of which at least one side came with the batch."""
-    new, old = seen.filter(F.col("batch_id") == batch_id), seen.filter(F.col("batch_id") < batch_id)
+    """The matches of which at least one side came with the batch.
+
+    Time is cut into spans as long as the window, and an outcome meets only the contacts of the one or
+    two spans that it can match. So an id that is reused all year does not pair up all its rows.
+    """
+
+    def span(day: Operand) -> Column:
+        return F.floor(F.unix_date(day) / (max_days + 1))
+
+    def candidates(outcome_rows: DataFrame, contact_rows: DataFrame) -> DataFrame:
+        spans = F.sequence(span(F.date_sub("event_date", max_days)), span("event_date"))
+        outcomes = _outcomes(outcome_rows).withColumn("span", F.explode(spans))
+        contacts = _contacts(contact_rows).withColumn("span", span("deployment_date"))
+        return salted_join(outcomes, contacts, ["tactic_id", "span"], "inner", heavy).drop("span")
+
     heavy = HeavyKeys.find(_outcomes(seen), ["tactic_id"])
-    new_outcomes = salted_join(_outcomes(new), _contacts(seen), ["tactic_id"], "inner", heavy)
-    new_contacts = salted_join(_outcomes(old), _contacts(new), ["tactic_id"], "inner", heavy)
+    new, old = seen.filter(F.col("batch_id") == batch_id), seen.filter(F.col("batch_id") < batch_id)
     return (
-        new_outcomes.unionByName(new_contacts)
+        candidates(new, seen)
+        .unionByName(candidates(old, new))
         .withColumn("days_to_outcome", F.datediff("event_date", "deployment_date"))
         .filter(F.col("days_to_outcome").between(0, max_days))
     )
