@@ -4,7 +4,10 @@ import pytest
 
 from tests.builders import HEADER, contact, csv_line, day, event, frame, offer, sale, write_csv, write_parquet
 from tests.comparison import rows_of
+from touchtally.catalog import named_queries
 from touchtally.cli import main
+from touchtally.models import propensity
+from touchtally.models.scorecard import BINOMIAL, Scorecard
 from touchtally.streaming import client_segments, csv_ingest
 
 
@@ -48,6 +51,20 @@ def test_named_query_is_saved_whole(spark, run, messy_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/reach").select("report_date").distinct().count() == 548
 
 
+def test_help_describes_every_named_query(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    shown = capsys.readouterr().out
+    assert all(name in shown and query.__doc__ in shown for name, query in named_queries().items())
+
+
+def test_saved_model_scores_scheduled_contacts(spark, run, tmp_path):
+    Scorecard(BINOMIAL, intercept=0.0).save(spark, f"{tmp_path}/model/{propensity.MODEL_FILE}")
+    source = write_parquet(tmp_path / "source.parquet", [sale("a", 0), contact("a", 9, response_flag=None)])
+    run("score", tmp_path / "model", source, tmp_path / "scores", "--end-date", day(5))
+    assert rows_of(spark.read.parquet(f"{tmp_path}/scores").select("tactic_id", "probability")) == [("a-9", 0.5)]
+
+
 def test_streams_work_off_their_inbox(spark, run, export, tmp_path):
     run("stream", "csv-ingest", tmp_path / "ingest", export)
     assert csv_ingest.read_ingested(spark, f"{tmp_path}/ingest").count() == 1

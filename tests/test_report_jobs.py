@@ -1,5 +1,7 @@
 """The file-based and the table-based analysis, from input to stored results."""
 
+from pyspark.sql import functions as F
+
 from tests.builders import HEADER, contact, csv_line, day, frame, sale, write_csv
 from tests.comparison import rows_of
 from tests.stops import data_files, stopped_after_write
@@ -46,3 +48,14 @@ def test_views_in_a_database_serve_other_sessions(spark):
     other = spark.newSession()
     assert {row.viewName for row in other.sql("SHOW VIEWS IN marketing").collect()} == VIEWS
     assert other.sql("SELECT max(contacts_last_30d) FROM marketing.contact_frequency").first()[0] == 1
+
+
+def test_base_table_may_have_warehouse_names_and_types(spark, as_if_large):
+    rows = frame(spark, [sale("7", 0, revenue=19.99), *[contact("8", 3)] * 40])
+    retyped = rows.withColumns(
+        {"client_id": F.col("client_id").cast("bigint"), "revenue": F.col("revenue").cast("decimal(12, 2)")}
+    )
+    retyped.toDF(*map(str.upper, rows.columns)).createOrReplaceTempView("base")
+    assert run_sql_report(spark, "base", day(5))["executive_summary"].first().total_revenue == 19.99
+    sizes = {name: len(spark.table(name).collect()) for name in VIEWS}
+    assert (sizes["contact_frequency"], sizes["client_engagement"], sizes["frequency_impact"]) == (41, 2, 1)

@@ -10,7 +10,7 @@ from touchtally.catalog import queries_of
 from touchtally.operators import queries as reports
 from touchtally.scale.bounded import Vocabulary, collect_at_most, local_frame
 from touchtally.scale.ordering import with_global_position, with_ordered_slices
-from touchtally.scale.skew import HeavyKeys, flag_first, salted_join
+from touchtally.scale.skew import HeavyKeys, combine_heavy, flag_first, salted_join
 
 ROWS = 9_000
 
@@ -34,6 +34,11 @@ def test_only_frequent_keys_are_heavy(skewed):
     assert rows_of(skewed.filter(heavy.matches()).select("key").distinct()) == [(0,), (None,)]
 
 
+def test_only_heavy_keys_are_combined(skewed):
+    assert_same_rows(combine_heavy(skewed, ["key"], ["value"]), skewed.groupBy("key").sum("value"))
+    assert combine_heavy(skewed.union(skewed), ["key"], ["value"]).count() == 2 + 2 * ROWS / 3
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_the_plain_join(spark, skewed, how):
     lookup = spark.range(200).select((F.col("id") % 100).alias("key"), F.col("id").alias("label"))
@@ -104,11 +109,13 @@ def test_dates_and_columns_reach_the_scan(spark, messy_dir, capsys):
     "query, shuffles",
     [
         (reports.client_engagement, 1),
+        (reports.contact_frequency, 1),
+        (reports.over_contact_episodes, 1),
         (reports.frequency_cap_suppression, 2),
-        (reports.over_contact_episodes, 2),
-        (reports.frequency_impact, 3),
+        (reports.frequency_impact, 2),
+        (reports.conversion_attribution, 2),
+        (reports.conversion_paths, 2),
         (reports.campaign_rollup, 3),
-        (reports.conversion_attribution, 3),
     ],
 )
 def test_client_partitioning_is_reused(spark, messy_dir, capsys, query, shuffles):

@@ -1,14 +1,16 @@
-"""Campaign performance and contact frequency analytics on Apache Spark."""
+"""Run the campaign analytics jobs from the command line."""
 
 import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from touchtally.catalog import named_queries
+from touchtally.models import propensity
+from touchtally.models.scorecard import Scorecard
 from touchtally.period import Period
 from touchtally.plans.csv_audit import audit_files
 from touchtally.plans.csv_report import run_csv_report
@@ -104,6 +106,14 @@ def _refresh_trends(spark: SparkSession, args: Namespace) -> None:
     _show(read_trends(spark, args.trends_dir).orderBy("year_month", "channel", ascending=False))
 
 
+def _score(spark: SparkSession, args: Namespace) -> None:
+    """Score the contacts scheduled after the end date with a saved response model."""
+    model = Scorecard.load(spark, f"{args.model_dir}/{propensity.MODEL_FILE}")
+    history_and_schedule = Period(Period.months_to(args.end_date).start, date.max)
+    deployments = history_and_schedule.select(spark.read.schema(DEPLOYMENTS).parquet(args.source))
+    _show(replace_folder(propensity.score(model, deployments, args.end_date), args.scores_dir))
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query over a data folder."""
     query = named_queries()[args.name]
@@ -126,6 +136,11 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     start(*streams, args.job_dir, **options).awaitTermination()
 
 
+def _query_list() -> str:
+    lines = [f"  {name:32}{inspect.getdoc(query)}" for name, query in sorted(named_queries().items())]
+    return "\n".join(["queries:", *lines])
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="touchtally", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -154,10 +169,12 @@ def _parser() -> ArgumentParser:
     command("upsert", _upsert, "csv_dir", "table_dir", "rejects_dir")
     command("merge-outcomes", _merge_outcomes, "source", "table_dir", "unmatched_dir")
     command("refresh-trends", _refresh_trends, "csv_dir", "trends_dir", "delivery", dated=True)
+    command("score", _score, "model_dir", "source", "scores_dir", dated=True)
 
     query = command("query", _query, dated=True)
-    query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
-    query.add_argument("data_dir")
+    query.epilog, query.formatter_class = _query_list(), RawDescriptionHelpFormatter
+    query.add_argument("name", choices=named_queries(), metavar="name", help="one of the queries below")
+    query.add_argument("data_dir", help="folder that holds each input table as <table>.parquet")
     query.add_argument("--output-dir", help="where a job keeps its tables or model")
     query.add_argument("--save-to", help="Parquet folder to replace with the whole result")
 

@@ -16,20 +16,21 @@ from touchtally.functions.keys import fingerprint
 
 OUTCOMES = ("response", "conversion")
 
+# What a single deployment adds to each measure.
 MEASURES = {
-    "contacts": "count(*)",
-    "identified_contacts": "count(tactic_id)",
+    "contacts": "1",
+    "identified_contacts": "int(tactic_id IS NOT NULL)",
     # Dirty flags such as 2 or -1 enter the flag sums as stored, but are not counted as outcomes.
-    "responses": "count_if(response_flag = 1)",
-    "response_sum": "sum(response_flag)",
-    "response_values": "count(response_flag)",
-    "conversions": "count_if(conversion_flag = 1)",
-    "conversion_sum": "sum(conversion_flag)",
-    "conversion_values": "count(conversion_flag)",
-    "cents": "sum(cents)",
-    "revenue_values": "count(cents)",
+    "responses": "int(response_flag <=> 1)",
+    "response_sum": "response_flag",
+    "response_values": "int(response_flag IS NOT NULL)",
+    "conversions": "int(conversion_flag <=> 1)",
+    "conversion_sum": "conversion_flag",
+    "conversion_values": "int(conversion_flag IS NOT NULL)",
+    "cents": "cents",
+    "revenue_values": "int(cents IS NOT NULL)",
     # Most contacts earn nothing; leaving them out spares the slow decimal arithmetic.
-    "cents_squared": "sum(cast(nullif(cents, 0) AS decimal(19, 0)) * cents)",
+    "cents_squared": "cast(nullif(cents, 0) AS decimal(19, 0)) * cents",
 }
 
 
@@ -38,10 +39,15 @@ def days_to(outcome: str) -> Column:
     return F.when(F.col(f"{outcome}_flag") == 1, F.datediff(f"{outcome}_date", "deployment_date"))
 
 
+def with_measures(deployments: DataFrame) -> DataFrame:
+    """Make every deployment a tally of its own."""
+    measures = {name: F.expr(value) for name, value in MEASURES.items()}
+    return deployments.withColumn("cents", to_cents("revenue")).withColumns(measures)
+
+
 def tally(deployments: DataFrame, keys: Sequence[Operand], *extra: Column) -> DataFrame:
     """One row per group of deployments with every additive measure and any ``extra`` aggregates."""
-    measures = [F.expr(f"{aggregate} AS {name}") for name, aggregate in MEASURES.items()]
-    return deployments.withColumn("cents", to_cents("revenue")).groupBy(*keys).agg(*measures, *extra)
+    return retally(with_measures(deployments), keys, *extra)
 
 
 def tally_with_distinct(

@@ -1,6 +1,5 @@
 """What the models know about a contact: its own labels, and the client's history before that day."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,17 +7,14 @@ from pyspark.sql import functions as F
 
 from touchtally.functions.exact import Operand, as_column
 from touchtally.functions.measures import tally
-from touchtally.operators.timeline import (
-    FREQUENCY_DAYS,
-    client_days,
-    client_timeline,
-    contacts_within,
-    of_known_clients,
-)
+from touchtally.operators.timeline import FREQUENCY_DAYS, client_timeline, contacts_within, of_known_clients
 
 # The days at the end of the period on which predictions are checked rather than learned.
 HELD_OUT_DAYS = 90
 
+# The columns of a contact that are known before it is sent.
+LABELS = ["campaign_id", "channel", "segment", "offer_type"]
+
 # Frequencies above this are treated alike.
 TOP_FREQUENCY = 10
 
@@ -39,8 +35,8 @@ def engagement(responses: Operand, contacts: Operand) -> Column:
     return F.rint(F.log(rate * PRIOR_CONTACTS / PRIOR_RESPONSES) * 5) / 5
 
 
-def client_day_history(deployments: DataFrame, outcomes_until: date, by: Sequence[str] = ()) -> DataFrame:
-    """``client_days`` with their ``frequency``, ``past_contacts`` and ``past_responses``.
+def with_history(tallies: DataFrame, outcomes_until: date) -> DataFrame:
+    """Add ``frequency``, ``past_contacts`` and ``past_responses`` to tallies with a client and a ``day``.
 
     The past of a day is the client's earlier days up to ``outcomes_until``, so neither a contact's
     own outcome nor any held-out one can enter its features. Rows without a client have no history.
@@ -53,13 +49,11 @@ def client_day_history(deployments: DataFrame, outcomes_until: date, by: Sequenc
         "past_responses": F.sum(F.when(is_known, F.col("responses"))).over(earlier),
     }
     has_client = F.col("client_id").isNotNull()
-    return client_days(deployments, by).withColumns(
-        {name: F.when(has_client, F.zeroifnull(value)) for name, value in history.items()}
-    )
+    return tallies.withColumns({name: F.when(has_client, F.zeroifnull(value)) for name, value in history.items()})
 
 
 def history_features() -> dict[str, Column]:
-    """Model features from ``channel`` and the columns that ``client_day_history`` adds."""
+    """Model features from ``channel`` and the columns that ``with_history`` adds."""
     frequency = F.when(F.col("frequency") > TOP_FREQUENCY, TOP_FREQUENCY).otherwise(F.col("frequency"))
     return {
         "engagement": engagement("past_responses", "past_contacts"),

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchtally.models.evaluation import probability_quality, report_quality
-from touchtally.models.features import client_day_history, history_features
+from touchtally.models.features import LABELS, history_features, with_history
 from touchtally.models.scorecard import Scorecard
+from touchtally.operators.timeline import client_days, timeline_tallies
 from touchtally.scale.skew import salted_join
 from touchtally.storage.sinks import replace_folder
 
 MODEL_FILE = "scorecard.json"
-LABELS = ["campaign_id", "channel", "segment", "offer_type"]
 COPIED = ["tactic_id", "client_id", "campaign_id", "channel", "deployment_date", "response_flag"]
 
 
@@ -20,14 +20,14 @@ def train(deployments: DataFrame, learn_until: date) -> Scorecard:
     """A logistic model of the contacts up to ``learn_until`` whose response flag is 0 or 1."""
     past = deployments.filter(F.col("deployment_date") <= learn_until)
     features = history_features()
-    days = client_day_history(past, learn_until, by=[*LABELS, "response_flag"]).withColumns(features)
+    days = with_history(timeline_tallies(past, by=[*LABELS, "response_flag"]), learn_until).withColumns(features)
     labelled = days.filter(F.col("response_flag").isin(0, 1))
     return Scorecard.fit(labelled, [*LABELS, *features], "responses", "contacts")
 
 
 def score(model: Scorecard, deployments: DataFrame, outcomes_until: date) -> DataFrame:
     """Every contact after ``outcomes_until`` with its ``probability``. Their own outcomes are not used."""
-    history = client_day_history(deployments, outcomes_until).select(
+    history = with_history(client_days(deployments), outcomes_until).select(
         "client_id",
         F.date_from_unix_date("day").alias("deployment_date"),
         "frequency",

@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchtally.operators.timeline import client_days
+from touchtally.operators.timeline import timeline_tallies
 from touchtally.scale.bounded import Vocabulary, local_frame
 
 MAX_CHANNELS = 1_000
@@ -16,10 +16,10 @@ START, WON, LOST = -3, -2, -1
 def _steps(contacts: DataFrame) -> DataFrame:
     """How often journeys step from each ``source`` state to each ``target`` state.
 
-    A client's contacts with one day, outcome and channel follow one another, so each such run is
-    handled as a count and the window is no longer than the calendar allows.
+    A client's contacts with one day, outcome and channel follow one another, so a tally of them is
+    handled as one run, however many contacts it stands for.
     """
-    runs = client_days(contacts.withColumn("wins", F.col("conversion_flag").eqNullSafe(1)), ["wins", "number"])
+    runs = timeline_tallies(contacts.withColumn("wins", F.col("conversion_flag").eqNullSafe(1)), ["wins", "number"])
     in_order = Window.partitionBy("client_id").orderBy("day", "wins", "number")
     channel, wins, length = F.col("number"), F.col("wins"), F.col("contacts")
     state_after = F.when(wins, START).otherwise(channel)

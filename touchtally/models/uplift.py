@@ -14,28 +14,28 @@ from pyspark.sql import functions as F
 from touchtally.models.evaluation import probability_quality, report_quality
 from touchtally.models.features import (
     HELD_OUT_DAYS,
-    client_day_history,
+    LABELS,
     client_standing,
     history_features,
     latest_label,
+    with_history,
 )
 from touchtally.models.scorecard import Scorecard
-from touchtally.operators.timeline import FREQUENCY_DAYS, of_known_clients
+from touchtally.operators.timeline import FREQUENCY_DAYS, of_known_clients, timeline_tallies
 from touchtally.storage.workspace import materialize
 
 MODEL_FILE = "scorecard.json"
-LABELS = ["campaign_id", "channel", "segment", "offer_type"]
 
 # Contacts younger than this may still convert, so they teach nothing yet.
 SETTLING_DAYS = 30
 
 
 def settled_contacts(deployments: DataFrame, as_of: date) -> DataFrame:
-    """Contacts and conversions per day and set of features, for the contacts old enough to judge."""
+    """Tallies of the contacts that are old enough to judge, with their day and their features."""
     last_day = as_of - timedelta(SETTLING_DAYS)
     settled = of_known_clients(deployments).filter(F.col("deployment_date") <= last_day)
     features = history_features()
-    days = client_day_history(settled, last_day, by=LABELS).withColumns(features)
+    days = with_history(timeline_tallies(settled, by=LABELS), last_day).withColumns(features)
     return days.select("day", *LABELS, *features, "contacts", "conversions")
 
 

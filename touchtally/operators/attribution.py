@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from touchtally.functions.exact import ratio, to_cents, to_money
 from touchtally.operators.timeline import client_timeline, of_known_clients
+from touchtally.scale.skew import combine_heavy
 
 MODELS = ("first_touch", "last_touch", "linear")
 UNKNOWN_CHANNEL = "(unknown)"
 
 
-def _journey_days(deployments: DataFrame, lookback_days: int) -> DataFrame:
-    """Per client, day and channel: a row for the conversions that happened, and one for the touches made.
+def _journeys(deployments: DataFrame, lookback_days: int) -> DataFrame:
+    """Rows with client, day and channel that count either the conversions that happened or the touches made.
 
     Touches are the contacts that a conversion of their client follows within ``lookback_days``.
     """
@@ -20,6 +21,7 @@ def _journey_days(deployments: DataFrame, lookback_days: int) -> DataFrame:
     def entry(day: Column, contacts: Column, conversions: Column, cents: Column) -> Column:
         return F.struct(
             F.unix_date(day).alias("day"),
+            (contacts > 0).alias("is_touch"),
             contacts.alias("contacts"),
             conversions.alias("conversions"),
             cents.alias("cents"),
@@ -28,12 +30,9 @@ def _journey_days(deployments: DataFrame, lookback_days: int) -> DataFrame:
     converted_on = F.when(F.col("conversion_flag") == 1, F.col("conversion_date"))
     contact = entry(F.col("deployment_date"), F.lit(1), nothing, nothing)
     conversion = entry(converted_on, nothing, F.lit(1), F.zeroifnull(to_cents("revenue")))
+    entries = of_known_clients(deployments).select("client_id", "channel", F.inline(F.array(contact, conversion)))
     return (
-        of_known_clients(deployments)
-        .select("client_id", "channel", F.inline(F.array(contact, conversion)))
-        .filter(F.col("day").isNotNull())
-        .groupBy("client_id", "day", "channel", (F.col("contacts") > 0).alias("is_touch"))
-        .agg(*[F.sum(name).alias(name) for name in ("contacts", "conversions", "cents")])
+        combine_heavy(entries.filter(F.col("day").isNotNull()), ["client_id"], ["contacts", "conversions", "cents"])
         .withColumn("coming_conversions", F.sum("conversions").over(client_timeline().rangeBetween(0, lookback_days)))
         .filter(F.col("coming_conversions") > 0)
     )
@@ -58,7 +57,7 @@ def conversion_attribution(deployments: DataFrame, lookback_days: int = 30) -> D
     """
     day, is_touch = F.col("day"), F.col("is_touch")
     before = client_timeline().rangeBetween(-lookback_days, 0)
-    placed = _journey_days(deployments, lookback_days).withColumns(
+    placed = _journeys(deployments, lookback_days).withColumns(
         {
             "touches": F.sum("contacts").over(before),
             "first_touch_day": F.when(is_touch, day).otherwise(F.min(F.when(is_touch, day)).over(before)),
@@ -95,10 +94,10 @@ def conversion_paths(deployments: DataFrame, lookback_days: int = 30) -> DataFra
     steps = F.array_distinct(F.flatten("recent_days"))
     path = F.when(F.size(steps) > 0, F.array_join(steps, " > "))
     return (
-        _journey_days(deployments, lookback_days)
+        _journeys(deployments, lookback_days)
         .groupBy("client_id", "day")
         .agg(
-            F.sort_array(F.collect_list(touched_by)).alias("day_channels"),
+            F.sort_array(F.collect_set(touched_by)).alias("day_channels"),
             F.sum("conversions").alias("conversions"),
             F.sum("cents").alias("cents"),
         )

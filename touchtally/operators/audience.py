@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from touchtally.functions.exact import ratio
 from touchtally.functions.measures import tally
-from touchtally.operators.timeline import FREQUENCY_DAYS, client_days, client_timeline, of_known_clients
+from touchtally.operators.timeline import FREQUENCY_DAYS, client_timeline, of_known_clients, timeline_tallies
 from touchtally.period import Period
 from touchtally.scale.ordering import with_global_position
 from touchtally.storage.workspace import materialize
@@ -35,7 +35,7 @@ def rolling_reach(deployments: DataFrame, period: Period, window_days: int = FRE
     expiry = day + window_days + 1
     next_contact = F.lead("day").over(Window.partitionBy("client_id", "channel").orderBy("day"))
     stretches = (
-        client_days(of_known_clients(period.select(deployments)), by=["channel"])
+        timeline_tallies(of_known_clients(period.select(deployments)), by=["channel"])
         .withColumn("handover", F.least(expiry, next_contact))
         .groupBy("channel", "day", "handover")
         .agg(F.sum("contacts").alias("contacts"), F.count("*").alias("clients"))
@@ -121,20 +121,18 @@ def _campaign_sets(touches: DataFrame, words: Sequence[int], collision_days: int
 
 def _count_bits(campaign_sets: DataFrame) -> DataFrame:
     """Per campaign ``number`` and ``other`` number that is not lower, the clients with that bit set."""
-    counters = [
-        F.struct(
-            (F.col("word") * WORD_BITS + bit).alias("other"),
-            F.sum(F.getbit("shared", F.lit(bit))).alias("shared_clients"),
-            F.sum(F.getbit("colliding", F.lit(bit))).alias("colliding_clients"),
-        )
-        for bit in range(WORD_BITS)
-    ]
+
+    def counters(bit_set: str) -> Column:
+        sums = [F.expr(f"sum(getbit({bit_set}, {bit}))") for bit in range(WORD_BITS)]
+        return F.array(*sums).alias(f"{bit_set}_clients")
+
     return (
         campaign_sets.select("number", F.inline("sets"))
         .filter((F.col("shared") != 0) & (F.col("word") >= F.floor(F.col("number") / WORD_BITS)))
         .groupBy("number", "word")
-        .agg(F.array(*counters).alias("counters"))
-        .select("number", F.inline("counters"))
+        .agg(counters("shared"), counters("colliding"))
+        .select("*", F.posexplode(F.arrays_zip("shared_clients", "colliding_clients")).alias("bit", "counts"))
+        .select("number", (F.col("word") * WORD_BITS + F.col("bit")).alias("other"), "counts.*")
         .filter((F.col("other") >= F.col("number")) & (F.col("shared_clients") > 0))
     )
 
@@ -147,9 +145,9 @@ def campaign_audience_overlap(deployments: DataFrame, collision_days: int = 7) -
     """
     known = deployments.dropna(subset=["client_id", "campaign_id"])
     numbered = with_global_position(materialize(known.select("campaign_id").distinct()), [F.asc("campaign_id")])
-    catalog = materialize(numbered.select("campaign_id", (F.col("position") - 1).cast("int").alias("number")))
+    catalog = numbered.select("campaign_id", (F.col("position") - 1).cast("int").alias("number"))
     words = range(catalog.count() // WORD_BITS + 1)
-    touches = client_days(known.join(catalog, "campaign_id"), by=["number"])
+    touches = timeline_tallies(known.join(catalog, "campaign_id"), by=["number"])
     passes = [
         _campaign_sets(touches, words[first : first + WORDS_PER_PASS], collision_days)
         for first in words[::WORDS_PER_PASS]

@@ -7,7 +7,14 @@ from touchtally.functions.exact import percent, ratio
 from touchtally.functions.measures import retally
 from touchtally.operators.frequency import MIN_CHANNEL_SAMPLE
 from touchtally.operators.outcomes import opted_out_contacts
-from touchtally.operators.timeline import FREQUENCY, client_days, client_timeline, frequency_tallies, of_known_clients
+from touchtally.operators.timeline import (
+    FREQUENCY,
+    client_days,
+    client_timeline,
+    of_known_clients,
+    other_contacts,
+    timeline_tallies,
+)
 from touchtally.scale.skew import salted_join
 from touchtally.storage.workspace import materialize
 
@@ -16,7 +23,7 @@ def contact_gap_response(deployments: DataFrame) -> DataFrame:
     """Rates per channel and whole weeks since the client's previous contact day; null on the first."""
     previous_day = F.max("day").over(client_timeline().rangeBetween(Window.unboundedPreceding, -1))
     gap_weeks = F.floor((F.col("day") - previous_day) / 7).cast("int")
-    days = client_days(of_known_clients(deployments), by=["channel"]).withColumn("gap_weeks", gap_weeks)
+    days = timeline_tallies(of_known_clients(deployments), by=["channel"]).withColumn("gap_weeks", gap_weeks)
     return retally(days, ["channel", "gap_weeks"]).select(
         "channel",
         "gap_weeks",
@@ -30,13 +37,14 @@ def contact_gap_response(deployments: DataFrame) -> DataFrame:
 
 def contact_sequence_fatigue(deployments: DataFrame) -> DataFrame:
     """Response on the first, second and each later day that a campaign contacts the same client."""
-    touch_number = F.row_number().over(Window.partitionBy("client_id", "campaign_id").orderBy("day"))
-    days = client_days(of_known_clients(deployments), by=["campaign_id"])
-    touches = retally(
-        days.withColumn("touch_number", touch_number),
-        ["campaign_id", "touch_number"],
-        F.count("*").alias("clients"),
+    in_order = Window.partitionBy("client_id", "campaign_id").orderBy("day")
+    numbered = timeline_tallies(of_known_clients(deployments), by=["campaign_id"]).withColumns(
+        {
+            "touch_number": F.dense_rank().over(in_order),
+            "opens_day": ~F.lag("day").over(in_order).eqNullSafe(F.col("day")),
+        }
     )
+    touches = retally(numbered, ["campaign_id", "touch_number"], F.count_if("opens_day").alias("clients"))
     response_rate = percent("responses", "contacts")
     first_rate = F.first(response_rate).over(Window.partitionBy("campaign_id").orderBy("touch_number"))
     return touches.select(
@@ -61,7 +69,8 @@ def opt_outs_by_frequency(
     opt_outs = materialize(opted_out_contacts(outcome_events))
     marked = salted_join(of_known_clients(deployments), opt_outs.withColumn("opted_out", F.lit(True)), opt_outs.columns)
     lost = F.sum(F.when(F.col("opted_out"), F.col("contacts")).otherwise(0)).alias("opt_outs")
-    groups = retally(frequency_tallies(marked, by=["channel", "opted_out"]), ["channel", FREQUENCY], lost)
+    days = client_days(marked, by=["channel", "opted_out"]).withColumns(other_contacts())
+    groups = retally(days, ["channel", FREQUENCY], lost)
     return groups.filter(F.col("contacts") >= min_sample).select(
         "channel",
         FREQUENCY,

@@ -15,6 +15,7 @@ from touchtally.operators.timeline import (
     client_days,
     client_timeline,
     of_known_clients,
+    timeline_tallies,
     window_tallies,
 )
 
@@ -47,7 +48,7 @@ def over_contact_episodes(
         (day + window_days + 1).alias("day"), (-contacts).alias("change"), F.lit(0).alias("contacts")
     )
     changes = (
-        client_days(of_known_clients(deployments))
+        timeline_tallies(of_known_clients(deployments))
         .repartition("client_id")
         .select("client_id", F.inline(F.array(entering, leaving)))
         .filter(day <= last_day)

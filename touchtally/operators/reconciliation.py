@@ -1,7 +1,7 @@
 """Where the outcome feed and the CSV export disagree with the deployments table.
 
-These reports show what a merge or an upsert would change before it is run. Both sides of each join
-are reduced to their distinct keys first, so an id that repeats cannot overload a task.
+These reports show what a merge or an upsert would change before it is run. Both sides are reduced
+to their distinct keys before they are compared, so an id that repeats cannot overload a task.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,9 @@ from touchtally.functions.exact import to_cents, to_money_or_zero
 from touchtally.functions.keys import fingerprint
 from touchtally.functions.measures import OUTCOMES, tally
 from touchtally.operators.outcomes import latest_outcomes, reported_outcomes
+from touchtally.scale.skew import salted_join
 from touchtally.schema import DEPLOYMENTS
+from touchtally.storage.workspace import materialize
 
 OUTCOME_COLUMNS = ("response_flag", "response_date", "conversion_flag", "conversion_date", "revenue")
 
@@ -77,19 +79,31 @@ def outcome_reconciliation(deployments: DataFrame, outcome_events: DataFrame) ->
     )
 
 
+def _signatures() -> Column:
+    """For each depth of agreement, a fingerprint of a row's columns."""
+    signatures = [
+        F.struct(F.lit(depth).alias("depth"), fingerprint(columns).alias("content"))
+        for depth, columns in AGREEMENT.items()
+    ]
+    return F.array(*signatures)
+
+
 def export_reconciliation(exported: DataFrame, deployments: DataFrame) -> DataFrame:
     """Per ``file_name`` of the typed export, its rows by how well the closest stored row matches them.
 
     A row is identical, differs only in its outcome, describes another contact under a stored id, or is
     not in the table. Rows travel as their id and a fingerprint of the compared columns.
     """
-    depths = [
-        F.struct(F.lit(depth).alias("depth"), fingerprint(columns).alias("content"))
-        for depth, columns in AGREEMENT.items()
-    ]
-    signatures = ["tactic_id", F.inline(F.array(*depths))]
     key = ["tactic_id", "depth", "content"]
-    stored = deployments.dropna(subset=["tactic_id"]).select(*signatures).groupBy(*key).agg(F.count("*").alias("copies"))
+    delivered = materialize(exported.select("*", F.inline(_signatures())).groupBy("file_name", *key).count())
+    delivered_ids = materialize(delivered.select("tactic_id").distinct())
+    signed = deployments.select("tactic_id", _signatures().alias("signatures"))
+    stored = (
+        salted_join(signed, delivered_ids, ["tactic_id"], "left_semi")
+        .select("tactic_id", F.inline("signatures"))
+        .groupBy(*key)
+        .agg(F.count("*").alias("copies"))
+    )
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
@@ -97,10 +111,7 @@ def export_reconciliation(exported: DataFrame, deployments: DataFrame) -> DataFr
     all_rows = rows_where(F.col("depth") == "id")
     matched = {depth: rows_where((F.col("depth") == depth) & (F.col("copies") > 0)) for depth in AGREEMENT}
     return (
-        exported.select("file_name", *signatures)
-        .groupBy("file_name", *key)
-        .count()
-        .join(stored, key, "left")
+        delivered.join(stored, key, "left")
         .groupBy("file_name")
         .agg(
             all_rows.alias("row_count"),

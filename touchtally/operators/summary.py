@@ -42,7 +42,7 @@ def executive_summary_raw(deployments: DataFrame) -> DataFrame:
         _distinct_with_null("campaign_id").alias("total_campaigns"),
     )
     return totals.select(
-        F.col("contacts").alias("total_deployments"),
+        F.zeroifnull("contacts").alias("total_deployments"),
         "unique_clients",
         "total_campaigns",
         percent("response_sum", "response_values").alias("overall_response_rate"),

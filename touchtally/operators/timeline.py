@@ -1,8 +1,8 @@
 """Contact frequency: how often a client was contacted in the days before each contact.
 
-All contacts of a client on one day share their trailing counts. So rows are first tallied per client
-and day, and the windows run over those tallies. A client's window is then as long as the calendar
-at most, even if the client holds a third of all rows.
+The counts come from windows over each client's timeline. All contacts of a client on one day share
+them, so a heavy client's rows are tallied per day first. Its timeline then follows the calendar, not
+the number of its rows, even if it holds a third of the table.
 """
 
 from collections.abc import Sequence
@@ -10,9 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from touchtally.functions.measures import tally
+from touchtally.functions.measures import MEASURES, tally, with_measures
 from touchtally.scale.ordering import with_ordered_slices
-from touchtally.scale.skew import HeavyKeys
+from touchtally.scale.skew import HeavyKeys, combine_heavy
 
 # Lengths of the trailing windows in days; the first is the one that the reports call "frequency".
 WINDOW_DAYS = (30, 60, 90)
@@ -42,12 +42,18 @@ def of_known_clients(deployments: DataFrame) -> DataFrame:
 
 
 def client_days(deployments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Tallies per client, ``day`` (days since 1970) and the ``by`` columns."""
+    """Exactly one tally per client, ``day`` (days since 1970) and the ``by`` columns."""
     return tally(deployments, ["client_id", F.unix_date("deployment_date").alias("day"), *by])
 
 
+def timeline_tallies(deployments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Like ``client_days``, but an ordinary client keeps one tally per contact, which saves a shuffle."""
+    day = F.unix_date("deployment_date").alias("day")
+    return combine_heavy(with_measures(deployments).select("client_id", day, *by, *MEASURES), ["client_id"], MEASURES)
+
+
 def client_timeline() -> WindowSpec:
-    """A client's day tallies in date order. Rows without a client share one timeline."""
+    """A client's tallies in date order. Rows without a client share one timeline."""
     return Window.partitionBy("client_id").orderBy("day")
 
 
@@ -69,18 +75,18 @@ def other_contacts(window_days: Sequence[int] = (FREQUENCY_DAYS,)) -> dict[str,
 
 
 def frequency_tallies(deployments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``client_days`` with the 30-day frequency of their contacts, partitioned by client."""
-    return client_days(deployments, by).withColumns(other_contacts())
+    """``timeline_tallies`` with the 30-day frequency of their contacts, partitioned by client."""
+    return timeline_tallies(deployments, by).withColumns(other_contacts())
 
 
 def window_tallies(deployments: DataFrame, window_days: Sequence[int], by: Sequence[str] = ()) -> DataFrame:
-    """``client_days`` once for each of the ``window_days``, with the ``frequency`` in that window."""
+    """``timeline_tallies`` once for each of the ``window_days``, with the ``frequency`` in that window."""
     counts = other_contacts(window_days)
     windows = [
         F.struct(F.lit(days).alias("window_days"), F.col(name).alias("frequency"))
         for days, name in zip(window_days, counts, strict=True)
     ]
-    return client_days(deployments, by).withColumns(counts).select("*", F.inline(F.array(*windows)))
+    return timeline_tallies(deployments, by).withColumns(counts).select("*", F.inline(F.array(*windows)))
 
 
 def _same_day_order() -> list[Column]:

@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -40,19 +40,17 @@ class StoredReports:
 
     def inventory(self) -> DataFrame:
         """One row per folder with its rows, deployments and revenue, to reconcile them with each other."""
-        no_revenue = F.lit(None).cast("double")
-        totals = [
-            rows.agg(
-                F.lit(name).alias("output_name"),
-                F.count("*").alias("row_count"),
-                F.zeroifnull(F.sum(COUNT_COLUMNS[name])).alias("deployments"),
-                to_money(
-                    F.sum(to_cents("total_revenue" if "total_revenue" in rows.columns else no_revenue))
-                ).alias("total_revenue"),
-            )
-            for name, rows in self.folders.items()
-        ]
-        return reduce(DataFrame.unionByName, totals)
+        return reduce(DataFrame.unionByName, [_folder_totals(name, self.folders[name]) for name in COUNT_COLUMNS])
+
+
+def _folder_totals(name: str, rows: DataFrame) -> DataFrame:
+    revenue = "total_revenue" if "total_revenue" in rows.columns else F.lit(None).cast("double")
+    return rows.agg(
+        F.lit(name).alias("output_name"),
+        F.count("*").alias("row_count"),
+        F.zeroifnull(F.sum(COUNT_COLUMNS[name])).alias("deployments"),
+        to_money(F.sum(to_cents(revenue))).alias("total_revenue"),
+    )
 
 
 def run_csv_report(spark: SparkSession, input_dir: str, output_dir: str, end_date: date) -> StoredReports:
@@ -66,26 +64,30 @@ def write_reports(deployments: DataFrame, output_dir: str, end_date: date) -> St
     """Replace the five unrounded reports on the 548 days up to ``end_date``, then their summary."""
     spark, period = deployments.sparkSession, Period.days_to(end_date)
     deployments = period.select(deployments)
-    frequencies = materialize(frequency.channel_frequencies(deployments))
-    reports = {
-        "campaign_performance": campaigns.campaign_performance_raw(deployments),
-        "frequency_impact": frequency.frequency_impact_raw(frequencies),
-        "client_engagement": engagement.client_engagement_raw(deployments, end_date),
-        "optimal_frequency": frequency.optimal_frequency_raw(frequencies),
-        "monthly_trends": trends.monthly_trends_raw(deployments),
-    }
-    writes = [
-        partial(replace_folder, rows, f"{output_dir}/{name}", single_file=name != "client_engagement")
-        for name, rows in reports.items()
-    ]
-    key_metrics, *stored = run_together(spark, summary.executive_summary_raw(deployments).first, *writes)
+    folders: dict[str, DataFrame] = {}
+
+    def store(name: str, rows: DataFrame, single_file: bool = True) -> None:
+        folders[name] = replace_folder(rows, f"{output_dir}/{name}", single_file)
+
+    def store_frequency_reports() -> None:
+        tallies = materialize(frequency.channel_frequencies(deployments))
+        store("frequency_impact", frequency.frequency_impact_raw(tallies))
+        store("optimal_frequency", frequency.optimal_frequency_raw(tallies))
+
+    key_metrics, *_ = run_together(
+        spark,
+        summary.executive_summary_raw(deployments).first,
+        store_frequency_reports,
+        lambda: store("campaign_performance", campaigns.campaign_performance_raw(deployments)),
+        lambda: store("monthly_trends", trends.monthly_trends_raw(deployments)),
+        lambda: store("client_engagement", engagement.client_engagement_raw(deployments, end_date), single_file=False),
+    )
     log.info(
         "Analysed %d deployments of %d clients in %d campaigns",
         key_metrics.total_deployments,
         key_metrics.unique_clients,
         key_metrics.total_campaigns,
     )
-    folders = dict(zip(reports, stored, strict=True))
     text = _summary_text(period, key_metrics, folders)
     write_text(spark, f"{output_dir}/{SUMMARY_FILE}", text)
     return StoredReports(folders, text)

@@ -1,12 +1,11 @@
 """Exact positions in a sort order that is too long for one task."""
 
 from collections.abc import Sequence
-from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchtally.scale.bounded import local_frame
 from touchtally.scale.skew import HeavyKeys
 from touchtally.storage.workspace import materialize
 
@@ -43,12 +42,12 @@ def with_global_position(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
         .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
     )
     sizes = sorted(ranges.groupBy("_range").agg(F.min("_id"), F.count("*")).collect())
-    before = [0, *accumulate(size for _, _, size in sizes)]
-    shifts = [(number, earlier + 1 - first_id) for (number, first_id, _), earlier in zip(sizes, before)]
-    # One row per shuffle partition.
-    shift_of_range = F.broadcast(local_frame(rows.sparkSession, shifts, "_range int, _shift bigint"))
-    return ranges.join(shift_of_range, "_range").select(
+    shifts, total = np.zeros(sizes[-1][0] + 1 if sizes else 1, np.int64), 0
+    for number, first_id, size in sizes:
+        shifts[number] = total + 1 - first_id
+        total += size
+    return ranges.select(
         *rows.columns,
-        (F.col("_id") + F.col("_shift")).alias("position"),
-        F.lit(before[-1]).cast("bigint").alias("positions"),
+        (F.col("_id") + F.get(F.lit(shifts), "_range")).alias("position"),
+        F.lit(total).cast("bigint").alias("positions"),
     )

@@ -1,13 +1,13 @@
-"""Salting for the joins and windows that have to keep every row of a heavy key.
+"""Joins and windows over keys of which a few hold a large share of all rows.
 
 Aggregations need none of this, because they combine on the map side. Here a light pass over the key
-columns finds the heavy keys, and only their rows are spread over many tasks. Which keys are found
-changes how the work is divided, never the result.
+columns finds the heavy keys, and only their rows are added up beforehand or spread over many tasks.
+Which keys are found changes how the work is divided, never the result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -70,6 +70,20 @@ class HeavyKeys:
         return F.sequence(F.lit(0), F.when(self.matches(), self.salts - 1).otherwise(0))
 
 
+def combine_heavy(rows: DataFrame, keys: Sequence[str], measures: Collection[str]) -> DataFrame:
+    """Add up the ``measures`` of a heavy key's rows that agree in all other columns; leave the rest alone.
+
+    This bounds the rows that a window over ``keys`` brings into one task. Grouping all rows would do
+    that too, but would shuffle those of ordinary keys, which hardly combine, a second time.
+    """
+    heavy = HeavyKeys.find(rows, keys)
+    if not heavy:
+        return rows
+    labels = [name for name in rows.columns if name not in measures]
+    combined = rows.filter(heavy.matches()).groupBy(*labels).agg(*[F.sum(name).alias(name) for name in measures])
+    return rows.filter(~heavy.matches()).unionByName(combined)
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", heavy: HeavyKeys | None = None
 ) -> DataFrame:
