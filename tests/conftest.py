@@ -20,8 +20,9 @@ def spark(tmp_path_factory):
         .config(map=RECOMMENDED_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
-        # The tests are many short jobs, for which the JVM's optimising compiler costs more than it saves.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        # Tasks see a few rows here; by default every sort and hash table would first clear a page of many megabytes.
+        .config("spark.buffer.pageSize", "1m")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.sql.session.timeZone", "America/Toronto")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.ui.enabled", "false")

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import HEADER, contact, csv_line, day, event, file_lines, frame, sale
+from tests.builders import HEADER, contact, csv_line, event, file_lines, frame, sale
 from tests.comparison import assert_same_rows, rows_of
 from tests.stops import data_files, stopped_after_write
 from touchtally.plans import client_totals

@@ -159,7 +159,8 @@ def test_clusters_are_tight_settled_and_repeatable(spark, sample_dir, tmp_path):
     means = np.array([points[labels == cluster].mean(axis=0) for cluster in range(5)])
     assert (((points[:, None] - means) ** 2).sum(axis=2).argmin(axis=1) == labels).mean() > 0.98
     assert ((points - means[labels]) ** 2).sum() < 0.45 * (points**2).sum()
-    assert [cluster["clients"] for cluster in _saved(tmp_path, "clusters.json")["clusters"]] == list(np.bincount(labels))
+    profiles = _saved(tmp_path, "clusters.json")["clusters"]
+    assert [cluster["clients"] for cluster in profiles] == list(np.bincount(labels))
 
     shuffled = recent_deployments(spark, sample_dir, ANALYSIS_DATE).repartition(3)
     assert_same_rows(clusters.client_clusters(shuffled, ANALYSIS_DATE, str(tmp_path)), members)

@@ -117,3 +117,13 @@ def test_portfolio_equals_a_greedy_choice_over_sets_and_stops_when_all_are_cover
         expected.append((len(expected) + 1, best, len(added), len(covered), 100 * len(covered) / len(everyone)))
     deployments = recent_deployments(spark, messy_dir, ANALYSIS_DATE)
     assert rows_of(portfolio.campaign_portfolio(deployments, size=100)) == expected
+
+
+def test_bootstrap_agrees_with_drawing_the_clients_one_by_one(spark):
+    outcomes = [[1] * 8] * 10 + [[0] * 8] * 30 + [[1] + [None] * 7] * 20
+    rows = [contact(str(client), conversion_flag=flag) for client, flags in enumerate(outcomes) for flag in flags]
+    (found,) = bootstrap.frequency_rate_bootstrap(frame(spark, [*rows, contact(None)])).collect()
+    client_rates = [flags.count(1) / 8 for flags in outcomes]
+    rates = np.random.default_rng(0).choice(client_rates, (5000, len(outcomes))).mean(axis=1)
+    assert found.std_error == pytest.approx(rates.std(), rel=0.1)
+    assert (found.ci_low, found.ci_high) == pytest.approx(np.percentile(rates, [2.5, 97.5]), abs=0.015)

@@ -1,58 +1,48 @@
 """Error bars on the conversion rate at each frequency that allow for a client's contacts being related."""
 
-import math
-from itertools import accumulate
-
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchtally.functions.exact import ratio
 from touchtally.functions.measures import retally
 from touchtally.operators.frequency import MIN_SAMPLE
 from touchtally.operators.timeline import FREQUENCY, frequency_tallies, of_known_clients
 
-# More draws of one client than this have a chance of one in a hundred million.
-MAX_DRAWS = 10
-
-
-def _times_drawn(client_hash: Column, resample: Column) -> Column:
-    """How often a resample holds a client: a Poisson(1) number that is fixed by their hash."""
-    uniform = F.xxhash64(client_hash, resample) / 2.0**64 + 0.5
-    thresholds = accumulate(math.exp(-1) / math.factorial(draws) for draws in range(MAX_DRAWS))
-    return sum((uniform > threshold).cast("int") for threshold in thresholds)
+COLUMNS = (
+    f"{FREQUENCY} bigint, deployments bigint, conversion_rate double, std_error double, ci_low double, ci_high double"
+)
 
 
 def frequency_rate_bootstrap(
-    deployments: DataFrame, resamples: int = 200, min_sample: int = MIN_SAMPLE, seed: int = 0
+    deployments: DataFrame, resamples: int = 1000, min_sample: int = MIN_SAMPLE, seed: int = 0
 ) -> DataFrame:
     """The conversion rate per 30-day frequency with its standard error and 95% interval.
 
-    This is the Poisson bootstrap over whole clients. Every task weighs its own clients for all
-    resamples at once, so the only extra shuffle is one sum per frequency and resample. A resample
-    that draws none of a frequency's clients has no rate there.
+    This is the Poisson bootstrap over whole clients: a resample holds each client a Poisson(1) number of
+    times. Clients with equal contacts and conversions are interchangeable, and n of them together are
+    drawn Poisson(n) times. So Spark counts the clients of each such kind, and only those few counts are
+    resampled. A resample that draws none of a frequency's clients has no rate there.
     """
-    clients = retally(frequency_tallies(of_known_clients(deployments)), ["client_id", FREQUENCY]).select(
-        FREQUENCY, "contacts", "conversions", F.xxhash64("client_id", F.lit(seed)).alias("client_hash")
-    )
-    resample = F.col("resample")
-    is_original = resample == 0
-    draws = F.when(is_original, 1).otherwise(_times_drawn(F.col("client_hash"), resample))
-    totals = (
-        clients.withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
-        .withColumn("draws", draws)
-        .groupBy(FREQUENCY, "resample")
-        .agg(*[F.sum(F.col(name) * F.col("draws")).alias(name) for name in ("contacts", "conversions")])
-    )
-    rate = ratio("conversions", "contacts")
-    resampled_rate = F.when(~is_original, rate)
+    kind = ["contacts", "conversions"]
+
+    def resample(key: tuple[int], kinds: pd.DataFrame) -> pd.DataFrame:
+        kinds = kinds.sort_values(kind)
+        clients, per_client = kinds["clients"].to_numpy(), kinds[kind].to_numpy()
+        contacts, conversions = clients @ per_client
+        drawn = np.random.default_rng([seed, *key]).poisson(clients, (resamples, len(clients))) @ per_client
+        drawn_contacts, drawn_conversions = drawn[drawn[:, 0] > 0].T
+        rates = drawn_conversions / drawn_contacts
+        interval = np.percentile(rates, [2.5, 97.5])
+        return pd.DataFrame([(*key, contacts, conversions / contacts, rates.std(ddof=1), *interval)])
+
+    frequency_size = F.sum(F.col("contacts") * F.col("clients")).over(Window.partitionBy(FREQUENCY))
     return (
-        totals.groupBy(FREQUENCY)
-        .agg(
-            F.max(F.when(is_original, F.col("contacts"))).alias("deployments"),
-            F.max(F.when(is_original, rate)).alias("conversion_rate"),
-            F.stddev(resampled_rate).alias("std_error"),
-            F.percentile(resampled_rate, 0.025).alias("ci_low"),
-            F.percentile(resampled_rate, 0.975).alias("ci_high"),
-        )
+        retally(frequency_tallies(of_known_clients(deployments)), ["client_id", FREQUENCY])
+        .groupBy(FREQUENCY, *kind)
+        .agg(F.count("*").alias("clients"))
+        .withColumn("deployments", frequency_size)
         .filter(F.col("deployments") >= min_sample)
+        .groupBy(FREQUENCY)
+        .applyInPandas(resample, COLUMNS)
     )

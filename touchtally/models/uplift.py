@@ -31,7 +31,7 @@ SETTLING_DAYS = 30
 
 
 def settled_contacts(deployments: DataFrame, as_of: date) -> DataFrame:
-    """Tallies of the contacts that are old enough to judge, with their day and their features."""
+    """Tallies of the contacts that have had time to convert, with their day and their features."""
     last_day = as_of - timedelta(SETTLING_DAYS)
     settled = of_known_clients(deployments).filter(F.col("deployment_date") <= last_day)
     features = history_features()

@@ -39,9 +39,9 @@ def _daily_volumes(deployments: DataFrame, period: Period) -> DataFrame:
 
 
 def volume_anomalies(deployments: DataFrame, period: Period, weeks: int = 8, tolerance: float = 4) -> DataFrame:
-    """Judge each channel's daily volume against the same weekday of the ``weeks`` before: drop, spike or normal.
+    """Compare each channel's daily volume with the same weekday of the ``weeks`` before: drop, spike or normal.
 
-    Days without any row are judged too, as a missed load leaves none. ``deviations`` is the distance from
+    Days without any row are included, as a missed load leaves none. ``deviations`` is the distance from
     the median in robust standard deviations, so one bad day does not hide the next. The spread is
     never taken below what chance alone would cause, which keeps small channels from raising alarms.
     """

@@ -354,7 +354,7 @@ def suppression_breaches(spark: SparkSession, data_dir: str, as_of: date = ANALY
 
 
 def volume_anomalies(spark: SparkSession, data_dir: str, as_of: date = ANALYSIS_DATE) -> DataFrame:
-    """Each channel's daily volume, judged against the same weekday of the last eight weeks."""
+    """Each channel's daily volume, compared with the same weekday of the last eight weeks."""
     return monitoring.volume_anomalies(read_table(spark, data_dir, "deployments"), Period.months_to(as_of))
 
 

@@ -1,19 +1,21 @@
 WITH volumes AS (
     SELECT channel, deployment_date, count(*) AS contacts FROM {{recent_deployments}} GROUP BY ALL
 ), days AS (
-    SELECT channel, unnest(generate_series(min(deployment_date), DATE '2026-01-20', INTERVAL 1 DAY))::DATE AS report_date
+    SELECT channel,
+        unnest(generate_series(min(deployment_date), DATE '2026-01-20', INTERVAL 1 DAY))::DATE AS report_date
     FROM volumes
     GROUP BY channel
-), compared AS (
-    SELECT days.*, coalesce(contacts, 0) AS deployments,
-        median(coalesce(contacts, 0)::DOUBLE) OVER earlier AS usual_deployments,
-        (coalesce(contacts, 0) - usual_deployments)
-            / greatest(1.4826 * mad(coalesce(contacts, 0)::DOUBLE) OVER earlier, sqrt(usual_deployments), 1) AS deviations
+), filled AS (
+    SELECT days.*, coalesce(contacts, 0) AS deployments
     FROM days LEFT JOIN volumes ON days.channel IS NOT DISTINCT FROM volumes.channel AND report_date = deployment_date
-    WINDOW earlier AS (
-        PARTITION BY days.channel, dayofweek(report_date) ORDER BY report_date ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING
-    )
-    QUALIFY count(*) OVER earlier = 8
 )
-SELECT *, CASE WHEN deviations <= -4 THEN 'drop' WHEN deviations >= 4 THEN 'spike' ELSE 'normal' END AS finding
-FROM compared
+SELECT *,
+    median(deployments::DOUBLE) OVER earlier AS usual_deployments,
+    (deployments - usual_deployments)
+        / greatest(1.4826 * mad(deployments::DOUBLE) OVER earlier, sqrt(usual_deployments), 1) AS deviations,
+    CASE WHEN deviations <= -4 THEN 'drop' WHEN deviations >= 4 THEN 'spike' ELSE 'normal' END AS finding
+FROM filled
+WINDOW earlier AS (
+    PARTITION BY channel, dayofweek(report_date) ORDER BY report_date ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING
+)
+QUALIFY count(*) OVER earlier = 8
