@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from tests import messy_data
 from tests.builders import write_tables
-from touchtally.scale.skew import HEAVY_KEY_ROWS_SETTING
+from tests.settings import large_input_paths
 from touchtally.session import RECOMMENDED_SETTINGS
 
 
@@ -50,10 +50,5 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Take the paths meant for large inputs: keys are heavy from 20 rows and nothing is broadcast."""
-    settings = {HEAVY_KEY_ROWS_SETTING: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with large_input_paths(spark):
+        yield

@@ -1,25 +1,38 @@
 """Every named query that has a plain SQL definition returns exactly its rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+
 import pytest
 
 from tests.comparison import assert_matches_sql
+from tests.settings import large_input_paths
 from touchtally.catalog import queries_of
 from touchtally.definitions import definition
 from touchtally.operators import queries as reports
 from touchtally.plans import queries as jobs
 
 QUERIES = queries_of(reports, jobs)
-pytestmark = pytest.mark.parametrize("name", QUERIES)
+
+# On tables this small, one query at a time would leave most cores idle.
+QUERIES_AT_ONCE = 4
 
 
-def test_on_sample_tables(spark, data_root, name):
-    folder = str(data_root / "sf0.01")
-    assert_matches_sql(QUERIES[name](spark, folder), definition(name), folder)
+@pytest.fixture(scope="module", params=["sample", "messy", "empty"])
+def comparisons(request, spark, data_root, messy_dir, empty_dir):
+    """The running comparison of each selected query. The messy tables take the paths for large inputs."""
+    folder = {"sample": str(data_root / "sf0.01"), "messy": messy_dir, "empty": empty_dir}[request.param]
+    selected = [test.callspec.params["name"] for test in request.session.items if test.module is request.module]
 
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, folder), definition(name), folder)
 
-def test_on_messy_tables_with_salting_and_without_broadcasts(spark, messy_dir, as_if_large, name):
-    assert_matches_sql(QUERIES[name](spark, messy_dir), definition(name), messy_dir)
+    settings = large_input_paths(spark) if request.param == "messy" else nullcontext()
+    with settings, ThreadPoolExecutor(QUERIES_AT_ONCE) as pool:
+        yield {name: pool.submit(compare, name) for name in dict.fromkeys(selected)}
+        pool.shutdown(cancel_futures=True)
 
 
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), definition(name), empty_dir)
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_its_definition(comparisons, name):
+    comparisons[name].result()

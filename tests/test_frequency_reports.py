@@ -91,3 +91,10 @@ def test_opt_out_counts_once_and_only_for_its_own_client(spark):
         ("EMAIL", 0, 2, 0, 0, 0.0, None),
         ("EMAIL", 1, 1, 1, 1, 100.0, 1.0),
     ]
+
+
+def test_recommendation_from_a_lucky_sale_does_not_hold_up(spark):
+    earlier = [sale("a", 0, revenue=900.0), sale("b", 0, revenue=10.0), sale("b", 0, revenue=10.0)]
+    later = [contact("c", 100, revenue=0.0), sale("d", 100, revenue=5000.0), contact("d", 100)]
+    result = frequency.frequency_backtest(frame(spark, earlier + later), day(100), min_sample=1)
+    assert rows_of(result) == [("EMAIL", 0, 1, 900.0, 1, 0.0, 5000.0, False)]

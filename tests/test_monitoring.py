@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import contact, day, event, frame, sale
+from tests.builders import contact, day, event, frame, instant, sale
 from tests.comparison import rows_of
 from touchtally.operators import monitoring, reconciliation
 from touchtally.period import Period
@@ -32,6 +32,13 @@ def test_mix_is_compared_only_with_the_month_just_before(spark):
     ]
 
 
+def test_only_the_first_delivery_of_an_event_has_a_delay(spark):
+    arrivals = [(1, instant(0, 3)), (2, instant(0, 13.5)), (2, instant(9)), (3, instant(1))]
+    events = [event(number, received_time=arrival) for number, arrival in arrivals] + [event(4, event_time=None)]
+    delays = monitoring.outcome_feed_delays(frame(spark, events, "outcome_events"), percentiles=[1, 50])
+    assert rows_of(delays) == [("2025-01", "response", 3, 0, 2, 24)]
+
+
 def test_each_kind_of_disagreement_with_the_feed_is_told_apart(spark):
     stored = [*map(sale, ["agreed", "agreed", "late", "restated", "unreported"]), contact("missed"), contact("idle")]
     reports = {"agreed": (0, 100.0), "late": (3, 100.0), "restated": (0, 70.0), "missed": (0, 5.0), "alien": (0, 1.0)}

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from tests.builders import HEADER, contact, csv_line, day, frame, sale, write_csv
 from tests.comparison import rows_of
 from tests.stops import data_files, stopped_after_write
-from touchtally.plans.csv_report import COUNT_COLUMNS, SUMMARY_FILE, run_csv_report
+from touchtally.plans.csv_report import COUNT_COLUMNS, SUMMARY_FILE, run_csv_report, write_reports
 from touchtally.plans.sql_report import run_sql_report
 
 VIEWS = {"contact_frequency", *COUNT_COLUMNS}
@@ -31,6 +31,15 @@ def test_csv_report_replaces_the_results_of_a_stopped_run(spark, tmp_path):
     assert all(part in summary for part in ("generated_at", "1,234.50", "Top 5", "Spring", "Top 10", "EMAIL"))
 
 
+def test_trends_are_stored_and_published_in_order_of_month(spark, tmp_path):
+    rows = frame(spark, [contact(on=on) for on in range(200, 0, -30)])
+    stored = write_reports(rows, str(tmp_path), day(200)).folders["monthly_trends"]
+    rows.createOrReplaceTempView("base")
+    run_sql_report(spark, "base", day(200))
+    for trends in (stored, spark.table("monthly_trends")):
+        assert [row.year_month for row in trends.collect()] == [f"2025-{month:02}" for month in range(1, 8)]
+
+
 def test_second_sql_report_replaces_the_session_views(spark):
     frame(spark, [sale("a", 0), contact("b", 5)]).createOrReplaceTempView("base")
     for end, clients in ((day(0), 1), (day(5), 2)):

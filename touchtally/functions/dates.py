@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from touchtally.functions.exact import Operand, as_column
 
 SECONDS_PER_DAY = 86_400
+MICROS_PER_HOUR = 3_600_000_000
 
 
 def year_month(day: Operand = "deployment_date") -> Column:
@@ -31,3 +32,8 @@ def months_apart(later: Operand, earlier: Operand) -> Column:
 def utc_date(instant: Operand) -> Column:
     """The date in UTC on which a timestamp falls."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
+
+
+def hours_apart(later: Operand, earlier: Operand) -> Column:
+    """The hours, with their fraction, from one timestamp to another."""
+    return (F.unix_micros(later) - F.unix_micros(earlier)) / MICROS_PER_HOUR

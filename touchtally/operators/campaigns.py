@@ -26,6 +26,7 @@ from touchtally.functions.measures import (
 )
 from touchtally.functions.scoring import confidence_level
 from touchtally.operators.timeline import FREQUENCY, frequency_tallies
+from touchtally.scale.percentiles import exact_percentiles
 
 CAMPAIGN_GROUP = ["campaign_id", "campaign_name", "channel", "offer_type"]
 
@@ -198,26 +199,9 @@ def creative_performance(deployments: DataFrame, min_sample: int = 30) -> DataFr
     )
 
 
-def time_to_action_percentiles(
-    deployments: DataFrame, percentiles: Sequence[int] = (50, 90, 99)
-) -> DataFrame:
-    """Exact percentiles of the days to response and conversion, read off a histogram of the delays."""
-    keys = ["channel", "offer_type", "outcome"]
-    delays = [F.struct(F.lit(name).alias("outcome"), days_to(name).alias("delay")) for name in OUTCOMES]
-    histogram = (
-        deployments.select("channel", "offer_type", F.inline(F.array(*delays)))
-        .filter(F.col("delay") >= 0)
-        .groupBy(*keys, "delay")
-        .count()
-    )
-    group = Window.partitionBy(*keys)
-    cumulative = histogram.withColumns(
-        {"reached": F.sum("count").over(group.orderBy("delay")), "outcomes": F.sum("count").over(group)}
-    )
-
-    def percentile(pct: int) -> Column:
-        return F.min(F.when(F.col("reached") * 100 >= F.col("outcomes") * pct, F.col("delay")))
-
-    return cumulative.groupBy(*keys, "outcomes").agg(
-        *[percentile(pct).alias(f"p{pct}_days") for pct in percentiles], F.max("delay").alias("max_days")
-    )
+def time_to_action_percentiles(deployments: DataFrame, percentiles: Sequence[int] = (50, 90, 99)) -> DataFrame:
+    """Exact percentiles of the days to response and conversion, to choose how long to wait for outcomes."""
+    outcomes = [F.struct(F.lit(name).alias("outcome"), days_to(name).alias("days")) for name in OUTCOMES]
+    delays = deployments.select("channel", "offer_type", F.inline(F.array(*outcomes))).filter(F.col("days") >= 0)
+    found = exact_percentiles(delays, ["channel", "offer_type", "outcome"], "days", percentiles)
+    return found.withColumnRenamed("count", "outcomes")

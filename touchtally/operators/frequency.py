@@ -1,6 +1,7 @@
 """What contact frequency does to response, conversion and revenue, and which frequency pays best."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -136,6 +137,46 @@ def frequency_recommendation(frequencies: DataFrame) -> DataFrame:
     )
 
 
+def _best_per_channel(channel_tallies: DataFrame) -> DataFrame:
+    """Each channel's tally with the highest mean revenue; of tied ones, that of the lowest frequency."""
+    return first_per_key(channel_tallies, ["channel"], [mean_cents().desc_nulls_last(), F.asc(FREQUENCY)])
+
+
+def frequency_backtest(deployments: DataFrame, test_start: date, min_sample: int = MIN_CHANNEL_SAMPLE) -> DataFrame:
+    """Recommend each channel's frequency from the contacts before ``test_start``, and see how it did later.
+
+    A few large sales can make a frequency the best by luck. A recommendation deserves trust if its later
+    mean revenue still beats that of the channel's other later contacts.
+    """
+    is_later = F.col("day") >= F.unix_date(F.lit(test_start))
+    measures = ("contacts", "cents", "revenue_values")
+    groups = (
+        frequency_tallies(deployments, by=["channel"])
+        .groupBy("channel", FREQUENCY)
+        .agg(
+            *[F.sum(F.when(~is_later, F.col(name))).alias(name) for name in measures],
+            *[F.zeroifnull(F.sum(F.when(is_later, F.col(name)))).alias(f"later_{name}") for name in measures],
+        )
+    )
+
+    def at_other_frequencies(measure: str) -> Column:
+        return F.sum(measure).over(Window.partitionBy("channel")) - F.col(measure)
+
+    other_mean = ratio(at_other_frequencies("later_cents"), at_other_frequencies("later_revenue_values"))
+    candidates = groups.withColumn("other_mean", other_mean).filter(F.col("contacts") >= min_sample)
+    later_mean = ratio("later_cents", "later_revenue_values")
+    return _best_per_channel(candidates).select(
+        "channel",
+        F.col(FREQUENCY).alias("recommended_contacts"),
+        F.col("contacts").alias("sample_size"),
+        to_money(mean_cents()).alias("avg_revenue"),
+        F.col("later_contacts").alias("later_sample_size"),
+        to_money(later_mean).alias("later_avg_revenue"),
+        to_money("other_mean").alias("later_avg_revenue_elsewhere"),
+        (later_mean > F.col("other_mean")).alias("held_up"),
+    )
+
+
 def frequency_lift_significance(
     deployments: DataFrame, min_sample: int = MIN_CHANNEL_SAMPLE, critical_z: float = 1.96
 ) -> DataFrame:
@@ -183,7 +224,7 @@ def contacts_above_recommendation(deployments: DataFrame, min_sample: int = MIN_
     histogram = materialize(retally(peaks, [*keys, FREQUENCY], F.count("peaking_client").alias("clients")))
 
     candidates = retally(histogram, ["channel", FREQUENCY]).filter(F.col("contacts") >= min_sample)
-    best = first_per_key(candidates, ["channel"], [mean_cents().desc_nulls_last(), F.asc(FREQUENCY)])
+    best = _best_per_channel(candidates)
     recommended = best.select("channel", FREQUENCY).toDF("advised_channel", "recommended_contacts")
 
     def excess(measure: str) -> Column:

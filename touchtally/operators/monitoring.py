@@ -1,12 +1,13 @@
-"""Watching the deployments for changes that point to a broken load or to a shift in targeting."""
+"""Watching the inputs for changes that point to a broken load, a slow feed or a shift in targeting."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchtally.functions.dates import month_start, year_month
+from touchtally.functions.dates import hours_apart, month_start, utc_date, year_month
 from touchtally.period import Period
+from touchtally.scale.percentiles import exact_percentiles
 
 # The standard deviation of a normal distribution in units of its median absolute deviation.
 DEVIATION_SCALE = 1.4826
@@ -97,3 +98,20 @@ def contact_mix_drift(
         .select(year_month("month").alias("year_month"), "*", finding.alias("finding"))
         .drop("month")
     )
+
+
+def outcome_feed_delays(outcome_events: DataFrame, percentiles: Sequence[int] = (50, 90, 99)) -> DataFrame:
+    """Per month of arrival and outcome type, the hours within which events were first delivered.
+
+    This shows how many outcomes a limit on lateness sets aside. A started hour counts as a whole one, and
+    an event delivered before its own time has no delay. Events without a time are left out.
+    """
+    hours = F.greatest(F.ceil(hours_apart("received_time", "event_time")), F.lit(0))
+    delays = (
+        outcome_events.filter(F.col("event_time").isNotNull())
+        .groupBy("event_id", "outcome_type", "event_time")
+        .agg(F.min("received_time").alias("received_time"))
+        .withColumns({"year_month": year_month(utc_date("received_time")), "hours": hours})
+    )
+    found = exact_percentiles(delays, ["year_month", "outcome_type"], "hours", percentiles)
+    return found.withColumnRenamed("count", "events")

@@ -176,6 +176,11 @@ def frequency_lift_significance(spark: SparkSession, data_dir: str, as_of: date
     return frequency.frequency_lift_significance(recent_deployments(spark, data_dir, as_of))
 
 
+def frequency_backtest(spark: SparkSession, data_dir: str, as_of: date = ANALYSIS_DATE) -> DataFrame:
+    """Whether the frequency that was best in the first twelve months still paid in the last six."""
+    return frequency.frequency_backtest(recent_deployments(spark, data_dir, as_of), add_months(as_of, -6))
+
+
 def contacts_above_recommendation(
     spark: SparkSession, data_dir: str, as_of: date = ANALYSIS_DATE
 ) -> DataFrame:
@@ -363,6 +368,11 @@ def contact_mix_drift(spark: SparkSession, data_dir: str, as_of: date = ANALYSIS
     return monitoring.contact_mix_drift(recent_deployments(spark, data_dir, as_of))
 
 
+def outcome_feed_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many hours the outcome feed takes to deliver an event, per month and type."""
+    return monitoring.outcome_feed_delays(read_table(spark, data_dir, "outcome_events"))
+
+
 # Data quality, over whole tables.
 
 

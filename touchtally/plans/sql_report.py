@@ -23,10 +23,10 @@ def run_sql_report(
     reports = {
         "contact_frequency": timeline.contact_frequency(deployments),
         "campaign_performance": campaigns.campaign_performance(deployments),
-        "frequency_impact": frequency.frequency_impact(deployments),
+        "frequency_impact": frequency.frequency_impact(deployments).orderBy(timeline.FREQUENCY),
         "client_engagement": engagement.client_engagement(deployments, end_date),
-        "optimal_frequency": frequency.optimal_frequency(deployments),
-        "monthly_trends": trends.monthly_trends(deployments),
+        "optimal_frequency": frequency.optimal_frequency(deployments).orderBy("channel", timeline.FREQUENCY),
+        "monthly_trends": trends.monthly_trends(deployments).orderBy("year_month", "channel"),
     }
     views = {name: publish_view(rows, name, database) for name, rows in reports.items()}
     headline = summary.executive_summary(deployments)

@@ -14,9 +14,12 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def replace_folder(rows: DataFrame, path: str, single_file: bool = False) -> DataFrame:
-    """Replace a Parquet folder and return what is stored. ``single_file`` is for small reports."""
+    """Replace a Parquet folder and return what is stored.
+
+    ``single_file`` is for small reports; the file is sorted by its columns from left to right.
+    """
     # Unlike coalesce(1), this leaves the stage that computes the rows parallel.
-    arranged = rows.repartition(1) if single_file else rows
+    arranged = rows.repartition(1).sortWithinPartitions(*rows.columns) if single_file else rows
     arranged.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -31,6 +31,7 @@ def start(deployments: DataFrame, folder: str, period: Period, interval: str | N
     contacts = period.select(deployments)
     member = [*KEYS, "client_id"]
     sightings = first_occurrences(of_known_clients(contacts).select(*member), member)
+    # One aggregation counts both kinds of row; only the sightings carry a client id.
     combined = contacts.drop("client_id").unionByName(sightings, allowMissingColumns=True)
     volume = F.col("contacts") - F.col("unique_clients")
     totals = tally(combined, KEYS, F.count("client_id").alias("unique_clients")).select(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType
 
-from touchtally.functions.dates import utc_date
+from touchtally.functions.dates import hours_apart, utc_date
 from touchtally.functions.exact import to_cents, to_money_or_zero
 from touchtally.scale.sharing import cached
 from touchtally.schema import OUTCOME_EVENTS, extended
@@ -18,8 +18,6 @@ KEYS = ["event_date", "outcome_type"]
 COLUMNS = "event_date date, outcome_type string, events bigint, total_revenue double"
 SET_ASIDE = extended(OUTCOME_EVENTS, reason=StringType(), batch_id=LongType())
 
-MICROS_PER_HOUR = 3_600_000_000
-
 
 def _table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/daily_counts", COLUMNS, KEYS)
@@ -58,8 +56,8 @@ def start(
     Deliveries without an event time, or more than ``max_delay_hours`` after it, are set aside. An
     event can therefore be forgotten once the feed has moved that far past it.
     """
-    delay = F.unix_micros("received_time") - F.unix_micros("event_time")
-    reason = F.when(delay.isNull(), "no_event_time").when(delay > max_delay_hours * MICROS_PER_HOUR, "too_late")
+    delay = hours_apart("received_time", "event_time")
+    reason = F.when(delay.isNull(), "no_event_time").when(delay > max_delay_hours, "too_late")
     horizon = f"{max_delay_hours + disorder_hours} hours 1 second"
 
     # Spark follows the slower of the two watermarks. The one on received_time thus keeps an event
