@@ -68,7 +68,9 @@ def test_saved_model_scores_scheduled_contacts(spark, run, tmp_path):
 def test_streams_work_off_their_inbox(spark, run, export, tmp_path):
     run("stream", "csv-ingest", tmp_path / "ingest", export)
     assert csv_ingest.read_ingested(spark, f"{tmp_path}/ingest").count() == 1
-    write_parquet(tmp_path / "inbox" / "a.parquet", [sale()])
+    write_parquet(tmp_path / "inbox" / "a.parquet", [sale(), contact("far ahead", 50_000)])
+    run("stream", "client-segments", tmp_path / "open", tmp_path / "inbox")
+    assert client_segments.read_clients(spark, f"{tmp_path}/open").count() == 2
     run("stream", "client-segments", tmp_path / "segments", tmp_path / "inbox", "--end-date", day(0))
     assert client_segments.read_clients(spark, f"{tmp_path}/segments").count() == 1
     with pytest.raises(SystemExit, match="outcome_events"):

@@ -5,9 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.builders import day, frame
 from tests.comparison import assert_same_rows, rows_of
 from touchtally.catalog import queries_of
 from touchtally.operators import queries as reports
+from touchtally.operators import timeline
 from touchtally.scale.bounded import Vocabulary, collect_at_most, local_frame
 from touchtally.scale.ordering import with_global_position, with_ordered_slices
 from touchtally.scale.skew import HeavyKeys, combine_heavy, flag_first, salted_join
@@ -34,6 +36,12 @@ def test_only_frequent_keys_are_heavy(skewed):
     assert rows_of(skewed.filter(heavy.matches()).select("key").distinct()) == [(0,), (None,)]
 
 
+def test_a_task_that_sees_its_rows_in_another_order_gives_them_the_same_salts(skewed):
+    heavy = HeavyKeys.find(skewed, ["key"])
+    reordered = skewed.sortWithinPartitions(F.desc("value"))
+    assert_same_rows(*[rows.withColumn("salt", heavy.salt(rows)) for rows in (skewed, reordered)])
+
+
 def test_only_heavy_keys_are_combined(skewed):
     assert_same_rows(combine_heavy(skewed, ["key"], ["value"]), skewed.groupBy("key").sum("value"))
     assert combine_heavy(skewed.union(skewed), ["key"], ["value"]).count() == 2 + 2 * ROWS / 3
@@ -87,6 +95,16 @@ def test_vocabulary_numbers_null_too(spark):
     assert rows_of(channels.decode(channels.encode(rows))) == [(0, ""), (1, "b"), (1, "b"), (2, None)]
 
 
+@pytest.mark.parametrize("operator", [timeline.contact_frequency, timeline.frequency_tallies])
+def test_no_task_receives_all_rows_of_a_heavy_client(spark, skewed, operator):
+    columns = {
+        "client_id": F.col("key").cast("string"),
+        "deployment_date": F.date_add(F.lit(day(0)), (F.col("value") % 499).cast("int")),
+    }
+    deployments = frame(spark, []).unionByName(skewed.withColumns(columns), allowMissingColumns=True)
+    assert _largest(operator(deployments).filter(F.col(timeline.FREQUENCY) >= 0), "task") < ROWS / 6
+
+
 def _plan(rows, capsys):
     rows.explain("formatted")
     return capsys.readouterr().out

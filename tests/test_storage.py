@@ -77,6 +77,13 @@ def test_unfinished_upsert_is_invisible_and_can_be_redone(spark, tmp_path):
         table.upsert(table.read(), 0)
 
 
+def test_upsert_is_visible_where_success_markers_are_turned_off(spark, tmp_path):
+    unmarked = spark.newSession()
+    unmarked.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    KeyedTable(unmarked, str(tmp_path), KEYED, ["key"]).upsert(unmarked.sql("SELECT 'a' AS key, 1 AS value"), 0)
+    assert rows_of(KeyedTable(spark, str(tmp_path), KEYED, ["key"]).read()) == [("a", 1)]
+
+
 def test_folders_of_earlier_runs_are_never_removed(spark, tmp_path):
     for version in range(3):
         table = KeyedTable(spark, str(tmp_path), KEYED, ["key"], fold_after=1)

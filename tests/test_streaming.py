@@ -72,6 +72,12 @@ def die_and_catch_up(start, *args, last_write=1):
     return catch_up(start, *args)
 
 
+def test_state_is_kept_on_disk(deployments, job_dir):
+    deployments.deliver(contact())
+    (state,) = catch_up(client_segments.start, deployments.stream, job_dir, YEAR).lastProgress.stateOperators
+    assert "rocksdbPutCount" in state.customMetrics
+
+
 def test_each_csv_file_is_ingested_once(spark, tmp_path, job_dir):
     inbox = write_csv(tmp_path / "in" / "a +1.csv", HEADER, csv_line(sale()), csv_line(contact(on=None)))
     job = (csv_ingest.start, stream_deployments(spark, inbox), job_dir)

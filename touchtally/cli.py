@@ -101,7 +101,7 @@ def _merge_outcomes(spark: SparkSession, args: Namespace) -> None:
 
 def _refresh_trends(spark: SparkSession, args: Namespace) -> None:
     """Add a named delivery of CSV files to the stored monthly trends."""
-    delivered = Period.months_to(args.end_date).select(read_deployments(spark, args.csv_dir))
+    delivered = Period(args.start_date, args.end_date).select(read_deployments(spark, args.csv_dir))
     refresh_trends(args.trends_dir, delivered, args.delivery)
     _show(read_trends(spark, args.trends_dir).orderBy("year_month", "channel", ascending=False))
 
@@ -132,7 +132,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         else stream_table(spark, inbox, kind, args.files_per_batch)
         for kind, inbox in zip(inputs, args.inboxes, strict=True)
     ]
-    options = _options_for(start, period=Period.months_to(args.end_date), interval=args.interval)
+    options = _options_for(start, period=Period(args.start_date, args.end_date), interval=args.interval)
     start(*streams, args.job_dir, **options).awaitTermination()
 
 
@@ -141,22 +141,33 @@ def _query_list() -> str:
     return "\n".join(["queries:", *lines])
 
 
+def _add_end_date(options: ArgumentParser) -> None:
+    note = "last day analysed (default: today)"
+    options.add_argument("--end-date", type=date.fromisoformat, default=date.today(), help=note)
+
+
+def _add_date_range(options: ArgumentParser) -> None:
+    """The range is open by default, because a job that sees each row once cannot pick a skipped one up later."""
+    for name, default in (("--start-date", date(1970, 1, 1)), ("--end-date", date.max)):
+        note = "limit on the deployment dates that count (default: %(default)s)"
+        options.add_argument(name, type=date.fromisoformat, default=default, help=note)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="touchtally", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, run: Callable, *positional: str, dated: bool = False) -> ArgumentParser:
+    def command(name: str, run: Callable, *positional: str) -> ArgumentParser:
         options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         options.set_defaults(run=run)
         for argument in positional:
             options.add_argument(argument)
-        if dated:
-            note = "last day analysed (default: today)"
-            options.add_argument("--end-date", type=date.fromisoformat, default=date.today(), help=note)
         return options
 
-    command("csv-report", _csv_report, "csv_dir", "output_dir", dated=True)
-    sql_report = command("sql-report", _sql_report, "base_table", dated=True)
+    _add_end_date(command("csv-report", _csv_report, "csv_dir", "output_dir"))
+
+    sql_report = command("sql-report", _sql_report, "base_table")
+    _add_end_date(sql_report)
     sql_report.add_argument("--database", help="create lasting views in this database")
 
     check_feeds = command("check-feeds", _check_feeds, "root")
@@ -168,17 +179,19 @@ def _parser() -> ArgumentParser:
     command("load", _load, "source", "table_dir", "quarantine_dir")
     command("upsert", _upsert, "csv_dir", "table_dir", "rejects_dir")
     command("merge-outcomes", _merge_outcomes, "source", "table_dir", "unmatched_dir")
-    command("refresh-trends", _refresh_trends, "csv_dir", "trends_dir", "delivery", dated=True)
-    command("score", _score, "model_dir", "source", "scores_dir", dated=True)
+    _add_date_range(command("refresh-trends", _refresh_trends, "csv_dir", "trends_dir", "delivery"))
+    _add_end_date(command("score", _score, "model_dir", "source", "scores_dir"))
 
-    query = command("query", _query, dated=True)
+    query = command("query", _query)
+    _add_end_date(query)
     query.epilog, query.formatter_class = _query_list(), RawDescriptionHelpFormatter
     query.add_argument("name", choices=named_queries(), metavar="name", help="one of the queries below")
     query.add_argument("data_dir", help="folder that holds each input table as <table>.parquet")
     query.add_argument("--output-dir", help="where a job keeps its tables or model")
     query.add_argument("--save-to", help="Parquet folder to replace with the whole result")
 
-    stream = command("stream", _stream, dated=True)
+    stream = command("stream", _stream)
+    _add_date_range(stream)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("job_dir")
     stream.add_argument("inboxes", nargs="+")

@@ -29,6 +29,7 @@ def merge_outcomes(store: DeploymentStore, events: DataFrame, unmatched_dir: str
 
     Only months in which a value changes are rewritten, so merging the same events again writes
     none. ``unmatched_dir`` is replaced with the latest events that have no deployment (yet).
+    The table does not remember events, so parts of the feed must be merged in the order of their ids.
     """
     store.recover()
     latest = materialize(latest_outcomes(events))

@@ -13,6 +13,9 @@ from touchtally.storage import files
 FULL = "full"
 CHANGES = "changes"
 
+# Some clusters turn the _SUCCESS marker off, but this table depends on it.
+MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def _version_of(folder_name: str) -> int:
     return int(folder_name.partition("-")[0])
@@ -91,7 +94,7 @@ class KeyedTable:
         folder = f"{self.path}/{name}"
         if not files.exists(self.spark, folder):
             self._own_folders[name] = files.OwnFolder(self.spark, folder)
-        rows.write.mode("overwrite").parquet(folder)
+        rows.write.mode("overwrite").options(**MARK_COMPLETE).parquet(folder)
 
     def _remove_own_folders(self, before: int) -> None:
         for name in [name for name in self._own_folders if _version_of(name) < before]:
