@@ -1,7 +1,7 @@
 """Error bars on the conversion rate at each frequency that allow for a client's contacts being related."""
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,15 +26,17 @@ def frequency_rate_bootstrap(
     """
     kind = ["contacts", "conversions"]
 
-    def resample(key: tuple[int], kinds: pd.DataFrame) -> pd.DataFrame:
-        kinds = kinds.sort_values(kind)
-        clients, per_client = kinds["clients"].to_numpy(), kinds[kind].to_numpy()
+    def resample(kinds: pa.Table) -> pa.Table:
+        kinds = kinds.sort_by([(name, "ascending") for name in kind])
+        frequency, clients = kinds[FREQUENCY][0].as_py(), kinds["clients"].to_numpy()
+        per_client = np.column_stack([kinds[name].to_numpy() for name in kind])
         contacts, conversions = clients @ per_client
-        drawn = np.random.default_rng([seed, *key]).poisson(clients, (resamples, len(clients))) @ per_client
+        drawn = np.random.default_rng([seed, frequency]).poisson(clients, (resamples, len(clients))) @ per_client
         drawn_contacts, drawn_conversions = drawn[drawn[:, 0] > 0].T
         rates = drawn_conversions / drawn_contacts
-        interval = np.percentile(rates, [2.5, 97.5])
-        return pd.DataFrame([(*key, contacts, conversions / contacts, rates.std(ddof=1), *interval)])
+        low, high = np.percentile(rates, [2.5, 97.5])
+        figures = {FREQUENCY: frequency, "deployments": contacts, "conversion_rate": conversions / contacts}
+        return pa.Table.from_pylist([figures | {"std_error": rates.std(ddof=1), "ci_low": low, "ci_high": high}])
 
     frequency_size = F.sum(F.col("contacts") * F.col("clients")).over(Window.partitionBy(FREQUENCY))
     return (
@@ -44,5 +46,5 @@ def frequency_rate_bootstrap(
         .withColumn("deployments", frequency_size)
         .filter(F.col("deployments") >= min_sample)
         .groupBy(FREQUENCY)
-        .applyInPandas(resample, COLUMNS)
+        .applyInArrow(resample, COLUMNS)
     )
