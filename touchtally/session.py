@@ -1,8 +1,12 @@
 """Spark settings that suit these jobs. Master, memory and partitions are left to spark-submit."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Streaming state grows with the clients, so it belongs on disk rather than on the heap.
 STATE_ON_DISK = {
@@ -26,3 +30,19 @@ def keep_state_on_disk(spark: SparkSession) -> None:
     for name, value in STATE_ON_DISK.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
+
+
+@contextmanager
+def shuffle_files_released(spark: SparkSession) -> Iterator[None]:
+    """Have the block's queries free their shuffle files as they end, unless the session says otherwise.
+
+    By default those files stay on the executors' disks until a garbage collection happens to find them.
+    """
+    if spark.conf.get(_SHUFFLE_CLEANUP, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP)

@@ -2,11 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchtally.session import shuffle_files_released
 from touchtally.storage.files import OwnFolder
 
+_folder_of: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+_open_block: ContextVar[list[OwnFolder] | None] = ContextVar("temporary_copies", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder. Only a local session may fall back to a temporary folder."""
@@ -14,7 +22,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="touchtally-"))
     return context.getCheckpointDir()
@@ -30,14 +38,46 @@ def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
     return f"{output_dir or new_folder(spark, 'output')}/{name}"
 
 
+def _copy(rows: DataFrame, block: list[OwnFolder] | None) -> DataFrame:
+    spark = rows.sparkSession
+    folder = OwnFolder(spark, new_folder(spark, "stage"))
+    folder.remove_at_exit()
+    if block is not None:
+        block.append(folder)
+    with shuffle_files_released(spark):
+        rows.write.mode("append").parquet(folder.path)
+    copy = spark.read.schema(rows.schema).parquet(folder.path)
+    _folder_of[copy] = folder
+    return copy
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute a result once and continue from a Parquet copy that lasts until the application ends.
+    """Compute a result once and continue from a Parquet copy.
 
     The copy survives the loss of executors and tells Spark its true size, so that a later join
-    broadcasts it only if it is below the session's broadcast threshold.
+    broadcasts it only if it is below the session's broadcast threshold. It lasts until it is released,
+    the enclosing ``temporary_copies`` block ends, or else the application ends.
     """
-    spark = rows.sparkSession
-    folder = OwnFolder(spark, new_folder(spark, "stage"))
-    folder.remove_at_exit()
-    rows.write.mode("append").parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return _copy(rows, _open_block.get())
+
+
+def release(*copies: DataFrame) -> None:
+    """Remove results of ``materialize`` that nothing will read again."""
+    for copy in copies:
+        _folder_of.pop(copy).remove()
+
+
+@contextmanager
+def temporary_copies() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the copies made within a block, or a decorated function, when it ends.
+
+    Yields a form of ``materialize`` for the results that have to outlast the block.
+    """
+    outer, made = _open_block.get(), []
+    token = _open_block.set(made)
+    try:
+        yield lambda rows: _copy(rows, outer)
+    finally:
+        _open_block.reset(token)
+        for folder in made:
+            folder.remove()
