@@ -19,9 +19,12 @@ QUERIES_AT_ONCE = 4
 
 
 @pytest.fixture(scope="module", params=["sample", "messy", "empty"])
-def comparisons(request, spark, data_root, messy_dir, empty_dir):
+def comparisons(request, spark):
     """The running comparison of each selected query. The messy tables take the paths for large inputs."""
-    folder = {"sample": str(data_root / "sf0.01"), "messy": messy_dir, "empty": empty_dir}[request.param]
+    if request.param == "sample":
+        folder = str(request.getfixturevalue("data_root") / "sf0.01")
+    else:
+        folder = request.getfixturevalue(f"{request.param}_dir")
     selected = [test.callspec.params["name"] for test in request.session.items if test.module is request.module]
 
     def compare(name):

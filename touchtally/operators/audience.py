@@ -11,6 +11,7 @@ from touchtally.functions.measures import tally
 from touchtally.operators.timeline import FREQUENCY_DAYS, client_timeline, of_known_clients, timeline_tallies
 from touchtally.period import Period
 from touchtally.scale.ordering import with_global_position
+from touchtally.scale.skew import salted_join
 from touchtally.storage.workspace import materialize
 
 # Campaigns per word of a bit set. Two counters per bit still fit whole-stage code generation.
@@ -147,7 +148,7 @@ def campaign_audience_overlap(deployments: DataFrame, collision_days: int = 7) -
     numbered = with_global_position(materialize(known.select("campaign_id").distinct()), [F.asc("campaign_id")])
     catalog = numbered.select("campaign_id", (F.col("position") - 1).cast("int").alias("number"))
     words = range(catalog.count() // WORD_BITS + 1)
-    touches = timeline_tallies(known.join(catalog, "campaign_id"), by=["number"])
+    touches = timeline_tallies(salted_join(known, catalog, ["campaign_id"], "inner"), by=["number"])
     passes = [
         _campaign_sets(touches, words[first : first + WORDS_PER_PASS], collision_days)
         for first in words[::WORDS_PER_PASS]

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchtally.functions.exact import rounded_percent
+from touchtally.functions.keys import fingerprint
 from touchtally.functions.measures import OUTCOMES
-from touchtally.scale.skew import salted_join
+from touchtally.scale.skew import HeavyKeys, salted_join
 from touchtally.schema import DEPLOYMENTS
 from touchtally.storage.workspace import materialize
 
@@ -28,11 +29,14 @@ def null_profile(table: DataFrame) -> DataFrame:
 def duplicate_tactics(deployments: DataFrame) -> DataFrame:
     """Tactic ids that occur more than once. One version means exact copies; more mean a conflict.
 
-    The ids are counted on their own first, so that whole rows are compared only where an id repeats.
+    The ids are counted on their own first. Rows are then compared only where an id repeats, and by a
+    128-bit digest, so that no whole row is ever shuffled.
     """
     identified = deployments.filter(F.col("tactic_id").isNotNull())
-    repeated = materialize(identified.groupBy("tactic_id").count().filter("count > 1").select("tactic_id"))
-    versions = salted_join(identified, repeated, ["tactic_id"], "left_semi").groupBy(*DEPLOYMENTS.names).count()
+    repeated = materialize(identified.groupBy("tactic_id").count().filter("count > 1"))
+    digest = fingerprint(DEPLOYMENTS.names).alias("forwards"), fingerprint(DEPLOYMENTS.names[::-1]).alias("backwards")
+    rows, heavy = identified.select("tactic_id", "client_id", *digest), HeavyKeys.among(repeated, ["tactic_id"])
+    versions = salted_join(rows, repeated, ["tactic_id"], "left_semi", heavy).groupBy(*rows.columns).count()
     return versions.groupBy("tactic_id").agg(
         F.sum("count").alias("copies"),
         F.count("*").alias("versions"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from touchtally.functions.measures import MEASURES, tally, with_measures
 from touchtally.scale.ordering import with_ordered_slices
 from touchtally.scale.skew import HeavyKeys, combine_heavy
+from touchtally.storage.workspace import materialize
 
 # Lengths of the trailing windows in days; the first is the one that the reports call "frequency".
 WINDOW_DAYS = (30, 60, 90)
@@ -34,6 +35,7 @@ CONTACT_COLUMNS = [
     "conversion_date",
     "revenue",
 ]
+SAME_DAY_ORDER = [name for name in CONTACT_COLUMNS if name not in CLIENT_DAY]
 
 
 def of_known_clients(deployments: DataFrame) -> DataFrame:
@@ -90,7 +92,7 @@ def window_tallies(deployments: DataFrame, window_days: Sequence[int], by: Seque
 
 
 def _same_day_order() -> list[Column]:
-    return [F.asc_nulls_last(name) for name in CONTACT_COLUMNS if name not in CLIENT_DAY]
+    return [F.asc_nulls_last(name) for name in SAME_DAY_ORDER]
 
 
 def _number_by_client(contacts: DataFrame, window_days: Sequence[int]) -> DataFrame:
@@ -104,12 +106,12 @@ def _number_by_client(contacts: DataFrame, window_days: Sequence[int]) -> DataFr
     )
 
 
-def _number_by_day(contacts: DataFrame, window_days: Sequence[int]) -> DataFrame:
+def _number_by_day(contacts: DataFrame, window_days: Sequence[int], heavy_days: HeavyKeys) -> DataFrame:
     """``contact_frequency`` of heavy clients: each day is numbered apart, and day tallies supply the rest.
 
     A day that is itself too large for one task is numbered in slices.
     """
-    sliced = with_ordered_slices(contacts, CLIENT_DAY, _same_day_order())
+    sliced = with_ordered_slices(contacts, CLIENT_DAY, _same_day_order(), heavy_days)
     sliced = sliced.withColumn("day", F.unix_date("deployment_date"))
 
     # The client as a key that is never null, so that the join can reuse the numbering's shuffle and sort.
@@ -145,11 +147,12 @@ def contact_frequency(deployments: DataFrame, window_days: Sequence[int] = WINDO
 
     Contacts of one day count each other and are numbered by their remaining columns, so that the
     result is repeatable. The full rows are shuffled once: by client, or by client and day where a
-    client has too many rows for one task.
+    client has too many rows for one task. After one probe of the keys, the table is read once for
+    the ordinary clients and, if there are heavy ones, once for a copy of their rows.
     """
     contacts = deployments.select(*CONTACT_COLUMNS)
-    heavy = HeavyKeys.find(contacts, ["client_id"])
+    heavy, heavy_days = HeavyKeys.find_each(contacts, ["client_id"], CLIENT_DAY)
     if not heavy:
         return _number_by_client(contacts, window_days)
     ordinary = _number_by_client(contacts.filter(~heavy.matches()), window_days)
-    return ordinary.unionByName(_number_by_day(contacts.filter(heavy.matches()), window_days))
+    return ordinary.unionByName(_number_by_day(materialize(contacts.filter(heavy.matches())), window_days, heavy_days))

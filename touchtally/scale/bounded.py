@@ -1,48 +1,15 @@
-"""Moving small results, such as vocabularies and model weights, between Spark and Python."""
+"""Handing small results, such as calendars and model findings, from Python to Spark."""
 
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
-    """Collect all rows of a result that ought to be small, and fail rather than cut it if it is not."""
-    collected = rows.take(limit + 1)
-    if len(collected) > limit:
-        raise ValueError(f"found more than {limit:,} {what}")
-    return collected
-
-
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few Python rows as a DataFrame whose size Spark knows and that needs no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
-
-
-class Vocabulary:
-    """The values of a text column with few of them, such as campaigns, numbered in order with null last."""
-
-    def __init__(self, rows: DataFrame, column: str, limit: int) -> None:
-        found = collect_at_most(rows.select(column).distinct(), limit, f"values of {column}")
-        self.column = column
-        self.values = sorted((row[0] for row in found), key=lambda value: (value is None, value))
-
-    def __len__(self) -> int:
-        return len(self.values)
-
-    def _lookup(self, spark: SparkSession, number: str, value: str) -> DataFrame:
-        return F.broadcast(local_frame(spark, enumerate(self.values), f"{number} int, {value} string"))
-
-    def encode(self, rows: DataFrame) -> DataFrame:
-        """Replace the column by its value's ``number``."""
-        lookup = self._lookup(rows.sparkSession, "number", "_value")
-        return rows.join(lookup, F.col(self.column).eqNullSafe(F.col("_value"))).drop(self.column, "_value")
-
-    def decode(self, rows: DataFrame, number: str = "number", name: str | None = None) -> DataFrame:
-        """Add the value that a column of numbers stands for."""
-        return rows.join(self._lookup(rows.sparkSession, number, name or self.column), number)

@@ -10,14 +10,17 @@ from touchtally.scale.skew import HeavyKeys
 from touchtally.storage.workspace import materialize
 
 
-def with_ordered_slices(rows: DataFrame, group: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Add ``slice``, which cuts heavy groups into pieces that follow one another in ``order``.
+def with_ordered_slices(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column], heavy: HeavyKeys | None = None
+) -> DataFrame:
+    """Add ``slice``, which cuts the ``heavy`` groups into pieces that follow one another in ``order``.
 
     A row's position in its group is then its position in its slice plus the sizes of the slices
     before it. Ordinary groups are a single slice and cost nothing extra.
     """
     whole = rows.withColumn("slice", F.lit(0))
-    heavy = HeavyKeys.find(rows, group)
+    if heavy is None:
+        heavy = HeavyKeys.find(rows, group)
     if not heavy:
         return whole
     sliced = (

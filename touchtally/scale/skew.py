@@ -23,38 +23,75 @@ PROBES_PER_HEAVY_KEY = 100
 MIN_SALTS = 64
 
 
+def _heavy_key_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HEAVY_KEY_ROWS_SETTING, str(DEFAULT_HEAVY_KEY_ROWS)))
+
+
+def _is_text(rows: DataFrame, columns: Sequence[str]) -> bool:
+    return [kind for _, kind in rows.select(*columns).dtypes] == ["string"]
+
+
+def _labels(rows: DataFrame, keys: Sequence[Sequence[str]]) -> Column:
+    """A row's value of each numbered ``key``, as its ``text`` or else its ``hash``."""
+
+    def label(number: int, columns: Sequence[str]) -> Column:
+        text = F.col(columns[0]) if _is_text(rows, columns) else F.lit(None).cast("string")
+        return F.struct(F.lit(number).alias("key"), text.alias("text"), F.xxhash64(*columns).alias("hash"))
+
+    return F.array(*[label(number, columns) for number, columns in enumerate(keys)])
+
+
 @dataclass(frozen=True)
 class HeavyKeys:
-    """The hashes of the key values that are too frequent for one task."""
+    """The key values that are too frequent for one task: the texts of a single text column, or else hashes."""
 
     columns: Sequence[str]
-    hashes: Sequence[int]
+    values: Sequence[int | str | None]
+    is_text: bool
     salts: int
 
     @classmethod
     def find(cls, rows: DataFrame, columns: Sequence[str]) -> HeavyKeys:
         """Estimate key sizes from a thin random probe of the key columns."""
-        conf = rows.sparkSession.conf
-        heavy_rows = int(conf.get(HEAVY_KEY_ROWS_SETTING, str(DEFAULT_HEAVY_KEY_ROWS)))
+        return cls.find_each(rows, columns)[0]
+
+    @classmethod
+    def find_each(cls, rows: DataFrame, *keys: Sequence[str]) -> list[HeavyKeys]:
+        """``find`` for several keys with one probe."""
+        heavy_rows = _heavy_key_rows(rows)
         fraction = min(1.0, PROBES_PER_HEAVY_KEY / heavy_rows)
-        heaviest = (
-            rows.select(*columns)
-            .sample(fraction, seed=0)
-            .groupBy(F.xxhash64(*columns).alias("key_hash"))
-            .count()
-            .filter(F.col("count") >= heavy_rows * fraction)
-            .orderBy(F.desc("count"))
-            .take(MAX_HEAVY_KEYS)
-        )
-        salts = max(MIN_SALTS, int(conf.get("spark.sql.shuffle.partitions")))
-        return cls(columns, [row.key_hash for row in heaviest], salts)
+        probe = rows.select(*sorted(set().union(*keys))).sample(fraction, seed=0)
+        counts = probe.select(F.inline(_labels(rows, keys))).groupBy("key", "text", "hash").count()
+        return cls._heaviest(rows, keys, counts.filter(F.col("count") >= heavy_rows * fraction))
+
+    @classmethod
+    def among(cls, counts: DataFrame, columns: Sequence[str]) -> HeavyKeys:
+        """The heavy keys of a table that already holds each key's ``count``."""
+        heavy = counts.filter(F.col("count") >= _heavy_key_rows(counts))
+        return cls._heaviest(counts, [columns], heavy.select(F.inline(_labels(counts, [columns])), "count"))[0]
+
+    @classmethod
+    def _heaviest(cls, rows: DataFrame, keys: Sequence[Sequence[str]], counts: DataFrame) -> list[HeavyKeys]:
+        found = counts.orderBy(F.desc("count")).take(MAX_HEAVY_KEYS)
+        salts = max(MIN_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+        def of_key(number: int, columns: Sequence[str]) -> HeavyKeys:
+            is_text = _is_text(rows, columns)
+            values = [row.text if is_text else row.hash for row in found if row.key == number]
+            return cls(columns, values, is_text, salts)
+
+        return [of_key(number, columns) for number, columns in enumerate(keys)]
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.values)
 
     def matches(self) -> Column:
-        """Whether a row has one of the heavy keys; never null."""
-        return F.xxhash64(*self.columns).isin(list(self.hashes))
+        """Whether a row has one of the heavy keys; never null. For a text key the filter reaches the scan."""
+        if not self.is_text:
+            return F.xxhash64(*self.columns).isin(list(self.values))
+        key = F.col(self.columns[0])
+        is_listed = key.isin([value for value in self.values if value is not None])
+        return key.isNull() | is_listed if None in self.values else key.isNotNull() & is_listed
 
     def salt(self, rows: DataFrame) -> Column:
         """A salt for each row: 0 for ordinary keys, one of many for heavy ones.
