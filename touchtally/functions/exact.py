@@ -2,6 +2,9 @@
 
 Money is summed as whole cents, and a rounded figure comes from a single division of two integers.
 So a rate that lies exactly on a half is rounded away from zero on every run and on every cluster.
+
+Cents are held in doubles. Their sums are exact up to 2**53, or 90 trillion in money. Beyond that they keep the
+16 digits that the amounts came with, so one absurd amount shows in its totals instead of stopping a job.
 """
 
 from pyspark.sql import Column
@@ -16,13 +19,13 @@ def as_column(operand: Operand) -> Column:
 
 
 def wide(integer: Operand) -> Column:
-    """An integer with room for 38 digits, for products that would overflow a bigint."""
-    return as_column(integer).cast("decimal(38, 0)")
+    """An integer with room for 38 digits, for products that would overflow a bigint; null if it has more."""
+    return as_column(integer).try_cast("decimal(38, 0)")
 
 
 def to_cents(money: Operand) -> Column:
     """An amount of money as a whole number of cents."""
-    return F.rint(as_column(money) * 100).cast("bigint")
+    return F.rint(as_column(money) * 100)
 
 
 def to_money(cents: Operand) -> Column:
@@ -69,7 +72,7 @@ def rounded_money(cents: Operand, shares: Operand) -> Column:
 
 
 def sample_stddev(count: Operand, total: Operand, total_of_squares: Operand) -> Column:
-    """The sample standard deviation of integers from their exact sums; null below two values."""
+    """The sample standard deviation of integers from their exact sums; null below two values or beyond 38 digits."""
     n, summed = wide(count), wide(total)
-    spread = n * as_column(total_of_squares) - summed * summed
+    spread = F.try_subtract(F.try_multiply(n, total_of_squares), F.try_multiply(summed, summed))
     return F.sqrt(ratio(spread.cast("double"), n * (n - 1)))

@@ -16,6 +16,8 @@ from touchtally.functions.keys import fingerprint
 
 OUTCOMES = ("response", "conversion")
 
+_SHORT_CENTS = "cast(bigint(cents) AS decimal(13, 0))"
+
 # What a single deployment adds to each measure.
 MEASURES = {
     "contacts": "1",
@@ -30,7 +32,8 @@ MEASURES = {
     "cents": "cents",
     "revenue_values": "int(cents IS NOT NULL)",
     # Most contacts earn nothing; leaving them out spares the slow decimal arithmetic.
-    "cents_squared": "cast(nullif(cents, 0) AS decimal(19, 0)) * cents",
+    "cents_squared": f"if(cents != 0 AND abs(cents) < 1e13, {_SHORT_CENTS} * {_SHORT_CENTS}, NULL)",
+    "huge_cents_squared": "if(abs(cents) >= 1e13, cents * cents, NULL)",
 }
 
 
@@ -92,5 +95,7 @@ def mean_cents() -> Column:
 
 
 def stddev_cents() -> Column:
-    """The sample standard deviation of a tally's revenue, in cents."""
-    return sample_stddev("revenue_values", "cents", F.zeroifnull("cents_squared"))
+    """The sample standard deviation of a tally's revenue, in cents; from exact sums unless they are too wide."""
+    n, squares, huge = F.col("revenue_values"), F.zeroifnull("cents_squared"), F.col("huge_cents_squared")
+    exact = F.when(huge.isNull(), sample_stddev(n, "cents", squares))
+    return F.coalesce(exact, F.sqrt(ratio(F.abs(squares + F.zeroifnull(huge) - F.col("cents") * mean_cents()), n - 1)))
