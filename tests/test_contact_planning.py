@@ -21,6 +21,10 @@ from touchtally.sources.tables import read_table
 OPTIONS = "client_id string, campaign_id string, channel string, expected_revenue double, room int"
 
 
+def _capacity(spark, **contacts):
+    return local_frame(spark, contacts.items(), "channel string, capacity bigint")
+
+
 def test_uplift_recovers_planted_wear_out(spark, tmp_path):
     # The chance of each contact in a burst of one to four: steady by email, falling fast by SMS.
     chances = {"EMAIL": [0.2, 0.2, 0.2, 0.2], "SMS": [0.3, 0.25, 0.08, 0.02]}
@@ -87,7 +91,7 @@ def test_allocation_keeps_all_limits_and_is_near_the_optimum(spark, capacity, le
     }
     options = local_frame(spark, [(*key, value, rooms[key[0]]) for key, value in values.items()], OPTIONS)
 
-    plan = allocate(options, capacity).collect()
+    plan = allocate(options, _capacity(spark, **capacity)).collect()
     assert len({row[:2] for row in plan}) == len(plan)
     assert Counter(row.client_id for row in plan) <= Counter(rooms)
     assert Counter(row.channel for row in plan) <= Counter(capacity)
@@ -110,7 +114,7 @@ def test_plan_honours_offers_suppression_calendar_and_cap(spark):
         frame(spark, calendar, "campaigns"),
         frame(spark, eligible + others, "offer_partitions"),
         as_of=day(100),
-        capacity={"EMAIL": 9},
+        capacity=_capacity(spark, EMAIL=9),
     )
     assert [row[:3] for row in rows_of(plan)] == [(name, "spring", "EMAIL") for name in ("free", "rested", "unseen")]
 
@@ -134,7 +138,23 @@ def test_uplift_on_messy_rows_covers_every_client(spark, messy_dir):
 
 def test_plan_on_messy_rows_gives_only_offered_campaigns_once(spark, messy_dir, as_if_large):
     tables = [read_table(spark, messy_dir, name) for name in ("deployments", "campaigns", "offer_partitions")]
-    plan = rows_of(contact_plan(*tables, ANALYSIS_DATE, capacity={"EMAIL": 4, "SMS": 2}))
+    plan = rows_of(contact_plan(*tables, ANALYSIS_DATE, capacity=_capacity(spark, EMAIL=4, SMS=2)))
     offered = "SELECT clnt_id, campaign_id FROM offer_partitions WHERE feed = 'eligibility'"
     assert Counter(row[:2] for row in plan) <= Counter(set(rows_of(run_sql(offered, messy_dir))))
     assert Counter(row[2] for row in plan) == {"EMAIL": 4, "SMS": 2} and not any(None in row for row in plan)
+
+
+def test_a_rare_but_valuable_channel_is_planned(spark):
+    history = [(contact if number % 50 else sale)(f"c{number}") for number in range(7960)]
+    history += [sale(f"b{number}", channel="BRANCH") for number in range(40)]
+    calendar = frame(spark, [{"campaign_id": "spring", "start_date": day(0)}], "campaigns")
+    offers = frame(spark, [offer("new", 100)], "offer_partitions")
+    plan = contact_plan(frame(spark, history), calendar, offers, day(100), _capacity(spark, EMAIL=5, BRANCH=1))
+    assert [row.channel for row in plan.collect()] == ["BRANCH"]
+
+
+def test_two_thousand_channels_each_keep_their_best_client(spark):
+    rivals = {f"channel{number}": 3 if number % 300 == 0 else 1 for number in range(2000)}
+    rows = [(f"{channel}-{n}", "x", channel, n + 1.0, 1) for channel, count in rivals.items() for n in range(count)]
+    plan = allocate(local_frame(spark, rows, OPTIONS), _capacity(spark, **dict.fromkeys(rivals, 1)))
+    assert rows_of(plan.select("channel", "expected_revenue")) == sorted(rivals.items())

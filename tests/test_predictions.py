@@ -9,11 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import messy_data
-from tests.builders import contact, day, frame, write_tables
+from tests.builders import contact, day, frame, sale, write_tables
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from touchtally.catalog import queries_of
 from touchtally.definitions import expand
-from touchtally.models import client_value, clusters, propensity, queries
+from touchtally.models import client_value, clusters, propensity, queries, recommender
 from touchtally.models.scorecard import BINOMIAL, POISSON, Scorecard
 from touchtally.period import ANALYSIS_DATE
 from touchtally.scale.bounded import local_frame
@@ -57,6 +57,15 @@ def test_scorecard_recovers_planted_weights(spark, family):
     assert errors.first()[0] < 1e-4
 
 
+@pytest.mark.parametrize("family", [BINOMIAL, POISSON])
+def test_the_rarest_of_five_thousand_levels_gets_its_weight(spark, family):
+    cells = [(f"common{number}", 1000.0, 10_000.0) for number in range(5000)] + [("rare", 2000.0, 5000.0)]
+    rows = local_frame(spark, cells, "kind string, hits double, trials double")
+    model = Scorecard.fit(rows, ["kind"], "hits", "trials", family)
+    assert len(model.points["kind"]) == 5001
+    assert rows.agg(F.max(F.abs(model.predict() - F.col("hits") / F.col("trials")))).first()[0] < 0.01
+
+
 def test_propensity_ranks_held_out_contacts_and_can_be_reloaded(spark, sample_dir, tmp_path):
     scores = queries.response_propensity(spark, sample_dir, output_dir=str(tmp_path))
     judged = scores.filter("response_flag IN (0, 1)").toPandas()
@@ -123,6 +132,19 @@ def test_recommendations_on_messy_rows_are_valid_and_ignore_the_future(spark, me
     assert_same_rows(recommendations, queries.next_best_campaign(spark, other_future_dir))
 
 
+def test_recommendations_among_five_thousand_campaigns_take_several_passes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(recommender, "AFFINITIES_PER_PASS", 1)
+    rows = [contact("house", campaign_id=f"stray{number}") for number in range(5000)]
+    for first, then in [("skis", "boots"), ("tent", "stove")]:
+        rows += [sale(f"{first}{number}", campaign_id=name) for number in range(30) for name in (first, then)]
+        rows.append(sale(first, campaign_id=first))
+    calendar = frame(spark, [{"campaign_id": name, "start_date": day(0)} for name in ("boots", "stove")], "campaigns")
+    choices = recommender.next_best_campaign(frame(spark, rows), calendar, day(9), str(tmp_path))
+    assert choices.count() == 60 + 2 * 2
+    choices = choices.filter("client_id IN ('skis', 'tent')")
+    assert rows_of(choices) == [("skis", 1, "boots"), ("skis", 2, "stove"), ("tent", 1, "stove"), ("tent", 2, "boots")]
+
+
 def test_propensity_on_messy_rows_is_complete_and_ignores_the_future(spark, messy_dir, other_future_dir, as_if_large):
     scores = queries.response_propensity(spark, messy_dir)
     held_out = recent_deployments(spark, messy_dir, ANALYSIS_DATE).filter(F.col("deployment_date") > LEARN_UNTIL)

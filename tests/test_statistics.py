@@ -6,10 +6,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.builders import contact, frame
+from tests.builders import contact, frame, sale
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from touchtally.definitions import expand
-from touchtally.models import bootstrap, portfolio, queries, removal_effect, response_curve
+from touchtally.models import bootstrap, fixed_effects, matrices, portfolio, queries, removal_effect, response_curve
 from touchtally.period import ANALYSIS_DATE
 from touchtally.sources.tables import recent_deployments
 
@@ -58,7 +58,28 @@ def test_removal_effect_is_null_without_a_won_journey(spark):
     assert rows_of(removal_effect.channel_removal_attribution(frame(spark, [contact()]))) == [("EMAIL", None, None)]
 
 
-def test_adjusted_effects_equal_a_regression_with_every_indicator(spark, messy_dir, contacts):
+def test_removal_effects_of_two_thousand_channels(spark):
+    rows = [contact(str(number), 0, channel=f"first{number}") for number in range(1000)]
+    rows += [sale(str(number), 1, channel=f"last{number}") for number in range(1000)]
+    found = removal_effect.channel_removal_attribution(frame(spark, rows)).toPandas()
+    assert found.channel.nunique() == len(found) == 2000
+    assert np.allclose(found.removal_effect, 0.001) and np.allclose(found.attributed_conversions, 0.5)
+
+
+def test_adjusted_effect_among_five_thousand_campaigns(spark):
+    def history(number):
+        own = {"client": f"c{number}", "campaign_id": f"m{number}"}
+        return [contact(on=0, **own), contact(on=1, response_flag=int(number % 4 == 0), **own)]
+
+    rows = frame(spark, [row for number in range(5000) for row in history(number)])
+    assert rows_of(fixed_effects.frequency_effect_adjusted(rows)) == [(1, 5000, 0.25, pytest.approx(0.25))]
+
+
+@pytest.mark.parametrize("direct_unknowns", [matrices.DIRECT_UNKNOWNS, 8])
+def test_adjusted_effects_equal_a_regression_with_every_indicator(
+    spark, messy_dir, contacts, monkeypatch, direct_unknowns
+):
+    monkeypatch.setattr(matrices, "DIRECT_UNKNOWNS", direct_unknowns)
     level = contacts.frequency.clip(upper=5)
     others = [pd.get_dummies(contacts[name], dummy_na=True) for name in ("client_id", "campaign_id")]
     design = np.hstack([pd.get_dummies(level, drop_first=True), *others]).astype(float)

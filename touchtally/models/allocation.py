@@ -1,28 +1,27 @@
 """Choose contacts for the highest expected revenue under client caps and channel capacities."""
 
-from collections.abc import Collection, Mapping
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchtally.scale.ordering import with_global_position
-from touchtally.storage.workspace import materialize
+from touchtally.scale.skew import HeavyKeys, salted_join
+from touchtally.storage.workspace import materialize, release, temporary_copies
 
 PAIR = ["client_id", "campaign_id"]
 
 
-def _proposals(options: DataFrame, granted: DataFrame, open_channels: Collection[str]) -> DataFrame:
-    """What each client would add to its granted contacts if the open channels had no limit.
+def _proposals(options: DataFrame, granted: DataFrame) -> DataFrame:
+    """What each client would add to its granted contacts if the options' channels had no limit.
 
-    ``regret`` is what a proposal loses if it has to take its campaign's next best open channel.
+    ``regret`` is what a proposal loses if it has to take its campaign's next best channel.
     """
     value = F.col("expected_revenue")
-    available = options.filter(F.col("channel").isin(list(open_channels))).withColumn("is_granted", F.lit(False))
     granted_first = [F.desc("is_granted"), value.desc()]
     by_channel = Window.partitionBy(*PAIR).orderBy(*granted_first, "channel")
     by_campaign = Window.partitionBy("client_id").orderBy(*granted_first, "campaign_id")
     return (
-        available.unionByName(granted.withColumn("is_granted", F.lit(True)))
+        options.withColumn("is_granted", F.lit(False))
+        .unionByName(granted.withColumn("is_granted", F.lit(True)))
         .repartition("client_id")
         .withColumn("regret", value - F.lead(value, 1, 0.0).over(by_channel))
         .withColumn("place", F.row_number().over(by_channel))
@@ -33,26 +32,43 @@ def _proposals(options: DataFrame, granted: DataFrame, open_channels: Collection
     )
 
 
-def allocate(options: DataFrame, capacity: Mapping[str, int]) -> DataFrame:
+def _scarcest(proposals: DataFrame, capacity: DataFrame) -> DataFrame:
+    """The more oversubscribed half of the oversubscribed channels, with their ``capacity``."""
+    over = proposals.groupBy("channel").count().join(capacity, "channel").filter(F.col("count") > F.col("capacity"))
+    ranked = with_global_position(over, [(F.col("count") / F.col("capacity")).desc(), F.asc("channel")])
+    return ranked.filter(2 * F.col("position") <= F.col("positions") + 1).select("channel", "capacity")
+
+
+def _within_capacity(proposals: DataFrame, capacity: DataFrame, heavy: HeavyKeys) -> DataFrame:
+    """On each of some channels, as many proposals as it can take: those that would lose most elsewhere."""
+    contested = salted_join(proposals, capacity, ["channel"], "inner", heavy)
+    ranked = with_global_position(contested, [F.asc("channel"), F.desc("regret"), *PAIR])
+    firsts = materialize(ranked.groupBy("channel").agg(F.min("position").alias("first")))
+    placed = salted_join(ranked, firsts, ["channel"], "inner", heavy)
+    return placed.filter(F.col("position") - F.col("first") < F.col("capacity"))
+
+
+def allocate(options: DataFrame, capacity: DataFrame) -> DataFrame:
     """Pick at most one channel per client and campaign, ``room`` contacts per client and each channel's capacity.
 
     ``options`` has ``client_id``, ``campaign_id``, ``channel``, ``expected_revenue`` and the client's
-    ``room``; a client has one row per campaign and channel at most.
+    ``room``; a client has one row per campaign and channel at most. ``capacity`` has one row per ``channel``.
 
-    This is Vogel's approximation for the transportation problem, a whole channel at a time. Clients
-    propose their best contacts; the most oversubscribed channel keeps the proposals that would lose
-    most elsewhere, and closes. That takes one pass per scarce channel and always respects the
-    limits. The result is optimal if no channel is scarce, and close to it otherwise.
+    This is Vogel's approximation for the transportation problem, whole channels at a time. Clients
+    propose their best contacts; the most oversubscribed channels keep the proposals that would lose
+    most elsewhere, and close. Each pass closes half of the scarce channels, and the limits always
+    hold. The result is optimal if no channel is scarce, and close to it otherwise.
     """
-    open_channels = {channel: limit for channel, limit in capacity.items() if limit > 0}
-    granted = options.filter(F.lit(False))
-    while True:
-        proposals = materialize(_proposals(options, granted, open_channels))
-        demand = dict(proposals.groupBy("channel").count().collect())
-        load = {channel: demand[channel] / open_channels[channel] for channel in sorted(demand)}
-        if max(load.values(), default=0) <= 1:
-            return granted.unionByName(proposals.drop("regret"))
-        scarcest = max(load, key=load.get)
-        ranked = with_global_position(proposals.filter(F.col("channel") == scarcest), [F.desc("regret"), *PAIR])
-        kept = ranked.filter(F.col("position") <= open_channels.pop(scarcest))
-        granted = granted.unionByName(kept.select(*options.columns))
+    heavy, granted = HeavyKeys.find(options, ["channel"]), options.filter(F.lit(False))
+    still_open = capacity.filter(F.col("capacity") > 0)
+    with temporary_copies() as keep:
+        while True:
+            still_open = materialize(still_open)
+            available = salted_join(options, still_open, ["channel"], "left_semi", heavy)
+            proposals = materialize(_proposals(available, granted))
+            closing = _scarcest(proposals, still_open)
+            if closing.isEmpty():
+                return keep(granted.unionByName(proposals.drop("regret")))
+            granted = granted.unionByName(_within_capacity(proposals, closing, heavy).select(*options.columns))
+            still_open = still_open.join(closing, "channel", "left_anti")
+            release(proposals)

@@ -16,7 +16,7 @@ from touchtally.models.scorecard import POISSON, Scorecard
 from touchtally.period import Period
 from touchtally.scale.sharing import run_together
 from touchtally.storage.sinks import replace_folder
-from touchtally.storage.workspace import materialize
+from touchtally.storage.workspace import materialize, temporary_copies
 
 # The days over which a client's pace of contacts is taken, and the contacts it is granted on top.
 PACE_DAYS = 270
@@ -115,6 +115,7 @@ def _forecast_quality(forecasts: DataFrame) -> dict:
     }
 
 
+@temporary_copies()
 def client_value_forecast(
     deployments: DataFrame, learn_until: date, model_dir: str, days: int = HELD_OUT_DAYS
 ) -> DataFrame:

@@ -1,24 +1,22 @@
 """Plan the next 30 days of contacts: which client hears of which campaign, and on which channel."""
 
 import logging
-from collections.abc import Mapping
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchtally.models.allocation import PAIR, allocate
 from touchtally.models.client_value import conversion_worth, fit_conversion_worth
 from touchtally.models.features import client_standing, history_features
 from touchtally.models.recommender import running_during
-from touchtally.models.removal_effect import MAX_CHANNELS
 from touchtally.models.uplift import fit_conversion_chance, settled_contacts
 from touchtally.operators.offers import ELIGIBILITY, SUPPRESSION, of_feed
 from touchtally.operators.pressure import CONTACT_CAP
 from touchtally.operators.timeline import FREQUENCY_DAYS
 from touchtally.period import Period
-from touchtally.scale.bounded import collect_at_most
 from touchtally.scale.sharing import run_together
+from touchtally.scale.skew import salted_join
 from touchtally.storage.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -28,9 +26,6 @@ PLAN_DAYS = 30
 # Offer statuses under which a client may still be approached.
 LIVE_STATUSES = ("ELIGIBLE", "PRESENTED")
 
-# A channel with less than this share of a campaign's contacts is taken for a stray label.
-MIN_CHANNEL_SHARE = 0.01
-
 
 def _latest_snapshot(offers: DataFrame, feed: str, as_of: date) -> DataFrame:
     loaded = of_feed(offers, feed).filter(F.col("effect_date") <= as_of)
@@ -57,27 +52,23 @@ def open_offers(offers: DataFrame, as_of: date, plan: Period) -> DataFrame:
 
 def campaign_channels(deployments: DataFrame, campaigns: DataFrame, plan: Period) -> DataFrame:
     """The channels that each campaign running during the plan has used, with its usual offer type."""
-    used = (
+    return (
         deployments.dropna(subset=["channel"])
         .groupBy("campaign_id", "channel", "offer_type")
         .count()
         .groupBy("campaign_id", "channel")
-        .agg(F.sum("count").alias("contacts"), F.max(F.struct("count", "offer_type")).alias("usual"))
-        .withColumn("share", F.col("contacts") / F.sum("contacts").over(Window.partitionBy("campaign_id")))
-    )
-    return (
-        used.filter(F.col("share") >= MIN_CHANNEL_SHARE)
+        .agg(F.max(F.struct("count", "offer_type")).alias("usual"))
         .join(campaigns.filter(running_during(plan)), "campaign_id", "left_semi")
         .select("campaign_id", "channel", "usual.offer_type")
     )
 
 
-def spare_capacity(deployments: DataFrame, as_of: date, plan: Period) -> dict[str, int]:
+def spare_capacity(deployments: DataFrame, as_of: date, plan: Period) -> DataFrame:
     """Per channel, the contacts that it carried in the last 30 days, less those scheduled during the plan."""
     past = Period.days_to(as_of, PLAN_DAYS - 1)
     spare = F.count_if(past.contains()) - F.count_if(plan.contains())
     around = Period(past.start, plan.end).select(deployments).dropna(subset=["channel"])
-    return dict(collect_at_most(around.groupBy("channel").agg(spare), MAX_CHANNELS, "channels"))
+    return around.groupBy("channel").agg(spare.alias("capacity"))
 
 
 def contact_plan(
@@ -85,14 +76,14 @@ def contact_plan(
     campaigns: DataFrame,
     offers: DataFrame,
     as_of: date,
-    capacity: Mapping[str, int] | None = None,
+    capacity: DataFrame | None = None,
     cap: int = CONTACT_CAP,
 ) -> DataFrame:
     """One row per planned contact in the 30 days after ``as_of``, with its chance and expected revenue.
 
     ``deployments`` is the whole table, scheduled contacts included. A client's planned contacts, with
     those of the last 30 days and those already scheduled, stay within ``cap``, so they may go out on
-    any day of the plan. Without a ``capacity`` per channel, ``spare_capacity`` is used.
+    any day of the plan. Without a table of ``channel`` and ``capacity``, ``spare_capacity`` is used.
     """
     spark, plan = deployments.sparkSession, Period(as_of + timedelta(1), as_of + timedelta(PLAN_DAYS))
     # A plan names real channels, so here spellings such as 'email' and 'EMAIL ' are one.
@@ -109,19 +100,21 @@ def contact_plan(
         lambda: fit_conversion_worth(clients),
         lambda: materialize(campaign_channels(deployments, campaigns, plan)),
         lambda: open_offers(offers, as_of, plan),
-        lambda: spare_capacity(deployments, as_of, plan) if capacity is None else capacity,
+        lambda: materialize(spare_capacity(deployments, as_of, plan) if capacity is None else capacity),
     )
-    log.info("Planning %s to %s with channel capacities %s", plan.start, plan.end, capacity)
+    log.info("Planning %s to %s", plan.start, plan.end)
 
     under_cap = Period(plan.start - timedelta(FREQUENCY_DAYS), plan.end).select(deployments)
     loads = under_cap.groupBy("client_id").agg(F.count("*").alias("frequency"))
-    options = (
+    reachable = materialize(
         offered.join(loads, "client_id", "left")
         .join(clients, "client_id", "left")
         .fillna(0)
         .withColumn("room", cap - F.col("frequency"))
         .filter(F.col("room") > 0)
-        .join(channels, "campaign_id")
+    )
+    options = (
+        salted_join(reachable, channels, ["campaign_id"], "inner")
         .withColumns(history_features())
         .withColumn("conversion_chance", chance.predict())
         .withColumn("expected_revenue", F.col("conversion_chance") * conversion_worth(worth))

@@ -1,75 +1,70 @@
 """The effect of contact frequency on response, net of each client's and each campaign's own level."""
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchtally.functions.measures import retally
-from touchtally.models.matrices import MAX_CAMPAIGNS, gram_matrix
+from touchtally.models.matrices import solve_normal_equations
 from touchtally.operators.timeline import FREQUENCY, frequency_tallies, of_known_clients
-from touchtally.scale.bounded import Vocabulary, local_frame
-from touchtally.storage.workspace import materialize
+from touchtally.scale.bounded import local_frame
+from touchtally.scale.vocabulary import Vocabulary
+from touchtally.storage.workspace import materialize, temporary_copies
 
 
-def _client_cells(contacts: DataFrame, campaigns: int, top_level: int) -> DataFrame:
-    """Per client, its contacts and responses for each pair of a campaign's and a level's matrix index."""
-    level_index = (F.least(FREQUENCY, F.lit(top_level)) + campaigns).cast("int").alias("level_index")
-    cells = retally(frequency_tallies(contacts, by=["number"]), ["client_id", "number", level_index])
+def _client_cells(contacts: DataFrame, top_level: int) -> DataFrame:
+    """Per client, its contacts and responses for each pair of a level and a campaign, which are numbered in turn."""
+    level = F.least(FREQUENCY, F.lit(top_level)).cast("int").alias("level")
+    campaign = (F.col("number") + top_level + 1).alias("campaign")
+    cells = retally(frequency_tallies(contacts, by=["number"]), ["client_id", level, campaign])
     return cells.groupBy("client_id").agg(
-        F.collect_list(F.struct("number", "level_index", "contacts", "responses")).alias("cells"),
+        F.collect_list(F.struct("level", "campaign", "contacts", "responses")).alias("cells"),
         F.sum("contacts").alias("contacts"),
         F.sum("responses").alias("responses"),
     )
 
 
-def _row_products(clients: DataFrame, size: int) -> np.ndarray:
-    """Summed over all contacts, the products of the campaign and level indicators and the response."""
-    products = np.zeros((size, size))
-    cells = clients.select(F.inline("cells")).groupBy("number", "level_index").sum("contacts", "responses")
-    for campaign, level, contacts, responses in cells.collect():
-        products[np.ix_([campaign, level], [campaign, level])] += contacts
-        products[[campaign, level], -1] += responses
-    return products
-
-
-def _client_products(clients: DataFrame, size: int) -> np.ndarray:
-    """The part of ``_row_products`` that the clients' own means account for."""
-    sums = clients.select(
-        F.concat("cells.number", "cells.level_index", F.array(F.lit(size - 1))).alias("indices"),
-        F.concat("cells.contacts", "cells.contacts", F.array("responses")).alias("values"),
-        (1 / F.col("contacts")).alias("weight"),
+def _equations(cells: DataFrame, clients: DataFrame) -> DataFrame:
+    """The terms of the normal equations: those of all contacts, less what the clients' own means account for."""
+    contacts = cells.select(
+        F.array("level", "campaign").alias("indices"),
+        F.array_repeat(F.lit(1), 2).alias("values"),
+        F.col("contacts").alias("weight"),
+        F.col("responses").alias("target"),
     )
-    return gram_matrix(sums, size)
-
-
-def _least_squares(within: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Solve the normal equations. They are singular, since only differences of effects are determined."""
-    scale = 1 / np.sqrt(np.maximum(rows, 1))
-    balanced = within[:-1, :-1] * np.outer(scale, scale)
-    return scale * np.linalg.lstsq(balanced, within[:-1, -1] * scale, rcond=1e-10)[0]
+    means = clients.select(
+        F.concat("cells.level", "cells.campaign"),
+        F.concat("cells.contacts", "cells.contacts"),
+        -1 / F.col("contacts"),
+        -F.col("responses") / F.col("contacts"),
+    )
+    return contacts.union(means)
 
 
+@temporary_copies()
 def frequency_effect_adjusted(deployments: DataFrame, top_level: int = 5) -> DataFrame:
     """Per frequency level, the raw and the adjusted difference in response from the lowest level.
 
     The fit has one effect per client, campaign and level (``top_level`` stands for that many contacts
     or more). Taking out each client's means removes the client effects exactly, by the
-    Frisch-Waugh-Lovell theorem, so one pass gives a small system and nothing has to be iterated.
+    Frisch-Waugh-Lovell theorem, which leaves one unknown per level and campaign.
     """
     contacts = of_known_clients(deployments)
-    campaigns = Vocabulary(contacts, "campaign_id", MAX_CAMPAIGNS)
-    # The matrices are indexed by the campaigns, then the levels, then the response.
-    size = len(campaigns) + top_level + 2
-    clients = materialize(_client_cells(campaigns.encode(contacts), len(campaigns), top_level))
-    products = _row_products(clients, size)
-    rows, responses = products.diagonal()[:-1], products[:-1, -1]
-    effects = _least_squares(products - _client_products(clients, size), rows)
+    campaigns = Vocabulary(contacts, "campaign_id", commonest_first=True)
+    clients = materialize(_client_cells(campaigns.encode(contacts), top_level))
+    sums = [F.sum(name).alias(name) for name in ("contacts", "responses")]
+    cells = materialize(clients.select(F.inline("cells")).groupBy("level", "campaign").agg(*sums))
+    effects = solve_normal_equations(
+        _equations(cells, clients),
+        top_level + 1 + len(campaigns),
+        lambda block: (block["weight"], block["target"]),
+        tolerance=1e-10,
+    )
 
-    levels = [index for index in range(len(campaigns), size - 1) if rows[index]]
-    rates = responses / np.maximum(rows, 1)
+    levels = sorted(cells.groupBy("level").agg(*sums).collect())
     findings = [
-        (i - len(campaigns), int(rows[i]), rates[i] - rates[levels[0]], effects[i] - effects[levels[0]])
-        for i in levels[1:]
+        (level, rows, responses / rows - lowest.responses / lowest.contacts, effects[level] - effects[lowest.level])
+        for lowest in levels[:1]
+        for level, rows, responses in levels[1:]
     ]
     columns = "frequency_level int, deployments bigint, raw_difference double, adjusted_effect double"
     return local_frame(deployments.sparkSession, findings, columns)

@@ -1,79 +1,120 @@
-"""Matrix products over one short vector per client, with NumPy inside Spark's tasks.
+"""Linear algebra over one short sparse vector per row, with NumPy inside Spark's tasks.
 
 A vector is a row with the arrays ``indices`` and ``values``; the values of a repeated index add up.
+No matrix over all indices is ever formed, so their number has no limit but the length of a dense vector.
 """
 
-import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The task code travels with the job, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from touchtally.scale.shipping import ship_package
 
-# The most campaigns for which a campaign-by-campaign matrix is kept in memory.
-MAX_CAMPAIGNS = 2_000
 ROWS_PER_BLOCK = 2_048
 
+# The first unknowns are solved for directly in each step. Their number changes the steps needed, not the solution.
+DIRECT_UNKNOWNS = 384
 
-def _dense_blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+
+@dataclass(frozen=True)
+class Block:
+    """Some vectors as entries: the row that ``owners`` names has ``values`` at ``indices``."""
+
+    rows: pa.RecordBatch
+    owners: np.ndarray
+    indices: np.ndarray
+    values: np.ndarray
+
+    def __getitem__(self, column: str) -> np.ndarray:
+        return self.rows[column].to_numpy()
+
+    def dot(self, dense: np.ndarray) -> np.ndarray:
+        """Each vector's inner product with a dense one."""
+        return np.bincount(self.owners, self.values * dense[self.indices], self.rows.num_rows)
+
+    def combine(self, factors: np.ndarray, size: int) -> np.ndarray:
+        """The sum of the vectors, each times its factor."""
+        return np.bincount(self.indices, self.values * factors[self.owners], size)
+
+    def head(self, size: int) -> np.ndarray:
+        """The vectors' first ``size`` components as a matrix."""
+        inside = self.indices < size
+        cells = self.owners[inside] * size + self.indices[inside]
+        return np.bincount(cells, self.values[inside], self.rows.num_rows * size).reshape(-1, size)
+
+
+def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
+    """The vectors of a task, a bounded number at a time."""
     for batch in batches:
         for start in range(0, batch.num_rows, ROWS_PER_BLOCK):
-            block = batch.slice(start, ROWS_PER_BLOCK)
-            row_starts = np.repeat(np.arange(block.num_rows) * size, block["indices"].value_lengths())
-            cells = row_starts + block["indices"].flatten().to_numpy()
-            flat = np.bincount(cells, block["values"].flatten().to_numpy(), block.num_rows * size)
-            yield block, flat.reshape(block.num_rows, size)
-
+            rows = batch.slice(start, ROWS_PER_BLOCK)
+            owners = np.repeat(np.arange(rows.num_rows), rows["indices"].value_lengths())
+            yield Block(rows, owners, rows["indices"].flatten().to_numpy(), rows["values"].flatten().to_numpy())
 
-def gram_matrix(vectors: DataFrame, size: int) -> np.ndarray:
-    """The sum of ``weight`` times each vector's outer product with itself.
 
-    Each task emits a single matrix, so no pairs are formed per vector, and Spark adds those up.
-    """
+def summed(vectors: DataFrame, size: int, of_block: Callable[[Block], np.ndarray]) -> np.ndarray:
+    """Add up a dense result of ``size`` numbers over all blocks. Each task emits its non-zero sums once."""
 
     def task_sum(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((size, size))
-        for block, dense in _dense_blocks(batches, size):
-            scaled = dense * np.sqrt(block["weight"].to_numpy())[:, None]
-            total += scaled.T @ scaled
+        total = sum(map(of_block, blocks(batches)), np.zeros(size))
         cells = np.flatnonzero(total)
-        yield pa.record_batch({"cell": cells, "value": total.ravel()[cells]})
+        yield pa.record_batch({"cell": cells, "value": total[cells]})
 
-    parts = vectors.select("indices", "values", "weight").mapInArrow(task_sum, "cell bigint, value double")
+    ship_package(vectors.sparkSession)
+    parts = vectors.mapInArrow(task_sum, "cell bigint, value double")
     sums = parts.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-    flat = np.zeros(size * size)
-    flat[sums["cell"].to_numpy()] = sums["value"].to_numpy()
-    return flat.reshape(size, size)
-
-
-def best_columns(vectors: DataFrame, weights: np.ndarray, offsets: np.ndarray, count: int) -> DataFrame:
-    """For each ``client_id``, the ``count`` columns with the highest ``vector @ weights + offsets``.
-
-    Columns listed in a row's ``excluded`` array are never chosen, nor those whose offset is minus
-    infinity. Returns ``client_id``, ``choice_rank`` from 1 and the column's ``number``.
+    return np.bincount(sums["cell"].to_numpy(), sums["value"].to_numpy(), size)
+
+
+def solve_normal_equations(
+    vectors: DataFrame,
+    size: int,
+    weigh: Callable[[Block], tuple[np.ndarray, np.ndarray]],
+    tolerance: float,
+    ridge: np.ndarray | float = 0.0,
+    offset: np.ndarray | float = 0.0,
+) -> np.ndarray:
+    """Solve (ridge + sum of w v v') x = offset + sum of t v, where ``weigh`` gives the w and t of each vector v.
+
+    This is the conjugate gradient method, with one pass over the vectors per step. Number the unknowns from
+    the commonest: the block of the first ones is inverted as the preconditioner, so few steps are needed.
+    A singular system gets one of its solutions.
     """
-
-    def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, dense in _dense_blocks(batches, len(weights)):
-            # Rounding lets the column number settle near ties, whatever block a client lands in.
-            scores = np.round(dense @ weights + offsets, 9)
-            excluded = block["excluded"]
-            owners = np.repeat(np.arange(block.num_rows), excluded.value_lengths())
-            scores[owners, excluded.flatten().to_numpy()] = -np.inf
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
-            row, place = np.nonzero(np.isfinite(np.take_along_axis(scores, best, axis=1)))
-            yield pa.record_batch(
-                {
-                    "client_id": block["client_id"].take(row),
-                    "choice_rank": pa.array(place + 1, pa.int32()),
-                    "number": pa.array(best[row, place], pa.int32()),
-                }
-            )
-
-    needed = vectors.select("client_id", "indices", "values", "excluded")
-    return needed.mapInArrow(choose, "client_id string, choice_rank int, number int")
+    direct, ridge = min(size, DIRECT_UNKNOWNS), np.broadcast_to(ridge, size)
+
+    def outline(block: Block) -> np.ndarray:
+        weights, targets = weigh(block)
+        head, squares = block.head(direct), block.values**2.0 * np.maximum(weights, 0)[block.owners]
+        corner = (head.T * weights) @ head
+        return np.concatenate([block.combine(targets, size), np.bincount(block.indices, squares, size), corner.ravel()])
+
+    def multiply(dense: np.ndarray) -> np.ndarray:
+        product = summed(vectors, size, lambda block: block.combine(weigh(block)[0] * block.dot(dense), size))
+        return product + ridge * dense
+
+    residual, diagonal, corner = np.split(summed(vectors, 2 * size + direct**2, outline), [size, 2 * size])
+    scale = 1 / np.sqrt(np.where(diagonal + ridge > 0, diagonal + ridge, 1))
+    balanced = (corner.reshape(direct, direct) + np.diag(ridge[:direct])) * np.outer(scale[:direct], scale[:direct])
+    strengths, axes = np.linalg.eigh(balanced)
+    inverse = (axes / np.where(strengths > 1e-11, strengths, np.inf)) @ axes.T
+
+    def precondition(dense: np.ndarray) -> np.ndarray:
+        return scale * np.concatenate([inverse @ (scale * dense)[:direct], (scale * dense)[direct:]])
+
+    solution, residual = np.zeros(size), residual + offset
+    direction = precondition(residual)
+    error = residual @ direction
+    goal = max(error * tolerance**2, 1e-24)
+    while error > goal:
+        product = multiply(direction)
+        if (curvature := direction @ product) <= 0:
+            break
+        solution, residual = solution + error / curvature * direction, residual - error / curvature * product
+        correction, previous = precondition(residual), error
+        error = residual @ correction
+        direction = correction + error / previous * direction
+    return solution

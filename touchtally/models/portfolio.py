@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchtally.scale.bounded import local_frame
-from touchtally.storage.workspace import materialize
+from touchtally.storage.workspace import materialize, temporary_copies
 
 COLUMNS = "pick int, campaign_id string, added_responders bigint, covered_responders bigint, coverage_pct double"
 
 
+@temporary_copies()
 def campaign_portfolio(deployments: DataFrame, size: int = 10) -> DataFrame:
     """Up to ``size`` campaigns, each the one that adds the most responders whom the earlier picks miss.
 

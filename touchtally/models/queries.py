@@ -25,7 +25,7 @@ from touchtally.models.features import HELD_OUT_DAYS
 from touchtally.period import ANALYSIS_DATE
 from touchtally.sources.tables import read_table, recent_deployments
 from touchtally.storage.sinks import replace_folder
-from touchtally.storage.workspace import output_path
+from touchtally.storage.workspace import output_path, temporary_copies
 
 _HELD_OUT = timedelta(HELD_OUT_DAYS)
 
@@ -99,6 +99,7 @@ def extra_contact_uplift(
     return uplift.extra_contact_uplift(deployments, as_of, output_path(spark, output_dir, "uplift"))
 
 
+@temporary_copies()
 def contact_plan_allocation(
     spark: SparkSession, data_dir: str, as_of: date = ANALYSIS_DATE, output_dir: str | None = None
 ) -> DataFrame:

@@ -5,20 +5,26 @@ Every campaign that the client responded to, or was chosen for, then adds the lo
 more often than by chance the two campaigns go together (item-to-item collaborative filtering).
 """
 
+from collections.abc import Iterable, Iterator
 from datetime import date, timedelta
+from functools import partial, reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchtally.models.evaluation import report_quality, share
 from touchtally.models.features import HELD_OUT_DAYS
-from touchtally.models.matrices import MAX_CAMPAIGNS, best_columns, gram_matrix
+from touchtally.models.matrices import Block, blocks, summed
 from touchtally.period import Period
-from touchtally.scale.bounded import Vocabulary
-from touchtally.scale.sharing import run_together
+from touchtally.scale.bounded import local_frame
+from touchtally.scale.vocabulary import Vocabulary
 from touchtally.storage.sinks import replace_folder
-from touchtally.storage.workspace import materialize
+from touchtally.storage.workspace import materialize, temporary_copies
+
+# Affinities run from all campaigns to the running ones. More than this many are worked out in several passes.
+AFFINITIES_PER_PASS = 2_000_000
 
 # The days over which a campaign's pace of responders is taken.
 RECENT_DAYS = 60
@@ -59,37 +65,71 @@ def _as_vectors(histories: DataFrame, size: int) -> DataFrame:
     )
 
 
-def _log_lift(together: np.ndarray) -> np.ndarray:
-    observed = together - np.diag(together.diagonal())
-    totals = observed.sum(axis=0)
-    expected = np.outer(totals, totals) / max(totals.sum(), 1)
-    lift = np.log((observed + PAIR_PRIOR) / (expected + PAIR_PRIOR))
-    # Having been chosen for a campaign says as much about it as its closest neighbour does.
-    np.fill_diagonal(lift, lift.max(axis=0, initial=0))
-    return lift.round(6)
-
-
-def _affinities(vectors: DataFrame, size: int) -> np.ndarray:
-    together = gram_matrix(vectors, 2 * size)
-    return np.vstack([_log_lift(together[:size, :size]), _log_lift(together[size:, size:])])
-
+def _affinities(vectors: DataFrame, size: int, targets: np.ndarray) -> np.ndarray:
+    """The log lift of each target campaign (rows) with every campaign contacted, then every one responded to."""
 
-def _responders(histories: DataFrame, column: str) -> dict[int, int]:
-    return dict(histories.select(F.explode(column).alias("number")).groupBy("number").count().collect())
+    def together(block: Block) -> np.ndarray:
+        """The weight that each entry shares with any other entry of its half, then with each target there."""
+        weights, sides = block["weight"][block.owners], 2 * block.owners + block.indices // size
+        partners = [np.bincount(sides) - 1, *(np.bincount(sides, block.indices % size == n) for n in targets)]
+        return np.concatenate([np.bincount(block.indices, weights * found[sides], 2 * size) for found in partners])
 
-
-def _outlooks(running: list, recent_responders: dict[int, int], size: int, learn_until: date) -> np.ndarray:
-    """The logarithm of the responders that each campaign can still expect; minus infinity if not running."""
-    outlooks = np.full(size, -np.inf)
-    for campaign in running:
-        days_seen = min(RECENT_DAYS, (learn_until - campaign.start_date).days + 1)
-        days_left = min(HELD_OUT_DAYS, ((campaign.end_date or date.max) - learn_until).days)
-        pace = (recent_responders.get(campaign.number, 0) + 1) / (days_seen + 14)
-        outlooks[campaign.number] = np.log(pace * days_left)
-    return outlooks
+    totals, observed = np.split(summed(vectors, (len(targets) + 1) * 2 * size, together).reshape(-1, 2, size), [1])
+    expected = totals[0].T[targets, :, None] * totals / np.maximum(totals.sum(axis=2, keepdims=True), 1)
+    lift = np.log((observed + PAIR_PRIOR) / (expected + PAIR_PRIOR))
+    # Having been chosen for a campaign says as much about it as its closest neighbour does.
+    itself = np.arange(len(targets)), slice(None), targets
+    lift[itself] = 0
+    lift[itself] = lift.max(axis=2)
+    return lift.reshape(len(targets), -1).round(6)
+
+
+def _best_targets(
+    batches: Iterable[pa.RecordBatch], targets: np.ndarray, affinities: np.ndarray, outlooks: np.ndarray, count: int
+) -> Iterator[pa.RecordBatch]:
+    """Each client's ``count`` best targets outside its ``excluded`` ones, with their scores."""
+    for block in blocks(batches):
+        # Rounding lets the campaign number settle near ties, whatever order a client's entries have.
+        scores = np.round(np.column_stack([block.dot(row) for row in affinities]) + outlooks, 9)
+        excluded = block.rows["excluded"].flatten().to_numpy()
+        owners = np.repeat(np.arange(len(scores)), block.rows["excluded"].value_lengths())
+        is_target = np.isin(excluded, targets)
+        scores[owners[is_target], np.searchsorted(targets, excluded[is_target])] = -np.inf
+        best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
+        row, place = np.nonzero(np.isfinite(np.take_along_axis(scores, best, axis=1)))
+        chosen = best[row, place]
+        yield pa.record_batch(
+            {"client_id": block.rows["client_id"].take(row), "number": targets[chosen], "score": scores[row, chosen]}
+        )
 
 
-def _hit_rates(histories: DataFrame, choices: DataFrame, by_popularity: list[int], count: int) -> dict:
+def _running(calendar: DataFrame, histories: DataFrame, learn_until: date) -> pa.Table:
+    """The running campaigns by number, with their ``responders`` and the logarithm of those still to expect."""
+    responses = histories.select(F.explode("responded").alias("number"), "responded_recently")
+    recent = F.count_if(F.array_contains("responded_recently", F.col("number")))
+    counts = responses.groupBy("number").agg(F.count("*").alias("responders"), recent.alias("recent"))
+    days_seen = F.least(F.lit(RECENT_DAYS), F.datediff(F.lit(learn_until), "start_date") + 1)
+    days_left = F.least(F.lit(HELD_OUT_DAYS), F.datediff("end_date", F.lit(learn_until)))
+    outlook = F.log((F.col("recent") + 1) / (days_seen + 14) * days_left).alias("outlook")
+    described = calendar.join(counts, "number", "left").fillna(0).select("number", "responders", outlook)
+    return described.toArrow().sort_by("number")
+
+
+def _choices(vectors: DataFrame, size: int, running: pa.Table, count: int) -> DataFrame:
+    """``client_id``, ``choice_rank`` and campaign ``number`` for every client with a response."""
+    columns = "client_id string, number int, score double"
+    passes = [local_frame(vectors.sparkSession, [], columns)]
+    for part in running.to_batches(max(1, AFFINITIES_PER_PASS // (2 * size + 1))):
+        targets, outlooks = part["number"].to_numpy(), part["outlook"].to_numpy()
+        affinities = _affinities(vectors, size, targets)
+        choose = partial(_best_targets, targets=targets, affinities=affinities, outlooks=outlooks, count=count)
+        passes.append(materialize(vectors.filter(F.size("excluded") > 0).mapInArrow(choose, columns)))
+    rank = F.row_number().over(Window.partitionBy("client_id").orderBy(F.desc("score"), "number"))
+    ranked = reduce(DataFrame.union, passes).select("client_id", rank.alias("choice_rank"), "number")
+    return ranked.filter(F.col("choice_rank") <= count)
+
+
+def _hit_rates(histories: DataFrame, choices: DataFrame, by_popularity: np.ndarray, count: int) -> dict:
     """How often the choices, and the most popular candidates, hold a campaign responded to later."""
     candidates = F.array_except(F.lit(by_popularity).cast("array<int>"), "responded")
     judged = histories.filter((F.size("responded") > 0) & F.arrays_overlap(candidates, "responded_later"))
@@ -110,6 +150,7 @@ def _hit_rates(histories: DataFrame, choices: DataFrame, by_popularity: list[int
     }
 
 
+@temporary_copies()
 def next_best_campaign(
     deployments: DataFrame, campaigns: DataFrame, learn_until: date, model_dir: str, count: int = 3
 ) -> DataFrame:
@@ -119,23 +160,14 @@ def next_best_campaign(
     """
     spark, next_day = deployments.sparkSession, learn_until + timedelta(1)
     contacts = deployments.dropna(subset=["client_id", "campaign_id"])
-    running = campaigns.filter(running_during(Period(next_day, next_day)))
-    ids = contacts.select("campaign_id").union(running.select("campaign_id"))
-    catalog = Vocabulary(ids, "campaign_id", MAX_CAMPAIGNS)
+    calendar = campaigns.filter(running_during(Period(next_day, next_day)))
+    catalog = Vocabulary(contacts.select("campaign_id").union(calendar.select("campaign_id")), "campaign_id")
 
     histories = materialize(_client_histories(catalog.encode(contacts), learn_until))
-    vectors = _as_vectors(histories, len(catalog))
-    affinities, calendar, responders, recent_responders = run_together(
-        spark,
-        lambda: _affinities(vectors, len(catalog)),
-        catalog.encode(running).collect,
-        lambda: _responders(histories, "responded"),
-        lambda: _responders(histories, "responded_recently"),
-    )
-    outlooks = _outlooks(calendar, recent_responders, len(catalog), learn_until)
-    best = best_columns(vectors.filter(F.size("excluded") > 0), affinities, outlooks, count)
+    running = _running(catalog.encode(calendar), histories, learn_until)
+    best = materialize(_choices(_as_vectors(histories, len(catalog)), len(catalog), running, count))
     choices = replace_folder(catalog.decode(best).drop("number"), f"{model_dir}/recommendations")
 
-    by_popularity = sorted((row.number for row in calendar), key=lambda n: (-responders.get(n, 0), n))
-    report_quality(spark, model_dir, _hit_rates(histories, catalog.encode(choices), by_popularity, count))
+    by_popularity = running.sort_by([("responders", "descending")])["number"].to_numpy()
+    report_quality(spark, model_dir, _hit_rates(histories, best, by_popularity, count))
     return choices

@@ -1,27 +1,36 @@
 """Value each channel by the conversions that a Markov chain of client journeys loses without it."""
 
+from math import ceil
+
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchtally.functions.exact import ratio
 from touchtally.operators.timeline import timeline_tallies
-from touchtally.scale.bounded import Vocabulary, local_frame
+from touchtally.scale.shipping import ship_package
+from touchtally.storage.workspace import materialize, temporary_copies
 
-MAX_CHANNELS = 1_000
+# A channel's state is its label after this mark, which sets it apart from the three other states.
+CHANNEL_MARK = "="
+START, WON, LOST = "start", "won", "lost"
 
-# States besides the channels, which are numbered from 0. They index a matrix from its end.
-START, WON, LOST = -3, -2, -1
+CHANNELS_PER_TASK = 256
+# The busiest states are solved for directly in each step. Their number changes the steps needed, not the result.
+DIRECT_STATES = 384
+TOLERANCE = 1e-11
 
 
 def _steps(contacts: DataFrame) -> DataFrame:
-    """How often journeys step from each ``source`` state to each ``target`` state.
+    """How many ``times`` journeys step from each ``source`` state to each ``target`` state.
 
     A client's contacts with one day, outcome and channel follow one another, so a tally of them is
     handled as one run, however many contacts it stands for.
     """
-    runs = timeline_tallies(contacts.withColumn("wins", F.col("conversion_flag").eqNullSafe(1)), ["wins", "number"])
-    in_order = Window.partitionBy("client_id").orderBy("day", "wins", "number")
-    channel, wins, length = F.col("number"), F.col("wins"), F.col("contacts")
+    runs = timeline_tallies(contacts.withColumn("wins", F.col("conversion_flag").eqNullSafe(1)), ["wins", "channel"])
+    in_order = Window.partitionBy("client_id").orderBy("day", "wins", "channel")
+    channel, wins, length = F.concat(F.lit(CHANNEL_MARK), "channel"), F.col("wins"), F.col("contacts")
     state_after = F.when(wins, START).otherwise(channel)
     placed = runs.withColumns(
         {
@@ -39,35 +48,52 @@ def _steps(contacts: DataFrame) -> DataFrame:
         step(channel, F.lit(WON), F.when(wins, length)),
         step(channel, F.lit(LOST), F.when(~wins & F.col("is_last"), 1)),
     )
-    return placed.select(F.inline(steps)).filter(F.col("times") > 0).groupBy("source", "target").sum("times")
+    taken = placed.select(F.inline(steps)).filter(F.col("times") > 0)
+    return taken.groupBy("source", "target").agg(F.sum("times").alias("times"))
+
+
+def _removal_effects(steps: pd.DataFrame) -> pd.DataFrame:
+    """For one ``part`` of the channels: the chance that a journey passes one and is won, over that of being won."""
+    leaving = steps.groupby("source").times.sum().sort_values(ascending=False, kind="stable")
+    states, size, direct = leaving.index, len(leaving), min(len(leaving), DIRECT_STATES)
+    source, target = states.get_indexer(steps.source), states.get_indexer(steps.target)
+    chance = steps.times.to_numpy() / leaving.to_numpy()[source]
+    wins_at_once = np.bincount(source, chance * (steps.target == WON), size)
+    source, target, chance = source[target >= 0], target[target >= 0], chance[target >= 0]
+    busy = (source < direct) & (target < direct)
+    among_busy = np.bincount(source[busy] * direct + target[busy], chance[busy], direct**2).reshape(direct, direct)
+    busy_visits = np.linalg.inv(np.eye(direct) - among_busy)
+    moves_on = 1 - np.bincount(source, chance * (source == target), size)
 
+    def expected_total(reward: np.ndarray) -> np.ndarray:
+        """From each state, the expected sum of the rewards of the states that a journey still visits."""
+        total, missing = np.zeros(size), reward
+        while np.abs(missing).max() > TOLERANCE * total.max():
+            total += np.concatenate([busy_visits @ missing[:direct], (missing / moves_on)[direct:]])
+            missing = reward + np.bincount(source, chance * total[target], size) - total
+        return total
 
-def _removal_effects(steps: np.ndarray) -> np.ndarray:
-    """Per channel, the chance that a journey passes through it and is won, over the chance that it is won."""
-    chances = steps[:WON] / steps[:WON].sum(axis=1, keepdims=True)
-    expected_visits = np.linalg.inv(np.eye(len(chances)) - chances[:, :WON])
-    wins_from = expected_visits @ chances[:, WON]
-    is_reached = expected_visits[-1] / expected_visits.diagonal()
-    return (is_reached * wins_from / wins_from[-1])[:-1]
+    wins_from, start = expected_total(wins_at_once), states.get_loc(START)
+
+    def effect(state: int) -> float | None:
+        visits = expected_total(np.eye(1, size, state)[0])
+        return visits[start] / visits[state] * wins_from[state] / wins_from[start] if wins_from[start] else None
+
+    own = np.delete(np.arange(size), start)[steps.part[0] * CHANNELS_PER_TASK :][:CHANNELS_PER_TASK]
+    return pd.DataFrame({"channel": states[own].str[1:], "removal_effect": [effect(state) for state in own]})
 
 
 def channel_removal_attribution(deployments: DataFrame) -> DataFrame:
     """Each channel's removal effect, and its share of the won journeys in proportion to that effect.
 
-    A journey is a client's contacts up to a converting one (won) or up to the last one (lost).
+    A journey is a client's contacts up to a converting one (won) or up to the last one (lost). The chain is kept
+    as the steps that occur, and each task iterates over them for its part of the channels.
     """
-    contacts = deployments.dropna(subset=["client_id", "channel"])
-    channels = Vocabulary(contacts, "channel", MAX_CHANNELS)
-    steps = np.zeros((len(channels) + 3,) * 2)
-    for source, target, times in _steps(channels.encode(contacts)).collect():
-        steps[source, target] = times
-
-    effects = credits = [None] * len(channels)
-    if won := steps[:, WON].sum():
-        effects = _removal_effects(steps)
-        credits = won * effects / effects.sum()
-    return local_frame(
-        deployments.sparkSession,
-        zip(channels.values, effects, credits, strict=True),
-        "channel string, removal_effect double, attributed_conversions double",
-    )
+    ship_package(deployments.sparkSession)
+    with temporary_copies() as keep:
+        steps = materialize(_steps(deployments.dropna(subset=["client_id", "channel"])))
+        states, won = steps.agg(F.count_distinct("source"), F.sum(F.when(steps.target == WON, steps.times))).first()
+        parts = steps.withColumn("part", F.explode(F.lit(np.arange(ceil((states - 1) / CHANNELS_PER_TASK)))))
+        effects = keep(parts.groupBy("part").applyInPandas(_removal_effects, "channel string, removal_effect double"))
+    share = ratio("removal_effect", effects.agg(F.sum("removal_effect")).scalar())
+    return effects.withColumn("attributed_conversions", share * (won or 0))

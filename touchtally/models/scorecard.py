@@ -1,33 +1,61 @@
-"""Generalised linear models as scorecards: fitted by MLlib, saved as JSON, applied as plain columns."""
+"""Generalised linear models as scorecards: fitted by Newton's method, saved as JSON, applied as plain columns."""
 
 from __future__ import annotations
 
 import json
 import math
+import zlib
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchtally.scale.sharing import cached
+from touchtally.models.matrices import Block, solve_normal_equations
 from touchtally.storage.files import read_json, write_json
-from touchtally.storage.workspace import materialize
+from touchtally.storage.workspace import materialize, temporary_copies
 
 BINOMIAL = "binomial"
 POISSON = "poisson"
 
-# MLlib's limit for this solver. Should there be more levels, the rarest score as average.
-MAX_TERMS = 4_096
-
 # Weights are rounded, so that the order in which tasks finish cannot show in a prediction.
 WEIGHT_DIGITS = 6
 
+# Newton's method moves no weight further than the first limit at once, and ends when none moves beyond the second.
+LONGEST_STEP, SETTLED_STEP = 2.0, 1e-3
+MAX_STEPS = 50
+
+NULL_LEVEL = "(null)"
+LEVELS_PER_MAP = 8
+
+
+def _look_up(feature: str, numbers: dict[str, float]) -> Column:
+    """The number of a row's level. Spark searches a map from its start, so the levels are dealt to many short ones."""
+    maps = [{} for _ in range(len(numbers) // LEVELS_PER_MAP + 1)]
+    for name, number in numbers.items():
+        maps[zlib.crc32(name.encode()) % len(maps)][name] = number
+    level = F.coalesce(feature, F.lit(NULL_LEVEL))
+    table = F.from_json(F.lit(json.dumps(maps)), "array<map<string, double>>")
+    return F.try_element_at(F.get(table, (F.crc32(level) % len(maps)).cast("int")), level)
+
+
+def _newton(vectors: DataFrame, family: str, intercept: float, penalties: np.ndarray) -> np.ndarray:
+    """The weights, the intercept first, that minimise the deviance plus a penalty on each one's square."""
+    weights = np.append(intercept, np.zeros(len(penalties) - 1))
 
-def _level(feature: str) -> Column:
-    return F.coalesce(feature, F.lit("(null)"))
+    def weigh(block: Block) -> tuple[np.ndarray, np.ndarray]:
+        rate = np.exp(block.dot(weights))
+        expected = block["exposure"] * (rate / (1 + rate) if family == BINOMIAL else rate)
+        return expected / (1 + rate) if family == BINOMIAL else expected, block["outcome"] - expected
+
+    for _ in range(MAX_STEPS):
+        step = solve_normal_equations(vectors, len(weights), weigh, 1e-2, penalties, -penalties * weights)
+        longest = np.abs(step).max()
+        weights = weights + step * LONGEST_STEP / max(longest, LONGEST_STEP)
+        if longest < SETTLED_STEP:
+            break
+    return weights
 
 
 @dataclass(frozen=True)
@@ -44,6 +72,7 @@ class Scorecard:
     slopes: dict[str, float] = field(default_factory=dict)
 
     @classmethod
+    @temporary_copies()
     def fit(
         cls,
         rows: DataFrame,
@@ -56,41 +85,38 @@ class Scorecard:
         """Learn ``outcome`` per unit of ``exposure``, such as responses per contact.
 
         Rows with equal features are summed first, which gives the same fit from far fewer rows.
-        A level needs outcomes of about ``shrinkage`` to earn half the points that its own rate suggests.
+        Every level gets its own points, however many there are. It needs outcomes of about
+        ``shrinkage`` to earn half the points that its own rate suggests.
         """
         sums = [F.sum(outcome).alias("outcome"), F.sum(exposure).alias("exposure")]
         cells = materialize(rows.groupBy(*features).agg(*sums).filter(F.col("exposure") > 0))
         outcomes, exposures = cells.agg(*[F.zeroifnull(F.sum(name)) for name in ("outcome", "exposure")]).first()
-        if outcomes <= 0 or (family == BINOMIAL and outcomes == exposures):
-            rest = exposures - outcomes if family == BINOMIAL else exposures
-            return cls(family, math.log((outcomes + 0.5) / (rest + 0.5)))
+        rest = exposures - outcomes if family == BINOMIAL else exposures
+        average = math.log((outcomes + 0.5) / (rest + 0.5))
+        if outcomes <= 0 or rest <= 0:
+            return cls(family, average)
 
         numeric = [name for name in features if dict(cells.dtypes)[name] != "string"]
-        terms = [F.concat(F.lit(f"{name}="), _level(name)) for name in features if name not in numeric]
-        cells = cells.withColumns({"terms": F.array(*terms), "label": F.col("outcome") / F.col("exposure")})
-        vocabulary = _commonest_terms(cells, MAX_TERMS - len(numeric))
-        one_hot = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="levels")
-        assembler = VectorAssembler(inputCols=["levels", *numeric], outputCol="features")
-        solver = GeneralizedLinearRegression(
-            family=family, weightCol="exposure", regParam=shrinkage / outcomes, tol=1e-4
-        )
-        with cached(assembler.transform(one_hot.transform(cells)).select("features", "label", "exposure")) as data:
-            model = solver.fit(data)
-
-        weights = model.coefficients.toArray().round(WEIGHT_DIGITS).tolist()
-        points: dict[str, dict[str, float]] = {}
-        for term, weight in zip(vocabulary, weights, strict=False):
-            name, _, level = term.partition("=")
-            points.setdefault(name, {})[level] = weight
-        slopes = dict(zip(numeric, weights[len(vocabulary) :], strict=True))
-        return cls(family, round(model.intercept, WEIGHT_DIGITS), points, slopes)
+        places: dict[str, dict[str, int]] = {name: {} for name in features if name not in numeric}
+        # As if the features were standardised, each weight's penalty is in proportion to its feature's variance.
+        variances = [0.0, *_variances(cells, numeric, exposures)]
+        for name, level, level_exposure in _levels(cells, list(places)):
+            places[name][level] = len(variances)
+            variances.append(level_exposure / exposures * (1 - level_exposure / exposures) or 1.0)
+
+        indices = [*map(F.lit, range(1 + len(numeric))), *[_look_up(*place).cast("int") for place in places.items()]]
+        values = F.array(F.lit(1.0), *numeric, *[F.lit(1.0)] * len(places))
+        vectors = cells.select(F.array(*indices).alias("indices"), values.alias("values"), "outcome", "exposure")
+        penalties = np.array(variances) * shrinkage
+        weights = _newton(materialize(vectors), family, average, penalties).round(WEIGHT_DIGITS).tolist()
+        points = {name: {level: weights[place] for level, place in levels.items()} for name, levels in places.items()}
+        return cls(family, weights[0], points, dict(zip(numeric, weights[1:], strict=False)))
 
     def predict(self) -> Column:
         """The chance or rate of a row that has the feature columns."""
         score = F.lit(self.intercept)
         for name, points in self.points.items():
-            table = F.from_json(F.lit(json.dumps(points)), "map<string, double>")
-            score += F.zeroifnull(F.try_element_at(table, _level(name)))
+            score += F.zeroifnull(_look_up(name, points))
         for name, slope in self.slopes.items():
             score += F.col(name) * slope
         return 1 / (1 + F.exp(-score)) if self.family == BINOMIAL else F.exp(score)
@@ -109,6 +135,19 @@ class Scorecard:
         return cls(**read_json(spark, path))
 
 
-def _commonest_terms(cells: DataFrame, limit: int) -> list[str]:
-    weighed = cells.select(F.explode("terms").alias("term"), "exposure").groupBy("term").sum("exposure")
-    return sorted(row.term for row in weighed.orderBy(F.desc("sum(exposure)"), "term").take(limit))
+def _levels(cells: DataFrame, features: Sequence[str]) -> list[tuple[str, str, float]]:
+    """Every level of the text features with its exposure, the commonest first."""
+    if not features:
+        return []
+    levels = cells.fillna(NULL_LEVEL, list(features)).unpivot("exposure", list(features), "feature", "level")
+    return sorted(levels.groupBy("feature", "level").sum("exposure").collect(), key=lambda row: (-row[2], row))
+
+
+def _variances(cells: DataFrame, features: Sequence[str], exposures: float) -> list[float]:
+    """The variance of each numeric feature; 1 for a constant one, whose slope is thus held at 0."""
+
+    def mean(value: Column) -> Column:
+        return F.sum(value * F.col("exposure")) / exposures
+
+    spreads = [mean(F.col(name) ** 2) - mean(F.col(name)) ** 2 for name in features]
+    return [spread if spread > 1e-12 else 1.0 for spread in cells.agg(*spreads).first()] if features else []

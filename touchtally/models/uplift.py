@@ -22,7 +22,7 @@ from touchtally.models.features import (
 )
 from touchtally.models.scorecard import Scorecard
 from touchtally.operators.timeline import FREQUENCY_DAYS, of_known_clients, timeline_tallies
-from touchtally.storage.workspace import materialize
+from touchtally.storage.workspace import materialize, temporary_copies
 
 MODEL_FILE = "scorecard.json"
 
@@ -73,6 +73,7 @@ def estimate_uplift(model: Scorecard, deployments: DataFrame, as_of: date, min_u
     )
 
 
+@temporary_copies()
 def extra_contact_uplift(deployments: DataFrame, as_of: date, model_dir: str) -> DataFrame:
     """Fit the conversion model, check it on the latest settled contacts, and estimate every client's uplift.
 
