@@ -8,8 +8,10 @@ from tests import messy_data
 from tests.builders import HEADER, contact, csv_line, frame, sale, write_csv
 from tests.comparison import assert_matches_sql, assert_same_rows
 from touchtally.definitions import definition
-from touchtally.sources.csv_export import read_deployments, read_lines
+from touchtally.plans.csv_audit import audit_files
+from touchtally.sources.csv_export import read_deployments, read_lines, stream_deployments
 from touchtally.sources.tables import read_table
+from touchtally.streaming import csv_ingest
 
 
 @pytest.fixture
@@ -52,3 +54,12 @@ def test_messy_files_match_the_definition(spark, messy_export, messy_dir):
 
 def test_lines_keep_their_numbers_across_blocks(spark, messy_export, messy_dir):
     assert_same_rows(read_lines(spark, messy_export), read_table(spark, messy_dir, "deployment_lines"))
+
+
+def test_reader_stream_and_audit_agree_on_a_line_that_is_only_a_tab(spark, tmp_path):
+    write_csv(tmp_path / "in" / "a.csv", " ", HEADER, csv_line(sale()), "\t", csv_line(contact()))
+    folder = write_csv(tmp_path / "in" / "b.csv", "\t", csv_line(sale()))
+    csv_ingest.start(stream_deployments(spark, folder), f"{tmp_path}/job").awaitTermination()
+    assert read_deployments(spark, folder).count() == 4
+    assert sum(row.row_count for row in csv_ingest.read_receipts(spark, f"{tmp_path}/job").collect()) == 4
+    assert sum(row.data_lines for row in audit_files(read_lines(spark, folder), f"{tmp_path}/bad").collect()) == 4

@@ -1,13 +1,21 @@
 """The CSV export of deployments: a header line, then the 14 columns by position.
 
 Fields are read as text and typed afterwards. Spark's own typing would accept dates such as
-2025-3-4 and amounts such as 1e3 or NaN, which in this export are signs of a damaged line.
+2025-3-4 and amounts such as 1e3 or NaN, which in this export are signs of a damaged line, and its
+file reader would skip a line of tabs. So files are read as lines, and ``parse_lines`` serves every job.
 """
 
+from collections.abc import Iterable, Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, IntegerType, StructField
 
+from touchtally.scale.shipping import ship_package
 from touchtally.schema import DEPLOYMENTS
 from touchtally.sources.tables import arrival_options
 from touchtally.storage.workspace import materialize
@@ -22,7 +30,7 @@ _FORMATS = {
     DoubleType(): r"[+-]?(\d+(\.\d*)?|\.\d+)",
 }
 _DIALECT = {"escape": '"', "mode": "PERMISSIVE"}
-_FILE_OPTIONS = {**_DIALECT, "header": "true", "encoding": "UTF-8"}
+_HEADER = ",".join(DEPLOYMENTS.names)
 _TEXT_FIELDS = ", ".join(f"{name} string" for name in DEPLOYMENTS.names)
 
 
@@ -43,20 +51,41 @@ def _file_name() -> Column:
     return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
+def _skip_headers(batches: Iterable[pa.RecordBatch], check: bool) -> Iterator[pa.RecordBatch]:
+    """Drop the first line of every ``opened`` file, a column that is empty beyond the file's first block."""
+    previous = ""
+    for batch in batches:
+        files = batch["opened"]
+        changes = np.append(files[0].as_py() != previous, pc.not_equal(files[1:], files[:-1]))
+        is_header = changes & pc.not_equal(files, "").to_numpy(False)
+        for header in batch.filter(is_header).to_pylist() if check else []:
+            if header["line_text"].lower() != _HEADER:
+                raise ValueError(f"the header of {header['opened']} does not name the columns of the export")
+        previous = files[-1].as_py()
+        yield batch.drop_columns("opened").filter(~is_header)
+
+
+def _parse_files(text: DataFrame, check_header: bool, *origin: Column) -> DataFrame:
+    """Typed rows from a text source, in one scan. SQL cannot tell a file's first line, but a task sees it first."""
+    ship_package(text.sparkSession)
+    opened = F.when(F.col("_metadata.file_block_start") == 0, F.col("_metadata.file_path")).otherwise("")
+    lines = text.select(*origin, F.make_valid_utf8("value").alias("line_text"), opened.alias("opened"))
+    data = lines.filter(~is_blank()).mapInArrow(partial(_skip_headers, check=check_header), lines.drop("opened").schema)
+    return parse_lines(data).select(*DEPLOYMENTS.names, *data.drop("line_text").columns)
+
+
 def read_deployments(spark: SparkSession, path: str, check_header: bool = False) -> DataFrame:
     """Typed deployments from a CSV file or a folder of them. Large files are read in parallel.
 
     Blank lines and each file's header are skipped. Malformed and missing fields become null and
     extra fields are ignored. With ``check_header``, a header with other names fails the read.
     """
-    reader = spark.read.schema(_TEXT_FIELDS).options(**_FILE_OPTIONS, enforceSchema=not check_header)
-    return reader.csv(path).select(*_typed_columns())
+    return _parse_files(spark.read.text(path), check_header)
 
 
 def stream_deployments(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """``read_deployments`` for files as they arrive in a folder, with each row's ``file_name``."""
-    reader = spark.readStream.schema(_TEXT_FIELDS).options(**_FILE_OPTIONS, **arrival_options(files_per_batch))
-    return reader.csv(folder).select(*_typed_columns(), _file_name())
+    return _parse_files(spark.readStream.options(**arrival_options(files_per_batch)).text(folder), False, _file_name())
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,7 +121,7 @@ def is_blank() -> Column:
 def file_outlines(lines: DataFrame) -> DataFrame:
     """Per file: which line is the header, whether it names the columns, and how many lines follow."""
     filled_line_no = F.when(~is_blank(), F.col("line_no"))
-    names_columns = F.col("line_text").rlike(rf"(?i)\A{','.join(DEPLOYMENTS.names)}\z")
+    names_columns = F.col("line_text").rlike(rf"(?i)\A{_HEADER}\z")
     outlines = lines.groupBy("file_name").agg(
         F.min(filled_line_no).alias("header_line_no"),
         F.coalesce(F.min_by(names_columns, filled_line_no), F.lit(False)).alias("header_ok"),
