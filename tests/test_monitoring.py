@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import contact, day, event, frame, instant, sale
 from tests.comparison import rows_of
-from touchtally.operators import monitoring, reconciliation
+from touchtally.operators import monitoring, queries, reconciliation
 from touchtally.period import Period
 
 
@@ -23,6 +23,20 @@ def test_missed_and_doubled_loads_stand_out_but_quiet_weekends_do_not(spark):
     ]
 
 
+def test_an_outage_and_a_doubled_day_stand_out_on_a_noisy_channel(spark):
+    weekly = [60, 140, 70, 130, 80, 120, 65, 135, 0, 0, 0, 0, 0, 250]
+    rows = frame(spark, [contact(on=7 * week) for week, volume in enumerate(weekly) for _ in range(volume)])
+    judged = monitoring.volume_anomalies(rows, Period(day(0), day(91))).filter("finding != 'normal'")
+    expected = [(day(7 * week), "drop") for week in range(8, 13)] + [(day(91), "spike")]
+    assert rows_of(judged.select("report_date", "finding")) == expected
+
+
+def test_every_day_of_the_samples_missing_month_is_a_drop(spark, data_root):
+    judged = queries.volume_anomalies(spark, str(data_root / "sf0.1"))
+    february = judged.filter("channel = 'DIRECT_MAIL' AND report_date BETWEEN '2025-02-01' AND '2025-02-28'")
+    assert rows_of(february.select("deployments", "finding")) == [(0, "drop")] * 28
+
+
 def test_mix_is_compared_only_with_the_month_just_before(spark):
     rows = [contact(on=0, channel="SMS"), contact(on=35, channel=None), contact(on=100)]
     drift = monitoring.contact_mix_drift(frame(spark, rows), ["channel", "segment"])

@@ -56,10 +56,15 @@ def test_inconclusive_feeds_are_reported_and_not_loaded(spark, caplog):
     rows = [offer(on=0, feed="still"), offer(on=1, feed="still"), offer(on=0, feed="log")]
     with caplog.at_level(logging.WARNING):
         current = load_current_offers(frame(spark, rows, "offer_partitions"), day(1))
-    assert current.inconclusive_feeds == ["still"] and "still" in caplog.text
+    assert rows_of(current.inconclusive_feeds) == [("still",)] and "still" in caplog.text
     assert rows_of(current.rows.select("feed", "verdict")) == [("log", "APPEND")]
 
 
+def test_any_number_of_feeds_is_loaded(spark):
+    rows = frame(spark, [offer(on=1, feed=f"feed{number}") for number in range(10_500)], "offer_partitions")
+    assert load_current_offers(rows, day(1)).rows.count() == 10_500
+
+
 def test_absence_ends_a_status_period_but_a_missing_load_does_not(spark):
     rows = [offer("a", 0), offer("a", 2), offer("b", 3), offer("a", 4), offer("a", 5, "EXPIRED")]
     history = offers.offer_status_history(frame(spark, rows, "offer_partitions")).filter("clnt_id = 'a'")
@@ -87,8 +92,8 @@ def test_offer_that_returns_after_an_absence_was_dropped_rather_than_changed(spa
     ]
 
 
-def test_contact_is_a_breach_only_while_its_campaign_is_suppressed(spark):
+def test_contact_is_a_breach_while_its_client_is_listed_for_any_campaign(spark):
     listed = frame(spark, [offer("a", 1, "BLOCKED"), offer("b", 4, "BLOCKED")], "offer_partitions")
     contacts = frame(spark, [*[contact("a", on) for on in (0, 1, 3, 4)], contact("a", 1, campaign_id="other")])
     result = offers.suppression_breaches(contacts, listed, Period(day(0), day(5)))
-    assert rows_of(result) == [("other", 1, 0, 0, None), ("spring", 3, 2, 1, day(3))]
+    assert rows_of(result) == [("other", 1, 1, 0, 1, day(1)), ("spring", 3, 2, 2, 1, day(3))]

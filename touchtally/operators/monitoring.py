@@ -39,24 +39,39 @@ def _daily_volumes(deployments: DataFrame, period: Period) -> DataFrame:
     )
 
 
-def volume_anomalies(deployments: DataFrame, period: Period, weeks: int = 8, tolerance: float = 4) -> DataFrame:
+def volume_anomalies(
+    deployments: DataFrame,
+    period: Period,
+    weeks: int = 8,
+    tolerance: float = 4,
+    drop_ratio: float = 0.1,
+    spike_ratio: float = 2,
+) -> DataFrame:
     """Compare each channel's daily volume with the same weekday of the ``weeks`` before: drop, spike or normal.
 
-    Days without any row are included, as a missed load leaves none. ``deviations`` is the distance from
-    the median in robust standard deviations, so one bad day does not hide the next. The spread is
-    never taken below what chance alone would cause, which keeps small channels from raising alarms.
+    Days without any row are judged too, as a missed load leaves none. They do not count toward later baselines,
+    unless the weekday is idle three times in four. ``deviations`` is the distance from the median in robust
+    standard deviations, so one bad day does not hide the next. On a noisy channel no day may reach the
+    ``tolerance``, so a day also stands out from ``drop_ratio`` or ``spike_ratio`` times the median. Either way it
+    must lie beyond what chance alone would cause, which keeps small channels from raising alarms.
     """
     same_weekday = Window.partitionBy("channel", F.weekday("report_date")).orderBy("report_date")
-    usual, deviations = F.col("usual_deployments"), F.col("deviations")
-    spread = _median(F.transform("earlier", lambda volume: F.abs(volume - usual))) * DEVIATION_SCALE
-    finding = F.when(deviations <= -tolerance, "drop").when(deviations >= tolerance, "spike").otherwise("normal")
+    volume, usual, deviations = map(F.col, ("deployments", "usual_deployments", "deviations"))
+    active = F.array_remove("earlier", 0)
+    baseline = F.when(F.size(active) * 4 > weeks, active).otherwise(F.col("earlier"))
+    spread = _median(F.transform("earlier", lambda earlier: F.abs(earlier - usual))) * DEVIATION_SCALE
+    # Twice the root of a count that varies by chance alone has a standard deviation of about 1.
+    beyond_chance = 2 * F.abs(F.sqrt(volume + 1) - F.sqrt(usual + 1)) >= tolerance
+    is_drop = (deviations <= -tolerance) | (beyond_chance & (volume <= usual * drop_ratio))
+    is_spike = (deviations >= tolerance) | (beyond_chance & (volume >= usual * spike_ratio))
     return (
         _daily_volumes(deployments, period)
-        .withColumn("earlier", F.collect_list("deployments").over(same_weekday.rowsBetween(-weeks, -1)))
+        .withColumn("earlier", F.collect_list(volume).over(same_weekday.rowsBetween(-weeks, -1)))
         .filter(F.size("earlier") == weeks)
+        .withColumn("earlier", baseline)
         .withColumn("usual_deployments", _median(F.col("earlier")))
-        .withColumn("deviations", (F.col("deployments") - usual) / F.greatest(spread, F.sqrt(usual), F.lit(1)))
-        .withColumn("finding", finding)
+        .withColumn("deviations", (volume - usual) / F.greatest(spread, F.sqrt(usual), F.lit(1)))
+        .withColumn("finding", F.when(is_drop, "drop").when(is_spike, "spike").otherwise("normal"))
         .drop("earlier")
     )
 

@@ -43,10 +43,7 @@ def offer_status_history(snapshots: DataFrame) -> DataFrame:
     ``valid_to`` is the first load day after the period, or null while it lasts.
     """
     loads = [(*days, number) for number, days in enumerate(pairwise([*load_days(snapshots), None]))]
-    # One row per calendar day at most.
-    calendar = F.broadcast(
-        local_frame(snapshots.sparkSession, loads, "effect_date date, next_load date, load_number int")
-    )
+    calendar = local_frame(snapshots.sparkSession, loads, "effect_date date, next_load date, load_number int")
     state = [*OFFER_KEY, "offer_status"]
     # Along an unbroken period, load number and row number rise together.
     period = F.col("load_number") - F.row_number().over(Window.partitionBy(*state).orderBy("load_number"))
@@ -91,43 +88,55 @@ def _snapshot_in_force(loaded: list[date], period: Period) -> list[tuple[date, d
     ]
 
 
+def _by_snapshot(contacts: DataFrame, snapshots: DataFrame, period: Period) -> tuple[DataFrame, DataFrame]:
+    """The contacts with the ``snapshot_date`` in force on their day, and those made before the first snapshot.
+
+    That date depends on the day alone, which turns an as-of join into an equi-join.
+    """
+    in_force = _snapshot_in_force(load_days(snapshots), period)
+    has_snapshot = F.col("deployment_date") >= in_force[0][0] if in_force else F.lit(False)
+    calendar = local_frame(contacts.sparkSession, in_force, "deployment_date date, snapshot_date date")
+    return contacts.filter(has_snapshot).join(calendar, "deployment_date"), contacts.filter(~has_snapshot)
+
+
 def offer_status_at_contact(deployments: DataFrame, snapshots: DataFrame, period: Period) -> DataFrame:
     """Every contact of the period with the offers that the then latest snapshot held for it.
 
-    The snapshot in force depends on the day alone, which turns the as-of join into an equi-join.
     Contacts made before the first snapshot are passed through without a shuffle.
     """
     contacts = period.select(deployments).select("tactic_id", "client_id", "campaign_id", "deployment_date")
-    in_force = _snapshot_in_force(load_days(snapshots), period)
-    has_snapshot = F.col("deployment_date") >= in_force[0][0] if in_force else F.lit(False)
-    # One row per day of the period at most.
-    calendar = F.broadcast(
-        local_frame(deployments.sparkSession, in_force, "deployment_date date, snapshot_date date")
-    )
+    dated, earlier = _by_snapshot(contacts, snapshots, period)
     held = snapshots.groupBy(
         F.col("clnt_id").alias("client_id"), "campaign_id", F.col("effect_date").alias("snapshot_date")
     ).agg(F.count_distinct("offr_id").alias("offers"), F.max("offer_status").alias("offer_status"))
-
-    dated = contacts.filter(has_snapshot).join(calendar, "deployment_date")
     return (
         salted_join(dated, held, ["client_id", "campaign_id", "snapshot_date"])
-        .unionByName(contacts.filter(~has_snapshot), allowMissingColumns=True)
+        .unionByName(earlier, allowMissingColumns=True)
         .select(*contacts.columns, "snapshot_date", F.zeroifnull("offers").alias("offers"), "offer_status")
     )
 
 
 def suppression_breaches(deployments: DataFrame, suppressions: DataFrame, period: Period) -> DataFrame:
-    """Per campaign, the contacts that went to a client with one of its offers on the suppression list.
+    """Per campaign, the contacts that went to a client whom the suppression list held, for whatever offer.
 
-    A contact is checked against the list's latest snapshot up to its day; earlier contacts are left out.
+    ``same_campaign_breaches`` are those of them for which the list named the contact's own campaign. A contact
+    is checked against the list's latest snapshot up to its day; earlier contacts are left out.
     """
-    checked = offer_status_at_contact(deployments, suppressions, period).filter(F.col("snapshot_date").isNotNull())
-    is_breach = F.col("offers") > 0
-    return checked.groupBy("campaign_id").agg(
-        F.count("*").alias("checked_deployments"),
-        F.count_if(is_breach).alias("breaches"),
-        F.count_distinct(F.when(is_breach, F.col("client_id"))).alias("affected_clients"),
-        F.max(F.when(is_breach, F.col("deployment_date"))).alias("last_breach_date"),
+    contacts = period.select(deployments).select("client_id", "campaign_id", "deployment_date")
+    dated, _ = _by_snapshot(contacts, suppressions, period)
+    by_client = suppressions.groupBy(F.col("clnt_id").alias("client_id"), F.col("effect_date").alias("snapshot_date"))
+    listed = by_client.agg(F.collect_set("campaign_id").alias("listed_for"))
+    is_breach = F.col("listed_for").isNotNull()
+    return (
+        salted_join(dated, listed, ["client_id", "snapshot_date"])
+        .groupBy("campaign_id")
+        .agg(
+            F.count("*").alias("checked_deployments"),
+            F.count_if(is_breach).alias("breaches"),
+            F.count_if(F.array_contains("listed_for", F.col("campaign_id"))).alias("same_campaign_breaches"),
+            F.count_distinct(F.when(is_breach, F.col("client_id"))).alias("affected_clients"),
+            F.max(F.when(is_breach, F.col("deployment_date"))).alias("last_breach_date"),
+        )
     )
 
 

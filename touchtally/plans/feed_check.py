@@ -10,12 +10,13 @@ from pyspark.sql.types import StructType
 
 from touchtally.operators.offers import in_treatment_window
 from touchtally.operators.partitions import APPEND, INCONCLUSIVE, SNAPSHOT, partition_overlap
-from touchtally.scale.bounded import collect_at_most, local_frame
+from touchtally.scale.bounded import local_frame
+from touchtally.scale.skew import salted_join
 from touchtally.sources.day_folders import feed_folders, read_days
+from touchtally.storage.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-MAX_FEEDS = 10_000
 OFFER_KEY_COLUMNS = "clnt_id string, offr_id string"
 
 ADVICE = {
@@ -34,10 +35,10 @@ def diagnose_feeds(
     feeds = local_frame(spark, [(feed,) for feed in folders], "feed string")
     overlap = partition_overlap(rows, new_day, old_day, StructType.fromDDL(key_columns).names, feeds)
     advised = overlap.withColumn("advice", F.col("verdict")).replace(ADVICE, subset="advice")
-    findings = collect_at_most(advised, MAX_FEEDS, "feeds")
-    for finding in findings:
+    findings = materialize(advised)
+    for finding in findings.toLocalIterator():
         log.info("Feed %s is %s: %s", finding.feed, finding.verdict, finding.advice)
-    return local_frame(spark, findings, advised.schema)
+    return findings
 
 
 @dataclass(frozen=True)
@@ -45,19 +46,18 @@ class CurrentOffers:
     """The offers in force on a day, and the feeds that were left out because their nature is unclear."""
 
     rows: DataFrame
-    inconclusive_feeds: list[str]
+    inconclusive_feeds: DataFrame
 
 
 def load_current_offers(offers: DataFrame, day: date) -> CurrentOffers:
     """Take the day's partition of each snapshot feed, and the running treatments of each append feed."""
-    verdicts = collect_at_most(partition_overlap(offers, day, day - timedelta(1)), MAX_FEEDS, "feeds")
-    feeds = {verdict: sorted(row.feed for row in verdicts if row.verdict == verdict) for verdict in ADVICE}
-    if feeds[INCONCLUSIVE]:
-        log.warning("Inconclusive feeds were not loaded: %s", ", ".join(feeds[INCONCLUSIVE]))
-
-    feed, loaded_on = F.col("feed"), F.col("effect_date")
-    in_latest_snapshot = feed.isin(feeds[SNAPSHOT]) & (loaded_on == day)
-    still_running = feed.isin(feeds[APPEND]) & (loaded_on <= day) & in_treatment_window(F.lit(day))
-    verdict = F.when(feed.isin(feeds[SNAPSHOT]), SNAPSHOT).otherwise(APPEND)
-    rows = offers.filter(in_latest_snapshot | still_running).distinct().withColumn("verdict", verdict)
-    return CurrentOffers(rows, feeds[INCONCLUSIVE])
+    verdicts = materialize(partition_overlap(offers, day, day - timedelta(1)).select("feed", "verdict"))
+    verdict, loaded_on = F.col("verdict"), F.col("effect_date")
+    inconclusive = verdicts.filter(verdict == INCONCLUSIVE).select("feed")
+    for row in inconclusive.toLocalIterator():
+        log.warning("Feed %s is inconclusive and was not loaded", row.feed)
+
+    in_latest, still_running = loaded_on == day, (loaded_on <= day) & in_treatment_window(F.lit(day))
+    judged = salted_join(offers.filter(in_latest | still_running), verdicts, ["feed"], "inner")
+    taken = judged.filter((verdict == SNAPSHOT) & in_latest | (verdict == APPEND) & still_running)
+    return CurrentOffers(taken.distinct(), inconclusive)
