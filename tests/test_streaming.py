@@ -118,30 +118,47 @@ def test_late_sale_moves_a_client_to_another_segment(spark, deployments, job_dir
     ]
 
 
-@pytest.mark.parametrize("last_write", [1, 2])
-def test_late_contact_raises_and_revises_later_alerts(spark, deployments, job_dir, last_write):
+def test_late_contact_raises_and_revises_later_alerts(spark, deployments, job_dir):
     job = (frequency_alerts.start, deployments.stream, job_dir, YEAR)
     deployments.deliver(*[contact("a", on) for on in (31, 45, 59, 60, 61, 140, 150, 160, 170)])
     catch_up(*job)
     first_alerts = [(day(60), 1, 4), (day(61), 1, 5), (day(170), 1, 4)]
     assert [row[1:] for row in rows_of(frequency_alerts.read_alerts(spark, job_dir))] == first_alerts
     deployments.deliver(contact("a", 30), contact("a", 205))
-    die_and_catch_up(*job, last_write=last_write)
+    die_and_catch_up(*job)
     revised = [(day(59), 1, 4), (day(60), 1, 5), (day(61), 1, 5), (day(170), 1, 4)]
     assert [row[1:] for row in rows_of(frequency_alerts.read_alerts(spark, job_dir))] == revised
 
 
-def test_redeliveries_count_once_even_around_an_event_from_the_future(spark, events, job_dir):
+def test_a_late_contact_touches_only_its_clients_state(deployments, job_dir):
+    job = (frequency_alerts.start, deployments.stream, job_dir, YEAR)
+    deployments.deliver(*[contact(str(client), on) for client in range(50) for on in range(0, 360, 9)])
+    catch_up(*job)
+    deployments.deliver(contact("7", 100))
+    (state,) = catch_up(*job).lastProgress.stateOperators
+    assert state.numRowsUpdated <= 2 and state.numRowsTotal > 500
+
+
+def test_files_that_land_out_of_order_lose_no_event(spark, events, job_dir):
+    for on in (20, 21, 5, 20):
+        events.deliver(event(on, on=on))
+        catch_up(daily_outcomes.start, events.stream, job_dir)
+    counted = daily_outcomes.read_daily_counts(spark, job_dir).select("event_date", "events")
+    assert rows_of(counted) == [(day(5), 1), (day(20), 1), (day(21), 1)]
+
+
+@pytest.mark.parametrize("last_write", [5, 6])
+def test_redeliveries_count_once_even_around_an_event_from_the_future(spark, events, job_dir, last_write):
     job = (daily_outcomes.start, events.stream, job_dir)
     events.deliver(event(1), event(1), event(2, on=90, received_time=instant(0)), event(3, event_time=None))
     catch_up(*job)
     last_moment, too_late = instant(7), instant(7, hours=12.01)
     events.deliver(*[event(number, received_time=last_moment) for number in (1, 4)], event(5, received_time=too_late))
-    die_and_catch_up(*job, last_write=2)
+    die_and_catch_up(*job, last_write=last_write)
     events.deliver(event(6, kind=None, on=60, revenue=2.5))
     catch_up(*job)
     events.deliver(event(2, on=90))
-    query = catch_up(*job)
+    catch_up(*job)
 
     assert rows_of(daily_outcomes.read_daily_counts(spark, job_dir)) == [
         (day(0), "response", 2, 0.0),
@@ -150,10 +167,9 @@ def test_redeliveries_count_once_even_around_an_event_from_the_future(spark, eve
     ]
     set_aside = daily_outcomes.read_set_aside(spark, job_dir).select("event_id", "reason")
     assert rows_of(set_aside) == [(3, "no_event_time"), (5, "too_late")]
-    assert {state.numRowsTotal for state in query.lastProgress.stateOperators} == {1}
 
 
-@pytest.mark.parametrize("last_write", [1, 2])
+@pytest.mark.parametrize("last_write", [5, 6])
 def test_outcome_waits_for_its_contact_and_contact_for_its_outcome(spark, deployments, events, job_dir, last_write):
     job = (outcome_match.start, deployments.stream, events.stream, job_dir)
 

@@ -7,11 +7,12 @@ from pyspark.sql.types import LongType, StringType
 
 from touchtally.functions.dates import hours_apart, utc_date
 from touchtally.functions.exact import to_cents, to_money_or_zero
-from touchtally.scale.sharing import cached
 from touchtally.schema import OUTCOME_EVENTS, extended
+from touchtally.storage.batch_log import BatchLog
 from touchtally.storage.keyed_table import KeyedTable
 from touchtally.storage.sinks import append_batch, read_folder
-from touchtally.streaming.runner import first_occurrences, start_job
+from touchtally.storage.workspace import materialize
+from touchtally.streaming.runner import start_job
 
 EVENT = ["event_id", "outcome_type", "event_time", "revenue"]
 KEYS = ["event_date", "outcome_type"]
@@ -45,36 +46,29 @@ def _updated_counts(stored: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def start(
-    deliveries: DataFrame,
-    folder: str,
-    interval: str | None = None,
-    max_delay_hours: int = 168,
-    disorder_hours: int = 24,
+    deliveries: DataFrame, folder: str, interval: str | None = None, max_delay_hours: int = 168
 ) -> StreamingQuery:
-    """Follow the outcome feed, which must come in ``received_time`` order give or take ``disorder_hours``.
+    """Follow the outcome feed, whose files may come in any order.
 
-    Deliveries without an event time, or more than ``max_delay_hours`` after it, are set aside. An
-    event can therefore be forgotten once the feed has moved that far past it.
+    Deliveries without an event time, or received more than ``max_delay_hours`` after it, are set aside. The
+    others are checked against a log of the events counted so far, so no watermark can discard one.
     """
-    delay = hours_apart("received_time", "event_time")
+    spark, delay = deliveries.sparkSession, hours_apart("received_time", "event_time")
     reason = F.when(delay.isNull(), "no_event_time").when(delay > max_delay_hours, "too_late")
-    horizon = f"{max_delay_hours + disorder_hours} hours 1 second"
-
-    # Spark follows the slower of the two watermarks. The one on received_time thus keeps an event
-    # that is dated in the future from closing days for which deliveries are still due.
-    events = first_occurrences(deliveries.filter(reason.isNull()).withWatermark("event_time", horizon), EVENT)
-    rejected = deliveries.withWatermark("received_time", horizon).filter(reason.isNotNull())
-    counts = _table(deliveries.sparkSession, folder)
+    counts = _table(spark, folder)
+    counted = BatchLog(spark, f"{folder}/counted", deliveries.select(*EVENT).schema.toDDL(), "event_id")
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            if batch.count():
-                set_aside = batch.filter(F.col("reason").isNotNull())
-                append_batch(set_aside, f"{folder}/set_aside", batch_id)
-                accepted = batch.filter(F.col("reason").isNull())
-                counts.upsert(_updated_counts(counts.read(before=batch_id), accepted), batch_id)
-
-    return start_job(events.unionByName(rejected).withColumn("reason", reason), folder, store_batch, interval)
+        append_batch(batch.filter(F.col("reason").isNotNull()), f"{folder}/set_aside", batch_id)
+        accepted = materialize(batch.filter(F.col("reason").isNull()).select(*EVENT).distinct())
+        # Ids grow with time, so their range lets the lookup skip most older files.
+        in_range = F.col("event_id").between(*accepted.agg(F.min("event_id"), F.max("event_id")).first())
+        earlier = counted.lookup(accepted, batch_id).filter(in_range | F.col("event_id").isNull())
+        new = materialize(accepted.subtract(earlier))
+        counted.append(new, batch_id)
+        counts.upsert(_updated_counts(counts.read(before=batch_id), new), batch_id)
+
+    return start_job(deliveries.withColumn("reason", reason), folder, store_batch, interval)
 
 
 def read_daily_counts(spark: SparkSession, folder: str) -> DataFrame:

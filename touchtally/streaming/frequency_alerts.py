@@ -1,29 +1,20 @@
 """Raise an alert for each day on which a client is over the contact cap, and revise it for late rows.
 
-A row may come any time late, so no client day could ever leave a state store. The counts per client
-and day are kept as Parquet by month instead, and a batch reads only the months near its own rows.
+The calendar is cut into spans as long as the window. For each client and span, the stream's state holds the
+contacts on every day of the span and of the window before it. That is an ordinary aggregation: a heavy client's
+rows combine before the shuffle, and a row, however late, touches two entries at most and reads no history.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from touchtally.functions.dates import year_month
 from touchtally.operators.pressure import CONTACT_CAP
-from touchtally.operators.timeline import (
-    CLIENT_DAY,
-    FREQUENCY_DAYS,
-    client_timeline,
-    contacts_within,
-    of_known_clients,
-)
+from touchtally.operators.timeline import CLIENT_DAY, FREQUENCY_DAYS, of_known_clients
 from touchtally.period import Period
-from touchtally.scale.sharing import cached
 from touchtally.storage.keyed_table import KeyedTable
-from touchtally.storage.sinks import append_batch, gather_months, read_months
-from touchtally.streaming.runner import months_near, start_job
+from touchtally.streaming.runner import start_job
 
-DAY_COLUMNS = "client_id string, deployment_date date, contacts bigint, year_month string, batch_id bigint"
 ALERT_COLUMNS = "client_id string, deployment_date date, contacts_on_day bigint, contacts_in_window bigint"
 
 
@@ -31,19 +22,32 @@ def _table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/alerts", ALERT_COLUMNS, CLIENT_DAY)
 
 
-def _alerts_affected_by(batch_id: int, history: DataFrame, cap: int, window_days: int) -> DataFrame:
-    """The days over the cap whose trailing window holds a row of the batch."""
-    days = history.groupBy("client_id", F.unix_date("deployment_date").alias("day")).agg(
-        F.sum("contacts").alias("contacts"), F.max("batch_id").alias("last_batch")
+def _span_counts(contacts: DataFrame, window_days: int) -> DataFrame:
+    """Per client and span: ``daily``, the contacts on each day from ``origin``, a window before the span starts."""
+    day, length = F.unix_date("deployment_date"), window_days + 1
+    spans = F.sequence(F.floor(day / length), F.floor((day + window_days) / length))
+    origin = (F.col("span") * length - window_days).cast("int")
+    return (
+        contacts.withColumn("span", F.explode(spans))
+        .select("client_id", origin.alias("origin"), (day - origin).alias("place"))
+        .groupBy("client_id", "origin")
+        .agg(F.array(*[F.expr(f"count_if(place = {place})") for place in range(window_days + length)]).alias("daily"))
     )
-    windows = days.select(
-        "client_id",
-        F.date_from_unix_date("day").alias("deployment_date"),
-        F.col("contacts").alias("contacts_on_day"),
-        contacts_within(window_days).alias("contacts_in_window"),
-        F.max("last_batch").over(client_timeline().rangeBetween(-window_days, 0)).alias("last_batch"),
+
+
+def _alerts(spans: DataFrame, cap: int, window_days: int) -> DataFrame:
+    def total(counts: Column | str) -> Column:
+        return F.aggregate(counts, F.lit(0).cast("bigint"), lambda so_far, count: so_far + count)
+
+    own_days = F.posexplode(F.slice("daily", window_days + 1, window_days + 1)).alias("place", "contacts_on_day")
+    return (
+        spans.filter(total("daily") > cap)
+        .select("*", own_days)
+        .filter(F.col("contacts_on_day") > 0)
+        .withColumn("deployment_date", F.date_from_unix_date(F.col("origin") + window_days + F.col("place")))
+        .withColumn("contacts_in_window", total(F.slice("daily", F.col("place") + 1, window_days + 1)))
+        .filter(F.col("contacts_in_window") > cap)
     )
-    return windows.filter((F.col("contacts_in_window") > cap) & (F.col("last_batch") == batch_id))
 
 
 def start(
@@ -54,20 +58,10 @@ def start(
     cap: int = CONTACT_CAP,
     window_days: int = FREQUENCY_DAYS,
 ) -> StreamingQuery:
-    """Follow a stream of deployments in any order, and upsert the alerts that each batch affects."""
-    spark, day_log = deployments.sparkSession, f"{folder}/client_days"
-    alerts = _table(spark, folder)
-
-    def store_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.groupBy(*CLIENT_DAY).agg(F.count("*").alias("contacts"))) as arrived:
-            by_month = gather_months(arrived.withColumn("year_month", year_month()))
-            append_batch(by_month, day_log, batch_id, ["year_month"])
-            months = months_near(arrived, "deployment_date", window_days)
-            history = read_months(spark, day_log, DAY_COLUMNS, months).join(arrived, "client_id", "left_semi")
-            alerts.upsert(_alerts_affected_by(batch_id, history, cap, window_days), batch_id)
-
+    """Follow a stream of deployments in any order, and upsert the alerts of the spans that each batch touches."""
     contacts = of_known_clients(period.select(deployments)).select(*CLIENT_DAY)
-    return start_job(contacts, folder, store_batch, interval)
+    alerts = _alerts(_span_counts(contacts, window_days), cap, window_days)
+    return start_job(alerts, folder, _table(deployments.sparkSession, folder).upsert, interval, "update")
 
 
 def read_alerts(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from touchtally.operators.partitions import OFFER_KEY
+from touchtally.scale.skew import salted_join
 from touchtally.storage.keyed_table import KeyedTable
-from touchtally.storage.workspace import materialize
 from touchtally.streaming.runner import start_job
 
 KEYS = ["feed", *OFFER_KEY]
@@ -37,6 +37,6 @@ def read_state(spark: SparkSession, folder: str) -> DataFrame:
     That flag is worked out on reading; storing it would mean rewriting all absent keys every day.
     """
     state = _table(spark, folder).read()
-    newest = materialize(state.groupBy("feed").agg(F.max("last_seen").alias("newest_day")))
+    newest = state.groupBy("feed").agg(F.max("last_seen").alias("newest_day"))
     in_latest = F.col("last_seen") == F.col("newest_day")
-    return state.join(newest, "feed").select(*state.columns, in_latest.alias("in_latest"))
+    return salted_join(state, newest, ["feed"], "inner").select(*state.columns, in_latest.alias("in_latest"))

@@ -1,21 +1,22 @@
 """Match outcomes to the contact that caused them, whichever of the two arrives first.
 
 Either side may come any time late, so a stream-stream join would hold the whole history in its
-state store. Both sides are kept as Parquet by month instead, and a batch is joined only with the
-months near its own rows.
+state store. Both sides are kept in one log by tactic id instead. A batch fetches the rows of its
+own ids from it once, and works with that slice alone.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from touchtally.functions.dates import utc_date, year_month
+from touchtally.functions.dates import utc_date
 from touchtally.functions.exact import Operand
 from touchtally.functions.measures import OUTCOMES
-from touchtally.scale.sharing import cached
 from touchtally.scale.skew import HeavyKeys, salted_join
-from touchtally.storage.sinks import append_batch, gather_months, read_folder, read_months
-from touchtally.streaming.runner import months_near, start_job
+from touchtally.storage.batch_log import BatchLog
+from touchtally.storage.sinks import append_batch, read_folder
+from touchtally.storage.workspace import materialize
+from touchtally.streaming.runner import start_job
 
 OUTCOME = ["event_id", "tactic_id", "outcome_type", "event_date"]
 CONTACT = ["tactic_id", "campaign_id", "channel", "deployment_date"]
@@ -24,10 +25,13 @@ _BOTH_SIDES = (
     "event_id bigint, tactic_id string, outcome_type string, event_date date, "
     "campaign_id string, channel string, deployment_date date"
 )
-SEEN_COLUMNS = f"{_BOTH_SIDES}, year_month string, batch_id bigint"
 MATCH_COLUMNS = f"{_BOTH_SIDES}, days_to_outcome int, batch_id bigint"
 
 
+def _log(spark: SparkSession, folder: str) -> BatchLog:
+    return BatchLog(spark, f"{folder}/seen", _BOTH_SIDES, "tactic_id")
+
+
 def _outcomes(seen: DataFrame) -> DataFrame:
     return seen.filter(F.col("event_date").isNotNull()).select(*OUTCOME)
 
@@ -36,8 +40,8 @@ def _contacts(seen: DataFrame) -> DataFrame:
     return seen.filter(F.col("deployment_date").isNotNull()).select(*CONTACT)
 
 
-def _matches_completed_by(batch_id: int, seen: DataFrame, max_days: int) -> DataFrame:
-    """The matches of which at least one side came with the batch.
+def _matches_completed_by(new: DataFrame, old: DataFrame, max_days: int) -> DataFrame:
+    """The matches of which at least one side is new.
 
     Time is cut into spans as long as the window, and an outcome meets only the contacts of the one or
     two spans that it can match. So an id that is reused all year does not pair up all its rows.
@@ -52,8 +56,8 @@ def _matches_completed_by(batch_id: int, seen: DataFrame, max_days: int) -> Data
         contacts = _contacts(contact_rows).withColumn("span", span("deployment_date"))
         return salted_join(outcomes, contacts, ["tactic_id", "span"], "inner", heavy).drop("span")
 
+    seen = new.unionByName(old)
     heavy = HeavyKeys.find(_outcomes(seen), ["tactic_id"])
-    new, old = seen.filter(F.col("batch_id") == batch_id), seen.filter(F.col("batch_id") < batch_id)
     return (
         candidates(new, seen)
         .unionByName(candidates(old, new))
@@ -66,17 +70,14 @@ def start(
     deployments: DataFrame, events: DataFrame, folder: str, interval: str | None = None, max_days: int = 30
 ) -> StreamingQuery:
     """Follow both streams, and store each pair with one tactic id whose outcome is at most ``max_days`` on."""
-    spark, seen_log = deployments.sparkSession, f"{folder}/seen"
-    day = F.coalesce("event_date", "deployment_date")
+    log = _log(deployments.sparkSession, folder)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.distinct()) as arrived:
-            months = months_near(arrived, day, max_days)
-            earlier = read_months(spark, seen_log, SEEN_COLUMNS, months).filter(F.col("batch_id") < batch_id)
-            unseen = arrived.subtract(earlier.select(*arrived.columns))
-            append_batch(gather_months(unseen), seen_log, batch_id, ["year_month"])
-        seen = read_months(spark, seen_log, SEEN_COLUMNS, months)
-        append_batch(_matches_completed_by(batch_id, seen, max_days), f"{folder}/matches", batch_id)
+        arrived = materialize(batch.distinct())
+        old = materialize(log.lookup(arrived, batch_id))
+        new = materialize(arrived.subtract(old))
+        log.append(new, batch_id)
+        append_batch(_matches_completed_by(new, old, max_days), f"{folder}/matches", batch_id)
 
     contacts = deployments.dropna(subset=["tactic_id", "deployment_date"]).select(*CONTACT)
     outcomes = (
@@ -84,12 +85,11 @@ def start(
         .withColumn("event_date", utc_date("event_time"))
         .select(*OUTCOME)
     )
-    both = outcomes.unionByName(contacts, allowMissingColumns=True).withColumn("year_month", year_month(day))
-    return start_job(both, folder, store_batch, interval)
+    return start_job(outcomes.unionByName(contacts, allowMissingColumns=True), folder, store_batch, interval)
 
 
 def read_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Every match found so far, and every outcome that is still without a contact."""
     matches = read_folder(spark, f"{folder}/matches", MATCH_COLUMNS).drop("batch_id")
-    waiting = _outcomes(read_folder(spark, f"{folder}/seen", SEEN_COLUMNS)).join(matches, OUTCOME, "left_anti")
+    waiting = _outcomes(_log(spark, folder).read()).join(matches, OUTCOME, "left_anti")
     return matches.unionByName(waiting, allowMissingColumns=True)

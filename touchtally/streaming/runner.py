@@ -2,13 +2,12 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from touchtally.functions.dates import month_start, months_through, year_month
 from touchtally.session import keep_state_on_disk
-from touchtally.storage.sinks import months_of
+from touchtally.storage.workspace import temporary_copies
 
 DEDUPLICATION_SALTS = 64
 
@@ -22,7 +21,7 @@ def start_job(
 ) -> StreamingQuery:
     """Hand each batch to ``store_batch``, which must give the same result if a batch comes again."""
     keep_state_on_disk(stream.sparkSession)
-    writer = stream.writeStream.foreachBatch(store_batch).outputMode(output_mode)
+    writer = stream.writeStream.foreachBatch(temporary_copies()(store_batch)).outputMode(output_mode)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", f"{folder}/checkpoint").start()
 
@@ -35,11 +34,3 @@ def first_occurrences(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     salted = stream.withColumn("_salt", F.spark_partition_id() % DEDUPLICATION_SALTS)
     return salted.dropDuplicates([*keys, "_salt"]).drop("_salt").dropDuplicates(list(keys))
-
-
-def months_near(rows: DataFrame, day: Column | str, days: int) -> list[str]:
-    """The months that hold a date at most ``days`` away from the ``day`` of any row."""
-    first, last = month_start(F.date_sub(day, days)), month_start(F.date_add(day, days))
-    spans = rows.select(first.alias("first"), last.alias("last")).distinct()
-    months = spans.select(F.explode(months_through("first", "last")).alias("month"))
-    return months_of(months, year_month("month"))
