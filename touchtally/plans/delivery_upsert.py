@@ -9,32 +9,40 @@ from touchtally.scale.skew import HeavyKeys, first_per_key, salted_join
 from touchtally.schema import DEPLOYMENTS
 from touchtally.sources.csv_export import parse_lines
 from touchtally.storage.sinks import months_of, replace_folder
-from touchtally.storage.workspace import materialize
+from touchtally.storage.workspace import materialize, temporary_copies
 
 KEY = ["tactic_id"]
 
 
+@temporary_copies()
 def upsert_deliveries(store: DeploymentStore, lines: DataFrame, rejects_dir: str) -> None:
     """Let each tactic id's last well-formed line take the place of all stored rows with that id.
 
-    Only months that gain or lose a row are rewritten. ``rejects_dir`` is replaced with the lines that
-    were not accepted, headers included. Applying the same lines again leaves the same deployments.
+    Last is by file name, then line number, so a file that comes after a newer one undoes nothing. Only months
+    that gain or lose a row are rewritten. ``rejects_dir`` is replaced with the lines that were not accepted,
+    headers included. Applying the same lines again leaves the same deployments.
     """
     store.recover()
     reason = F.coalesce("fault", F.when(F.col("tactic_id").isNull(), "missing_tactic_id"))
     parsed = materialize(parse_lines(lines).withColumn("reason", reason))
     replace_folder(parsed.filter(F.col("reason").isNotNull()).select(*lines.columns, "reason"), rejects_dir)
 
-    accepted = parsed.filter(F.col("reason").isNull())
+    accepted = parsed.filter(F.col("reason").isNull()).withColumn("delivered_in", F.struct("file_name", "line_no"))
     latest = first_per_key(accepted, KEY, [F.desc("file_name"), F.desc("line_no")])
-    winners = materialize(latest.select(*DEPLOYMENTS.names, year_month().alias("year_month")))
-
-    stored_ids = store.read().select(*KEY, "year_month")
-    heavy = HeavyKeys.find(stored_ids, KEY)
-    superseded = materialize(salted_join(stored_ids, winners.select(*KEY), KEY, "left_semi", heavy).distinct())
-    months = months_of(superseded.select("year_month").union(winners.select("year_month")))
-
-    replacing = superseded.select(*KEY, F.lit("replaced").alias("change_type")).distinct()
-    delivered = winners.join(replacing, KEY, "left").fillna({"change_type": "inserted"})
+    offered = materialize(latest.select(*DEPLOYMENTS.names, "delivered_in", year_month().alias("year_month")))
+
+    stored = store.read().select(*KEY, "year_month", "change_type", "delivered_in")
+    heavy = HeavyKeys.find(stored, KEY)
+    rivals = salted_join(stored, offered.select(*KEY), KEY, "left_semi", heavy).groupBy(*KEY)
+    rivals = rivals.agg(
+        # Inside a struct, the null month of undated rows is collected too.
+        F.collect_set(F.struct("year_month"))["year_month"].alias("old_months"),
+        F.max("delivered_in").alias("old_delivery"),
+        F.when(F.every(F.col("change_type") == "inserted"), "inserted").otherwise("replaced").alias("change_type"),
+    )
+    is_newest = F.col("old_delivery").isNull() | (F.col("delivered_in") >= F.col("old_delivery"))
+    winners = materialize(offered.join(rivals, KEY, "left").filter(is_newest).fillna({"change_type": "inserted"}))
+
+    months = months_of(winners, F.explode(F.array_append(F.coalesce("old_months", F.array()), F.col("year_month"))))
     kept = salted_join(store.read(months), winners.select(*KEY), KEY, "left_anti", heavy)
-    store.rewrite(months, kept.unionByName(delivered, allowMissingColumns=True))
+    store.rewrite(months, kept.unionByName(winners, allowMissingColumns=True).select(*store.schema.names))

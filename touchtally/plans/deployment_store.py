@@ -2,17 +2,29 @@
 
 Beside the 14 data columns, two marks record what the merges have done to a row since the load:
 ``change_type`` ('kept', 'replaced' or 'inserted' by a delivery) and ``changed`` (by a late outcome).
+Two more let the merges take their input in any order: ``delivered_in`` is the file and line that brought the
+row, and ``as_loaded`` holds a changed row's outcomes from before any event.
 """
 
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BooleanType, StringType
+from pyspark.sql.types import BooleanType, StringType, StructType
 
 from touchtally.functions.dates import year_month
-from touchtally.schema import DEPLOYMENTS, extended
+from touchtally.schema import DEPLOYMENT_LINES, DEPLOYMENTS, extended
 from touchtally.storage.monthly_table import MonthlyTable
 
+OUTCOME_COLUMNS = ["response_flag", "response_date", "conversion_flag", "conversion_date", "revenue"]
+
+_COLUMNS = extended(
+    DEPLOYMENTS,
+    change_type=StringType(),
+    changed=BooleanType(),
+    delivered_in=StructType([DEPLOYMENT_LINES["file_name"], DEPLOYMENT_LINES["line_no"]]),
+    as_loaded=StructType([DEPLOYMENTS[name] for name in OUTCOME_COLUMNS]),
+    year_month=StringType(),
+)
 _UNTOUCHED = {"change_type": "kept", "changed": False}
 
 
@@ -20,8 +32,7 @@ class DeploymentStore(MonthlyTable):
     """Deployments as Parquet, partitioned by the month of ``deployment_date``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        columns = extended(DEPLOYMENTS, change_type=StringType(), changed=BooleanType(), year_month=StringType())
-        super().__init__(spark, path, columns)
+        super().__init__(spark, path, _COLUMNS)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the table with the 14 data columns of some deployments."""

@@ -5,43 +5,64 @@ from pyspark.sql import functions as F
 
 from touchtally.functions.measures import OUTCOMES
 from touchtally.operators.outcomes import latest_outcomes, reported_outcomes
-from touchtally.plans.deployment_store import DeploymentStore
+from touchtally.plans.deployment_store import OUTCOME_COLUMNS, DeploymentStore
 from touchtally.scale.skew import HeavyKeys, salted_join
+from touchtally.schema import OUTCOME_EVENTS
+from touchtally.storage.batch_log import BatchLog
 from touchtally.storage.sinks import months_of, replace_folder
-from touchtally.storage.workspace import materialize
+from touchtally.storage.workspace import materialize, temporary_copies
 
 KEY = ["tactic_id"]
 
 
 def _apply_reported(joined: DataFrame) -> DataFrame:
     """Overlay deployments with their reported outcomes, and note in ``differs`` whether that mattered."""
-    merged = {"revenue": F.coalesce("reported_revenue", "revenue")}
+    current = F.struct(*OUTCOME_COLUMNS)
+    loaded = F.coalesce("as_loaded", current)
+    # A conversion without an amount brings back the loaded one, not that of the event which it restates.
+    unstated = F.when(F.col("reported_conversion").isNotNull(), loaded["revenue"]).otherwise(F.col("revenue"))
+    values = {"revenue": F.coalesce("reported_revenue", unstated)}
     for outcome in OUTCOMES:
         reported_on = F.col(f"reported_{outcome}")
-        merged[f"{outcome}_flag"] = F.when(reported_on.isNotNull(), 1).otherwise(F.col(f"{outcome}_flag"))
-        merged[f"{outcome}_date"] = F.coalesce(reported_on, f"{outcome}_date")
-    differs = F.greatest(*[~value.eqNullSafe(F.col(name)) for name, value in merged.items()])
-    return joined.withColumn("differs", differs).withColumns(merged)
+        values[f"{outcome}_flag"] = F.when(reported_on.isNotNull(), 1).otherwise(F.col(f"{outcome}_flag"))
+        values[f"{outcome}_date"] = F.coalesce(reported_on, f"{outcome}_date")
+    merged = F.struct(*[values[name].alias(name) for name in OUTCOME_COLUMNS])
+    marks = {"differs": merged != current, "changed": merged != loaded, "as_loaded": F.when(merged != loaded, loaded)}
+    return joined.withColumns(values | marks)
 
 
+def _remember_winners(store: DeploymentStore, events: DataFrame) -> DataFrame:
+    """The latest events of the events' tactic ids, counting those of earlier merges too. New winners are logged."""
+    log = BatchLog(store.spark, f"{store.path}/_winning_events", OUTCOME_EVENTS.toDDL(), "tactic_id")
+    arrived, batch_id = materialize(latest_outcomes(events).select(*OUTCOME_EVENTS.names)), log.next_batch_id()
+    if not batch_id:
+        log.append(arrived, batch_id)
+        return arrived
+    known = materialize(log.lookup(arrived, batch_id))
+    winners = materialize(latest_outcomes(arrived.union(known)))
+    if not (new := materialize(winners.subtract(known))).isEmpty():
+        log.append(new, batch_id)
+    return winners
+
+
+@temporary_copies()
 def merge_outcomes(store: DeploymentStore, events: DataFrame, unmatched_dir: str) -> None:
     """Set the flags, dates and revenue of every stored row from its tactic id's latest events.
 
-    Only months in which a value changes are rewritten, so merging the same events again writes
-    none. ``unmatched_dir`` is replaced with the latest events that have no deployment (yet).
-    The table does not remember events, so parts of the feed must be merged in the order of their ids.
+    The table remembers the winning events, so parts of the feed may come in any order and any number of
+    times. Only months in which a value changes are rewritten. ``unmatched_dir`` is replaced with the latest
+    events of this merge's tactic ids that have no deployment (yet).
     """
     store.recover()
-    latest = materialize(latest_outcomes(events))
+    latest = _remember_winners(store, events)
     reported = materialize(reported_outcomes(latest))
 
     stored = store.read()
     heavy = HeavyKeys.find(stored, KEY)
     matched = _apply_reported(salted_join(stored, reported, KEY, "inner", heavy))
     matches = materialize(matched.select(*KEY, "year_month", "differs").distinct())
-    replace_folder(latest.join(matches, KEY, "left_anti").select(*events.columns), unmatched_dir)
+    replace_folder(latest.join(matches, KEY, "left_anti").select(*OUTCOME_EVENTS.names), unmatched_dir)
 
     months = months_of(matches.filter("differs"))
     merged = _apply_reported(salted_join(store.read(months), reported, KEY, "left", heavy))
-    marked = merged.withColumn("changed", F.col("changed") | F.col("differs"))
-    store.rewrite(months, marked.select(*store.schema.names))
+    store.rewrite(months, merged.select(*store.schema.names))
