@@ -53,7 +53,7 @@ def _deployment(rng: random.Random) -> dict:
 def _damaged(line: str, rng: random.Random) -> str:
     stem = line.rpartition(",")[0]
     damages = [
-        *["", "   ", HEADER, "-- resumed --", stem, f"{line},", f"{line},extra,1"],
+        *["", "   ", "\t", HEADER, "-- resumed --", stem, f"{line},", f"{line},extra,1"],
         *[f"{stem},{amount}" for amount in ("1e3", "NaN", " 5", "$5", '"1,000.00"', "+7.50", "12", '""')],
         *[line.replace("-0", replacement, 1) for replacement in ("-", "/0", "-3")],
         *[line.replace(",0,", f",{flag},", 1) for flag in ("Y", "1.0", "+1", "2147483648", " 1")],
@@ -123,8 +123,29 @@ def _campaigns(rng: random.Random) -> list[dict]:
     ]
 
 
+def _assignment(rng: random.Random, number: int) -> dict:
+    return {
+        "assignment_id": number,
+        "client_id": rng.choice([_client(rng), _client(rng), "stranger"]),
+        "assigned_date": rng.choice([None, *map(_days_ago, [0, 1, 1, 60, 60])]),
+        "channel": rng.choice(["EMAIL", "EMAIL", "SMS", None]),
+        "arm": rng.choices(["sent", "withheld", "SENT", None], [10, 10, 1, 1])[0],
+        "conversion_flag": rng.choices([0, 1, 2, None], [20, 5, 1, 1])[0],
+        "revenue": rng.choice([None, 0.0, 19.99, -5.0]),
+    }
+
+
+def _booking(rng: random.Random, number: int) -> dict:
+    return {
+        "booking_id": number,
+        "period_start": rng.choice([None, _days_ago(-1), _days_ago(-1), _days_ago(29)]),
+        "channel": rng.choice(["EMAIL", "email", None]),
+        "cost_per_contact": rng.choice([None, number / 100]),
+    }
+
+
 def tables(seed: int = 0) -> dict[str, list[dict]]:
-    """The rows of all five tables; the same for the same seed."""
+    """The rows of all tables; the same for the same seed."""
     rng = random.Random(seed)
     deployments = [_deployment(rng) for _ in range(4000)]
     events = [_event(rng, deployments) for _ in range(1200)]
@@ -136,4 +157,6 @@ def tables(seed: int = 0) -> dict[str, list[dict]]:
         "offer_partitions": _offers(rng),
         "outcome_events": events + redelivered[:400] + [events[0]] * 200,
         "campaigns": _campaigns(rng),
+        "contact_trials": [row for number in range(3000) for row in [_assignment(rng, number)] * rng.randint(1, 2)],
+        "channel_capacity": [_booking(rng, number) for number in range(20)],
     }

@@ -24,6 +24,7 @@ from touchtally.operators import (
     summary,
     timeline,
     trends,
+    trials,
 )
 from touchtally.period import ANALYSIS_DATE, LOOKBACK_MONTHS, Period, add_months
 from touchtally.sources.csv_export import parse_data_lines
@@ -355,6 +356,15 @@ def suppression_breaches(spark: SparkSession, data_dir: str, as_of: date = ANALY
     return offers.suppression_breaches(deployments, suppressions, Period.months_to(as_of))
 
 
+# Trials.
+
+
+def trial_incremental_return(spark: SparkSession, data_dir: str, as_of: date = ANALYSIS_DATE) -> DataFrame:
+    """The conversions and revenue that one more contact adds in the trials, net of next period's price."""
+    tables = [read_table(spark, data_dir, name) for name in ("contact_trials", "deployments", "channel_capacity")]
+    return trials.trial_incremental_return(*tables, period_start=as_of + timedelta(1))
+
+
 # Monitoring.
 
 

@@ -70,3 +70,23 @@ OUTCOME_EVENTS = _table(
 CAMPAIGNS = _table(
     campaign_id=StringType(), campaign_name=StringType(), start_date=DateType(), end_date=DateType()
 )
+
+# One row per assignment of a client to the arm 'sent' or 'withheld' of a trial of one more contact.
+CONTACT_TRIALS = _table(
+    assignment_id=LongType(),
+    client_id=StringType(),
+    assigned_date=DateType(),
+    channel=StringType(),
+    arm=StringType(),
+    conversion_flag=IntegerType(),
+    revenue=DoubleType(),
+)
+
+# One row per booking of sending capacity for a 30-day planning period.
+CHANNEL_CAPACITY = _table(
+    booking_id=LongType(),
+    period_start=DateType(),
+    channel=StringType(),
+    contacts=LongType(),
+    cost_per_contact=DoubleType(),
+)

@@ -13,6 +13,8 @@ SCHEMAS = {
     "offer_partitions": schema.OFFER_PARTITIONS,
     "outcome_events": schema.OUTCOME_EVENTS,
     "campaigns": schema.CAMPAIGNS,
+    "contact_trials": schema.CONTACT_TRIALS,
+    "channel_capacity": schema.CHANNEL_CAPACITY,
 }
 
 
