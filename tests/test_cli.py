@@ -51,6 +51,12 @@ def test_named_query_is_saved_whole(spark, run, messy_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/reach").select("report_date").distinct().count() == 548
 
 
+def test_small_reports_are_shown_in_order_of_their_keys(run, messy_dir):
+    shown = run("query", "monthly_trends", messy_dir, "--end-date", "2026-01-20")
+    months = [line.split("|")[1].strip() for line in shown.splitlines() if line.startswith("|   20")]
+    assert months == sorted(months) and months[0] == "2024-07"
+
+
 def test_help_describes_every_named_query(capsys):
     with pytest.raises(SystemExit):
         main(["query", "--help"])

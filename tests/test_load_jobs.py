@@ -5,13 +5,14 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import HEADER, contact, csv_line, event, file_lines, frame, sale
+from tests.builders import HEADER, contact, csv_line, day, event, file_lines, frame, sale
 from tests.comparison import assert_same_rows, rows_of
 from tests.stops import data_files, stopped_after_write
 from touchtally.plans import client_totals
 from touchtally.plans.csv_audit import audit_files
 from touchtally.plans.delivery_upsert import upsert_deliveries
 from touchtally.plans.deployment_store import DeploymentStore
+from touchtally.plans.load_to_report import load_to_report
 from touchtally.plans.outcome_merge import merge_outcomes
 from touchtally.plans.trends_refresh import read_trends, refresh_trends
 from touchtally.plans.validated_load import load_validated
@@ -70,11 +71,12 @@ def test_upsert_moves_a_row_between_months_despite_a_stop(spark, store, aside, l
     assert rows_of(rejects) == [("1.csv", 2, "missing_tactic_id"), ("2.csv", 1, "bad_value")]
 
 
-def test_merging_the_same_outcomes_again_rewrites_nothing(spark, store, aside):
+@pytest.mark.parametrize("last_write", [2, 7])
+def test_merging_the_same_outcomes_again_rewrites_nothing(spark, store, aside, last_write):
     store.replace(frame(spark, [contact("a", JANUARY), contact("c", MARCH)]))
     reported = [event(1, on=2), event(3, kind="conversion", on=2, revenue=9.5), event(4, "stranger")]
     events = frame(spark, [*reported, event(2, kind="conversion", on=1, revenue=1.0)], "outcome_events")
-    with stopped_after_write(6):
+    with stopped_after_write(last_write):
         merge_outcomes(store, events, aside)
     merge_outcomes(store, events, aside)
     written = data_files(Path(store.path))
@@ -86,6 +88,51 @@ def test_merging_the_same_outcomes_again_rewrites_nothing(spark, store, aside):
     assert rows_of(spark.read.parquet(aside).select("event_id")) == [(4,)]
 
 
+@pytest.mark.parametrize("order", ["abca", "cba"])
+def test_feed_parts_in_any_order_equal_one_whole_merge(spark, store, aside, order):
+    def conversion(number, client, revenue, on=0):
+        return event(number, f"{client}-0", "conversion", on, revenue=revenue)
+
+    parts = {
+        "a": [conversion(1, "up", 50.0), conversion(2, "unstated", 60.0), conversion(3, "back", 1.0, on=4)],
+        "b": [conversion(4, "up", 70.0), conversion(5, "unstated", None, on=2)],
+        "c": [conversion(6, "back", 100.0), event(7, "up-0", on=1)],
+    }
+    store.replace(frame(spark, [sale("up"), sale("unstated"), sale("back")]))
+    for name in order:
+        merge_outcomes(store, frame(spark, parts[name], "outcome_events"), aside)
+    assert rows_of(store.read().select("client_id", "response_date", "conversion_date", "revenue", "changed")) == [
+        ("back", day(0), day(0), 100.0, False),
+        ("unstated", day(0), day(2), 100.0, True),
+        ("up", day(1), day(0), 70.0, True),
+    ]
+
+
+def test_an_older_file_after_a_newer_one_undoes_nothing(spark, store, aside):
+    store.replace(frame(spark, [contact("a", None, tactic_id="a-0")]))
+    for name, rows in [("2.csv", [sale("a"), sale("b")]), ("1.csv", map(contact, "abc")), ("2.csv", [sale("b")] * 2)]:
+        upsert_deliveries(store, frame(spark, file_lines(name, *map(csv_line, rows)), "deployment_lines"), aside)
+    stored = store.read().select("client_id", "revenue", "change_type")
+    assert rows_of(stored) == [("a", 100.0, "replaced"), ("b", 100.0, "inserted"), ("c", None, "inserted")]
+
+
+@pytest.mark.parametrize("last_write", [7, 18])
+def test_the_way_from_deliveries_to_reports_can_be_run_again(spark, tmp_path, last_write):
+    inputs = [
+        frame(spark, [contact("a"), contact("a"), contact(None)]),
+        frame(spark, file_lines("1.csv", HEADER, csv_line(sale("b"))), "deployment_lines"),
+        frame(spark, [event(1, kind="conversion", revenue=5.0), event(2, "stranger")], "outcome_events"),
+    ]
+    with stopped_after_write(last_write):
+        load_to_report(*inputs, str(tmp_path), day(9))
+    totals = load_to_report(*inputs, str(tmp_path), day(9)).select("stage", "row_count", "total_revenue")
+    assert rows_of(totals) == [("clean", 2, 105.0), ("given", 3, 0.0), ("merged", 4, 110.0), ("upserted", 4, 100.0)]
+    left_out = ("rejected_lines", "unmatched_events", "quarantine")
+    assert [spark.read.parquet(f"{tmp_path}/{name}").count() for name in left_out] == [1, 1, 2]
+    assert spark.read.parquet(f"{tmp_path}/reports/executive_summary").first().total_revenue == 105.0
+    assert spark.table("client_engagement").count() == 2
+
+
 def test_refresh_rewrites_only_touched_months_and_counts_a_delivery_once(spark, tmp_path):
     refresh_trends(str(tmp_path), frame(spark, [contact("a", JANUARY), contact("a", FEBRUARY)]), "first")
     january = data_files(tmp_path / "trends" / "year_month=2025-01")

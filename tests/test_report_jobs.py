@@ -1,12 +1,19 @@
 """The file-based and the table-based analysis, from input to stored results."""
 
+import statistics
+
+import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import HEADER, contact, csv_line, day, frame, sale, write_csv
-from tests.comparison import rows_of
+from tests.comparison import assert_matches_sql, rows_of
 from tests.stops import data_files, stopped_after_write
+from touchtally.definitions import definition
+from touchtally.period import ANALYSIS_DATE
 from touchtally.plans.csv_report import COUNT_COLUMNS, SUMMARY_FILE, run_csv_report, write_reports
-from touchtally.plans.sql_report import run_sql_report
+from touchtally.plans.sql_report import publish_views, run_sql_report
+from touchtally.sources.tables import read_table
+from touchtally.storage.sinks import append_load
 
 VIEWS = {"contact_frequency", *COUNT_COLUMNS}
 
@@ -59,6 +66,37 @@ def test_views_in_a_database_serve_other_sessions(spark):
     assert other.sql("SELECT max(contacts_last_30d) FROM marketing.contact_frequency").first()[0] == 1
 
 
+def test_lasting_views_follow_appended_rows_and_store_none(spark):
+    spark.sql("CREATE DATABASE lasting")
+    append_load(frame(spark, [sale("a", 0)]), "lasting.base", "first")
+    publish_views(spark, "lasting.base", day(9), "lasting")
+    for _ in range(2):
+        append_load(frame(spark, [sale("a", 5)]), "lasting.base", "second")
+    other = spark.newSession()
+    assert rows_of(other.table("lasting.contact_frequency").select("contacts_last_30d")) == [(0,), (1,)]
+    assert other.table("lasting.monthly_trends").first().total_revenue == 200
+    assert [table.name for table in other.catalog.listTables("lasting") if table.tableType != "VIEW"] == ["base"]
+
+
+@pytest.mark.parametrize("name", sorted(VIEWS))
+def test_each_view_matches_the_definition_of_its_report(spark, messy_dir, name):
+    read_table(spark, messy_dir, "deployments").createOrReplaceTempView("base")
+    assert_matches_sql(spark.table(publish_views(spark, "base", ANALYSIS_DATE)[name]), definition(name), messy_dir)
+
+
+@pytest.mark.parametrize("amount", [10**17, 10**60])
+def test_one_absurd_amount_stops_no_report(spark, tmp_path, amount):
+    amounts = [amount, *range(1, 100)]
+    rows = [sale(str(number), revenue=float(revenue)) for number, revenue in enumerate(amounts)]
+    lines = [csv_line(row | {"revenue": f"{revenue}.00"}) for row, revenue in zip(rows, amounts, strict=True)]
+    stored = run_csv_report(spark, write_csv(tmp_path / "in" / "a.csv", HEADER, *lines), f"{tmp_path}/out", day(0))
+    frame(spark, rows).createOrReplaceTempView("base")
+    assert run_sql_report(spark, "base", day(0))["executive_summary"].first().total_revenue == pytest.approx(amount)
+    for impact in (stored.folders["frequency_impact"], spark.table("frequency_impact")):
+        assert impact.first().revenue_stddev == pytest.approx(statistics.stdev(amounts))
+    assert stored.inventory().agg(F.min("total_revenue")).first()[0] == pytest.approx(amount)
+
+
 def test_base_table_may_have_warehouse_names_and_types(spark, as_if_large):
     rows = frame(spark, [sale("7", 0, revenue=19.99), *[contact("8", 3)] * 40])
     retyped = rows.withColumns(

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from tests.builders import day, frame
 from tests.comparison import assert_same_rows, rows_of
+from tests.executions import recorded_plans, scans_of
 from touchtally.catalog import queries_of
 from touchtally.operators import queries as reports
 from touchtally.operators import timeline
-from touchtally.scale.bounded import Vocabulary, collect_at_most, local_frame
+from touchtally.plans import queries as jobs
+from touchtally.scale.bounded import local_frame
 from touchtally.scale.ordering import with_global_position, with_ordered_slices
 from touchtally.scale.skew import HeavyKeys, combine_heavy, flag_first, salted_join
+from touchtally.scale.vocabulary import Vocabulary
 
 ROWS = 9_000
 
@@ -83,15 +86,9 @@ def test_global_positions_run_through_all_ranges(skewed):
     assert ranked == [(position, value, ROWS) for position, value in enumerate(values, 1)]
 
 
-def test_an_oversized_result_fails_rather_than_being_cut(spark):
-    assert len(collect_at_most(spark.range(5), 5, "things")) == 5
-    with pytest.raises(ValueError, match="more than 4 things"):
-        collect_at_most(spark.range(5), 4, "things")
-
-
 def test_vocabulary_numbers_null_too(spark):
     rows = local_frame(spark, [("b",), (None,), ("",), ("b",)], "channel string")
-    channels = Vocabulary(rows, "channel", 3)
+    channels = Vocabulary(rows, "channel")
     assert rows_of(channels.decode(channels.encode(rows))) == [(0, ""), (1, "b"), (1, "b"), (2, None)]
 
 
@@ -138,3 +135,22 @@ def test_dates_and_columns_reach_the_scan(spark, messy_dir, capsys):
 )
 def test_client_partitioning_is_reused(spark, messy_dir, capsys, query, shuffles):
     assert len(re.findall(r"\(\d+\) Exchange", _plan(query(spark, messy_dir), capsys))) == shuffles
+
+
+@pytest.mark.parametrize("query", [reports.contact_frequency, jobs.sql_report_job])
+def test_core_reports_read_the_base_table_three_times_despite_heavy_days(spark, messy_dir, as_if_large, query):
+    with recorded_plans(spark) as plans:
+        query(spark, messy_dir).collect()
+    assert scans_of(plans, "deployments.parquet") == 3
+    assert sum(") Sample" in plan for plan in plans) <= 1
+
+
+def test_the_filter_for_heavy_clients_reaches_the_scan(spark, messy_dir, as_if_large):
+    with recorded_plans(spark) as plans:
+        reports.contact_frequency(spark, messy_dir)
+    assert any(re.search(r"PushedFilters: .*In\(client_id, .*house", plan) for plan in plans)
+
+
+def test_duplicate_check_shuffles_no_whole_rows(spark, messy_dir, as_if_large, capsys):
+    widths = re.findall(r"\) Exchange\nInput \[(\d+)\]", _plan(reports.dq_duplicate_tactics(spark, messy_dir), capsys))
+    assert 0 < max(map(int, widths)) <= 5

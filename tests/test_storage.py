@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.comparison import rows_of
+from tests.executions import recorded_plans
 from tests.stops import data_files
+from touchtally.catalog import named_queries
 from touchtally.scale.bounded import local_frame
 from touchtally.storage import files, sinks, workspace
+from touchtally.storage.batch_log import BatchLog
 from touchtally.storage.keyed_table import KeyedTable
 from touchtally.storage.monthly_table import MonthlyTable
 
@@ -93,6 +96,28 @@ def test_folders_of_earlier_runs_are_never_removed(spark, tmp_path):
         files.OwnFolder(spark, str(tmp_path))
 
 
+def test_batch_log_compacts_itself_and_fetches_only_a_batchs_keys(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path), KEYED, "key", fan_in=2)
+    for batch_id in (0, 1, 2, 3, 3, 4):
+        log.append(local_frame(spark, [(key, batch_id) for key in (None, "a", "b")], KEYED), batch_id)
+    assert files.subfolders(spark, str(tmp_path)) == ["0000000003-from-0000000000", "0000000004-from-0000000004"]
+    assert (log.read().count(), log.next_batch_id()) == (15, 5)
+    with recorded_plans(spark) as plans:
+        found = rows_of(log.lookup(local_frame(spark, [("a", 9), (None, 9)], KEYED), 4))
+    assert found == [(key, batch_id) for key in ("a", None) for batch_id in range(4)]
+    assert "PushedFilters: [In(_bucket" in plans[0] and "hashpartitioning" not in plans[0]
+
+
+@pytest.mark.parametrize("name", ["contact_plan_allocation", "next_best_campaign", "load_to_report_job"])
+def test_a_stored_job_leaves_no_intermediate_copy(spark, messy_dir, name):
+    def copies():
+        return set(Path(workspace.shared_root(spark).removeprefix("file:")).glob("touchtally/stage-*"))
+
+    before = copies()
+    assert named_queries()[name](spark, messy_dir).count() > 0
+    assert copies() == before
+
+
 def test_materialized_rows_lie_in_the_shared_folder(spark):
     copy = workspace.materialize(spark.range(10))
     root = workspace.shared_root(spark).removeprefix("file:")

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchtally.catalog import named_queries
 from touchtally.models import propensity
@@ -17,8 +18,9 @@ from touchtally.plans.csv_report import run_csv_report
 from touchtally.plans.delivery_upsert import upsert_deliveries
 from touchtally.plans.deployment_store import DeploymentStore
 from touchtally.plans.feed_check import OFFER_KEY_COLUMNS, diagnose_feeds
+from touchtally.plans.load_to_report import load_to_report
 from touchtally.plans.outcome_merge import merge_outcomes
-from touchtally.plans.sql_report import run_sql_report
+from touchtally.plans.sql_report import in_report_order, run_sql_report
 from touchtally.plans.trends_refresh import read_trends, refresh_trends
 from touchtally.plans.validated_load import load_validated
 from touchtally.schema import DEPLOYMENTS, OUTCOME_EVENTS
@@ -73,7 +75,7 @@ def _sql_report(spark: SparkSession, args: Namespace) -> None:
 
 def _check_feeds(spark: SparkSession, args: Namespace) -> None:
     """Tell from two day folders whether feeds hold snapshots or appends."""
-    _show(diagnose_feeds(spark, args.root, args.new_day, args.old_day, args.key_columns))
+    _show(diagnose_feeds(spark, args.root, args.new_day, args.old_day, args.key_columns).orderBy("feed"))
 
 
 def _audit(spark: SparkSession, args: Namespace) -> None:
@@ -99,6 +101,13 @@ def _merge_outcomes(spark: SparkSession, args: Namespace) -> None:
     merge_outcomes(DeploymentStore(spark, args.table_dir), events, args.unmatched_dir)
 
 
+def _load_to_report(spark: SparkSession, args: Namespace) -> None:
+    """Upsert CSV files into a copy of a table, merge outcome events, validate it and write the reports."""
+    inputs = spark.table(args.base_table), read_lines(spark, args.csv_dir)
+    events = spark.read.schema(OUTCOME_EVENTS).parquet(args.events_dir)
+    _show(load_to_report(*inputs, events, args.output_dir, args.end_date).orderBy(F.desc("year_month"), "stage"))
+
+
 def _refresh_trends(spark: SparkSession, args: Namespace) -> None:
     """Add a named delivery of CSV files to the stored monthly trends."""
     delivered = Period(args.start_date, args.end_date).select(read_deployments(spark, args.csv_dir))
@@ -118,7 +127,8 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query over a data folder."""
     query = named_queries()[args.name]
     rows = query(spark, args.data_dir, **_options_for(query, as_of=args.end_date, output_dir=args.output_dir))
-    _show(replace_folder(rows, args.save_to) if args.save_to else rows)
+    rows = in_report_order(args.name, rows)
+    _show(in_report_order(args.name, replace_folder(rows, args.save_to)) if args.save_to else rows)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -179,6 +189,7 @@ def _parser() -> ArgumentParser:
     command("load", _load, "source", "table_dir", "quarantine_dir")
     command("upsert", _upsert, "csv_dir", "table_dir", "rejects_dir")
     command("merge-outcomes", _merge_outcomes, "source", "table_dir", "unmatched_dir")
+    _add_end_date(command("load-to-report", _load_to_report, "base_table", "csv_dir", "events_dir", "output_dir"))
     _add_date_range(command("refresh-trends", _refresh_trends, "csv_dir", "trends_dir", "delivery"))
     _add_end_date(command("score", _score, "model_dir", "source", "scores_dir"))
 

@@ -81,16 +81,26 @@ def campaign_performance_raw(deployments: DataFrame) -> DataFrame:
     )
 
 
+def _league_order() -> list[Column]:
+    return [F.desc_nulls_last("conversion_rate"), *map(F.asc_nulls_last, CAMPAIGN_GROUP)]
+
+
 def _best_converting(performance: DataFrame, count: int) -> DataFrame:
-    ties = [F.asc_nulls_last(name) for name in CAMPAIGN_GROUP]
-    return performance.orderBy(F.desc_nulls_last("conversion_rate"), *ties).limit(count)
+    return performance.orderBy(*_league_order()).limit(count)
 
 
 def top_campaigns(
-    performance: DataFrame, count: int = TOP_CAMPAIGNS, min_deployments: int = MIN_TOP_DEPLOYMENTS
+    performance: DataFrame,
+    count: int = TOP_CAMPAIGNS,
+    min_deployments: int = MIN_TOP_DEPLOYMENTS,
+    numbered: bool = False,
 ) -> DataFrame:
-    """The large groups of ``campaign_performance`` with the highest conversion rate, best first."""
+    """The large groups of ``campaign_performance`` with the highest conversion rate, best first.
+
+    ``numbered`` adds each one's place as ``row_no``.
+    """
     large = performance.filter(F.col("total_deployments") >= min_deployments)
+    places = [F.row_number().over(Window.orderBy(*_league_order())).alias("row_no")] if numbered else []
     return _best_converting(large, count).select(
         F.lit(f"Top {count} Campaigns by Conversion Rate").alias("report_section"),
         "campaign_name",
@@ -100,6 +110,7 @@ def top_campaigns(
         "response_rate",
         "conversion_rate",
         "total_revenue",
+        *places,
     )
 
 

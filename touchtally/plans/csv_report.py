@@ -15,7 +15,7 @@ from touchtally.scale.sharing import run_together
 from touchtally.sources.csv_export import read_deployments
 from touchtally.storage.files import write_text
 from touchtally.storage.sinks import replace_folder
-from touchtally.storage.workspace import materialize
+from touchtally.storage.workspace import materialize, temporary_copies
 
 log = logging.getLogger(__name__)
 
@@ -53,6 +53,7 @@ def _folder_totals(name: str, rows: DataFrame) -> DataFrame:
     )
 
 
+@temporary_copies()
 def run_csv_report(spark: SparkSession, input_dir: str, output_dir: str, end_date: date) -> StoredReports:
     """Analyse the 548 days up to ``end_date`` of a CSV export and replace the results in ``output_dir``."""
     in_period = Period.days_to(end_date).select(read_deployments(spark, input_dir))
@@ -60,6 +61,7 @@ def run_csv_report(spark: SparkSession, input_dir: str, output_dir: str, end_dat
     return write_reports(materialize(in_period.drop("creative_id", "segment")), output_dir, end_date)
 
 
+@temporary_copies()
 def write_reports(deployments: DataFrame, output_dir: str, end_date: date) -> StoredReports:
     """Replace the five unrounded reports on the 548 days up to ``end_date``, then their summary."""
     spark, period = deployments.sparkSession, Period.days_to(end_date)

@@ -15,6 +15,7 @@ from touchtally.plans.csv_audit import audit_files
 from touchtally.plans.delivery_upsert import upsert_deliveries
 from touchtally.plans.deployment_store import DeploymentStore
 from touchtally.plans.feed_check import load_current_offers
+from touchtally.plans.load_to_report import load_to_report
 from touchtally.plans.outcome_merge import merge_outcomes
 from touchtally.plans.sql_report import run_sql_report, stack_reports
 from touchtally.plans.trends_refresh import read_trends, refresh_trends
@@ -22,7 +23,7 @@ from touchtally.plans.validated_load import load_validated
 from touchtally.schema import DEPLOYMENTS
 from touchtally.sources.csv_export import parse_data_lines
 from touchtally.sources.tables import read_table
-from touchtally.storage.workspace import new_folder
+from touchtally.storage.workspace import new_folder, temporary_copies
 
 
 def sql_report_job(spark: SparkSession, data_dir: str, as_of: date = ANALYSIS_DATE) -> DataFrame:
@@ -79,6 +80,15 @@ def late_outcome_merge(spark: SparkSession, data_dir: str, output_dir: str | Non
     return store.read().select(*DEPLOYMENTS.names, "changed")
 
 
+def load_to_report_job(
+    spark: SparkSession, data_dir: str, as_of: date = ANALYSIS_DATE, output_dir: str | None = None
+) -> DataFrame:
+    """Upsert the files, merge the outcomes, validate and publish; count each stage's rows per month."""
+    tables = [read_table(spark, data_dir, name) for name in ("deployments", "deployment_lines", "outcome_events")]
+    return load_to_report(*tables, output_dir or new_folder(spark, "load-to-report"), as_of)
+
+
+@temporary_copies()
 def monthly_trends_refresh(
     spark: SparkSession, data_dir: str, as_of: date = ANALYSIS_DATE, output_dir: str | None = None
 ) -> DataFrame:

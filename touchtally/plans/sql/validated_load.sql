@@ -1,27 +1,6 @@
-WITH checked AS (
-    SELECT *,
-        CASE
-            WHEN tactic_id IS NULL OR client_id IS NULL OR campaign_id IS NULL OR deployment_date IS NULL
-                THEN 'missing_key'
-            WHEN coalesce(response_flag, 2) NOT IN (0, 1) OR coalesce(conversion_flag, 2) NOT IN (0, 1)
-                THEN 'bad_flag'
-            WHEN (response_flag = 1) <> (response_date IS NOT NULL)
-                OR (conversion_flag = 1) <> (conversion_date IS NOT NULL)
-                OR least(response_date, conversion_date) < deployment_date
-                THEN 'bad_outcome_date'
-        END AS defect
-    FROM deployments
-), ranked AS (
-    SELECT *,
-        row_number() OVER (
-            PARTITION BY defect, tactic_id
-            ORDER BY conversion_flag DESC, response_flag DESC, deployment_date DESC, revenue DESC
-        ) AS place
-    FROM checked
-)
-SELECT coalesce(defect, if(place = 1, 'loaded', 'duplicate')) AS status,
+SELECT status,
     strftime(deployment_date, '%Y-%m') AS year_month,
     count(*) AS row_count,
     coalesce(sum(round(revenue * 100)), 0) / 100 AS total_revenue
-FROM ranked
+FROM {{validated_rows}}
 GROUP BY status, year_month

@@ -1,63 +1,139 @@
-"""The table-based analysis: six named views over the base table, and three closing reports."""
+"""The table-based analysis: six named views that follow the base table, and three closing reports.
+
+A view that outlasts its session has to be SQL text, so the views are written in Spark SQL in the folder
+``views``; the tests hold them to the operators of the same names. A view cannot look for heavy clients
+beforehand. It therefore tallies every client's days before any window, and numbers contacts day by day.
+"""
 
 from datetime import date
 from functools import reduce
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchtally.operators import campaigns, engagement, frequency, summary, timeline, trends
+from touchtally.functions import scoring
+from touchtally.functions.exact import to_cents, to_money
+from touchtally.functions.measures import MEASURES
+from touchtally.operators import campaigns, frequency, summary
+from touchtally.operators.timeline import CONTACT_COLUMNS, FREQUENCY, SAME_DAY_ORDER, WINDOW_DAYS
 from touchtally.period import Period
-from touchtally.storage.sinks import publish_view
 
+# Each view with the columns in which it counts deployments and revenue, if it has them.
+VIEWS = {
+    "contact_frequency": (None, "revenue"),
+    "campaign_performance": ("total_deployments", "total_revenue"),
+    "frequency_impact": ("deployment_count", None),
+    "client_engagement": ("total_contacts", "total_revenue"),
+    "optimal_frequency": ("sample_size", None),
+    "monthly_trends": ("deployments", "total_revenue"),
+}
 
-def run_sql_report(
+# The small reports that are shown in ascending order of their keys, with null last.
+REPORT_ORDER = {
+    "frequency_impact": [FREQUENCY],
+    "optimal_frequency": ["channel", FREQUENCY],
+    "monthly_trends": ["year_month", "channel"],
+    "frequency_recommendation": ["channel", "optimal_contacts_per_30d"],
+}
+
+
+def in_report_order(name: str, rows: DataFrame) -> DataFrame:
+    """Sort a report, of either edition, by its keys if it is one of the small ordered ones."""
+    keys = REPORT_ORDER.get(name.removesuffix("_raw"))
+    return rows.orderBy(*map(F.asc_nulls_last, keys)) if keys else rows
+
+
+def _ascending(columns: list[str]) -> str:
+    return ", ".join(f"{name} NULLS LAST" for name in columns)
+
+
+def _view_sql(name: str, base_table: str, period: Period) -> str:
+    def up_to(bound: str) -> str:
+        return f"sum(contacts) OVER (PARTITION BY client_id ORDER BY day RANGE BETWEEN UNBOUNDED PRECEDING AND {bound})"
+
+    def text(part: str) -> str:
+        return files(__package__).joinpath("views", f"{part}.sql").read_text().format(**values)
+
+    values = {
+        "period": period,
+        "frequency": frequency,
+        "scoring": scoring,
+        "rules": scoring.STANDARD_RULES,
+        "contact_columns": ", ".join(CONTACT_COLUMNS),
+        "same_day_order": _ascending(SAME_DAY_ORDER),
+        "others": {n: f"{up_to('CURRENT ROW')} - coalesce({up_to(f'{n + 1} PRECEDING')}, 0) - 1" for n in WINDOW_DAYS},
+        "measures": ", ".join(f"sum({value}) AS {measure}" for measure, value in MEASURES.items()),
+        "summed_measures": ", ".join(f"sum({measure}) AS {measure}" for measure in MEASURES),
+    }
+    values["channel_days"] = text("channel_days")
+    order = f"ORDER BY {_ascending(REPORT_ORDER[name])}" if name in REPORT_ORDER else ""
+    return f"""
+        WITH in_period AS (
+            SELECT {values["contact_columns"]}, rint(revenue * 100) AS cents
+            FROM {base_table}
+            WHERE deployment_date BETWEEN DATE '{period.start}' AND DATE '{period.end}'
+        )
+        SELECT * FROM ({text(name)}) {order}
+    """
+
+
+def publish_views(
     spark: SparkSession, base_table: str, end_date: date, database: str | None = None
-) -> dict[str, DataFrame]:
-    """Publish the views on the 18 months up to ``end_date``, and return the closing reports by name.
+) -> dict[str, str]:
+    """Create or replace the six views on the 18 months up to ``end_date``, and return their full names.
 
-    The views belong to the session. With a ``database`` they are created there instead, over stored
-    copies of their rows, so that other sessions can query them. Publish again when the table changes.
+    The views store no rows, and publishing them reads none. They belong to the session, unless they are
+    created in a ``database``, where other sessions can query them too.
     """
-    deployments = Period.months_to(end_date).select(spark.table(base_table))
-    reports = {
-        "contact_frequency": timeline.contact_frequency(deployments),
-        "campaign_performance": campaigns.campaign_performance(deployments),
-        "frequency_impact": frequency.frequency_impact(deployments).orderBy(timeline.FREQUENCY),
-        "client_engagement": engagement.client_engagement(deployments, end_date),
-        "optimal_frequency": frequency.optimal_frequency(deployments).orderBy("channel", timeline.FREQUENCY),
-        "monthly_trends": trends.monthly_trends(deployments).orderBy("year_month", "channel"),
-    }
-    views = {name: publish_view(rows, name, database) for name, rows in reports.items()}
-    headline = summary.executive_summary(deployments)
-    recommendations = frequency.frequency_recommendation(views["optimal_frequency"])
+    names = {name: f"{database}.{name}" if database else name for name in VIEWS}
+    for name, view in names.items():
+        definition = _view_sql(name, base_table, Period.months_to(end_date))
+        spark.sql(f"CREATE OR REPLACE {'' if database else 'TEMPORARY'} VIEW {view} AS {definition}")
+    return names
+
+
+def view_totals(spark: SparkSession, views: dict[str, str]) -> DataFrame:
+    """The rows, deployments and revenue of each published view, to reconcile them with each other."""
+
+    def totals(name: str, count: str | None, revenue: str | None) -> DataFrame:
+        return spark.table(views[name]).agg(
+            F.lit(name).alias("view_name"),
+            F.count("*").alias("row_count"),
+            F.zeroifnull(F.sum(count or F.lit(1))).alias("deployments"),
+            to_money(F.sum(to_cents(revenue or F.lit(None)))).alias("total_revenue"),
+        )
+
+    return reduce(DataFrame.unionByName, [totals(name, *columns) for name, columns in VIEWS.items()])
+
+
+def run_sql_report(
+    spark: SparkSession, base_table: str, end_date: date, database: str | None = None
+) -> dict[str, DataFrame]:
+    """Publish the views, and return the closing reports by name, each in order of its ``row_no``."""
+    views = publish_views(spark, base_table, end_date, database)
+    headline = summary.executive_summary(Period.months_to(end_date).select(spark.table(base_table)))
+    recommendations = frequency.frequency_recommendation(spark.table(views["optimal_frequency"]))
+    by_channel = Window.orderBy(*map(F.asc_nulls_last, REPORT_ORDER["frequency_recommendation"]))
     return {
-        "executive_summary": headline.withColumn("generated_at", F.current_timestamp()),
-        "top_campaigns": campaigns.top_campaigns(views["campaign_performance"]),
-        "frequency_recommendation": recommendations.orderBy(
-            F.asc_nulls_last("channel"), "optimal_contacts_per_30d"
-        ),
+        "executive_summary": headline.withColumns({"generated_at": F.current_timestamp(), "row_no": F.lit(1)}),
+        "top_campaigns": campaigns.top_campaigns(spark.table(views["campaign_performance"]), numbered=True),
+        "frequency_recommendation": recommendations.withColumn("row_no", F.row_number().over(by_channel)),
     }
 
 
 def stack_reports(reports: dict[str, DataFrame]) -> DataFrame:
-    """The closing reports of ``run_sql_report`` as one table, each numbered in its own order."""
+    """The closing reports of ``run_sql_report`` as one table."""
     common_names = {
         "total_deployments": "deployments",
         "sample_size": "deployments",
         "overall_response_rate": "response_rate",
         "overall_conversion_rate": "conversion_rate",
     }
-    sections = [
-        rows.withColumnsRenamed(common_names).withColumns(
-            {"report": F.lit(name), "place": F.monotonically_increasing_id()}
-        )
-        for name, rows in reports.items()
-    ]
-    stacked = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), sections)
-    return stacked.select(
+    parts = [rows.withColumnsRenamed(common_names).withColumn("report", F.lit(name)) for name, rows in reports.items()]
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts).select(
         "report",
-        F.row_number().over(Window.partitionBy("report").orderBy("place")).alias("row_no"),
+        "row_no",
         "campaign_name",
         "channel",
         "optimal_contacts_per_30d",

@@ -72,20 +72,20 @@ def months_of(rows: DataFrame, month: Column | str = "year_month") -> list[str |
     return [row[0] for row in rows.select(month).distinct().collect()]
 
 
-def publish_view(rows: DataFrame, name: str, database: str | None = None) -> DataFrame:
-    """Create or replace a named view and return its rows.
+def publish_view(rows: DataFrame, name: str) -> DataFrame:
+    """Create or replace a named view of the session, and return its rows."""
+    rows.createOrReplaceTempView(name)
+    return rows
 
-    Without a ``database`` it is a view of the session and stores nothing. A view in a database
-    outlasts the session, so its rows are stored there as the table ``<name>_rows``.
+
+def append_load(rows: DataFrame, table: str, load: str) -> None:
+    """Append a named load to a catalog table partitioned by ``load``, which is created if it is missing.
+
+    A repeated load replaces its own first attempt.
     """
     spark = rows.sparkSession
-    if database is None:
-        rows.createOrReplaceTempView(name)
-        return spark.table(name)
-    view = f"{database}.{name}"
-    rows.write.mode("overwrite").saveAsTable(f"{view}_rows")
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {view}_rows")
-    return spark.table(view)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({rows.schema.toDDL()}) USING parquet PARTITIONED BY (load string)")
+    spark.sql(f"INSERT OVERWRITE {table} PARTITION (load = {{load}}) BY NAME TABLE {{rows}}", load=load, rows=rows)
 
 
 def append_batch(rows: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
