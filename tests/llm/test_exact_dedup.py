@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import corpus, odd_rows, prose, tuples
 from touchtally.definitions import definition
-from touchtally.llm import exact_dedup, queries
+from touchtally.llm import bloom, exact_dedup, queries
 
 
 def plain_groups(rows, choose):
@@ -49,6 +49,14 @@ def test_a_collision_of_the_whole_signature_is_caught_by_the_texts(spark, monkey
         exact_dedup.exact_duplicate_groups(corpus(spark, [(1, "a"), (2, "A")]))
 
 
+@pytest.mark.parametrize(("max_words", "most_passed"), [(1 << 21, 1100), (4, 50_000)])
+def test_the_prefilter_passes_every_member_however_full_it_is(spark, monkeypatch, max_words, most_passed):
+    monkeypatch.setattr(bloom, "MAX_WORDS", max_words)
+    members = spark.range(1000).select(F.xxhash64("id").alias("hash"))
+    passed = spark.range(50_000).filter(bloom.might_be_among(F.xxhash64("id"), members))
+    assert passed.filter("id < 1000").count() == 1000 and passed.count() <= most_passed
+
+
 def test_empty_table(spark):
     assert exact_dedup.exact_duplicate_groups(corpus(spark, [])).collect() == []
 

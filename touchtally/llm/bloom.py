@@ -1,0 +1,33 @@
+"""A Bloom filter in DataFrame functions, to keep texts that cannot matter out of a shuffle."""
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from touchtally.storage.workspace import materialize
+
+# The filter goes to every task, so it stops growing at 16 MiB. From there it only lets more rows through.
+MAX_WORDS = 1 << 21
+HASHES_PER_WORD = 2
+BITS_PER_HASH = 4
+
+
+def might_be_among(value: Column, hashes: DataFrame) -> Column:
+    """True for every 64-bit hash in the only column of a stored table, and for few others."""
+    words = min(hashes.count() // HASHES_PER_WORD + 1, MAX_WORDS)
+
+    def word(of: Column) -> Column:
+        return F.pmod(F.shiftright(of, 6 * BITS_PER_HASH), F.lit(words)).cast("int").alias("word")
+
+    def bits(of: Column) -> Column:
+        places = [F.shiftright(of, 6 * number).bitwiseAND(63).cast("int") for number in range(BITS_PER_HASH)]
+        ones = [F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places]
+        return reduce(lambda mask, one: mask.bitwiseOR(one), ones)
+
+    member = F.col(hashes.columns[0])
+    empty = hashes.sparkSession.range(words).select("id", F.lit(0))
+    filled = hashes.select(word(member), bits(member).alias("bits")).union(empty).groupBy("word")
+    in_order = F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"].alias("words")
+    table = materialize(filled.agg(F.bit_or("bits").alias("bits")).agg(in_order))
+    return F.get(table.scalar(), word(value)).bitwiseAND(bits(value)) == bits(value)

@@ -9,6 +9,7 @@ so a segment keeps its size and even the last merge is spread over all tasks. No
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchtally.llm.bloom import might_be_among
 from touchtally.llm.documents import keep_rows, row_key, text_of
 from touchtally.scale.skew import salted_join
 from touchtally.storage.workspace import materialize, temporary_copies
@@ -96,9 +97,11 @@ def _entries(texts: DataFrame) -> DataFrame:
     return texts.select(F.spark_partition_id().alias("run"), "signature", "rank")
 
 
+@temporary_copies()
 def _compare_texts(texts: DataFrame, repeated: DataFrame) -> None:
-    """Make sure that the texts merged under one signature agree byte for byte."""
-    variants = texts.join(repeated, "signature", "left_semi").select("signature", "text").distinct()
+    """Make sure that the texts merged under one signature agree byte for byte. Few other texts are shuffled."""
+    suspects = texts.filter(might_be_among(F.col("signature.check"), repeated.select("signature.check")))
+    variants = suspects.select("signature", "text").distinct()
     clash = variants.groupBy("signature").count().filter(F.col("count") > 1).first()
     if clash:
         raise ValueError(f"different texts share the SHA-256 digest {clash.signature.digest.hex()}")
