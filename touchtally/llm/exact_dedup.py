@@ -57,8 +57,8 @@ def _merge_round(runs: DataFrame, fan_in: int, range_bits: int) -> DataFrame:
         return ~F.get(segment, at)["signature"].eqNullSafe(F.get(segment, at - 1)["signature"])
 
     def retained(head: Column, number: Column) -> Column:
-        group = F.slice(segment, head + 1, F.coalesce(F.get(heads, number + 1), F.size(segment)) - head)
-        size = F.aggregate(group, F.lit(0).cast("bigint"), lambda total, entry: total + entry["size"])
+        group = F.sequence(head, F.coalesce(F.get(heads, number + 1), F.size(segment)) - 1)
+        size = F.aggregate(group, F.lit(0).cast("bigint"), lambda total, at: total + F.get(segment, at)["size"])
         return F.get(segment, head).withField("size", size)
 
     narrower = F.explode(F.sequence(F.col("range") * fan_in, F.col("range") * fan_in + (fan_in - 1)))
