@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import corpus, odd_rows, prose, tuples
-from touchtally.llm import queries
+from touchtally.llm import queries, word_cache
 from touchtally.llm.range_coder import CorruptBlock, decode_block, encode_block
 from touchtally.llm.token_files import read_tokens, write_tokens
 from touchtally.llm.word_cache import CachedTokenizer
@@ -44,6 +44,15 @@ def test_asking_word_by_word_changes_no_id(both_tokenizers, texts):
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
 
 
+def test_a_full_cache_and_malformed_bytes_change_no_id(both_tokenizers, monkeypatch):
+    monkeypatch.setattr(word_cache, "CACHE_BYTES", 5000)
+    plain, cached = both_tokenizers
+    # The second text is deliberately not UTF-8.
+    for text in [prose(0, 500).encode(), b"cut \xe2\x82 off\xff, here", prose(0, 900).encode()]:
+        expected = plain.encode(text.decode(errors="replace"), add_special_tokens=False).ids
+        assert cached.encode(pa.array([text]))[0].tolist() == expected
+
+
 @pytest.mark.parametrize("count", [1, 2, 511, 513, 200_000])
 @pytest.mark.parametrize("vocabulary", [1, 3, 250_000])
 def test_blocks_round_trip(count, vocabulary):

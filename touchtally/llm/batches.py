@@ -87,7 +87,7 @@ def as_bytes(texts: pa.Array) -> pa.LargeBinaryArray:
 
 def as_strings(texts: pa.Array) -> list[str]:
     """The texts as Python strings, with null as empty and malformed bytes as U+FFFD."""
-    return [text.decode(errors="replace") for text in as_bytes(texts).to_pylist()]
+    return [text.decode(errors="replace") for text in as_bytes(texts).to_numpy(False)]
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -1,18 +1,20 @@
 """Tokenising with the ``tokenizers`` library while passing it each distinct word only once."""
 
 import string
-from array import array
+from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from touchtally.llm.batches import flat_bytes, split_bytes
+from touchtally.llm.batches import as_strings, bounds_of, flat_bytes, split_bytes
 
 CACHE_BYTES = 128 << 20
 BYTES_PER_ENTRY = 120
-WORDS_PER_CALL = 1024
+WORDS_PER_CALL = 64
 
 
 def _byte_set(members: bytes) -> np.ndarray:
@@ -43,7 +45,8 @@ def _splits_at_words(tokenizer: Tokenizer) -> bool:
         token.lstrip or token.rstrip or token.single_word or set(token.content) & set(" \n.,")
         for token in tokenizer.get_added_tokens_decoder().values()
     ]
-    return plain and tokenizer.normalizer is None and not any(reaching)
+    spells_all = tokenizer.get_vocab().keys() >= set(ByteLevel.alphabet())
+    return plain and spells_all and tokenizer.normalizer is None and not any(reaching)
 
 
 class CachedTokenizer:
@@ -60,29 +63,46 @@ class CachedTokenizer:
         self._by_word = _splits_at_words(self._tokenizer)
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
+        # A byte-level vocabulary spells each byte as one character.
+        sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
+        sizes |= {n: len(token.content.encode()) for n, token in self._tokenizer.get_added_tokens_decoder().items()}
+        self._token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
+
+    def _ask(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        found = [encode([text])[0].ids for text in as_strings(texts)]
+        return np.fromiter(chain.from_iterable(found), np.uint32), bounds_of([len(ids) for ids in found])
+
+    def _learn(self, words: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+        """The packed ids of new words. They are run together where that is safe, and the answer is cut by size."""
+        data, bounds = flat_bytes(pa.array(as_strings(words)))
+        is_break = ~np.isin(bounds, _word_starts(data)) | (np.arange(len(bounds)) % WORDS_PER_CALL == 0)
+        ids, _ = self._ask(split_bytes(data, bounds[is_break]))
+        packed = split_bytes(ids.view(np.uint8), 4 * np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
+        self._known.update(zip(words.to_numpy(False), packed.to_numpy(False), strict=True))
+        self._known_bytes += len(data) + ids.nbytes + BYTES_PER_ENTRY * len(words)
+        return packed
 
-    def _packed_ids(self, words: list[bytes]) -> list[bytes]:
+    def _make_room(self) -> None:
+        """Forget the words learned last, which tend to be the rarest."""
         if self._known_bytes > CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        packed = list(map(self._known.get, words))
-        missing = [at for at, ids in enumerate(packed) if ids is None]
-        for first in range(0, len(missing), WORDS_PER_CALL):
-            part = missing[first : first + WORDS_PER_CALL]
-            asked = [words[at].decode(errors="replace") for at in part]
-            for at, found in zip(part, self._tokenizer.encode_batch_fast(asked, add_special_tokens=False), strict=True):
-                packed[at] = self._known[words[at]] = array("I", found.ids).tobytes()
-                self._known_bytes += len(words[at]) + len(packed[at]) + BYTES_PER_ENTRY
-        return packed
+            while self._known_bytes > CACHE_BYTES * 3 // 4:
+                word, ids = self._known.popitem()
+                self._known_bytes -= len(word) + len(ids) + BYTES_PER_ENTRY
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the bounds of each text in it. Null counts as empty."""
+        if not self._by_word:
+            return self._ask(texts)
+        self._make_room()
         data, bounds = flat_bytes(texts)
         is_edge = np.zeros(len(data) + 1, bool)
-        is_edge[bounds] = True
-        if self._by_word:
-            is_edge[_word_starts(data)] = True
+        is_edge[bounds] = is_edge[_word_starts(data)] = True
         edges = np.flatnonzero(is_edge)
         words = split_bytes(data, edges).dictionary_encode()
-        packed = pa.array(self._packed_ids(words.dictionary.to_numpy(False).tolist()), pa.large_binary())
+        packed = pa.array(list(map(self._known.get, words.dictionary.to_numpy(False))), pa.large_binary())
+        if packed.null_count:
+            is_new = packed.is_null()
+            packed = pc.replace_with_mask(packed, is_new, self._learn(words.dictionary.filter(is_new)))
         ids, word_bounds = flat_bytes(packed.take(words.indices))
         return ids.view(np.uint32), word_bounds[np.searchsorted(edges, bounds)] // 4
