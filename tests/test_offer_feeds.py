@@ -45,6 +45,13 @@ def test_root_may_be_a_single_feed_with_other_keys(spark, tmp_path):
     assert (finding.feed, finding.overlap, finding.verdict) == ("only", 1, "SNAPSHOT")
 
 
+def test_feed_names_may_need_escaping(spark, tmp_path):
+    for folder in ("feed=a%2Fb", "c +é"):
+        _write_day(tmp_path / folder, 1, ["x"])
+    findings = diagnose_feeds(spark, str(tmp_path), day(1), day(0))
+    assert rows_of(findings.select("feed", "rows_new")) == [("a/b", 1), ("c +é", 1)]
+
+
 def test_overlap_matches_its_definition(spark, messy_dir):
     two_days = Period.days_to(ANALYSIS_DATE, 1)
     rows = read_table(spark, messy_dir, "offer_partitions")

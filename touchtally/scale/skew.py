@@ -122,11 +122,17 @@ def combine_heavy(rows: DataFrame, keys: Sequence[str], measures: Collection[str
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", heavy: HeavyKeys | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    heavy: HeavyKeys | None = None,
+    spread_by: Sequence[str] = ("*",),
 ) -> DataFrame:
     """Join skewed ``rows`` to a ``lookup`` of any size that has few rows per key.
 
     ``heavy`` saves the search when the keys are already known or cheaper to find in another table.
+    ``spread_by`` names the columns from which the salt is hashed.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the unmatched lookup rows of heavy keys")
@@ -134,7 +140,7 @@ def salted_join(
         heavy = HeavyKeys.find(rows, on)
     if not heavy:
         return rows.join(lookup, list(on), how)
-    salted = rows.withColumn("_salt", heavy.salt(rows))
+    salted = rows.withColumn("_salt", heavy.salt(rows.select(*spread_by)))
     copies = lookup.withColumn("_salt", F.explode(heavy.every_salt()))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 

@@ -4,7 +4,7 @@ from collections.abc import Iterable
 from datetime import date
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchtally.scale.bounded import local_frame
@@ -22,16 +22,22 @@ def feed_folders(spark: SparkSession, root: str) -> dict[str, str]:
     return {unquote(folder.rpartition("/")[2].removeprefix("feed=")): folder for folder in folders}
 
 
+def _unescaped(name: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
+
+
 def read_days(spark: SparkSession, feeds: dict[str, str], days: Iterable[date], columns: str) -> DataFrame:
     """Read the ``columns`` (as DDL) of some days, with ``feed`` and ``effect_date``.
 
-    No other day folder is listed or opened, and a missing day has no rows.
+    One scan per day covers all feeds. No other day folder is listed or opened, and a missing day has no rows.
     """
     rows = local_frame(spark, [], f"feed string, effect_date date, {columns}")
+    # Spark escapes the path as a URL, on top of the escapes in the folder's own name.
+    folder_name = _unescaped(F.regexp_extract("_metadata.file_path", f"([^/]+)/{DAY_PREFIX}[^/]+/", 1))
+    feed = _unescaped(F.regexp_replace(folder_name, "^feed=", ""))
     for day in set(days):
-        for feed, feed_folder in feeds.items():
-            folder = f"{feed_folder}/{DAY_PREFIX}{day}"
-            if files.exists(spark, folder):
-                origin = {"feed": F.lit(feed), "effect_date": F.lit(day)}
-                rows = rows.unionByName(spark.read.schema(columns).parquet(folder).withColumns(origin))
+        folders = [f"{feed_folder}/{DAY_PREFIX}{day}" for feed_folder in feeds.values()]
+        if present := [folder for folder in folders if files.exists(spark, folder)]:
+            of_day = spark.read.schema(columns).option("recursiveFileLookup", True).parquet(*present)
+            rows = rows.unionByName(of_day.withColumns({"feed": feed, "effect_date": F.lit(day)}))
     return rows
