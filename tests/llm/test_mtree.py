@@ -8,7 +8,7 @@ import pytest
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import corpus
 from touchtally.definitions import definition
-from touchtally.llm import mtree, queries
+from touchtally.llm import mtree, queries, top_k
 
 WHOLE, REAL = "vec_id bigint, embedding array<int>", "vec_id bigint, embedding array<double>"
 
@@ -22,7 +22,7 @@ def plain_search(rows, asked, k):
 
 
 def search(spark, rows, asked, k, schema=WHOLE, **options):
-    found = mtree.top_k_inner_products(corpus(spark, rows, schema), corpus(spark, asked, schema), k, **options)
+    found = top_k.top_k_inner_products(corpus(spark, rows, schema), corpus(spark, asked, schema), k, **options)
     return sorted(map(tuple, found.collect()))
 
 
@@ -34,14 +34,31 @@ def test_deep_trees_with_ties_copies_and_unequal_lengths(spark, spread_out, widt
     assert search(spark, rows, rows[::20], 7, **options) == plain_search(rows, rows[::20], 7)
 
 
-def test_stored_bounds_save_most_products_on_clustered_data():
+def clustered_vectors():
     random = np.random.default_rng(0)
     centres = random.normal(size=(60, 16))
     points = 1000 * centres[random.integers(60, size=8000)] + random.normal(0, 40, (8000, 16))
-    vectors = (1000 * points / np.linalg.norm(points, axis=1, keepdims=True)).astype(int)
+    return (1000 * points / np.linalg.norm(points, axis=1, keepdims=True)).astype(int)
+
+
+def test_covering_radii_keep_queries_away_from_most_shards(spark, monkeypatch):
+    def counting(pages, visits, **options):
+        shares.append(visits.count() / len(asked) / pages.select("shard").distinct().count())
+        return search_shards(pages, visits, **options)
+
+    rows, shares, search_shards = list(enumerate(clustered_vectors().tolist())), [], top_k._search
+    asked = rows[::400]
+    monkeypatch.setattr(top_k, "_search", counting)
+    assert search(spark, rows, asked, 3, shard_rows=80) == plain_search(rows, asked, 3)
+    assert sum(shares) < 0.15
+
+
+def test_stored_bounds_save_most_products_on_clustered_data():
+    vectors = clustered_vectors()
     table = pa.table({"shard": np.zeros(8000, np.int32), "id": np.arange(8000), "vector": list(vectors)})
     tree = mtree.Tree(mtree.build_pages(table, 16))
-    found = tree.search(table.slice(0, 50), 3, False)["score"].to_numpy().reshape(50, 3)
+    asked = table.slice(0, 50).append_column("floor", pa.nulls(50, pa.float64()))
+    found = tree.search(asked, 3, False)["score"].to_numpy().reshape(50, 3)
     assert (found == -np.sort(-vectors[:50] @ vectors.T)[:, :3]).all()
     assert tree.computed < 0.15 * 50 * 8000
 

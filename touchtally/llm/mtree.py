@@ -1,34 +1,23 @@
-"""Exact top-k search by inner product over a forest of M-trees (Ciaccia, Patella and Zezula, 1997).
+"""The paged M-tree (Ciaccia, Patella and Zezula, 1997) of one shard of vectors, and its best-first search.
 
 An M-tree needs a metric. One more coordinate lifts every indexed vector onto the sphere of the longest, of
 radius M. A query q, lifted with 0, then lies at distance sqrt(|q|^2 + M^2 - 2 q.x) from x, so the nearest
 vectors are exactly those with the highest inner product.
-
-Vectors are dealt evenly to shards, each shard is indexed once, and its pages are stored as rows. A task
-searches one shard for one block of queries, and only each query's k best leave it.
 """
 
-from functools import partial
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
 from touchtally.llm.batches import bounds_of, group_starts, ramp
-from touchtally.scale.shipping import ship_package
-from touchtally.storage.workspace import materialize, release
-
-QUERIES_IN_STEP = 128
 
 # Bounds are loosened by this share of the vectors' length, which is far more than rounding can move them.
 SLACK = 1e-6
 
 
-def _matrix(vectors: pa.ChunkedArray, width: int | None = None) -> np.ndarray:
+def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.ndarray:
     """Lists of numbers as the rows of a matrix, filled with zeros or cut to ``width``."""
     lengths, values = pc.list_value_length(vectors).to_numpy(), pc.list_flatten(vectors).to_numpy()
     matrix = np.zeros((len(lengths), max(lengths.max(), width or 0)), values.dtype)
@@ -36,12 +25,23 @@ def _matrix(vectors: pa.ChunkedArray, width: int | None = None) -> np.ndarray:
     return matrix[:, :width]
 
 
-def _squares(vectors: np.ndarray) -> np.ndarray:
+def squared_lengths(vectors: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", vectors, vectors, dtype=np.float64)
 
 
+def lifted(vectors: np.ndarray, top_square: float) -> np.ndarray:
+    """The vectors with one more coordinate that gives them all the squared length ``top_square``."""
+    return np.column_stack([vectors, np.sqrt(np.maximum(top_square - squared_lengths(vectors), 0))])
+
+
+def reach_of(scores: np.ndarray, spread: np.ndarray) -> np.ndarray:
+    """The distance within which a vector can match a score (NaN: any), given |q|^2 + M^2 as ``spread``."""
+    reach = np.sqrt(np.maximum(spread - 2.0 * scores, 0)) + SLACK * np.sqrt(spread)
+    return np.nan_to_num(reach, nan=np.finfo(float).max)
+
+
 def _distances(points: np.ndarray, centre: np.ndarray) -> np.ndarray:
-    return np.sqrt(_squares(points - centre))
+    return np.sqrt(squared_lengths(points - centre))
 
 
 def _subtree_order(points: np.ndarray, page_size: int) -> np.ndarray:
@@ -63,9 +63,9 @@ def build_pages(shard: pa.Table, page_size: int) -> pa.Table:
     Each entry of a page holds a vector and its distance to the page's routing vector. An inner entry also
     names a child page and the radius that covers everything below it.
     """
-    vectors = _matrix(shard["vector"])
-    squares = _squares(vectors)
-    points = np.column_stack([vectors, np.sqrt(squares.max() - squares)])
+    vectors = as_matrix(shard["vector"])
+    squares = squared_lengths(vectors)
+    points = lifted(vectors, squares.max())
     order = _subtree_order(points, page_size)
     pages, below_page = [], page_size
     entries = [(member, -1, 0.0) for member in order.tolist()]
@@ -102,23 +102,26 @@ class Tree:
         self.sizes = pc.list_value_length(pages["ids"]).to_numpy()
         self.starts = bounds_of(self.sizes)
         self.top_square = pages["top_square"][0].as_py()
-        self.vectors = _matrix(pc.list_flatten(pages["vectors"]))
+        self.vectors = as_matrix(pc.list_flatten(pages["vectors"]))
         self.ids, self.children, self.radii, self.parent_distances = (
             pc.list_flatten(pages[name]).to_numpy() for name in ("ids", "children", "radii", "parent_distances")
         )
         self.computed = 0
 
     def search(self, queries: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
-        """Best-first search. Each query has a queue of its own, and all open their nearest page in the same step."""
-        query_ids, vectors = queries["id"].to_numpy(), _matrix(queries["vector"], self.vectors.shape[1])
-        squares = _squares(vectors)
+        """Each query's best vectors that can match its ``floor``, a score that it has already found elsewhere.
+
+        Every query has a priority queue of its own, and all open their nearest page in the same step.
+        """
+        query_ids, vectors = queries["id"].to_numpy(), as_matrix(queries["vector"], self.vectors.shape[1])
+        squares = squared_lengths(vectors)
         if vectors.dtype.kind == "i" and squares.max() * self.top_square >= 2.0**126:
             raise OverflowError("these inner products may exceed 64 bits; pass the vectors as doubles")
         spread = squares + self.top_square
         queue = np.full((len(vectors), len(self.sizes)), np.inf)
         to_router = np.full(queue.shape, np.nan)
         queue[:, -1] = 0
-        reach, live = np.full(len(vectors), np.finfo(float).max), np.arange(len(vectors))
+        reach, live = reach_of(queries["floor"].to_numpy(), spread), np.arange(len(vectors))
         best = [live[:0], live[:0], np.zeros(0, vectors.dtype)]
         while True:
             page = queue[live].argmin(axis=1)
@@ -144,7 +147,7 @@ class Tree:
             if found.any():
                 best, places = _highest(best, [query[found], self.ids[entry[found]], scores[found]], k)
                 full, _, lowest = (column[places == k - 1] for column in best)
-                reach[full] = np.sqrt(np.maximum(spread[full] - 2.0 * lowest, 0)) + SLACK * np.sqrt(spread[full])
+                reach[full] = reach_of(lowest, spread[full])
 
 
 def _highest(held: list[np.ndarray], found: list[np.ndarray], k: int) -> tuple[list[np.ndarray], np.ndarray]:
@@ -154,83 +157,3 @@ def _highest(held: list[np.ndarray], found: list[np.ndarray], k: int) -> tuple[l
     places = ramp(np.diff(group_starts(query[order]), append=len(order)))
     order = order[places < k]
     return [query[order], ids[order], scores[order]], places[places < k]
-
-
-def _search_block(pages: pa.Table, queries: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
-    if not (pages.num_rows and queries.num_rows):
-        return pa.table({})
-    tree, starts = Tree(pages), range(0, queries.num_rows, QUERIES_IN_STEP)
-    return pa.concat_tables(tree.search(queries.slice(start, QUERIES_IN_STEP), k, skip_own_id) for start in starts)
-
-
-def _usable(rows: DataFrame, id_column: str, vector_column: str, number_type: str) -> DataFrame:
-    typed = rows.select(
-        F.col(id_column).cast("bigint").alias("id"), F.col(vector_column).cast(f"array<{number_type}>").alias("vector")
-    )
-    finite = F.forall("vector", lambda x: F.abs(x.cast("double")) < float("inf"))
-    return typed.filter(F.col("id").isNotNull() & finite)
-
-
-def _every(number: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(number - 1)))
-
-
-def top_k_inner_products(
-    vectors: DataFrame,
-    queries: DataFrame,
-    k: int,
-    id_column: str = "vec_id",
-    vector_column: str = "embedding",
-    skip_own_id: bool = True,
-    page_size: int = 64,
-    shard_rows: int = 65_536,
-    block_rows: int = 8_192,
-) -> DataFrame:
-    """Each query's ``k`` highest inner products (all, if fewer): ``query_id``, ``rank``, the id and ``score``.
-
-    Ties go to the smaller id. ``skip_own_id`` leaves out the rows that have the query's id. Scores are exact
-    bigints if both sides hold whole numbers, and doubles otherwise. The three sizes bound a task's memory and
-    never change the result.
-
-    Rows with a null id, a null vector, or a null or non-finite component take no part. Shorter vectors count as
-    filled with zeros. A repeated candidate can take several ranks; of queries that share an id, the one with the
-    greatest vector is asked. Other columns are ignored, and an empty side gives an empty result.
-    """
-    if k < 1 or page_size < 2:
-        raise ValueError("k must be at least 1 and page_size at least 2")
-    spark = vectors.sparkSession
-    ship_package(spark)
-    kinds = [side.schema[vector_column].dataType.elementType for side in (vectors, queries)]
-    number_type = "bigint" if all(isinstance(kind, IntegralType) for kind in kinds) else "double"
-    candidates = materialize(_usable(vectors, id_column, vector_column, number_type))
-    asked = materialize(
-        _usable(queries, id_column, vector_column, number_type).groupBy("id").agg(F.max("vector").alias("vector"))
-    )
-    blocks = max(1, ceil(asked.count() / block_rows))
-    shards = max(ceil(candidates.count() / shard_rows), ceil(2 * spark.sparkContext.defaultParallelism / blocks))
-    pages = materialize(
-        candidates.withColumn("shard", F.pmod(F.hash("id", F.spark_partition_id()), F.lit(shards)))
-        .groupBy("shard")
-        .applyInArrow(
-            lambda shard: build_pages(shard, page_size),
-            f"""shard int, page bigint, top_square double, ids array<bigint>, vectors array<array<{number_type}>>,
-            children array<bigint>, radii array<double>, parent_distances array<double>""",
-        )
-    )
-    release(candidates)
-
-    def by_task(rows: DataFrame):
-        # A search is long for its few bytes, so adaptive execution must not merge these tasks.
-        tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
-        return rows.repartition(tasks, "shard", "block").groupBy("shard", "block")
-
-    search = partial(_search_block, k=k, skip_own_id=skip_own_id)
-    asked = asked.withColumn("block", F.pmod(F.hash("id"), F.lit(blocks))).withColumn("shard", _every(shards))
-    found = (
-        by_task(pages.withColumn("block", _every(blocks)))
-        .cogroup(by_task(asked))
-        .applyInArrow(lambda tree, block: search(tree, block), f"query_id bigint, id bigint, score {number_type}")
-    )
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    ranked = found.withColumn("rank", F.row_number().over(best_first))
-    return ranked.filter(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_column), "score")

@@ -9,18 +9,19 @@ from touchtally.llm import (
     exact_dedup,
     language_id,
     mixing,
-    mtree,
     pii,
     sentence_pieces,
     simhash,
     suffix_dedup,
     token_files,
+    top_k,
     url_filter,
 )
 from touchtally.llm.documents import word_count
 from touchtally.llm.pii_spans import KINDS
 from touchtally.llm.url_filter import ALLOW, BLOCK, ListedRule
 from touchtally.scale.ordering import with_global_position
+from touchtally.scale.skew import salted_join
 from touchtally.storage.workspace import materialize, output_path
 
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 4, 4
@@ -103,7 +104,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages, url = read_corpus_table(spark, data_dir, "pages"), F.col("url")
     labels = read_corpus_table(spark, data_dir, "labels").select("doc_id", "quality", "toxic")
     document = F.regexp_extract(url_filter.path_of(url), r"/([0-9]+)(?:/|\.html)?$", 1).try_cast("bigint")
-    linked = pages.select("url", document.alias("doc_id")).join(labels, "doc_id", "left")
+    linked = salted_join(pages.select("url", document.alias("doc_id")), labels, ["doc_id"])
     unwanted = F.arrays_overlap(url_filter.url_tokens(url), F.lit([f"host:{word}" for word in UNWANTED_HOST_WORDS]))
     labelled = linked.select("url", (unwanted | (F.col("toxic") == 1) | (F.col("quality") == 0)).alias("blocked"))
     return url_filter.judge_urls(pages, url_filter.mine_rules(labelled), LISTED_RULES)
@@ -133,18 +134,17 @@ def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
     vectors = read_corpus_table(spark, data_dir, "embeddings")
     vectors = vectors.select("vec_id", F.transform("embedding", quantised).alias("embedding"))
-    return mtree.top_k_inner_products(vectors, vectors.filter(F.col("vec_id") % 50 == 0), k=5)
+    return top_k.top_k_inner_products(vectors, vectors.filter(F.col("vec_id") % 50 == 0), k=5)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes of each document, beside the size and target of its source."""
     sized = materialize(read_corpus_table(spark, data_dir).select("doc_id", "source", word_count("text").alias("size")))
     mix = plan_source_mix(sized, F.col("size"))
-    targets = mix.targets.withColumnRenamed("source", "planned_source")
-    return (
-        mix.with_copies(sized)
-        .join(targets, F.col("source").eqNullSafe(F.col("planned_source")))
-        .select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
+    # Inside an array, the null source joins like any other.
+    counted, targets = (rows.withColumn("source", F.array("source")) for rows in (mix.with_copies(sized), mix.targets))
+    return salted_join(counted, targets, ["source"]).select(
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies"
     )
 
 
