@@ -5,6 +5,8 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchtally.llm.bloom import might_be_among
+
 ROW_KEY_TYPE = "struct<no_id: boolean, id: bigint, text_hash: bigint>"
 
 # A word is a run of anything but ASCII white space.
@@ -38,9 +40,14 @@ def private_name(label: str) -> str:
     return f"{label}_{uuid.uuid4().hex[:12]}"
 
 
-def keep_rows(docs: DataFrame, keys: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each ``row_key`` in the only column of ``keys``."""
+def keep_rows(docs: DataFrame, keys: DataFrame, contested: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """One row of ``docs``, with all its columns, for each ``row_key`` in the only column of ``keys``.
+
+    ``contested`` lists the text hashes of all rows that have to go. Rows with other texts pass without a shuffle.
+    """
     key = private_name("row")
     keyed = docs.withColumn(key, row_key_of(id_column, text_column))
+    is_suspect = might_be_among(F.col(key)["text_hash"], contested)
     # Repeated rows collapse before the shuffle, which the join then reuses.
-    return keyed.dropDuplicates([key]).join(keys.toDF(key), key, "left_semi").drop(key)
+    winners = keyed.filter(is_suspect).dropDuplicates([key]).join(keys.toDF(key), key, "left_semi")
+    return keyed.filter(~is_suspect).drop(key).union(winners.drop(key))

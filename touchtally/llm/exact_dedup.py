@@ -150,8 +150,9 @@ def drop_exact_duplicates(
     """Exactly one row, with all its columns, of each of the ``exact_duplicate_groups``."""
     texts = _signed_texts(docs, keep, id_column, text_column)
     with temporary_copies() as lasting:
-        groups = materialize(merge_runs(materialize(_entries(texts)), fan_in))
-        if compare_texts:
-            _compare_texts(texts, materialize(groups.filter(F.col("size") > 1).select("signature")))
-        keys = lasting(groups.select(row_key(_ranking(F.col("rank"), keep), F.col("signature.check")).alias("row")))
-    return keep_rows(docs, keys, id_column, text_column)
+        groups = lasting(merge_runs(materialize(_entries(texts)), fan_in))
+    repeated = groups.filter(F.col("size") > 1)
+    if compare_texts:
+        _compare_texts(texts, repeated)
+    keys = groups.select(row_key(_ranking(F.col("rank"), keep), F.col("signature.check")))
+    return keep_rows(docs, keys, repeated.select("signature.check"), id_column, text_column)

@@ -175,6 +175,14 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row, with all its columns, of each of the ``near_duplicate_groups``: that of the smallest id."""
     with temporary_copies() as keep:
-        classes = _classes(_fingerprinted(docs, id_column, text_column, shingle_words), max_distance)
-        first_rows = keep(classes.groupBy("component").agg(F.min("row").alias("row")).select("row"))
-    return keep_rows(docs, first_rows, id_column, text_column)
+        rows = materialize(_fingerprinted(docs, id_column, text_column, shingle_words))
+        firsts = keep(_classes(rows, max_distance).groupBy("component").agg(F.min("row").alias("row")).select("row"))
+        contested = keep(
+            rows.select("row.text_hash", F.lit(1).alias("spare"))
+            .union(firsts.select("row.text_hash", F.lit(-1)))
+            .groupBy("text_hash")
+            .agg(F.sum("spare").alias("spare"))
+            .filter(F.col("spare") > 0)
+            .select("text_hash")
+        )
+    return keep_rows(docs, firsts, contested, id_column, text_column)
