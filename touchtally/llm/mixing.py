@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from touchtally.llm.components import connected_components
 from touchtally.llm.documents import private_name
 from touchtally.scale.shipping import ship_package
+from touchtally.scale.skew import HeavyKeys, salted_join
 from touchtally.storage.workspace import materialize, temporary_copies
 
 # The convex cost is piecewise linear, with this many arcs per pass over a pattern.
@@ -116,8 +117,9 @@ def _routes(patterns: DataFrame, targets: DataFrame, max_repeats: int) -> DataFr
     )
 
 
-def _bin(draw: Column, bins: Column) -> Column:
-    return F.floor(draw / float(1 << DRAW_BITS) * bins)
+def _bin() -> Column:
+    """Which of its pattern's ``bins`` a document's ``draw`` falls into."""
+    return F.floor(F.col("draw") / float(1 << DRAW_BITS) * F.col("bins"))
 
 
 def _decide(units: pa.Table, wanted: int, available: int) -> tuple[list[dict], int]:
@@ -154,7 +156,7 @@ def _fill_bin(units: pa.Table) -> pa.Table:
     return pa.table({"pattern": units["pattern"][:1], "decisions": pa.array([decisions], _DECISIONS)})
 
 
-def _cuts(entries: DataFrame, patterns: DataFrame, routes: DataFrame) -> DataFrame:
+def _cuts(entries: DataFrame, patterns: DataFrame, routes: DataFrame, heavy: HeavyKeys) -> DataFrame:
     """Per pattern: its whole ``passes``, and the ``last_bin`` of the seeded order with the words ``left`` for it.
 
     With about the root of its documents as bins, neither the bins nor one bin's documents crowd a task.
@@ -172,19 +174,19 @@ def _cuts(entries: DataFrame, patterns: DataFrame, routes: DataFrame) -> DataFra
     )
     long_draw = F.when(F.col("size") > F.col("long_size"), F.col("draw"))
     return (
-        entries.join(shares, "pattern")
-        .groupBy(*shares.columns, _bin(F.col("draw"), F.col("bins")).alias("bin"), long_draw.alias("draw"))
+        salted_join(entries, shares, ["pattern"], "inner", heavy)
+        .groupBy(*shares.columns, _bin().alias("bin"), long_draw.alias("draw"))
         .agg(F.sum("size").alias("size"))
         .groupBy("pattern")
         .applyInArrow(_cut_pattern, f"{_CUT}, {_DECIDED}")
     )
 
 
-def _single_decisions(entries: DataFrame, cuts: DataFrame) -> DataFrame:
+def _single_decisions(entries: DataFrame, cuts: DataFrame, heavy: HeavyKeys) -> DataFrame:
     """Whether each long document, and each document of a last bin, is ``taken`` once more."""
-    in_last_bin = (_bin(F.col("draw"), F.col("bins")) == F.col("last_bin")) & (F.col("size") <= F.col("long_size"))
-    last_bins = entries.join(cuts.drop("decisions"), "pattern").filter(in_last_bin).groupBy("pattern")
-    decided = last_bins.applyInArrow(_fill_bin, f"pattern array<string>, {_DECIDED}")
+    in_last_bin = (_bin() == F.col("last_bin")) & (F.col("size") <= F.col("long_size"))
+    last_bins = salted_join(entries, cuts.drop("decisions"), ["pattern"], "inner", heavy).filter(in_last_bin)
+    decided = last_bins.groupBy("pattern").applyInArrow(_fill_bin, f"pattern array<string>, {_DECIDED}")
     return decided.union(cuts.select("pattern", "decisions")).select("pattern", F.inline("decisions"))
 
 
@@ -199,29 +201,26 @@ class Mix:
     targets: DataFrame
     routes: DataFrame
     _entry: Column
+    _heavy: HeavyKeys
     _cuts: DataFrame
     _decisions: DataFrame
 
+    def _counted(self, docs: DataFrame) -> DataFrame:
+        """Each document as a struct, beside the number of its ``copies``."""
+        rows = docs.select(F.struct("*").alias("document"), F.inline(F.array(self._entry)))
+        ruled = salted_join(rows, self._cuts, ["pattern"], heavy=self._heavy, spread_by=["draw"])
+        once_more = F.coalesce("taken", _bin() < F.col("last_bin")).cast("int")
+        decided = ruled.join(self._decisions, ["pattern", "draw"], "left")
+        return decided.select("document", F.zeroifnull(F.col("passes") + once_more).alias("copies"))
+
     def with_copies(self, docs: DataFrame, name: str = "copies") -> DataFrame:
         """Set a column to how often the mix takes each of the documents that it was planned for."""
-        entry, cut, pick = map(private_name, ("entry", "cut", "pick"))
-        own, rule = F.col(entry), F.col(cut)
-        own_bin = _bin(own["draw"], rule["bins"])
-        copies = rule["passes"] + F.coalesce(F.col(pick)["taken"], own_bin < rule["last_bin"]).cast("int")
-        is_picked = (own["pattern"] == F.col(pick)["pattern"]) & (own["draw"] == F.col(pick)["draw"])
-        return (
-            docs.withColumn(entry, self._entry)
-            .join(self._cuts.select(F.struct("*").alias(cut)), own["pattern"] == rule["pattern"], "left")
-            .join(self._decisions.select(F.struct("*").alias(pick)), is_picked, "left")
-            .withColumn(name, F.coalesce(copies, F.lit(0)))
-            .drop(entry, cut, pick)
-        )
+        return self._counted(docs).select(F.inline(F.array(F.col("document").withField(name, F.col("copies")))))
 
     def draw(self, docs: DataFrame) -> DataFrame:
         """The mixed corpus: each row, with all its columns, as often as the mix takes it."""
-        copies = private_name("copies")
-        counted = self.with_copies(docs, copies)
-        return counted.withColumn(copies, F.explode(F.array_repeat(F.lit(True), F.col(copies)))).drop(copies)
+        copy = F.explode(F.array_repeat(F.lit(True), F.col("copies")))
+        return self._counted(docs).select("document", copy).select("document.*")
 
 
 def plan_mix(
@@ -264,5 +263,6 @@ def plan_mix(
         )
         targets = keep(_targets(weighted, share * (patterns.agg(F.sum("size")).first()[0] or 0), max_repeats))
         routes = keep(_routes(patterns, targets, max_repeats))
-        cuts = keep(_cuts(entries, patterns, routes))
-        return Mix(targets, routes, entry, cuts.drop("decisions"), keep(_single_decisions(entries, cuts)))
+        heavy = HeavyKeys.among(patterns.withColumnRenamed("documents", "count"), ["pattern"])
+        cuts = keep(_cuts(entries, patterns, routes, heavy))
+        return Mix(targets, routes, entry, heavy, cuts.drop("decisions"), keep(_single_decisions(entries, cuts, heavy)))
