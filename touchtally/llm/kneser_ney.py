@@ -5,6 +5,7 @@ The longest n-grams use their counts, shorter ones the number of characters seen
 Goodman, 1998). Texts are read as lower-case letters and marks, with one space for whatever lies between.
 """
 
+import logging
 import unicodedata
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 from touchtally.llm.batches import GOLDEN, Batches, as_strings, bounds_of, byte_lengths, code_points, map_batches, steps
 from touchtally.storage.workspace import materialize, temporary_copies
 
+log = logging.getLogger(__name__)
+
 # About the number of letters in Unicode; every model starts from the uniform distribution over them.
 ALPHABET_SIZE = 1 << 17
 TEXT_BYTES_PER_STEP = 1 << 21
@@ -142,16 +145,18 @@ def _all_orders(counts: DataFrame, order: int) -> DataFrame:
 def estimate(counts: DataFrame, order: int, capacity: int) -> dict[str, CharModel]:
     """One model per group of ``count_ngrams``; rows that repeat a gram add up.
 
-    Discounts and totals come from all n-grams. Models go to every executor, so each stores at most ``capacity``
-    n-grams: beyond that, the rarest hand their probability to the next shorter context, and it still sums to 1.
+    Discounts and totals come from all n-grams. The models go to every executor, so together they store at
+    most ``capacity`` n-grams. In a model beyond its equal share of that, the rarest hand their probability to
+    the next shorter context, so that it still sums to 1; this is logged.
     """
     grams = materialize(
         _all_orders(counts, order).withColumns({"length": F.length("gram"), "octave": F.floor(F.log2("seen"))})
     )
+    groups, counted = grams.agg(F.count_distinct("group"), F.count("*")).first()
     once, twice = F.count_if(F.col("count") == 1), F.count_if(F.col("count") == 2)
     discounts = grams.groupBy("group", "length").agg(((once + 1) / (once + 2 * twice + 2)).alias("discount"))
     commoner = F.sum("count").over(Window.partitionBy("group").orderBy(F.desc("octave")))
-    octaves = grams.groupBy("group", "octave").count().withColumn("fits", commoner <= capacity)
+    octaves = grams.groupBy("group", "octave").count().withColumn("fits", commoner * groups <= capacity)
     floors = octaves.filter("fits").groupBy("group").agg(F.min("octave").alias("floor"))
 
     context = Window.partitionBy("group", "context")
@@ -169,6 +174,8 @@ def estimate(counts: DataFrame, order: int, capacity: int) -> dict[str, CharMode
         .filter(F.col("share").isNotNull())
         .toArrow()
     )
+    if len(table) < counted:
+        log.warning("The character models store the commonest %d of %d n-grams", len(table), counted)
 
     def model(rows: pa.Table) -> CharModel:
         shares = SortedTable.of(rows["gram"].to_pylist(), rows["share"].to_numpy())

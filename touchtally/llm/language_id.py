@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from touchtally.llm.batches import as_strings, text_function
 from touchtally.llm.documents import private_name
 from touchtally.llm.kneser_ney import TEXT_BYTES_PER_STEP, CharModel, count_ngrams, cross_entropies, estimate
+from touchtally.scale.skew import salted_join
 from touchtally.storage.workspace import materialize, temporary_copies
 
 UNDETERMINED = "und"
@@ -19,20 +20,26 @@ UNDETERMINED = "und"
 # One labelled text in this many is set aside to calibrate the rejection.
 CALIBRATION_FOLDS = 8
 MIN_CALIBRATION_TEXTS = 5
-# Bits per symbol assumed of a language's own and of foreign text where there is too little to measure them.
-DEFAULT_OWN_BITS, DEFAULT_FOREIGN_BITS = 4.0, 10.0
+# The typical bits per symbol, margin and scatter of a language with fewer texts than that.
+UNCALIBRATED = 4.0, 4.0, 1.0
+# However remote the known languages are, an unknown one is expected within this many bits per symbol.
+FURTHEST_NEIGHBOUR = 6.0
 # The length in symbols at which chance varies a text's cross-entropy as much as its style does.
 SHORT_TEXT = 200
 
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """Per language: its model, the ``typical`` bits per symbol of its texts, and the ``tolerance`` above that."""
+    """Per language: its model, the ``typical`` bits per symbol of its texts, and how far a text may exceed that.
+
+    The tolerance combines a fixed ``margin`` with a ``scatter`` that widens for short texts.
+    """
 
     languages: list[str]
     models: list[CharModel]
     typical: np.ndarray
-    tolerance: np.ndarray
+    margin: np.ndarray
+    scatter: np.ndarray
 
     def judge(self, texts: pa.Array) -> pa.StructArray:
         """The fields of ``identify`` for a batch of texts."""
@@ -41,7 +48,8 @@ class LanguageIdentifier:
         if self.models and lettered.any():
             bits, lengths = cross_entropies(texts.filter(lettered), self.models)
             best, lowest = bits.argmin(axis=1), bits.min(axis=1)
-            strain = (lowest - self.typical[best]) / np.sqrt(1 + SHORT_TEXT / lengths) / self.tolerance[best]
+            tolerance = np.hypot(self.margin[best], self.scatter[best] * np.sqrt(1 + SHORT_TEXT / lengths))
+            strain = (lowest - self.typical[best]) / tolerance
             # Neighbouring symbols are far from independent, so evidence grows only with the root of the length.
             lead = 1 / np.exp2((lowest[:, None] - bits) * np.sqrt(lengths)[:, None]).sum(axis=1)
             names[lettered] = np.array(self.languages, object)[best]
@@ -68,12 +76,10 @@ def _measure(texts: pa.Array, models: Broadcast) -> pa.StructArray:
     return pa.StructArray.from_arrays([pa.array(list(bits)), pa.array(lengths)], ["bits", "symbols"])
 
 
-def _calibrate(
-    held_out: DataFrame, models: dict[str, CharModel], false_rejections: float
-) -> dict[str, tuple[float, float]]:
-    """The typical cross-entropy and the tolerance of each language that has enough held-out texts.
+def _calibrate(held_out: DataFrame, models: dict[str, CharModel], false_rejections: float) -> dict[str, tuple]:
+    """The typical cross-entropy, margin and scatter of each language that has enough held-out texts.
 
-    The tolerance admits all but ``false_rejections`` of them, and reaches at least two thirds of the way to
+    The scatter alone admits all but ``false_rejections`` of them. The margin reaches two thirds of the way to
     the nearest other language, since an even mix of the two lies halfway. Quantiles are exact to 1/100 bit.
     """
     if not models:
@@ -89,13 +95,13 @@ def _calibrate(
     pairs = scored.groupBy("model", "lang").agg(F.median(F.round("bits", 2)).alias("bits"), F.count("*").alias("texts"))
     is_own = F.col("lang") == F.get(F.lit(names), "model")
     own_bits = F.max(F.when(is_own & (F.col("texts") >= MIN_CALIBRATION_TEXTS), F.col("bits")))
-    foreign_bits = F.least(F.min(F.when(~is_own, F.col("bits"))), own_bits + DEFAULT_FOREIGN_BITS - DEFAULT_OWN_BITS)
+    foreign_bits = F.least(F.min(F.when(~is_own, F.col("bits"))), own_bits + FURTHEST_NEIGHBOUR)
     levels = materialize(pairs.groupBy("model").agg(own_bits.alias("own"), foreign_bits.alias("foreign")).dropna())
     excess = F.round((F.col("bits") - F.col("own")) / F.sqrt(1 + SHORT_TEXT / F.col("symbols")), 2)
-    margin = (F.col("foreign") - F.col("own")) * 2 / 3
-    tolerance = F.greatest(F.percentile(excess, 1 - false_rejections), margin, F.lit(0.1))
-    limits = scored.filter(is_own).join(levels, "model").groupBy("lang", "own", "foreign").agg(tolerance.alias("limit"))
-    return {row.lang: (row.own, row.limit) for row in limits.collect()}
+    margin = F.greatest((F.col("foreign") - F.col("own")) * 2 / 3, F.lit(0.1))
+    own_texts = salted_join(scored.filter(is_own), levels, ["model"], "inner")
+    limits = own_texts.groupBy("lang", "own", margin).agg(F.percentile(excess, 1 - false_rejections))
+    return {row.lang: row[1:] for row in limits.collect()}
 
 
 @temporary_copies()
@@ -105,13 +111,13 @@ def fit_language_identifier(
     lang_column: str = "lang",
     order: int = 4,
     false_rejections: float = 0.0005,
-    capacity: int = 1_000_000,
+    capacity: int = 8_000_000,
 ) -> LanguageIdentifier:
     """Learn from all rows that have a text and a language; repeated rows count each time.
 
     The rejection is calibrated on a part of the texts under trial models of the other parts, and the final
     models then use all of them. Copies of a text are always in the same part. ``capacity`` bounds the n-grams
-    stored per language (see ``kneser_ney.estimate``). An empty table gives an identifier without languages.
+    stored in all (see ``kneser_ney.estimate``). An empty table gives an identifier without languages.
     """
     labelled = docs.select(F.col(lang_column).alias("lang"), F.col(text_column).alias("text")).dropna()
     is_held_out = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS)) == 0
@@ -122,9 +128,8 @@ def fit_language_identifier(
     trial, final = ({name[1:]: models[name] for name in sorted(models) if name[0] == tag} for tag in "TF")
 
     limits = _calibrate(labelled.filter(is_held_out), trial, false_rejections)
-    default = DEFAULT_OWN_BITS, (DEFAULT_FOREIGN_BITS - DEFAULT_OWN_BITS) * 2 / 3
-    typical, tolerance = np.array([limits.get(language, default) for language in final]).reshape(-1, 2).T
-    return LanguageIdentifier(list(final), list(final.values()), typical, tolerance)
+    table = np.array([limits.get(language, UNCALIBRATED) for language in final]).reshape(-1, 3)
+    return LanguageIdentifier(list(final), list(final.values()), *table.T)
 
 
 def drop_rejected(docs: DataFrame, identifier: LanguageIdentifier, text_column: str = "text") -> DataFrame:
