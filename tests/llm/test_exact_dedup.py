@@ -10,6 +10,7 @@ from tests.comparison import assert_same_rows
 from tests.llm.corpora import corpus, odd_rows, prose, tuples
 from touchtally.definitions import definition
 from touchtally.llm import bloom, exact_dedup, queries
+from touchtally.llm.__main__ import main
 
 
 def plain_groups(rows, choose):
@@ -66,3 +67,9 @@ def test_sample_corpus(spark, sample_dir):
         connection.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
         expected = connection.sql(definition("exact_duplicate_groups")).to_arrow_table()
     assert_same_rows(queries.exact_duplicate_groups(spark, sample_dir), expected)
+
+
+def test_from_the_command_line(spark, tmp_path):
+    corpus(spark, [(1, "a"), (2, "a")]).write.parquet(f"{tmp_path}/documents.parquet")
+    main(["exact_duplicate_groups", str(tmp_path), f"{tmp_path}/groups"])
+    assert tuples(spark.read.parquet(f"{tmp_path}/groups").select("doc_id", "kept")) == [(1, False), (2, True)]

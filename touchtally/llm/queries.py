@@ -161,3 +161,17 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     identifier = language_id.fit_language_identifier(docs.filter(~held_out))
     judged = docs.select("doc_id", held_out.alias("held_out"), identifier.identify("text").alias("found"))
     return judged.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.rejected")
+
+
+NAMED_QUERIES = (
+    exact_duplicate_groups,
+    near_duplicate_groups,
+    repeated_passages,
+    predicted_languages,
+    personal_data,
+    url_verdicts,
+    source_mix,
+    top_inner_products,
+    sampled_pieces,
+    stored_token_ids,
+)
