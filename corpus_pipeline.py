@@ -4,10 +4,13 @@ A stage takes a session, the documents that the stage before it kept, and the da
 return the columns that they were given, whatever their names. An empty table stays empty.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from touchtally.llm import exact_dedup, language_id, queries, sentence_pieces, simhash
 from touchtally.llm.documents import word_count
+from touchtally.session import start_session
 from touchtally.storage.workspace import release, temporary_copies
 
 
@@ -54,3 +57,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(*stored)
         stored = [docs]
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output_dir", help="new folder for the encoded documents")
+    args = parser.parse_args()
+    run(start_session("touchtally corpus pipeline"), args.data_dir).write.parquet(args.output_dir)
