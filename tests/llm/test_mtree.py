@@ -26,7 +26,7 @@ def search(spark, rows, asked, k, schema=WHOLE, **options):
     return sorted(map(tuple, found.collect()))
 
 
-@pytest.mark.parametrize(("width", "spread"), [(2, 3), (3, 1000), (24, 10**8)])
+@pytest.mark.parametrize(("width", "spread"), [(2, 3), (3, 1000), (5, 10**5), (24, 10**8)])
 def test_deep_trees_with_ties_copies_and_unequal_lengths(spark, spread_out, width, spread):
     vectors = np.random.default_rng(width).integers(-spread, spread, (700, width)).tolist()
     rows = list(enumerate(vectors + vectors[:1] * 300 + [[0] * width]))

@@ -5,6 +5,7 @@ radius M. A query q, lifted with 0, then lies at distance sqrt(|q|^2 + M^2 - 2 q
 vectors are exactly those with the highest inner product.
 """
 
+from functools import cache
 from math import ceil
 
 import numpy as np
@@ -107,6 +108,16 @@ class Tree:
             pc.list_flatten(pages[name]).to_numpy() for name in ("ids", "children", "radii", "parent_distances")
         )
         self.computed = 0
+        self._converted = cache(self.vectors.astype)
+
+    def _in_fastest_exact_type(self, queries: np.ndarray, largest_sum: float) -> tuple[np.ndarray, np.ndarray]:
+        """Floats multiply faster than integers, and just as exactly while every sum fits into their digits."""
+        if queries.dtype.kind == "f":
+            return queries, self.vectors
+        for kind, bits in ((np.float32, 24), (np.float64, 53), (np.int64, 63)):
+            if largest_sum < 2**bits:
+                return queries.astype(kind), self._converted(kind)
+        raise OverflowError("these inner products may exceed 64 bits; pass the vectors as doubles")
 
     def search(self, queries: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
         """Each query's best vectors that can match its ``floor``, a score that it has already found elsewhere.
@@ -115,8 +126,7 @@ class Tree:
         """
         query_ids, vectors = queries["id"].to_numpy(), as_matrix(queries["vector"], self.vectors.shape[1])
         squares = squared_lengths(vectors)
-        if vectors.dtype.kind == "i" and squares.max() * self.top_square >= 2.0**126:
-            raise OverflowError("these inner products may exceed 64 bits; pass the vectors as doubles")
+        asked, stored = self._in_fastest_exact_type(vectors, np.sqrt(squares.max() * self.top_square))
         spread = squares + self.top_square
         queue = np.full((len(vectors), len(self.sizes)), np.inf)
         to_router = np.full(queue.shape, np.nan)
@@ -137,7 +147,7 @@ class Tree:
             possible = ~(at_least - self.radii[entry] > reach[query])
             query, entry = query[possible], entry[possible]
             self.computed += len(entry)
-            scores = np.einsum("ij,ij->i", vectors.take(query, axis=0), self.vectors.take(entry, axis=0))
+            scores = np.einsum("ij,ij->i", asked.take(query, axis=0), stored.take(entry, axis=0)).astype(vectors.dtype)
             distances = np.sqrt(np.maximum(spread[query] - 2.0 * scores, 0))
             child = self.children[entry]
             inner = child >= 0
