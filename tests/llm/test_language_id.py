@@ -51,7 +51,8 @@ def identifier(spark):
 
 
 @pytest.mark.parametrize("order", [2, 4])
-def test_cross_entropy_follows_the_formula(spark, spread_out, order):
+def test_cross_entropy_follows_the_formula(spark, spread_out, monkeypatch, order):
+    monkeypatch.setattr(kneser_ney, "SYMBOLS_PER_STEP", 17)
     training = [prose(seed, 12) for seed in range(40)] + ["", "12, 13!"]
     texts = [prose(99, 20), "The 2 OTHERS... über", prose(1, 5, "el")]
     bits, _ = kneser_ney.cross_entropies(pa.array(texts), [char_model(spark, training, order, 10**6)])

@@ -43,6 +43,7 @@ def test_working_side_by_side_equals_one_agenda_per_word(model, monkeypatch):
     texts = [prose(seed, 300, language) for seed, language in enumerate(["en", "de", "el"])] + ["a" * 60 + " " * 50]
     side_by_side = encode(model, texts, 0.3)
     monkeypatch.setattr(merge_dropout, "WORD_LENGTHS", (1,))
+    monkeypatch.setattr(merge_dropout, "SYMBOLS_IN_STEP", 333)
     assert encode(model, texts, 0.3) == side_by_side
 
 

@@ -7,13 +7,15 @@ Goodman, 1998). Texts are read as lower-case letters and marks, with one space f
 
 import logging
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache, partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ log = logging.getLogger(__name__)
 # About the number of letters in Unicode; every model starts from the uniform distribution over them.
 ALPHABET_SIZE = 1 << 17
 TEXT_BYTES_PER_STEP = 1 << 21
+SYMBOLS_PER_STEP = 3 << 20
 
 _SPACE = ord(" ")
 _COUNTS = ["group", "gram", "count"]
@@ -48,21 +51,25 @@ def _hash(columns: Sequence[np.ndarray], rows: int) -> np.ndarray:
     return hashes
 
 
-def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct n-grams as rows of symbols, the row of each occurrence, and each text's number of occurrences."""
+def _ngrams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Per stretch of the texts: its distinct n-grams, which one each occurrence is, and how many each text has."""
     padded = [f"{' ' * (order - 1)}{text} " for text in as_strings(texts)]
     starts = bounds_of([len(text) for text in padded])[:-1]
-    symbols = _folding().take(code_points("".join(padded)))
+    symbols = _folding()[code_points("".join(padded))]
     predicted = symbols != _SPACE
     predicted[1:] |= predicted[:-1].copy()
     kept = predicted.copy()
     kept[starts[:, None] + np.arange(order - 1)] = True
-    symbols, firsts = symbols[kept], np.flatnonzero(predicted[kept]) - (order - 1)
-    room = len(symbols) - order + 1
-    found = pa.array(_hash([symbols[at : at + room] for at in range(order)], room)[firsts]).dictionary_encode()
-    rows, examples = found.indices.to_numpy().astype(np.intp), np.zeros(len(found.dictionary), np.intp)
-    examples[rows] = firsts
-    return symbols[examples[:, None] + np.arange(order)], rows, np.add.reduceat(predicted, starts, dtype=np.int64)
+    bounds, done = bounds_of([np.count_nonzero(part) for part in np.split(predicted, starts[1:])]), 0
+    symbols, predicted = symbols[kept], predicted[kept]
+    for first in range(0, len(symbols) - order + 1, SYMBOLS_PER_STEP):
+        windows = sliding_window_view(symbols, order)[first : first + SYMBOLS_PER_STEP]
+        chosen = np.flatnonzero(predicted[first + order - 1 :][:SYMBOLS_PER_STEP])
+        found = pa.array(_hash(windows.T, len(windows))[chosen]).dictionary_encode()
+        numbers, examples = found.indices.to_numpy().astype(np.intp), np.zeros(len(found.dictionary), np.intp)
+        examples[numbers] = chosen
+        yield windows[examples], numbers, np.diff(np.clip(bounds - done, 0, len(chosen)))
+        done += len(chosen)
 
 
 @dataclass(frozen=True)
@@ -98,28 +105,29 @@ class CharModel:
 
 def cross_entropies(texts: pa.Array, models: Sequence[CharModel]) -> tuple[np.ndarray, np.ndarray]:
     """Bits per symbol of each whole text (rows) under each model (columns), and each text's number of symbols."""
-    order = models[0].order
-    grams, rows, lengths = _ngrams(texts, order)
-    parts = [grams.T[first:stop] for first in reversed(range(order)) for stop in (order, order - 1)]
-    wanted, places = np.unique(np.concatenate([_hash(part, len(grams)) for part in parts]), return_inverse=True)
-    bits, filled = np.zeros((len(lengths), len(models))), lengths > 0
-    for column, model in enumerate(models):
-        shares, backoffs = model.shares.get(wanted, 0.0), model.backoffs.get(wanted, 1.0)
-        chance = np.full(len(grams), 1 / ALPHABET_SIZE)
-        for gram, context in places.reshape(order, 2, len(grams)):
-            chance = shares[gram] + backoffs[context] * chance
-        bits[filled, column] = np.add.reduceat((-np.log2(chance)).take(rows), bounds_of(lengths)[:-1][filled])
-    return bits / np.maximum(lengths, 1)[:, None], lengths
+    order, bits, totals = models[0].order, np.zeros((len(texts), len(models))), np.zeros(len(texts), np.int64)
+    for grams, numbers, lengths in _ngrams(texts, order):
+        parts = [grams.T[first:stop] for first in reversed(range(order)) for stop in (order, order - 1)]
+        wanted, places = np.unique(np.concatenate([_hash(part, len(grams)) for part in parts]), return_inverse=True)
+        filled = np.flatnonzero(lengths)
+        totals += lengths
+        for column, model in enumerate(models):
+            shares, backoffs = model.shares.get(wanted, 0.0), model.backoffs.get(wanted, 1.0)
+            chance = np.full(len(grams), 1 / ALPHABET_SIZE)
+            for gram, context in places.reshape(order, 2, len(grams)):
+                chance = shares[gram] + backoffs[context] * chance
+            bits[filled, column] -= np.add.reduceat(np.log2(chance).take(numbers), bounds_of(lengths)[filled])
+    return bits / np.maximum(totals, 1)[:, None], totals
 
 
 def _count(batches: Batches, order: int) -> Batches:
     for batch in batches:
         for group in pc.unique(batch["group"]):
             texts = batch["text"].filter(pc.equal(batch["group"], group))
-            for part in steps(byte_lengths(texts), TEXT_BYTES_PER_STEP):
-                grams, rows, _ = _ngrams(texts[part], order)
-                spelt = pa.array(grams.view(f"U{order}").ravel().tolist(), pa.string())
-                yield pa.record_batch([pa.repeat(group, len(spelt)), spelt, np.bincount(rows)], _COUNTS)
+            parts = steps(byte_lengths(texts), TEXT_BYTES_PER_STEP)
+            for grams, numbers, _ in chain.from_iterable(_ngrams(texts[part], order) for part in parts):
+                spelt = pa.array(grams.ravel().view(f"U{order}").tolist(), pa.string())
+                yield pa.record_batch([pa.repeat(group, len(spelt)), spelt, np.bincount(numbers)], _COUNTS)
 
 
 def count_ngrams(texts: DataFrame, order: int) -> DataFrame:

@@ -6,6 +6,7 @@ rate (Provilkov et al., 2020). The order in which words are worked on therefore
 """
 
 import heapq
+from collections.abc import Callable
 from itertools import pairwise
 
 import numpy as np
@@ -20,6 +21,7 @@ SPACE_MARK = "▁"
 # Words are merged side by side in groups up to these lengths; longer ones one at a time.
 WORD_LENGTHS = (1, 3, 5, 7, 9, 12, 16, 24, 40, 64)
 WORDS_IN_STEP = 16_384
+SYMBOLS_IN_STEP = 1 << 21
 
 # An agenda entry packs the rank of its score, its position in the word and its piece, so the smallest is due.
 _PIECE_BITS, _PLACE_BITS = 20, 8
@@ -69,7 +71,9 @@ class MergeModel:
     def _look_up(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return self._entries[self._pairs.get_indexer(left.astype(np.int64) << _PIECE_BITS | right)]
 
-    def _merge_short(self, symbols, entries, skips, starts: np.ndarray, lengths: np.ndarray) -> None:
+    def _merge_short(
+        self, symbols: np.ndarray, entries: np.ndarray, skips: Callable, starts: np.ndarray, lengths: np.ndarray
+    ) -> None:
         """Work off the agendas of many words side by side; a word's cells are one column of each table."""
         words, places = len(starts), np.arange(lengths.max())[:, None]
         inside = places < lengths
@@ -101,7 +105,7 @@ class MergeModel:
             cells[before] = self._look_up(table[before], piece[some]) | (place[some] - step) << _PIECE_BITS
         symbols[positions[inside]] = table[inside.ravel()]
 
-    def _merge_long(self, symbols, skips, start: int, length: int) -> None:
+    def _merge_long(self, symbols: np.ndarray, skips: Callable, start: int, length: int) -> None:
         """Work off one word's agenda as a heap."""
         table = symbols[start : start + length].tolist()
         following, preceding, agenda = list(range(1, length + 1)), list(range(-1, length)), []
@@ -123,21 +127,36 @@ class MergeModel:
                 offer(left, end)
         symbols[start : start + length] = table
 
+    def _word_end(self, symbols: np.ndarray, position: int) -> int:
+        """The first place from a position on that no piece can span."""
+        while position < len(symbols):
+            ahead = symbols[position - 1 : position + WORDS_IN_STEP]
+            if len(breaks := np.flatnonzero(self._look_up(ahead[:-1], ahead[1:]) == _WORD_BREAK)):
+                return position + int(breaks[0])
+            position += WORDS_IN_STEP
+        return len(symbols)
+
     def encode(self, texts: list[str], keys: np.ndarray, dropout: float) -> pa.ListArray:
         """The piece ids of each text; ``keys`` holds one 64-bit seed per text."""
         marked = [f" {text}" if text else "" for text in texts]
         points, bounds = code_points("".join(marked)), bounds_of([len(text) for text in marked])
-        symbols = self._char_ids[points]
+        symbols, stop = self._char_ids[points], 0
+        while (start := stop) < len(symbols):
+            stop = self._word_end(symbols, start + SYMBOLS_IN_STEP)
+            cuts = np.clip(bounds, start, stop) - start
+            salts = (np.repeat(keys - bounds[:-1], np.diff(cuts)) + np.arange(start, stop)).view(np.uint64) * GOLDEN
+            self._merge(symbols[start:stop], cuts, salts, round(dropout * (1 << 32)))
+        return self._spell_out(symbols, points, bounds)
+
+    def _merge(self, symbols: np.ndarray, text_bounds: np.ndarray, salts: np.ndarray, threshold: int) -> None:
         # No piece spans two characters that are neighbours in none, so the text falls apart into words there.
         entries = np.append(self._look_up(symbols[:-1], symbols[1:]), _WORD_BREAK)
-        entries[bounds[1:] - 1] = _WORD_BREAK
+        entries[text_bounds - 1] = _WORD_BREAK
         stops = np.flatnonzero(entries == _WORD_BREAK) + 1
         lengths = np.diff(stops, prepend=0)
         starts = stops - lengths
-        salts = (np.repeat(keys - bounds[:-1], np.diff(bounds)) + np.arange(len(points))).view(np.uint64) * GOLDEN
-        threshold = round(dropout * (1 << 32))
 
-        def skips(position, piece):
+        def skips(position: np.ndarray, piece: np.ndarray) -> np.ndarray:
             return scramble(salts[position] ^ piece.view(np.uint64)) >> 32 < threshold
 
         for shorter, longest in pairwise(WORD_LENGTHS):
@@ -148,7 +167,6 @@ class MergeModel:
         with np.errstate(over="ignore"):
             for word in np.flatnonzero(lengths > WORD_LENGTHS[-1]):
                 self._merge_long(symbols, skips, int(starts[word]), int(lengths[word]))
-        return self._spell_out(symbols, points, bounds)
 
     def _spell_out(self, symbols: np.ndarray, points: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
         """List each text's remaining symbols, with unknown characters as the pieces of their bytes."""

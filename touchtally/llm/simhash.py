@@ -4,8 +4,9 @@ The bit masks follow Pagh, "Locality-sensitive hashing without false negatives"
 fingerprints within the radius agree on all bits of at least one mask, so no link is missed.
 """
 
+import re
 from functools import partial
-from itertools import count, repeat
+from itertools import chain, count, islice, repeat, tee
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +26,18 @@ ALL_BITS = (1 << 64) - 1
 MAX_DISTANCE = 8
 PROBES_PER_CROWDED_BUCKET = 32
 
+# A long text is split into words a stretch at a time.
+_STRETCH = re.compile(rb"(?s).{1,65536}\S*")
+
 
 def _shingle_hashes(text: bytes, shingle_words: int) -> np.ndarray:
-    words = text.lower().split()
-    if not words:
-        return np.zeros(1, np.uint64)
-    shingles = zip(*(words[skip:] for skip in range(min(shingle_words, len(words)))), strict=False)
-    return np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(HASH_SEED)), np.uint64)
+    words = chain.from_iterable(stretch[0].lower().split() for stretch in _STRETCH.finditer(text))
+    shingles = zip(*(islice(copy, skip, None) for skip, copy in enumerate(tee(words, shingle_words))), strict=False)
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(HASH_SEED)), np.uint64)
+    if len(hashes):
+        return hashes
+    whole = b" ".join(text.lower().split())
+    return np.array([xxhash.xxh64_intdigest(whole, HASH_SEED) if whole else 0], np.uint64)
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
