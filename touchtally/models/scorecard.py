@@ -98,18 +98,16 @@ class Scorecard:
 
         numeric = [name for name in features if dict(cells.dtypes)[name] != "string"]
         places: dict[str, dict[str, int]] = {name: {} for name in features if name not in numeric}
-        # As if the features were standardised, each weight's penalty is in proportion to its feature's variance.
-        variances = [0.0, *_variances(cells, numeric, exposures)]
-        for name, level, level_exposure in _levels(cells, list(places)):
-            places[name][level] = len(variances)
-            variances.append(level_exposure / exposures * (1 - level_exposure / exposures) or 1.0)
+        levels = _levels(cells, list(places))
+        for place, (name, level, _) in enumerate(levels, 1 + len(numeric)):
+            places[name][level] = place
 
         indices = [*map(F.lit, range(1 + len(numeric))), *[_look_up(*place).cast("int") for place in places.items()]]
         values = F.array(F.lit(1.0), *numeric, *[F.lit(1.0)] * len(places))
         vectors = cells.select(F.array(*indices).alias("indices"), values.alias("values"), "outcome", "exposure")
-        penalties = np.array(variances) * shrinkage
+        penalties = np.array([0.0] + [shrinkage] * (len(numeric) + len(levels)))
         weights = _newton(materialize(vectors), family, average, penalties).round(WEIGHT_DIGITS).tolist()
-        points = {name: {level: weights[place] for level, place in levels.items()} for name, levels in places.items()}
+        points = {name: {level: weights[place] for level, place in places[name].items()} for name in places}
         return cls(family, weights[0], points, dict(zip(numeric, weights[1:], strict=False)))
 
     def predict(self) -> Column:
@@ -141,13 +139,3 @@ def _levels(cells: DataFrame, features: Sequence[str]) -> list[tuple[str, str, f
         return []
     levels = cells.fillna(NULL_LEVEL, list(features)).unpivot("exposure", list(features), "feature", "level")
     return sorted(levels.groupBy("feature", "level").sum("exposure").collect(), key=lambda row: (-row[2], row))
-
-
-def _variances(cells: DataFrame, features: Sequence[str], exposures: float) -> list[float]:
-    """The variance of each numeric feature; 1 for a constant one, whose slope is thus held at 0."""
-
-    def mean(value: Column) -> Column:
-        return F.sum(value * F.col("exposure")) / exposures
-
-    spreads = [mean(F.col(name) ** 2) - mean(F.col(name)) ** 2 for name in features]
-    return [spread if spread > 1e-12 else 1.0 for spread in cells.agg(*spreads).first()] if features else []
