@@ -7,15 +7,13 @@ square of how often the pattern is repeated. A seeded order then picks whole doc
 
 from collections import Counter, defaultdict
 from dataclasses import dataclass
-from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchtally.llm.components import connected_components
-from touchtally.llm.documents import private_name
 from touchtally.scale.shipping import ship_package
 from touchtally.scale.skew import HeavyKeys, salted_join
 from touchtally.storage.workspace import materialize, temporary_copies
@@ -109,11 +107,11 @@ def _routes(patterns: DataFrame, targets: DataFrame, max_repeats: int) -> DataFr
     arcs = arcs.withColumn("node", F.xxhash64("source"))
     links = arcs.filter(F.size("pattern") > 1).select("node", F.xxhash64(F.col("pattern")[0]).alias("other"))
     linked = arcs.join(connected_components(links), "node", "left")
-    solve = partial(_route_component, max_repeats=max_repeats)
+    columns = "pattern array<string>, source string, words bigint"
     return (
         _same_source(linked.withColumn("component", F.coalesce("component", "node")), targets)
         .groupBy("component")
-        .applyInArrow(lambda rows: solve(rows), "pattern array<string>, source string, words bigint")
+        .applyInArrow(lambda arcs: _route_component(arcs, max_repeats), columns)
     )
 
 

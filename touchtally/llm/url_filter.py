@@ -103,6 +103,7 @@ def mine_rules(
     and its ``confidence`` at least ``min_confidence``. That is Laplace's estimate, (blocked + 1) / (all + 2), since
     among many small token sets some look pure by chance. A rule that contains another is dropped. A URL counts
     once per label however often it is repeated. Rows with a null are skipped, and no examples give no rules.
+    FP-growth lists every frequent set, so raise ``min_support`` where many URLs share dozens of tokens.
     """
     with temporary_copies() as keep:
         distinct = labelled.select("url", "blocked").dropna().distinct()
