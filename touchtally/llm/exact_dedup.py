@@ -84,7 +84,8 @@ def merge_runs(entries: DataFrame, fan_in: int) -> DataFrame:
     while last_run:
         last_run, range_bits = last_run // fan_in, range_bits + fan_in.bit_length() - 1
         runs = _merge_round(runs, fan_in, range_bits)
-    return runs.select(F.inline("segment")).select("signature", "rank", "size")
+    # No segment is empty. A plain inline would test for that, and work the last merge out a second time to do so.
+    return runs.select(F.inline_outer("segment")).select("signature", "rank", "size")
 
 
 def _signed_texts(docs: DataFrame, keep: str, id_column: str, text_column: str) -> DataFrame:
