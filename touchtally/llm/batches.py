@@ -13,20 +13,32 @@ from touchtally.scale.shipping import ship_package
 
 Batches = Iterable[pa.RecordBatch]
 
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
+
 # The odd multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ship the code, and ask for small batches unless the session has its own limit.
+
+    A batch is held several times outside the heap, and Spark's default of 64 MB gains no speed here.
+    """
+    ship_package(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function of this package."""
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
 def text_function(compute: Callable[..., pa.Array], return_type: str, step_bytes: int) -> Callable[..., Column]:
     """A column function of a text and further columns. ``compute`` sees about ``step_bytes`` of text per call."""
-    ship_package(SparkSession.active())
+    _prepare(SparkSession.active())
 
     def in_steps(*columns: pa.Array) -> pa.Array:
         parts = steps(byte_lengths(columns[0]), step_bytes)
