@@ -34,6 +34,10 @@ class CorruptBlock(ValueError):
     """A block does not hold what was written."""
 
 
+def _mask_if_negative(numbers: np.ndarray) -> np.ndarray:
+    return numbers >> 31
+
+
 class _Model:
     """A linear mixture of three predictions of each lane's next symbol.
 
@@ -47,7 +51,7 @@ class _Model:
         self._outcomes = np.tile([4, 1, 1, 0], (2 << 2 * _HISTORY_BITS, 1))
         self._slots = np.zeros(symbols + _PAIR_SLOTS, np.int32)
         self._contexts = np.repeat([[0], [symbols]], lanes, axis=1)
-        self._pending, self._step = [], 0
+        self._last, self._pending, self._step = 0, [], 0
         self._refresh()
 
     def _refresh(self) -> None:
@@ -71,27 +75,29 @@ class _Model:
     def locate(self, points: np.ndarray) -> np.ndarray:
         """The symbols whose intervals hold the given points."""
         if self._symbol_at is None:
-            self._symbol_at = np.repeat(np.arange(len(self.sizes), dtype=np.int32), self.sizes)
-        in_order = self._guesses[0] <= self._guesses[1]
+            numbers = np.arange(len(self.sizes), dtype=np.min_scalar_type(len(self.sizes)))
+            self._symbol_at = np.repeat(numbers, self.sizes)
+        swapped = _mask_if_negative(self._guesses[1] - self._guesses[0])
         past = points - self.starts.take(self._guesses)
-        past[0] -= self._boosts[1] * ~in_order
-        past[1] -= self._boosts[0] * in_order
+        past[0] -= self._boosts[1] & swapped
+        past[1] -= self._boosts[0] & ~swapped
         past = np.minimum(np.maximum(past, 0), self._boosts)
         return self._symbol_at.take(points - past[0] - past[1])
 
     def advance(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return the start and size of the symbols' intervals, and learn from them."""
-        hits = self._guesses == symbols
-        below, own = self._boosts * (self._guesses < symbols), self._boosts * hits
-        index = symbols.astype(np.intp)
+        index, errors = symbols.astype(np.intp), self._guesses - symbols
+        hits = (errors == 0).astype(np.int32)
+        below, own = self._boosts & _mask_if_negative(errors), self._boosts * hits
         start, size = self.starts.take(index) + below[0] + below[1], self.sizes.take(index) + own[0] + own[1]
         # A guess is replaced once it has no recent hit. Where lanes share a context, the last one is remembered.
         history = (self._history << 1 | hits) & _HISTORY
-        guesses = symbols + (self._guesses - symbols) * (history > 0)
+        guesses = symbols + (errors & _mask_if_negative(-history))
         self._slots[self._contexts.ravel()] = (guesses << _HISTORY_BITS | history).ravel()
-        self._contexts[1] = len(self._counts) + ((self._contexts[0] * _PAIR_MULTIPLIER + index) & (_PAIR_SLOTS - 1))
         self._contexts[0] = index
-        self._pending.append((index, (self._state << 1 | hits[1]) << 1 | hits[0]))
+        self._contexts[1] = len(self._counts) + ((self._last * _PAIR_MULTIPLIER + symbols) & (_PAIR_SLOTS - 1))
+        self._last = symbols
+        self._pending.append((symbols, (self._state << 1 | hits[1]) << 1 | hits[0]))
         self._step += 1
         if self._step in _REFRESH_STEPS:
             seen, outcomes = map(np.concatenate, zip(*self._pending, strict=True))
