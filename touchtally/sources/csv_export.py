@@ -8,7 +8,6 @@ file reader would skip a line of tabs. So files are read as lines, and ``parse_l
 from collections.abc import Iterable, Iterator
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -55,14 +54,14 @@ def _skip_headers(batches: Iterable[pa.RecordBatch], check: bool) -> Iterator[pa
     """Drop the first line of every ``opened`` file, a column that is empty beyond the file's first block."""
     previous = ""
     for batch in batches:
-        files = batch["opened"]
-        changes = np.append(files[0].as_py() != previous, pc.not_equal(files[1:], files[:-1]))
-        is_header = changes & pc.not_equal(files, "").to_numpy(False)
-        for header in batch.filter(is_header).to_pylist() if check else []:
-            if header["line_text"].lower() != _HEADER:
-                raise ValueError(f"the header of {header['opened']} does not name the columns of the export")
-        previous = files[-1].as_py()
-        yield batch.drop_columns("opened").filter(~is_header)
+        runs, start = pc.run_end_encode(batch["opened"]), 0
+        for file, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist(), strict=True):
+            if file not in ("", previous):
+                if check and batch["line_text"][start].as_py().lower() != _HEADER:
+                    raise ValueError(f"the header of {file} does not name the columns of the export")
+                start += 1
+            yield batch.drop_columns("opened")[start:end]
+            previous, start = file, end
 
 
 def _parse_files(text: DataFrame, check_header: bool, *origin: Column) -> DataFrame:
