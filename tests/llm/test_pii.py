@@ -13,7 +13,7 @@ from tests.llm.corpora import corpus, odd_rows, prose, tuples
 from touchtally.llm import pii, queries
 from touchtally.llm.boosting import fit_trees, logistic, platt_scaling
 from touchtally.llm.pii_examples import make_example
-from touchtally.llm.pii_spans import KINDS, certain_spans
+from touchtally.llm.pii_spans import KINDS, candidate_spans, certain_spans
 
 FRAGMENTS = [*"@.-+ (1é_", "a", "b.c", "256", "007", "1.2.", "4111 1111 ", "11111111", "+49 30"]
 
@@ -86,6 +86,12 @@ def test_look_alikes_stay(model, text):
     assert redacted(model, text) == text
 
 
+def test_a_table_of_numbers_gives_few_candidates_but_hides_no_formatted_number():
+    table = " ".join(str(number % 97) for number in range(20_000))
+    found = list(candidate_spans(f"{table} 202-555-0143 {table}"))
+    assert ("phone", len(table) + 1, len(table) + 13) in found and len(found) < 100
+
+
 def test_held_out_precision_and_recall(model):
     texts, truth = zip(*(make_example(prose(seed, 40, "de"), seed) for seed in range(1500)), strict=True)
     scanned = model.scan(pa.array(texts)).to_pylist()

@@ -1,6 +1,7 @@
 """Spans that may be personal data: certain ones from strict rules, and doubtful ones with their features."""
 
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import regex
@@ -73,6 +74,20 @@ _ADDRESS = regex.compile(
 )
 _NUMBER = regex.compile(r"([+(]?[0-9]++)(?:\)?[ ./-]?(\(?[0-9]++))*")
 _DIGIT_COUNTS = {"card": range(13, 20), "phone": range(7, 16)}
+_MAX_GROUPS = 8
+
+
+def _number_spans(text: str, groups: list[tuple[int, int]]) -> Iterator[Span]:
+    """The stretches of a run of digit groups that are as long as a card or phone number.
+
+    In the middle of a row of numbers, groups that only spaces join are taken for separate numbers.
+    """
+    sizes = [end - start - (text[start] in "+(") for start, end in groups]
+    for first, (start, _) in enumerate(groups):
+        for last, digits in enumerate(accumulate(sizes[first : first + _MAX_GROUPS]), first):
+            end = groups[last][1]
+            if first in (0, last) or last == len(groups) - 1 or not text[start:end].replace(" ", "").isdigit():
+                yield from (Span(kind, start, end) for kind, counts in _DIGIT_COUNTS.items() if digits in counts)
 
 
 def candidate_spans(text: str) -> Iterator[Span]:
@@ -84,15 +99,7 @@ def candidate_spans(text: str) -> Iterator[Span]:
         if digits_of(address[0]):
             yield Span("ip", *address.span())
     for number in _NUMBER.finditer(text):
-        groups = number.spans(1) + number.spans(2)
-        sizes = [end - start - (text[start] in "+(") for start, end in groups]
-        for first, (start, _) in enumerate(groups):
-            digits = 0
-            for last in range(first, len(groups)):
-                if (digits := digits + sizes[last]) >= _DIGIT_COUNTS["card"].stop:
-                    break
-                kinds = (kind for kind, counts in _DIGIT_COUNTS.items() if digits in counts)
-                yield from (Span(kind, start, groups[last][1]) for kind in kinds)
+        yield from _number_spans(text, number.spans(1) + number.spans(2))
 
 
 # Words that tend to come before each kind of personal data, and (under None) before harmless numbers.
