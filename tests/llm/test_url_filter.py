@@ -79,6 +79,14 @@ def test_a_long_shared_template_gives_one_rule(spark):
     assert [row.tokens for row in url_filter.mine_rules(corpus(spark, rows, LABELLED)).collect()] == [["path:part0"]]
 
 
+def test_a_template_with_optional_parts_gives_one_rule_for_each(spark):
+    parts = [f"part{number}" for number in range(60)]
+    rows = [(f"http://a.test/{'/'.join(part for part in parts if part != left_out)}", True) for left_out in parts]
+    rows += [(f"http://a.test/{n}", False) for n in range(60)]
+    found = url_filter.mine_rules(corpus(spark, rows, LABELLED)).select("tokens", "support")
+    assert tuples(found) == tuples(([f"path:{part}"], 59) for part in parts)
+
+
 def test_empty_tables(spark):
     no_rules = url_filter.mine_rules(corpus(spark, [], LABELLED))
     assert url_filter.judge_urls(corpus(spark, [], PAGES), no_rules).collect() == []

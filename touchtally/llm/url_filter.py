@@ -77,20 +77,39 @@ def with_matching_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def _vocabulary(examples: DataFrame, least: int) -> DataFrame:
-    """The tokens of at least ``least`` blocked URLs, with their number of ``urls``.
+def _confidence(hits: Column, urls: Column) -> Column:
+    return (hits + 1) / (urls + 2)
+
+
+def _vocabulary(occurrences: DataFrame, least: int) -> DataFrame:
+    """The tokens of at least ``least`` blocked URLs, with their number of ``urls`` and of blocked ones (``hits``).
 
     Of tokens that occur in exactly the same URLs only one is kept. The others would add nothing to a rule, and
     each would double the itemsets of a site that builds its URLs from a long template.
     """
     return (
-        examples.select("example", "blocked", F.explode("tokens").alias("token"))
-        .groupBy("token")
+        occurrences.groupBy("token")
         .agg(F.count("*").alias("urls"), F.count_if("blocked").alias("hits"), F.bit_xor("example").alias("extent"))
         .filter(F.col("hits") >= least)
-        .groupBy("urls", "extent")
+        .groupBy("urls", "hits", "extent")
         .agg(F.min("token").alias("token"))
-        .select("token", "urls")
+        .select("token", "urls", "hits")
+    )
+
+
+def _baskets(occurrences: DataFrame, vocabulary: DataFrame, min_confidence: float) -> DataFrame:
+    """The ``items`` of each URL: its tokens of the vocabulary, and its label if it is blocked.
+
+    A token that is a rule by itself can be in no other smallest rule, so it gets a basket of its own. That keeps
+    every count that matters, and spares FP-growth all the combinations of a blocked site's own tokens.
+    """
+    alone = F.when(_confidence(F.col("hits"), F.col("urls")) >= min_confidence, F.col("token"))
+    label = F.array_repeat(F.lit(BLOCK), F.col("blocked").cast("int"))
+    return (
+        salted_join(occurrences, vocabulary, ["token"], "inner")
+        .groupBy("example", "blocked", alone)
+        .agg(F.concat(F.collect_set("token"), label).alias("items"))
+        .select("items")
     )
 
 
@@ -103,21 +122,16 @@ def mine_rules(
     and its ``confidence`` at least ``min_confidence``. That is Laplace's estimate, (blocked + 1) / (all + 2), since
     among many small token sets some look pure by chance. A rule that contains another is dropped. A URL counts
     once per label however often it is repeated. Rows with a null are skipped, and no examples give no rules.
-    FP-growth lists every frequent set, so raise ``min_support`` where many URLs share dozens of tokens.
+    FP-growth lists every frequent set, so raise ``min_support`` where blocked and allowed URLs share dozens of tokens.
     """
     with temporary_copies() as keep:
         distinct = labelled.select("url", "blocked").dropna().distinct()
         example = F.xxhash64("url", "blocked").alias("example")
         examples = materialize(distinct.select(example, "blocked", url_tokens(F.col("url")).alias("tokens")))
         least = max(min_urls, ceil(min_support * examples.count()))
-        vocabulary = materialize(_vocabulary(examples, least))
         occurrences = examples.select("example", "blocked", F.explode("tokens").alias("token"))
-        label = F.array_repeat(F.lit(BLOCK), F.col("blocked").cast("int"))
-        baskets = materialize(
-            salted_join(occurrences, vocabulary, ["token"], "left_semi")
-            .groupBy("example", "blocked")
-            .agg(F.concat(F.collect_set("token"), label).alias("items"))
-        )
+        vocabulary = materialize(_vocabulary(occurrences, least))
+        baskets = materialize(_baskets(occurrences, vocabulary, min_confidence))
         if not (count := baskets.count()):
             return local_frame(labelled.sparkSession, [], MINED_RULES)
         model = FPGrowth(minSupport=(least - 0.5) / count, minConfidence=min_confidence).fit(baskets)
@@ -125,7 +139,7 @@ def mine_rules(
         found = model.associationRules.filter(F.col("consequent")[0] == BLOCK).select(
             F.array_sort("antecedent").alias("tokens"),
             hits.alias("support"),
-            ((hits + 1) / (F.round(hits / F.col("confidence")) + 2)).alias("confidence"),
+            _confidence(hits, F.round(hits / F.col("confidence"))).alias("confidence"),
         )
         rules = materialize(
             found.filter(F.col("confidence") >= min_confidence)
