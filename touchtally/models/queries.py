@@ -18,6 +18,7 @@ from touchtally.models import (
     recommender,
     removal_effect,
     response_curve,
+    trial_uplift,
     uplift,
 )
 from touchtally.models.contact_plan import contact_plan
@@ -99,6 +100,15 @@ def extra_contact_uplift(
     return uplift.extra_contact_uplift(deployments, as_of, output_path(spark, output_dir, "uplift"))
 
 
+def trial_contact_uplift(
+    spark: SparkSession, data_dir: str, as_of: date = ANALYSIS_DATE, output_dir: str | None = None
+) -> DataFrame:
+    """What one more contact would cause for each client, learned from the randomised trials."""
+    assignments, deployments = read_table(spark, data_dir, "contact_trials"), recent_deployments(spark, data_dir, as_of)
+    model_dir = output_path(spark, output_dir, "trial_uplift")
+    return trial_uplift.trial_contact_uplift(assignments, deployments, as_of, model_dir)
+
+
 @temporary_copies()
 def contact_plan_allocation(
     spark: SparkSession, data_dir: str, as_of: date = ANALYSIS_DATE, output_dir: str | None = None

@@ -13,7 +13,7 @@ from touchtally.scale.skew import combine_heavy
 ARMS = ("sent", "withheld")
 
 
-def _trial_tallies(assignments: DataFrame) -> DataFrame:
+def trial_tallies(assignments: DataFrame) -> DataFrame:
     """Per client, day and channel: each arm's valid trials, conversions and cents."""
     is_valid = F.col("arm").isin(*ARMS) & F.col("conversion_flag").isin(0, 1)
     trials = assignments.dropna(subset=["client_id", "assigned_date"]).filter(is_valid).distinct()
@@ -34,7 +34,7 @@ def trial_incremental_return(
     Repeated assignment rows count once. ``net_return`` is the revenue lift less the channel's highest price
     among the ``bookings`` of the planning period that begins on ``period_start``; null without one.
     """
-    trials = _trial_tallies(assignments)
+    trials = trial_tallies(assignments)
     first, last = (assignments.agg(extreme("assigned_date")).scalar() for extreme in (F.min, F.max))
     nearby = deployments.filter(F.col("deployment_date").between(F.date_sub(first, FREQUENCY_DAYS), last))
     day = F.unix_date("deployment_date").alias("day")
