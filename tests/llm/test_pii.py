@@ -72,6 +72,8 @@ def test_trees_learn_an_interaction_and_calibration_recovers_the_scale():
         ("seen 192[.]0[.]2[.]17 and 2001:db8:85a3::8a2e:7334 twice", "seen [IP] and [IP] twice"),
         ("amex 3782 822463 10005.", "amex [CARD]."),
         ("both +1 (202) 555-0143 4111111111111111 here", "both [PHONE] [CARD] here"),
+        ("paid 250 4111 1111 1111 1111 09/27 today", "paid 250 [CARD] 09/27 today"),
+        ("row 17 3782 822463 10005 13 next", "row 17 [CARD] 13 next"),
     ],
 )
 def test_the_model_adds_what_the_rules_miss(model, text, expected):

@@ -75,18 +75,26 @@ _ADDRESS = regex.compile(
 _NUMBER = regex.compile(r"([+(]?[0-9]++)(?:\)?[ ./-]?(\(?[0-9]++))*")
 _DIGIT_COUNTS = {"card": range(13, 20), "phone": range(7, 16)}
 _MAX_GROUPS = 8
+# How the large card networks print a number.
+_PRINTED_CARD = regex.compile(r"(?:2[2-7]|[3-6][0-9])[0-9]{2}(?: [0-9]{4}){3}|3[47][0-9]{2} [0-9]{6} [0-9]{5}")
+
+
+def _stands_out(found: str) -> bool:
+    """Whether some digit groups look like one number even with other numbers on both sides."""
+    digits = found.replace(" ", "")
+    return not digits.isdigit() or (bool(_PRINTED_CARD.fullmatch(found)) and passes_luhn(digits))
 
 
 def _number_spans(text: str, groups: list[tuple[int, int]]) -> Iterator[Span]:
     """The stretches of a run of digit groups that are as long as a card or phone number.
 
-    In the middle of a row of numbers, groups that only spaces join are taken for separate numbers.
+    In the middle of a row of numbers, groups that only spaces join are separate numbers unless they spell a card.
     """
     sizes = [end - start - (text[start] in "+(") for start, end in groups]
     for first, (start, _) in enumerate(groups):
         for last, digits in enumerate(accumulate(sizes[first : first + _MAX_GROUPS]), first):
             end = groups[last][1]
-            if first in (0, last) or last == len(groups) - 1 or not text[start:end].replace(" ", "").isdigit():
+            if first in (0, last) or last == len(groups) - 1 or _stands_out(text[start:end]):
                 yield from (Span(kind, start, end) for kind, counts in _DIGIT_COUNTS.items() if digits in counts)
 
 
