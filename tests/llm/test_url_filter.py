@@ -1,6 +1,5 @@
 """Listed rules decide first, and the mined rules are those that trying every token set finds. All URLs are made up."""
 
-import re
 from collections import Counter
 from itertools import combinations
 from random import Random
@@ -93,10 +92,11 @@ def test_empty_tables(spark):
     assert url_filter.judge_urls(corpus(spark, [(1, "http://a.test")], PAGES), no_rules).first().verdict == "allow"
 
 
-def test_sample_pages(spark, data_root):
-    folder = str(data_root / "sf0.1")
-    found = queries.url_verdicts(spark, folder).collect()
-    assert len(found) == queries.read_corpus_table(spark, folder, "pages").count()
-    for row in (row for row in found if row.rule is None):
-        is_unwanted = not set(re.findall(r"\w+", row.host)).isdisjoint(queries.UNWANTED_HOST_WORDS)
-        assert (row.verdict == "block") == is_unwanted
+def test_rules_come_from_the_labels_of_the_pages_documents(spark, tmp_path):
+    hosts = ["lucky", "news", "junk"]
+    pages = [(n, f"http://{hosts[n % 3]}.test/{n}{'.html' if n % 2 else ''}") for n in range(120)]
+    labels = [(n, int(n % 3 != 2), int(n % 3 == 0)) for n in range(60)]
+    corpus(spark, pages, PAGES).write.parquet(f"{tmp_path}/pages.parquet")
+    corpus(spark, labels, "doc_id bigint, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    found = queries.url_verdicts(spark, str(tmp_path)).select("page_id", "verdict")
+    assert tuples(found) == tuples((n, "allow" if n % 3 == 1 else "block") for n in range(120))

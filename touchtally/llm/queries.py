@@ -37,8 +37,6 @@ LISTED_RULES = (
     ListedRule(ALLOW, "com", "/fr/"),
     ListedRule(BLOCK, "com", "/de/"),
 )
-# Words in a host name that mark a site as unwanted, whatever its documents' labels say.
-UNWANTED_HOST_WORDS = ("ads", "adult", "bets", "casino", "pills", "porn", "spam")
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -95,18 +93,21 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page is allowed, by the listed rules and else by rules mined from labelled pages.
+def labelled_urls(pages: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each page's ``url``, ``blocked`` if the document whose id ends its path is toxic or poor; null if unlabelled."""
+    document = F.regexp_extract(url_filter.path_of(F.col("url")), r"/([0-9]+)(?:/|\.html)?$", 1).try_cast("bigint")
+    verdicts = labels.select("doc_id", ((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("blocked"))
+    return salted_join(pages.select("url", document.alias("doc_id")), verdicts, ["doc_id"]).drop("doc_id")
 
-    A page is labelled by the document whose id ends its path (blocked if toxic or of low quality), or as
-    blocked by an unwanted word in its host.
+
+def url_verdicts(spark: SparkSession, data_dir: str, labelled: DataFrame | None = None) -> DataFrame:
+    """Whether each page is allowed, by the listed rules and else by rules mined from labelled URLs.
+
+    Without rows of ``url`` and ``blocked`` to learn from, the ``labelled_urls`` of the data folder are used.
     """
-    pages, url = read_corpus_table(spark, data_dir, "pages"), F.col("url")
-    labels = read_corpus_table(spark, data_dir, "labels").select("doc_id", "quality", "toxic")
-    document = F.regexp_extract(url_filter.path_of(url), r"/([0-9]+)(?:/|\.html)?$", 1).try_cast("bigint")
-    linked = salted_join(pages.select("url", document.alias("doc_id")), labels, ["doc_id"])
-    unwanted = F.arrays_overlap(url_filter.url_tokens(url), F.lit([f"host:{word}" for word in UNWANTED_HOST_WORDS]))
-    labelled = linked.select("url", (unwanted | (F.col("toxic") == 1) | (F.col("quality") == 0)).alias("blocked"))
+    pages = read_corpus_table(spark, data_dir, "pages")
+    if labelled is None:
+        labelled = labelled_urls(pages, read_corpus_table(spark, data_dir, "labels"))
     return url_filter.judge_urls(pages, url_filter.mine_rules(labelled), LISTED_RULES)
 
 
