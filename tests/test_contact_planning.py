@@ -13,7 +13,7 @@ from tests.comparison import assert_same_rows, rows_of, run_sql
 from touchtally.definitions import expand
 from touchtally.models import queries, uplift
 from touchtally.models.allocation import allocate
-from touchtally.models.contact_plan import contact_plan
+from touchtally.models.contact_plan import booked_plan, contact_plan
 from touchtally.period import ANALYSIS_DATE
 from touchtally.scale.bounded import local_frame
 from touchtally.sources.tables import read_table
@@ -153,6 +153,34 @@ def test_a_rare_but_valuable_channel_is_planned(spark):
     assert [row.channel for row in plan.collect()] == ["BRANCH"]
 
 
+def test_bookings_add_up_and_a_contact_has_to_earn_its_price(spark):
+    history = [sale(f"{channel}{n}", channel=channel) for channel in ("EMAIL", "BRANCH", "SMS") for n in range(20)]
+    history += [contact(f"idle{number}") for number in range(60)]
+    calendar = frame(spark, [{"campaign_id": "spring", "start_date": day(0)}], "campaigns")
+    offers = frame(spark, [offer(f"new{number}", 100) for number in range(9)], "offer_partitions")
+    booked = [
+        (day(101), "EMAIL", 2, 0.03),
+        (day(101), "email ", 1, None),
+        (day(101), "EMAIL", None, 9.0),
+        (day(131), "EMAIL", 9, 0.01),
+        (day(101), "BRANCH", 9, 500.0),
+        (day(101), "SMS", 9, None),
+        (day(101), None, 9, 0.01),
+    ]
+    rows = [dict(zip(["period_start", "channel", "contacts", "cost_per_contact"], row, strict=True)) for row in booked]
+    plan = booked_plan(frame(spark, history), calendar, offers, frame(spark, rows, "channel_capacity"), day(100))
+    assert rows_of(plan.select("channel", "cost")) == [("EMAIL", 0.03)] * 3
+
+
+def test_booked_plan_for_the_sample_pays_and_stays_within_its_bookings(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    plan = queries.booked_contact_plan(spark, folder).collect()
+    booked = "SELECT upper(trim(channel)), sum(contacts)::bigint FROM channel_capacity "
+    booked += "WHERE period_start = '2026-01-21' AND contacts > 0 GROUP BY 1"
+    assert len(plan) > 100 and all(row.net_return == row.expected_revenue - row.cost > 0 for row in plan)
+    assert Counter(row.channel for row in plan) <= Counter(dict(rows_of(run_sql(booked, folder))))
+
+
 def test_two_thousand_channels_each_keep_their_best_client(spark):
     rivals = {f"channel{number}": 3 if number % 300 == 0 else 1 for number in range(2000)}
     rows = [(f"{channel}-{n}", "x", channel, n + 1.0, 1) for channel, count in rivals.items() for n in range(count)]

@@ -1,6 +1,6 @@
 """Choose contacts for the highest expected revenue under client caps and channel capacities."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchtally.scale.ordering import with_global_position
@@ -10,12 +10,11 @@ from touchtally.storage.workspace import materialize, release, temporary_copies
 PAIR = ["client_id", "campaign_id"]
 
 
-def _proposals(options: DataFrame, granted: DataFrame) -> DataFrame:
+def _proposals(options: DataFrame, granted: DataFrame, value: Column) -> DataFrame:
     """What each client would add to its granted contacts if the options' channels had no limit.
 
     ``regret`` is what a proposal loses if it has to take its campaign's next best channel.
     """
-    value = F.col("expected_revenue")
     granted_first = [F.desc("is_granted"), value.desc()]
     by_channel = Window.partitionBy(*PAIR).orderBy(*granted_first, "channel")
     by_campaign = Window.partitionBy("client_id").orderBy(*granted_first, "campaign_id")
@@ -48,10 +47,10 @@ def _within_capacity(proposals: DataFrame, capacity: DataFrame, heavy: HeavyKeys
     return placed.filter(F.col("position") - F.col("first") < F.col("capacity"))
 
 
-def allocate(options: DataFrame, capacity: DataFrame) -> DataFrame:
+def allocate(options: DataFrame, capacity: DataFrame, value: str = "expected_revenue") -> DataFrame:
     """Pick at most one channel per client and campaign, ``room`` contacts per client and each channel's capacity.
 
-    ``options`` has ``client_id``, ``campaign_id``, ``channel``, ``expected_revenue`` and the client's
+    ``options`` has ``client_id``, ``campaign_id``, ``channel``, the ``value`` to maximise and the client's
     ``room``; a client has one row per campaign and channel at most. ``capacity`` has one row per ``channel``.
 
     This is Vogel's approximation for the transportation problem, whole channels at a time. Clients
@@ -65,7 +64,7 @@ def allocate(options: DataFrame, capacity: DataFrame) -> DataFrame:
         while True:
             still_open = materialize(still_open)
             available = salted_join(options, still_open, ["channel"], "left_semi", heavy)
-            proposals = materialize(_proposals(available, granted))
+            proposals = materialize(_proposals(available, granted, F.col(value)))
             closing = _scarcest(proposals, still_open)
             if closing.isEmpty():
                 return keep(granted.unionByName(proposals.drop("regret")))

@@ -71,36 +71,39 @@ def spare_capacity(deployments: DataFrame, as_of: date, plan: Period) -> DataFra
     return around.groupBy("channel").agg(spare.alias("capacity"))
 
 
-def contact_plan(
-    deployments: DataFrame,
-    campaigns: DataFrame,
-    offers: DataFrame,
-    as_of: date,
-    capacity: DataFrame | None = None,
-    cap: int = CONTACT_CAP,
-) -> DataFrame:
-    """One row per planned contact in the 30 days after ``as_of``, with its chance and expected revenue.
+def booked_capacity(bookings: DataFrame, plan: Period) -> DataFrame:
+    """Per channel, the ``capacity`` that its bookings for the plan add up to, and their highest price as ``cost``."""
+    booked = bookings.filter((F.col("period_start") == plan.start) & (F.col("contacts") > 0))
+    totals = F.sum("contacts").alias("capacity"), F.max("cost_per_contact").alias("cost")
+    return _with_real_channels(booked).groupBy("channel").agg(*totals)
 
-    ``deployments`` is the whole table, scheduled contacts included. A client's planned contacts, with
-    those of the last 30 days and those already scheduled, stay within ``cap``, so they may go out on
-    any day of the plan. Without a table of ``channel`` and ``capacity``, ``spare_capacity`` is used.
-    """
-    spark, plan = deployments.sparkSession, Period(as_of + timedelta(1), as_of + timedelta(PLAN_DAYS))
-    # A plan names real channels, so here spellings such as 'email' and 'EMAIL ' are one.
-    deployments = deployments.withColumn("channel", F.nullif(F.upper(F.trim("channel")), F.lit("")))
+
+def _with_real_channels(rows: DataFrame) -> DataFrame:
+    """A plan names real channels, so for it spellings such as 'email' and 'EMAIL ' are one."""
+    return rows.withColumn("channel", F.nullif(F.upper(F.trim("channel")), F.lit("")))
+
+
+def _plan_after(as_of: date) -> Period:
+    return Period(as_of + timedelta(1), as_of + timedelta(PLAN_DAYS))
+
+
+def contact_options(
+    deployments: DataFrame, campaigns: DataFrame, offers: DataFrame, as_of: date, cap: int
+) -> DataFrame:
+    """Every contact that could be planned, with its chance, its expected revenue and the client's ``room``."""
+    spark, plan, deployments = deployments.sparkSession, _plan_after(as_of), _with_real_channels(deployments)
     history = Period.months_to(as_of).select(deployments)
     clients = materialize(
         client_standing(history).select(
             "client_id", "segment", "past_contacts", "past_responses", "conversions", "cents"
         )
     )
-    chance, worth, channels, offered, capacity = run_together(
+    chance, worth, channels, offered = run_together(
         spark,
         lambda: fit_conversion_chance(settled_contacts(history, as_of)),
         lambda: fit_conversion_worth(clients),
         lambda: materialize(campaign_channels(deployments, campaigns, plan)),
         lambda: open_offers(offers, as_of, plan),
-        lambda: materialize(spare_capacity(deployments, as_of, plan) if capacity is None else capacity),
     )
     log.info("Planning %s to %s", plan.start, plan.end)
 
@@ -113,11 +116,51 @@ def contact_plan(
         .withColumn("room", cap - F.col("frequency"))
         .filter(F.col("room") > 0)
     )
-    options = (
+    return (
         salted_join(reachable, channels, ["campaign_id"], "inner")
         .withColumns(history_features())
         .withColumn("conversion_chance", chance.predict())
         .withColumn("expected_revenue", F.col("conversion_chance") * conversion_worth(worth))
         .select(*PAIR, "channel", "conversion_chance", "expected_revenue", "room")
     )
-    return allocate(materialize(options), capacity).drop("room")
+
+
+def contact_plan(
+    deployments: DataFrame,
+    campaigns: DataFrame,
+    offers: DataFrame,
+    as_of: date,
+    capacity: DataFrame | None = None,
+    cap: int = CONTACT_CAP,
+) -> DataFrame:
+    """One row per planned contact in the 30 days after ``as_of``, with its chance and expected revenue.
+
+    ``deployments`` is the whole table, scheduled contacts included. A client's planned contacts, with
+    those of the last 30 days and those already scheduled, stay within ``cap``, so they may go out on
+    any day of the plan. Without a table of ``channel`` and ``capacity``, ``spare_capacity`` is used.
+    """
+    if capacity is None:
+        capacity = spare_capacity(_with_real_channels(deployments), as_of, _plan_after(as_of))
+    return allocate(materialize(contact_options(deployments, campaigns, offers, as_of, cap)), capacity).drop("room")
+
+
+def booked_plan(
+    deployments: DataFrame,
+    campaigns: DataFrame,
+    offers: DataFrame,
+    bookings: DataFrame,
+    as_of: date,
+    cap: int = CONTACT_CAP,
+) -> DataFrame:
+    """A ``contact_plan`` within the ``booked_capacity``, chosen for ``net_return``: expected revenue less ``cost``.
+
+    A contact that would not earn its price is not planned, and neither is a channel without a booking or a price.
+    """
+    booked = materialize(booked_capacity(bookings, _plan_after(as_of)))
+    options = contact_options(deployments, campaigns, offers, as_of, cap)
+    paying = (
+        salted_join(options, booked.drop("capacity"), ["channel"], "inner", spread_by=PAIR)
+        .withColumn("net_return", F.col("expected_revenue") - F.col("cost"))
+        .filter(F.col("net_return") > 0)
+    )
+    return allocate(materialize(paying), booked.drop("cost"), "net_return").drop("room")

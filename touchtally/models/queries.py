@@ -21,7 +21,7 @@ from touchtally.models import (
     trial_uplift,
     uplift,
 )
-from touchtally.models.contact_plan import contact_plan
+from touchtally.models.contact_plan import booked_plan, contact_plan
 from touchtally.models.features import HELD_OUT_DAYS
 from touchtally.period import ANALYSIS_DATE
 from touchtally.sources.tables import read_table, recent_deployments
@@ -116,3 +116,13 @@ def contact_plan_allocation(
     """Store next month's contacts, chosen for expected revenue under the contact cap and channel capacity."""
     tables = [read_table(spark, data_dir, name) for name in ("deployments", "campaigns", "offer_partitions")]
     return replace_folder(contact_plan(*tables, as_of), output_path(spark, output_dir, "contact_plan"))
+
+
+@temporary_copies()
+def booked_contact_plan(
+    spark: SparkSession, data_dir: str, as_of: date = ANALYSIS_DATE, output_dir: str | None = None
+) -> DataFrame:
+    """Store next month's contacts, chosen for revenue net of their price within the capacity that is booked."""
+    names = "deployments", "campaigns", "offer_partitions", "channel_capacity"
+    plan = booked_plan(*[read_table(spark, data_dir, name) for name in names], as_of)
+    return replace_folder(plan, output_path(spark, output_dir, "booked_contact_plan"))
