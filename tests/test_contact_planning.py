@@ -178,6 +178,7 @@ def test_booked_plan_for_the_sample_pays_and_stays_within_its_bookings(spark, da
     booked = "SELECT upper(trim(channel)), sum(contacts)::bigint FROM channel_capacity "
     booked += "WHERE period_start = '2026-01-21' AND contacts > 0 GROUP BY 1"
     assert len(plan) > 100 and all(row.net_return == row.expected_revenue - row.cost > 0 for row in plan)
+    assert sorted(row[:2] for row in plan) == sorted({(row.client_id, row.campaign_id) for row in plan})
     assert Counter(row.channel for row in plan) <= Counter(dict(rows_of(run_sql(booked, folder))))
 
 

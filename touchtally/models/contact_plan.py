@@ -160,7 +160,7 @@ def booked_plan(
     options = contact_options(deployments, campaigns, offers, as_of, cap)
     paying = (
         salted_join(options, booked.drop("capacity"), ["channel"], "inner", spread_by=PAIR)
-        .withColumn("net_return", F.col("expected_revenue") - F.col("cost"))
+        .select(*options.columns, "cost", (F.col("expected_revenue") - F.col("cost")).alias("net_return"))
         .filter(F.col("net_return") > 0)
     )
     return allocate(materialize(paying), booked.drop("cost"), "net_return").drop("room")
