@@ -74,6 +74,14 @@ def test_trees_learn_an_interaction_and_calibration_recovers_the_scale():
         ("both +1 (202) 555-0143 4111111111111111 here", "both [PHONE] [CARD] here"),
         ("paid 250 4111 1111 1111 1111 09/27 today", "paid 250 [CARD] 09/27 today"),
         ("row 17 3782 822463 10005 13 next", "row 17 [CARD] 13 next"),
+        ("tel 020 7946 0958 020 7946 0959 020 7946 0960", "tel [PHONE] [PHONE] [PHONE]"),
+        ("row 17 020 7946 0958 13", "row 17 [PHONE] 13"),
+        ("row 170 06 39 98 12 34 135", "row 170 [PHONE] 135"),
+        ("row 17 06 39 98 12 34 13", "row 17 [PHONE] 13"),
+        ("in 2024 4111 1111 1111 1111 2025 too", "in 2024 [CARD] 2025 too"),
+        ("row 17 077009 900123 13", "row 17 [PHONE] 13"),
+        ("row 17 3056 930902 5904 13 next", "row 17 [CARD] 13 next"),
+        ("row 17 6205 5000 0000 0000 004 13 next", "row 17 [CARD] 13 next"),
     ],
 )
 def test_the_model_adds_what_the_rules_miss(model, text, expected):
@@ -88,10 +96,17 @@ def test_look_alikes_stay(model, text):
     assert redacted(model, text) == text
 
 
-def test_a_table_of_numbers_gives_few_candidates_but_hides_no_formatted_number():
+def test_every_stretch_of_card_or_phone_length_is_a_candidate():
+    lengths = [("card", size) for size in range(13, 20)] + [("phone", size) for size in range(7, 16)]
+    expected = [(kind, 2 * first, 2 * (first + size) - 1) for kind, size in lengths for first in range(31 - size)]
+    assert sorted(candidate_spans(" ".join("0123456789" * 3))) == sorted(expected)
+
+
+def test_a_table_of_numbers_stays_but_hides_no_formatted_number(model):
     table = " ".join(str(number % 97) for number in range(20_000))
-    found = list(candidate_spans(f"{table} 202-555-0143 {table}"))
-    assert ("phone", len(table) + 1, len(table) + 13) in found and len(found) < 100
+    found = model.scan(pa.array([f"{table} 202-555-0143 {table}"]))[0]["spans"].as_py()
+    spans = [(span["kind"], span["start"], span["end"]) for span in found]
+    assert spans == [("phone", len(table) + 1, len(table) + 13)]
 
 
 def test_held_out_precision_and_recall(model):

@@ -3,7 +3,16 @@
 import string
 from random import Random
 
-from touchtally.llm.pii_spans import CUE_WORDS, DOMAIN_ENDINGS, KINDS, Span, digits_of, passes_luhn
+from touchtally.llm.pii_spans import (
+    CUE_WORDS,
+    DOMAIN_ENDINGS,
+    KINDS,
+    Span,
+    candidate_spans,
+    digits_of,
+    passes_luhn,
+    spells_card,
+)
 
 # How values of each kind, and (under None) harmless look-alikes, are written. "#" is a digit, "N" a digit from 2,
 # "O" a number up to 255, "X" a hex digit, "Y" a year, "D" a day or month, "W" a word and "T" a top-level domain.
@@ -18,7 +27,8 @@ FORMATS = {
     ),
     "card": (
         "4###############", "5###############", "4### #### #### ####", "5###-####-####-####", "6### #### #### ####",
-        "4###.####.####.####", "37## ###### #####", "34#############",
+        "4###.####.####.####", "37## ###### #####", "34#############", "3### ###### ####", "4### #### #### #### ###",
+        "6### #### #### #### ###",
     ),
     "phone": (
         "+1 (###) N##-####", "+1 N## N## ####", "+N# ## #### ####", "+N# # ## ## ## ##", "+N##########",
@@ -33,9 +43,11 @@ FORMATS = {
         "O O O O O O", "N# N# N# N# N# N# N# N#", "W at W.W", "W at W.T", "W@#.#.#",
     ),
 }
+# How the plain numbers of a table row are written.
+CELL_FORMATS = ("#", "1#", "N#", "D", "O", "O", "Y", "N##", "####", "N####", "N#####")
 
 
-def _value(kind: str | None, words: list[str], random: Random) -> str:
+def _value(kind: str | None, form: str, words: list[str], random: Random) -> str:
     fillers = {
         "#": lambda: random.choice(string.digits),
         "N": lambda: random.choice(string.digits[2:]),
@@ -46,7 +58,6 @@ def _value(kind: str | None, words: list[str], random: Random) -> str:
         "W": lambda: random.choice(words),
         "T": lambda: random.choice(DOMAIN_ENDINGS),
     }
-    form = random.choice(FORMATS[kind])
     while True:
         value = "".join(fillers[char]() if char in fillers else char for char in form)
         # A card number that is written in groups is recognisable even with a typing error.
@@ -54,6 +65,39 @@ def _value(kind: str | None, words: list[str], random: Random) -> str:
             return value
 
 
+def _row(kind: str | None, random: Random) -> list[tuple[str | None, str]]:
+    """The kinds and formats of values that stand side by side: one alone, a list, or a row with plain numbers."""
+    form = random.choice(FORMATS[kind])
+    # Digits that only spaces group are the hardest to tell from their neighbours, so they get the most rows.
+    blends_in = kind and " " in form and set(form) <= set(f"{string.digits}#N ")
+    if random.random() >= (0.7 if blends_in else 0.2 if kind in ("card", "phone") else 0.08):
+        return [(kind, form)]
+    cells = [(None, cell) for cell in random.choices(CELL_FORMATS, k=random.randint(1, 3))]
+    if not kind:
+        return random.choices(cells, k=random.randint(4, 14))
+    if blends_in and random.random() < 0.25:
+        first, *_, last = ((None, "N".ljust(len(group), "#")) for group in form.split())
+        return [first, (kind, form), last]
+    # A record may hold a card or phone number next to the value.
+    cells = cells * 3 + [(other, random.choice(FORMATS[other])) for other in ("card", "phone")]
+    before, after = (random.choices(cells, k=random.randint(0, 2)) for _ in range(2))
+    return before + [(kind, form)] * random.choice([1, 1, 1, 2, 3]) + after
+
+
+def _filled(row: list[tuple[str | None, str]], words: list[str], random: Random) -> tuple[str, list[Span]]:
+    """A row's text and spans. It is drawn again if it spells a card by chance, which must not be taught as harmless."""
+    while True:
+        text, spans = "", []
+        for kind, form in row:
+            value = _value(kind, form, words, random)
+            if kind:
+                spans.append(Span(kind, len(text), len(text) + len(value)))
+            text += f"{value} "
+        cards = {span for span in candidate_spans(text) if span.kind == "card"}.difference(spans)
+        if not any(spells_card(text[start:end]) for _, start, end in cards):
+            return text[:-1], spans
+
+
 def make_example(prose: str, seed: int) -> tuple[str, list[Span]]:
     """A text made from the words of ``prose`` and a few invented values, with the spans of the personal ones."""
     random = Random(seed)
@@ -66,8 +110,7 @@ def make_example(prose: str, seed: int) -> tuple[str, list[Span]]:
             text += " ".join(random.choices(tokens, k=random.randint(1, 6))) + random.choice("   \n")
         if random.random() < 0.35:
             text += random.choice(CUE_WORDS[kind]) + random.choice([" ", ": ", " no. ", ":"])
-        value = _value(kind, words, random)
-        if kind:
-            spans.append(Span(kind, len(text), len(text) + len(value)))
-        text += value + random.choice([" ", " ", " ", " ", ", ", ". ", "! ", "\n"])
+        row, marked = _filled(_row(kind, random), words, random)
+        spans += [Span(span.kind, len(text) + span.start, len(text) + span.end) for span in marked]
+        text += row + random.choice([" ", " ", " ", " ", ", ", ". ", "! ", "\n"])
     return text + " ".join(random.choices(tokens, k=random.randint(0, 3))), spans

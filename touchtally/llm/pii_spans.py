@@ -74,28 +74,18 @@ _ADDRESS = regex.compile(
 )
 _NUMBER = regex.compile(r"([+(]?[0-9]++)(?:\)?[ ./-]?(\(?[0-9]++))*")
 _DIGIT_COUNTS = {"card": range(13, 20), "phone": range(7, 16)}
-_MAX_GROUPS = 8
-# How the large card networks print a number.
-_PRINTED_CARD = regex.compile(r"(?:2[2-7]|[3-6][0-9])[0-9]{2}(?: [0-9]{4}){3}|3[47][0-9]{2} [0-9]{6} [0-9]{5}")
-
-
-def _stands_out(found: str) -> bool:
-    """Whether some digit groups look like one number even with other numbers on both sides."""
-    digits = found.replace(" ", "")
-    return not digits.isdigit() or (bool(_PRINTED_CARD.fullmatch(found)) and passes_luhn(digits))
+_MAX_DIGITS = max(map(max, _DIGIT_COUNTS.values()))
 
 
 def _number_spans(text: str, groups: list[tuple[int, int]]) -> Iterator[Span]:
-    """The stretches of a run of digit groups that are as long as a card or phone number.
-
-    In the middle of a row of numbers, groups that only spaces join are separate numbers unless they spell a card.
-    """
+    """Every stretch of a run of digit groups that is as long as a card or phone number."""
     sizes = [end - start - (text[start] in "+(") for start, end in groups]
     for first, (start, _) in enumerate(groups):
-        for last, digits in enumerate(accumulate(sizes[first : first + _MAX_GROUPS]), first):
+        for last, digits in enumerate(accumulate(sizes[first : first + _MAX_DIGITS]), first):
+            if digits > _MAX_DIGITS:
+                break
             end = groups[last][1]
-            if first in (0, last) or last == len(groups) - 1 or _stands_out(text[start:end]):
-                yield from (Span(kind, start, end) for kind, counts in _DIGIT_COUNTS.items() if digits in counts)
+            yield from (Span(kind, start, end) for kind, counts in _DIGIT_COUNTS.items() if digits in counts)
 
 
 def candidate_spans(text: str) -> Iterator[Span]:
@@ -125,19 +115,48 @@ _CONTEXT_CHARS = 28
 _GROUPS = regex.compile(r"[0-9]+")
 _WORDS = regex.compile(r"\p{L}+")
 _YEAR = regex.compile(r"(?:19|20)[0-9]{2}")
+_GROUP_BEFORE = regex.compile(r"(?r)([0-9]*) ?")
+_GROUP_AFTER = regex.compile(r" ?([0-9]*)")
+_LAYOUT = str.maketrans("123456789", "0" * 9)
+# How cards and national phone numbers are commonly spaced. This is evidence for the trees, not a filter.
+_USUAL_SPACING = regex.compile(
+    r"[2-6][0-9]{3}(?: [0-9]{4}){3}(?: [0-9]{3})?|3[0-9]{3} [0-9]{6} [0-9]{4,5}"
+    r"|0[1-9](?:(?: [0-9]{2}){4}|[0-9] [0-9]{4} [0-9]{4}|[0-9]{3,4} [0-9]{6})"
+)
 
 
 def _char_class(char: str) -> int:
     return 1 if char.isalpha() else 2 if char.isdigit() else 4 + ".-/+:#".find(char) if char.strip() else 0
 
 
+def _could_be_issued(digits: str) -> bool:
+    return len(digits) in _DIGIT_COUNTS["card"] and digits[0] in "23456" and passes_luhn(digits)
+
+
+def spells_card(found: str) -> bool:
+    """Whether some digit groups are a valid card number in its usual spacing."""
+    return bool(_USUAL_SPACING.fullmatch(found)) and _could_be_issued(digits_of(found))
+
+
+def _likeness(kind: str, found: str, other: str) -> int:
+    """0 if the other text is laid out differently, else 1, and 2 if it could be the next entry of the same list."""
+    if other.translate(_LAYOUT) != found.translate(_LAYOUT):
+        return 0
+    return 1 + (_could_be_issued(digits_of(other)) if kind == "card" else other[0] == found[0])
+
+
 def features(text: str, span: Span) -> list[int]:
     """The format of a candidate and what surrounds it, as small whole numbers."""
     found = text[span.start : span.end].lower()
     before = text[max(0, span.start - _CONTEXT_CHARS) : span.start].lower()
-    after = text[span.end : span.end + 2]
+    after = text[span.end : span.end + _CONTEXT_CHARS]
     groups, words = _GROUPS.findall(found), _WORDS.findall(found)
     sizes, digits, cues = [len(group) for group in groups] or [0], "".join(groups), set(_WORDS.findall(before)[-3:])
+    neighbours = len(_GROUP_BEFORE.match(before)[1]), len(_GROUP_AFTER.match(after)[1])
+    beside = text[max(0, span.start - len(found) - 1) : span.start][:-1], text[span.end + 1 : span.end + len(found) + 1]
+    likeness = [_likeness(span.kind, found, other) for other in beside]
+    # Sides on which nothing shows where the candidate ends and its neighbours begin.
+    blurred = sum({size} == set(sizes) and like < 2 for size, like in zip(neighbours, likeness, strict=True))
     values = [
         KINDS.index(span.kind),
         len(found),
@@ -148,16 +167,25 @@ def features(text: str, span: Span) -> list[int]:
         min(sizes),
         max(sizes),
         int(digits[:1] or 10),
+        len(digits) - len(digits.lstrip("0")),
+        sum(sizes[1:2]),
+        sum(group[0] == "0" for group in groups),
+        all(len(group) <= 2 and int(group) <= 31 for group in groups),
         *map(found.count, (" ", ".", "-", "/", ":", "::", "@", "+", "[")),
         found.count("(") - found.count(")") + 2,
         "(" in found,
         passes_luhn(digits),
+        _could_be_issued(digits),
+        bool(_USUAL_SPACING.fullmatch(found)),
         all(map(_is_octet, groups)),
         any(map(_YEAR.fullmatch, groups)),
         bool(words) and words[-1] in DOMAIN_ENDINGS,
         *map(_char_class, (before[-1:], after[:1])),
         before[-2:-1].isdigit() or before[-2:-1] == ")",
-        after[1:].isdigit(),
+        after[1:2].isdigit(),
+        *neighbours,
+        *map(likeness.count, (1, 2)),
+        blurred,
         not cues.isdisjoint(CUE_WORDS[span.kind]),
         not cues.isdisjoint(CUE_WORDS[None]),
     ]
