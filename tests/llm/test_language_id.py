@@ -65,6 +65,19 @@ def test_a_model_over_capacity_still_sums_to_one(spark):
     assert model.shares.values.sum() + model.backoffs.values.sum() == pytest.approx(len(model.backoffs.hashes))
 
 
+def test_models_that_fit_together_are_whole_however_many_labels_there_are(spark):
+    rows = [(seed, prose(seed), "en") for seed in range(40)] + [(n, "ab", f"stray{n}") for n in range(20)]
+    grams = {(lang, gram[at:]) for _, text, lang in rows for gram in plain_grams(text, 4) for at in range(4)}
+    whole = Counter(lang for lang, _ in grams)
+
+    def stored(capacity):
+        found = language_id.fit_language_identifier(corpus(spark, rows, LABELLED), capacity=capacity)
+        return Counter(dict(zip(found.languages, (len(model.shares.hashes) for model in found.models), strict=True)))
+
+    assert stored(len(grams)) == whole
+    assert list(whole - stored(len(grams) - 1)) == ["en"]
+
+
 def test_known_languages_are_named_and_others_rejected(identifier):
     assert identifier.languages == ["de", "en"]
     for lang, is_foreign in [("en", False), ("de", False), ("fi", True), ("el", True)]:

@@ -7,6 +7,7 @@ Goodman, 1998). Texts are read as lower-case letters and marks, with one space f
 
 import logging
 import unicodedata
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache, partial
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchtally.llm.batches import GOLDEN, Batches, as_strings, bounds_of, byte_lengths, code_points, map_batches, steps
+from touchtally.scale.bounded import local_frame
 from touchtally.storage.workspace import materialize, temporary_copies
 
 log = logging.getLogger(__name__)
@@ -149,23 +151,41 @@ def _all_orders(counts: DataFrame, order: int) -> DataFrame:
     return seen.filter(F.length("gram") == order).withColumn("count", F.col("seen")).unionByName(shorter)
 
 
+def _floors(octaves: Sequence[tuple[str, int, int]], capacity: int) -> dict[str, int]:
+    """From rows of group, octave and number of n-grams: the lowest octave that each group can store.
+
+    Models grow from their commonest octave down, always the one that then is smallest, so what a small model does
+    not need is left to the large ones. A model stops only when its next octave would take the total over capacity.
+    """
+    sizes, growth = Counter(), []
+    for group, octave, count in sorted(octaves, reverse=True):
+        sizes[group] += count
+        growth.append((sizes[group], group, octave, count))
+    floors, stopped, room = {}, set(), capacity
+    for _, group, octave, count in sorted(growth):
+        if count > room:
+            stopped.add(group)
+        elif group not in stopped:
+            floors[group], room = octave, room - count
+    return floors
+
+
 @temporary_copies()
 def estimate(counts: DataFrame, order: int, capacity: int) -> dict[str, CharModel]:
     """One model per group of ``count_ngrams``; rows that repeat a gram add up.
 
     Discounts and totals come from all n-grams. The models go to every executor, so together they store at
-    most ``capacity`` n-grams. In a model beyond its equal share of that, the rarest hand their probability to
-    the next shorter context, so that it still sums to 1; this is logged.
+    most ``capacity`` n-grams. Only if they have more than that do the rarest of the largest models hand their
+    probability to the next shorter context, so that it still sums to 1; this is logged.
     """
     grams = materialize(
         _all_orders(counts, order).withColumns({"length": F.length("gram"), "octave": F.floor(F.log2("seen"))})
     )
-    groups, counted = grams.agg(F.count_distinct("group"), F.count("*")).first()
+    octaves = grams.groupBy("group", "octave").count().collect()
+    counted = sum(row["count"] for row in octaves)
     once, twice = F.count_if(F.col("count") == 1), F.count_if(F.col("count") == 2)
     discounts = grams.groupBy("group", "length").agg(((once + 1) / (once + 2 * twice + 2)).alias("discount"))
-    commoner = F.sum("count").over(Window.partitionBy("group").orderBy(F.desc("octave")))
-    octaves = grams.groupBy("group", "octave").count().withColumn("fits", commoner * groups <= capacity)
-    floors = octaves.filter("fits").groupBy("group").agg(F.min("octave").alias("floor"))
+    floors = local_frame(counts.sparkSession, _floors(octaves, capacity).items(), "group string, floor bigint")
 
     context = Window.partitionBy("group", "context")
     stored = F.when(F.col("octave") >= F.col("floor"), F.col("count") - F.col("discount"))

@@ -92,6 +92,7 @@ def _calibrate(held_out: DataFrame, models: dict[str, CharModel], false_rejectio
         .filter(F.col("fit.symbols") > 0)
         .select("lang", "fit.symbols", F.posexplode("fit.bits").alias("model", "bits"))
     )
+    shared.unpersist()
     pairs = scored.groupBy("model", "lang").agg(F.median(F.round("bits", 2)).alias("bits"), F.count("*").alias("texts"))
     is_own = F.col("lang") == F.get(F.lit(names), "model")
     own_bits = F.max(F.when(is_own & (F.col("texts") >= MIN_CALIBRATION_TEXTS), F.col("bits")))
@@ -117,17 +118,22 @@ def fit_language_identifier(
 
     The rejection is calibrated on a part of the texts under trial models of the other parts, and the final
     models then use all of them. Copies of a text are always in the same part. ``capacity`` bounds the n-grams
-    stored in all (see ``kneser_ney.estimate``). An empty table gives an identifier without languages.
+    that the final models store together (see ``kneser_ney.estimate``). The trial models are never used beside
+    them and have the same capacity to themselves. An empty table gives an identifier without languages.
     """
     labelled = docs.select(F.col(lang_column).alias("lang"), F.col(text_column).alias("text")).dropna()
     is_held_out = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS)) == 0
-    # A group's name is its language after one letter: "T" for the trial model's texts, "F" for the final model's.
-    tagged = labelled.select(F.concat(F.when(is_held_out, "F").otherwise("T"), "lang").alias("group"), "text")
-    groups = F.array_distinct(F.array("group", F.overlay("group", F.lit("F"), 1)))
-    models = estimate(materialize(count_ngrams(tagged, order)).withColumn("group", F.explode(groups)), order, capacity)
-    trial, final = ({name[1:]: models[name] for name in sorted(models) if name[0] == tag} for tag in "TF")
+    # A group's name is its language after one letter: "T" for the trial model's texts, "H" for the held-out ones.
+    tagged = labelled.select(F.concat(F.when(is_held_out, "H").otherwise("T"), "lang").alias("group"), "text")
+    counts = materialize(count_ngrams(tagged, order))
 
-    limits = _calibrate(labelled.filter(is_held_out), trial, false_rejections)
+    def models(part: DataFrame) -> dict[str, CharModel]:
+        by_language = part.withColumn("group", F.substr("group", F.lit(2)))
+        return dict(sorted(estimate(by_language, order, capacity).items()))
+
+    trial_counts = counts.filter(F.col("group").startswith("T"))
+    limits = _calibrate(labelled.filter(is_held_out), models(trial_counts), false_rejections)
+    final = models(counts)
     table = np.array([limits.get(language, UNCALIBRATED) for language in final]).reshape(-1, 3)
     return LanguageIdentifier(list(final), list(final.values()), *table.T)
 
