@@ -78,6 +78,24 @@ def test_a_long_shared_template_gives_one_rule(spark):
     assert [row.tokens for row in url_filter.mine_rules(corpus(spark, rows, LABELLED)).collect()] == [["path:part0"]]
 
 
+def test_tokens_that_only_occurred_together_each_match_alone(spark):
+    blocked = ["cheap-pills.test/help", "big-shop.test/card-games"]
+    allowed = ["big-shop.test/help", "news.test/card-games"]
+    rows = [(f"http://{site}/{n}", site in blocked) for site in blocked + allowed for n in range(20)]
+    cases = [
+        ("cheap-pills.test", "block", "host:cheap"),
+        ("pills.test", "block", "host:pills"),
+        ("shop.test/games", "block", "host:shop path:games"),
+        ("big.test/games", "block", "host:big path:games"),
+        ("shop.test/card", "block", "host:shop path:card"),
+        ("big-shop.test", "allow", None),
+        ("news.test/games", "allow", None),
+    ]
+    pages = corpus(spark, [(n, f"http://{case[0]}") for n, case in enumerate(cases)], PAGES)
+    found = url_filter.judge_urls(pages, url_filter.mine_rules(corpus(spark, rows, LABELLED)))
+    assert tuples(found.select("page_id", "verdict", "mined_rule")) == [(n, *case[1:]) for n, case in enumerate(cases)]
+
+
 def test_a_template_with_optional_parts_gives_one_rule_for_each(spark):
     parts = [f"part{number}" for number in range(60)]
     rows = [(f"http://a.test/{'/'.join(part for part in parts if part != left_out)}", True) for left_out in parts]

@@ -14,7 +14,7 @@ from touchtally.scale.skew import salted_join
 from touchtally.storage.workspace import materialize, temporary_copies
 
 ALLOW, BLOCK = "allow", "block"
-MINED_RULES = "tokens array<string>, support bigint, confidence double, rarest string"
+MINED_RULES = "tokens array<string>, support bigint, confidence double, rarest string, twins array<array<string>>"
 
 _URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 
@@ -61,19 +61,42 @@ def _longest_listed(rules: Sequence[ListedRule], host: Column, path: Column) ->
     return F.coalesce(*fitting, F.lit(None).cast("array<string>"))
 
 
+def _inverted_index(rules: DataFrame) -> DataFrame:
+    """Each ``token`` with the rules' token that it ``stands_for``, and the ``mined`` rules where that is the rarest."""
+    first = F.col("twins")[0]
+    mined = F.when(first == F.col("rarest"), F.struct("confidence", "support", "tokens"))
+    return (
+        rules.withColumn("twins", F.explode("twins"))
+        .select(F.explode("twins").alias("token"), first.alias("stands_for"), mined.alias("mined"))
+        .distinct()
+    )
+
+
 def with_matching_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add ``matches``: the mined rules whose tokens all occur in the row's ``tokens``.
+    """Add ``matches``: the mined rules of which each token, or a twin of it, occurs in the row's ``tokens``.
 
-    The inverted index lists each rule once, under its rarest token, so common tokens fetch no candidates.
+    A match is spelt in the row's own tokens, the first by name of several twins. The inverted index lists each
+    rule only under its rarest token and that token's twins, so common tokens fetch no candidates.
     """
     keyed = rows.withColumn("basket", F.xxhash64("tokens"))
-    index = rules.select(F.col("rarest").alias("token"), F.struct("confidence", "support", "tokens").alias("mined"))
     probes = keyed.select("basket", F.explode("tokens").alias("token"))
-    fetched = salted_join(probes, index, ["token"], "inner")
-    candidates = fetched.groupBy("basket").agg(F.collect_set("mined").alias("all"))
-    matches = F.filter("all", lambda rule: F.size(F.array_except(rule["tokens"], "tokens")) == 0)
-    return salted_join(keyed, materialize(candidates), ["basket"]).select(
-        *rows.columns, F.coalesce(matches, F.array()).alias("matches")
+    candidates = (
+        salted_join(probes, materialize(_inverted_index(rules)), ["token"], "inner")
+        .groupBy("basket")
+        .agg(F.collect_set("mined").alias("all"), F.collect_set(F.struct("stands_for", "token")).alias("held"))
+        .filter(F.size("all") > 0)
+    )
+
+    def own_token(token: Column) -> Column:
+        return F.array_min(F.filter("held", lambda held: held["stands_for"] == token))["token"]
+
+    def respelt(rule: Column) -> Column:
+        return rule.withField("tokens", F.sort_array(F.transform(rule["tokens"], own_token)))
+
+    fitting = F.filter("all", lambda rule: F.size(F.array_except(rule["tokens"], "held.stands_for")) == 0)
+    matched = candidates.select("basket", F.transform(fitting, respelt).alias("matches"))
+    return salted_join(keyed, materialize(matched), ["basket"]).select(
+        *rows.columns, F.coalesce("matches", F.array()).alias("matches")
     )
 
 
@@ -84,16 +107,16 @@ def _confidence(hits: Column, urls: Column) -> Column:
 def _vocabulary(occurrences: DataFrame, least: int) -> DataFrame:
     """The tokens of at least ``least`` blocked URLs, with their number of ``urls`` and of blocked ones (``hits``).
 
-    Of tokens that occur in exactly the same URLs only one is kept. The others would add nothing to a rule, and
-    each would double the itemsets of a site that builds its URLs from a long template.
+    Tokens that occur in exactly the same URLs are ``twins``, and the first by name stands for them all. They make
+    the same rules, and each would double the itemsets of a site that builds its URLs from a long template.
     """
     return (
         occurrences.groupBy("token")
         .agg(F.count("*").alias("urls"), F.count_if("blocked").alias("hits"), F.bit_xor("example").alias("extent"))
         .filter(F.col("hits") >= least)
         .groupBy("urls", "hits", "extent")
-        .agg(F.min("token").alias("token"))
-        .select("token", "urls", "hits")
+        .agg(F.sort_array(F.collect_list("token")).alias("twins"))
+        .select(F.col("twins")[0].alias("token"), "twins", "urls", "hits")
     )
 
 
@@ -122,6 +145,7 @@ def mine_rules(
     and its ``confidence`` at least ``min_confidence``. That is Laplace's estimate, (blocked + 1) / (all + 2), since
     among many small token sets some look pure by chance. A rule that contains another is dropped. A URL counts
     once per label however often it is repeated. Rows with a null are skipped, and no examples give no rules.
+    ``twins`` has, for each of the tokens, all that occur in the same examples; any of them can take its place.
     FP-growth lists every frequent set, so raise ``min_support`` where blocked and allowed URLs share dozens of tokens.
     """
     with temporary_copies() as keep:
@@ -146,7 +170,10 @@ def mine_rules(
             .withColumn("token", F.explode("tokens"))
             .join(vocabulary, "token")
             .groupBy(*found.columns)
-            .agg(F.min(F.struct("urls", "token"))["token"].alias("rarest"))
+            .agg(
+                F.min(F.struct("urls", "token"))["token"].alias("rarest"),
+                F.sort_array(F.collect_list("twins")).alias("twins"),
+            )
         )
         return keep(with_matching_rules(rules, rules).filter(F.size("matches") == 1).drop("matches"))
 
