@@ -104,6 +104,14 @@ def test_a_template_with_optional_parts_gives_one_rule_for_each(spark):
     assert tuples(found) == tuples(([f"path:{part}"], 59) for part in parts)
 
 
+def test_a_small_blocked_site_keeps_its_rule_beside_a_large_clean_one(spark):
+    sites = [("lucky", 8, True), ("rare", 7, True), ("news", 12_000, False)]
+    rows = [(f"http://{host}.test/{n}", blocked) for host, count, blocked in sites for n in range(count)]
+    rules = url_filter.mine_rules(corpus(spark, rows, LABELLED))
+    assert tuples(rules.select("tokens", "support", "confidence")) == [(["host:lucky"], 8, 0.9)]
+    assert url_filter.judge_urls(corpus(spark, [(1, "http://lucky.test/new")], PAGES), rules).first().verdict == "block"
+
+
 def test_empty_tables(spark):
     no_rules = url_filter.mine_rules(corpus(spark, [], LABELLED))
     assert url_filter.judge_urls(corpus(spark, [], PAGES), no_rules).collect() == []

@@ -120,31 +120,53 @@ def _vocabulary(occurrences: DataFrame, least: int) -> DataFrame:
     )
 
 
-def _baskets(occurrences: DataFrame, vocabulary: DataFrame, min_confidence: float) -> DataFrame:
-    """The ``items`` of each URL: its tokens of the vocabulary, and its label if it is blocked.
-
-    A token that is a rule by itself can be in no other smallest rule, so it gets a basket of its own. That keeps
-    every count that matters, and spares FP-growth all the combinations of a blocked site's own tokens.
-    """
-    alone = F.when(_confidence(F.col("hits"), F.col("urls")) >= min_confidence, F.col("token"))
+def _baskets(occurrences: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The ``items`` of each URL: its tokens of the vocabulary, and its label if it is blocked."""
     label = F.array_repeat(F.lit(BLOCK), F.col("blocked").cast("int"))
     return (
         salted_join(occurrences, vocabulary, ["token"], "inner")
-        .groupBy("example", "blocked", alone)
+        .groupBy("example", "blocked")
         .agg(F.concat(F.collect_set("token"), label).alias("items"))
         .select("items")
     )
 
 
+def _combined_rules(occurrences: DataFrame, vocabulary: DataFrame, least: int, min_confidence: float) -> DataFrame:
+    """The smallest confident combinations of the vocabulary's tokens that occur in ``least`` blocked URLs or more."""
+    baskets = materialize(_baskets(occurrences, vocabulary))
+    if not (count := baskets.count()):
+        return local_frame(occurrences.sparkSession, [], MINED_RULES)
+    model = FPGrowth(minSupport=(least - 0.5) / count, minConfidence=min_confidence).fit(baskets)
+    hits = F.round(F.col("support") * count).cast("bigint")
+    found = model.associationRules.filter(F.col("consequent")[0] == BLOCK).select(
+        F.array_sort("antecedent").alias("tokens"),
+        hits.alias("support"),
+        _confidence(hits, F.round(hits / F.col("confidence"))).alias("confidence"),
+    )
+    rules = materialize(
+        found.filter(F.col("confidence") >= min_confidence)
+        .withColumn("token", F.explode("tokens"))
+        .join(vocabulary, "token")
+        .groupBy(*found.columns)
+        .agg(
+            F.min(F.struct("urls", "token"))["token"].alias("rarest"),
+            F.sort_array(F.collect_list("twins")).alias("twins"),
+        )
+    )
+    return with_matching_rules(rules, rules).filter(F.size("matches") == 1).drop("matches")
+
+
 def mine_rules(
     labelled: DataFrame, min_support: float = 0.001, min_confidence: float = 0.9, min_urls: int = 8
 ) -> DataFrame:
     """From rows of ``url`` and ``blocked``: the smallest sets of ``tokens`` that predict a block.
 
-    A rule's ``support`` (its blocked URLs) is at least ``min_urls`` and the share ``min_support`` of all examples,
-    and its ``confidence`` at least ``min_confidence``. That is Laplace's estimate, (blocked + 1) / (all + 2), since
-    among many small token sets some look pure by chance. A rule that contains another is dropped. A URL counts
-    once per label however often it is repeated. Rows with a null are skipped, and no examples give no rules.
+    A rule's ``support`` (its blocked URLs) is at least ``min_urls``; only a rule of several tokens also needs the
+    share ``min_support`` of all examples. Its ``confidence`` is at least ``min_confidence``. That is Laplace's
+    estimate, (blocked + 1) / (all + 2), since among many small token sets some look pure by chance. A rule that
+    contains another is dropped. A URL counts once per label however often it is repeated. Rows with a null are
+    skipped, and no examples give no rules.
+
     ``twins`` has, for each of the tokens, all that occur in the same examples; any of them can take its place.
     FP-growth lists every frequent set, so raise ``min_support`` where blocked and allowed URLs share dozens of tokens.
     """
@@ -154,28 +176,18 @@ def mine_rules(
         examples = materialize(distinct.select(example, "blocked", url_tokens(F.col("url")).alias("tokens")))
         least = max(min_urls, ceil(min_support * examples.count()))
         occurrences = examples.select("example", "blocked", F.explode("tokens").alias("token"))
-        vocabulary = materialize(_vocabulary(occurrences, least))
-        baskets = materialize(_baskets(occurrences, vocabulary, min_confidence))
-        if not (count := baskets.count()):
-            return local_frame(labelled.sparkSession, [], MINED_RULES)
-        model = FPGrowth(minSupport=(least - 0.5) / count, minConfidence=min_confidence).fit(baskets)
-        hits = F.round(F.col("support") * count).cast("bigint")
-        found = model.associationRules.filter(F.col("consequent")[0] == BLOCK).select(
-            F.array_sort("antecedent").alias("tokens"),
-            hits.alias("support"),
-            _confidence(hits, F.round(hits / F.col("confidence"))).alias("confidence"),
-        )
-        rules = materialize(
-            found.filter(F.col("confidence") >= min_confidence)
-            .withColumn("token", F.explode("tokens"))
-            .join(vocabulary, "token")
-            .groupBy(*found.columns)
-            .agg(
-                F.min(F.struct("urls", "token"))["token"].alias("rarest"),
-                F.sort_array(F.collect_list("twins")).alias("twins"),
-            )
+        vocabulary = materialize(_vocabulary(occurrences, min_urls))
+        confidence = _confidence(F.col("hits"), F.col("urls"))
+        single = vocabulary.filter(confidence >= min_confidence).select(
+            F.array("token").alias("tokens"),
+            F.col("hits").alias("support"),
+            confidence.alias("confidence"),
+            F.col("token").alias("rarest"),
+            F.array("twins").alias("twins"),
         )
-        return keep(with_matching_rules(rules, rules).filter(F.size("matches") == 1).drop("matches"))
+        # A token that is a rule by itself can be in no other smallest rule, so FP-growth is spared its combinations.
+        combinable = vocabulary.filter((confidence < min_confidence) & (F.col("hits") >= least))
+        return keep(single.unionByName(_combined_rules(occurrences, combinable, least, min_confidence)))
 
 
 def judge_urls(
