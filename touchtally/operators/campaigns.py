@@ -20,13 +20,14 @@ from touchtally.functions.measures import (
     days_to,
     mean_cents,
     retally,
-    retally_with_reach,
     tally,
     tally_with_distinct,
 )
 from touchtally.functions.scoring import confidence_level
 from touchtally.operators.timeline import FREQUENCY, frequency_tallies
 from touchtally.scale.percentiles import exact_percentiles
+from touchtally.scale.sizing import spread
+from touchtally.scale.skew import combine_heavy
 
 CAMPAIGN_GROUP = ["campaign_id", "campaign_name", "channel", "offer_type"]
 
@@ -152,8 +153,8 @@ def campaign_rollup(
     """Performance and exact reach for every subtotal of the dimensions.
 
     ``rollup_level`` has a bit set for each dimension that is left out, the first being the highest.
-    A client's rows are brought together once and expanded to the subtotals there, where ``cube``
-    with a distinct count would shuffle them once per subtotal.
+    A client's labels are brought together once and expanded to the subtotals there, where ``cube``
+    with a distinct count would shuffle them once per subtotal. The sums need no clients and are taken apart.
     """
     subtotals = [
         F.struct(
@@ -162,14 +163,15 @@ def campaign_rollup(
         )
         for level, kept in enumerate(product((True, False), repeat=len(dimensions)))
     ]
-    expanded = (
-        tally(deployments, ["client_id", *dimensions])
-        .repartition("client_id")
-        .withColumn("subtotal", F.explode(F.array(*subtotals)))
-        .drop(*dimensions)
-        .select("*", "subtotal.*")
-    )
-    return retally_with_reach(expanded, ["rollup_level", *dimensions]).select(
+
+    def expanded(cells: DataFrame) -> DataFrame:
+        return cells.select(*cells.drop(*dimensions).columns, F.inline(F.array(*subtotals)))
+
+    labels = deployments.select("client_id", *dimensions, F.lit(1).alias("contacts"))
+    by_client = spread(combine_heavy(labels, ["client_id"], ["contacts"]).drop("contacts"), ["client_id"])
+    reached = expanded(by_client.distinct()).distinct()
+    parts = expanded(tally(deployments, dimensions)).unionByName(reached, allowMissingColumns=True)
+    return retally(parts, ["rollup_level", *dimensions], F.count("client_id").alias("unique_clients")).select(
         "rollup_level",
         *dimensions,
         F.col("contacts").alias("deployments"),
