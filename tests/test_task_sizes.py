@@ -24,6 +24,7 @@ def large_dir(tmp_path, monkeypatch):
     "name, key",
     [
         ("campaign_rollup", "client_id"),
+        ("contacts_above_recommendation", "client_id"),
     ],
 )
 def test_the_tasks_of_a_shuffle_follow_the_input(spark, large_dir, name, key):

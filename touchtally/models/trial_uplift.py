@@ -19,12 +19,13 @@ from touchtally.models.uplift import SETTLING_DAYS
 from touchtally.operators.timeline import (
     FREQUENCY_DAYS,
     client_timeline,
+    contact_tallies,
     contacts_within,
     of_known_clients,
-    timeline_tallies,
 )
 from touchtally.operators.trials import ARMS, trial_tallies
 from touchtally.scale.sharing import run_together
+from touchtally.scale.sizing import spread
 from touchtally.storage.workspace import materialize, temporary_copies
 
 # The band gives a house account, with its thousands of contacts a month, a level of its own.
@@ -47,9 +48,9 @@ def with_client_features(moments: DataFrame, deployments: DataFrame) -> DataFram
         "past_contacts": F.sum("contacts").over(before(-SETTLING_DAYS - 1)),
         "past_responses": F.sum("responses").over(before(-SETTLING_DAYS - 1)),
     }
-    contacts = timeline_tallies(of_known_clients(deployments), by=["segment"])
+    contacts = contact_tallies(of_known_clients(deployments), by=["segment"])
     return (
-        moments.unionByName(contacts, allowMissingColumns=True)
+        spread(moments.unionByName(contacts, allowMissingColumns=True), ["client_id"])
         .withColumns(history)
         .filter(F.col("contacts").isNull())
         .withColumns(history_features() | {"pressure_band": size_band("frequency")})

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from touchtally.functions.measures import MEASURES, tally, with_measures
 from touchtally.scale.ordering import with_ordered_slices
+from touchtally.scale.sizing import spread
 from touchtally.scale.skew import HeavyKeys, combine_heavy
 from touchtally.storage.workspace import materialize
 
@@ -48,12 +49,17 @@ def client_days(deployments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return tally(deployments, ["client_id", F.unix_date("deployment_date").alias("day"), *by])
 
 
-def timeline_tallies(deployments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def contact_tallies(deployments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Like ``client_days``, but an ordinary client keeps one tally per contact, which saves a shuffle."""
     day = F.unix_date("deployment_date").alias("day")
     return combine_heavy(with_measures(deployments).select("client_id", day, *by, *MEASURES), ["client_id"], MEASURES)
 
 
+def timeline_tallies(deployments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``contact_tallies`` partitioned by client, into more tasks the larger the input is."""
+    return spread(contact_tallies(deployments, by), ["client_id"])
+
+
 def client_timeline() -> WindowSpec:
     """A client's tallies in date order. Rows without a client share one timeline."""
     return Window.partitionBy("client_id").orderBy("day")
