@@ -197,3 +197,16 @@ def test_late_older_day_does_not_overwrite_offer_state(spark, tmp_path, job_dir)
         ("a", day(2), day(5), "ACCEPTED", True),
         (None, day(2), day(2), "ELIGIBLE", False),
     ]
+
+
+@pytest.mark.parametrize("last_write", [3, 4])
+def test_alerts_keep_one_count_per_client_day_and_revise_it_after_a_stop(spark, deployments, job_dir, last_write):
+    job = (frequency_alerts.start, deployments.stream, job_dir, YEAR)
+    deployments.deliver(*[contact("a", on) for on in (10, 40, 40, 70, 200, 300)])
+    (state,) = catch_up(*job).lastProgress.stateOperators
+    assert state.numRowsTotal == 5
+    deployments.deliver(contact("a", 40))
+    die_and_catch_up(*job, last_write=last_write)
+    deployments.deliver(contact("a", 70))
+    catch_up(*job)
+    assert rows_of(frequency_alerts.read_alerts(spark, job_dir)) == [("a", day(40), 3, 4), ("a", day(70), 2, 5)]

@@ -1,52 +1,47 @@
 """Raise an alert for each day on which a client is over the contact cap, and revise it for late rows.
 
-The calendar is cut into spans as long as the window. For each client and span, the stream's state holds the
-contacts on every day of the span and of the window before it. That is an ordinary aggregation: a heavy client's
-rows combine before the shuffle, and a row, however late, touches two entries at most and reads no history.
+The stream's state holds one count per client and day. That is an ordinary aggregation: a heavy client's rows
+combine before the shuffle, and a row, however late, touches one entry. The counts that a batch changes go to a
+log by client, from which later batches fetch the days around their own.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from touchtally.operators.pressure import CONTACT_CAP
-from touchtally.operators.timeline import CLIENT_DAY, FREQUENCY_DAYS, of_known_clients
+from touchtally.operators.timeline import CLIENT_DAY, FREQUENCY_DAYS, client_timeline, contacts_within, of_known_clients
 from touchtally.period import Period
+from touchtally.scale.sizing import small_tasks
+from touchtally.storage.batch_log import BatchLog
 from touchtally.storage.keyed_table import KeyedTable
+from touchtally.storage.workspace import materialize
 from touchtally.streaming.runner import start_job
 
 ALERT_COLUMNS = "client_id string, deployment_date date, contacts_on_day bigint, contacts_in_window bigint"
+DAY_COLUMNS = "client_id string, day int, contacts bigint"
 
 
 def _table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/alerts", ALERT_COLUMNS, CLIENT_DAY)
 
 
-def _span_counts(contacts: DataFrame, window_days: int) -> DataFrame:
-    """Per client and span: ``daily``, the contacts on each day from ``origin``, a window before the span starts."""
-    day, length = F.unix_date("deployment_date"), window_days + 1
-    spans = F.sequence(F.floor(day / length), F.floor((day + window_days) / length))
-    origin = (F.col("span") * length - window_days).cast("int")
+def _alerts(changed: DataFrame, earlier: DataFrame, cap: int, window_days: int) -> DataFrame:
+    """The alerts of the days whose window holds a changed count. Counts only rise, so a day's highest is current."""
+    day = F.col("day")
+    counts = changed.withColumn("changed_on", day).unionByName(earlier, allowMissingColumns=True)
     return (
-        contacts.withColumn("span", F.explode(spans))
-        .select("client_id", origin.alias("origin"), (day - origin).alias("place"))
-        .groupBy("client_id", "origin")
-        .agg(F.array(*[F.expr(f"count_if(place = {place})") for place in range(window_days + length)]).alias("daily"))
-    )
-
-
-def _alerts(spans: DataFrame, cap: int, window_days: int) -> DataFrame:
-    def total(counts: Column | str) -> Column:
-        return F.aggregate(counts, F.lit(0).cast("bigint"), lambda so_far, count: so_far + count)
-
-    own_days = F.posexplode(F.slice("daily", window_days + 1, window_days + 1)).alias("place", "contacts_on_day")
-    return (
-        spans.filter(total("daily") > cap)
-        .select("*", own_days)
-        .filter(F.col("contacts_on_day") > 0)
-        .withColumn("deployment_date", F.date_from_unix_date(F.col("origin") + window_days + F.col("place")))
-        .withColumn("contacts_in_window", total(F.slice("daily", F.col("place") + 1, window_days + 1)))
-        .filter(F.col("contacts_in_window") > cap)
+        counts.repartition("client_id")
+        .groupBy("client_id", "day")
+        .agg(F.max("contacts").alias("contacts"), F.max("changed_on").alias("changed_on"))
+        .select(
+            "client_id",
+            F.date_from_unix_date(day).alias("deployment_date"),
+            F.col("contacts").alias("contacts_on_day"),
+            contacts_within(window_days).alias("contacts_in_window"),
+            (day - F.max("changed_on").over(client_timeline())).alias("days_since_change"),
+        )
+        .filter((F.col("contacts_in_window") > cap) & (F.col("days_since_change") <= window_days))
     )
 
 
@@ -58,10 +53,22 @@ def start(
     cap: int = CONTACT_CAP,
     window_days: int = FREQUENCY_DAYS,
 ) -> StreamingQuery:
-    """Follow a stream of deployments in any order, and upsert the alerts of the spans that each batch touches."""
-    contacts = of_known_clients(period.select(deployments)).select(*CLIENT_DAY)
-    alerts = _alerts(_span_counts(contacts, window_days), cap, window_days)
-    return start_job(alerts, folder, _table(deployments.sparkSession, folder).upsert, interval, "update")
+    """Follow a stream of deployments in any order, and upsert the alerts that each batch raises or revises."""
+    spark = deployments.sparkSession
+    table, log = _table(spark, folder), BatchLog(spark, f"{folder}/days", DAY_COLUMNS, "client_id")
+
+    def store_batch(batch: DataFrame, batch_id: int) -> None:
+        # The stream's own session runs without adaptive execution, so the copy is read in the caller's.
+        changed = materialize(batch, read_by=spark)
+        first, last = changed.agg(F.min("day") - window_days, F.max("day") + window_days).first()
+        with small_tasks(changed, log.read()):
+            earlier = log.lookup(changed, batch_id).filter(F.col("day").between(F.lit(first), F.lit(last)))
+            table.upsert(_alerts(changed, earlier, cap, window_days), batch_id)
+            log.append(changed, batch_id)
+
+    contacts = of_known_clients(period.select(deployments))
+    days = contacts.groupBy("client_id", F.unix_date("deployment_date").alias("day"))
+    return start_job(days.agg(F.count("*").alias("contacts")), folder, store_batch, interval, "update")
 
 
 def read_alerts(spark: SparkSession, folder: str) -> DataFrame:
