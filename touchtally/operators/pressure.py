@@ -49,7 +49,6 @@ def over_contact_episodes(
     )
     changes = (
         timeline_tallies(of_known_clients(deployments))
-        .repartition("client_id")
         .select("client_id", F.inline(F.array(entering, leaving)))
         .filter(day <= last_day)
         .groupBy("client_id", "day")
