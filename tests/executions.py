@@ -26,3 +26,25 @@ def recorded_plans(spark):
 
 def scans_of(plans: list[str], file_name: str) -> int:
     return sum(len(re.findall(rf"Location: .*/{re.escape(file_name)}", plan)) for plan in plans)
+
+
+@contextmanager
+def shuffled_rows(spark):
+    """Yields a list that afterwards holds the rows that each stage of the block has shuffled, without broadcasts."""
+    context, counts = spark.sparkContext._jsc.sc(), []
+
+    def stages():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        return context.statusStore().stageList(None, False, False, no_quantiles, None)
+
+    spark.range(1).collect()
+    last_before = stages().head().stageId()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        yield counts
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    newest_first = stages().iterator()
+    while (stage := newest_first.next()).stageId() > last_before:
+        counts.append(stage.shuffleWriteRecords())

@@ -71,7 +71,7 @@ def test_upsert_moves_a_row_between_months_despite_a_stop(spark, store, aside, l
     assert rows_of(rejects) == [("1.csv", 2, "missing_tactic_id"), ("2.csv", 1, "bad_value")]
 
 
-@pytest.mark.parametrize("last_write", [2, 7])
+@pytest.mark.parametrize("last_write", [2, 7, 11])
 def test_merging_the_same_outcomes_again_rewrites_nothing(spark, store, aside, last_write):
     store.replace(frame(spark, [contact("a", JANUARY), contact("c", MARCH)]))
     reported = [event(1, on=2), event(3, kind="conversion", on=2, revenue=9.5), event(4, "stranger")]

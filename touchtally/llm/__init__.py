@@ -2,3 +2,7 @@
 
 Nothing else in the library imports this subpackage. It needs the ``llm`` extra of the project.
 """
+
+from touchtally.scale import bloom
+
+__all__ = ["bloom"]

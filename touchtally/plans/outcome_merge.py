@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from touchtally.functions.measures import OUTCOMES
 from touchtally.operators.outcomes import latest_outcomes, reported_outcomes
 from touchtally.plans.deployment_store import OUTCOME_COLUMNS, DeploymentStore
+from touchtally.scale.bloom import might_match
+from touchtally.scale.sizing import small_tasks
 from touchtally.scale.skew import HeavyKeys, salted_join
 from touchtally.schema import OUTCOME_EVENTS
 from touchtally.storage.batch_log import BatchLog
-from touchtally.storage.sinks import months_of, replace_folder
+from touchtally.storage.sinks import gather_months, months_of, replace_folder
 from touchtally.storage.workspace import materialize, temporary_copies
 
 KEY = ["tactic_id"]
@@ -45,6 +47,24 @@ def _remember_winners(store: DeploymentStore, events: DataFrame) -> DataFrame:
     return winners
 
 
+def _apply_latest(store: DeploymentStore, latest: DataFrame, unmatched_dir: str) -> None:
+    """The outcome columns are compared first, so that whole rows are shuffled only where an id may change."""
+    reported = materialize(reported_outcomes(latest))
+    stored = store.read()
+    heavy = HeavyKeys.find(stored, KEY)
+    matched = _apply_reported(salted_join(stored.filter(might_match(reported, KEY)), reported, KEY, "inner", heavy))
+    matches = materialize(matched.select(*KEY, "year_month", "differs").distinct())
+    unknown = materialize(reported.select(*KEY).join(matches, KEY, "left_anti"))
+    unmatched = latest.filter(might_match(unknown, KEY)).join(unknown, KEY, "left_semi")
+    replace_folder(unmatched.select(*OUTCOME_EVENTS.names), unmatched_dir)
+
+    revised = matches.filter("differs")
+    months, may_change = months_of(revised), might_match(revised, KEY)
+    old = store.read(months)
+    merged = _apply_reported(salted_join(old.filter(may_change), reported, KEY, "left", heavy))
+    store.rewrite(months, old.filter(~may_change).unionByName(gather_months(merged.select(*store.schema.names))))
+
+
 @temporary_copies()
 def merge_outcomes(store: DeploymentStore, events: DataFrame, unmatched_dir: str) -> None:
     """Set the flags, dates and revenue of every stored row from its tactic id's latest events.
@@ -54,15 +74,5 @@ def merge_outcomes(store: DeploymentStore, events: DataFrame, unmatched_dir: str
     events of this merge's tactic ids that have no deployment (yet).
     """
     store.recover()
-    latest = _remember_winners(store, events)
-    reported = materialize(reported_outcomes(latest))
-
-    stored = store.read()
-    heavy = HeavyKeys.find(stored, KEY)
-    matched = _apply_reported(salted_join(stored, reported, KEY, "inner", heavy))
-    matches = materialize(matched.select(*KEY, "year_month", "differs").distinct())
-    replace_folder(latest.join(matches, KEY, "left_anti").select(*OUTCOME_EVENTS.names), unmatched_dir)
-
-    months = months_of(matches.filter("differs"))
-    merged = _apply_reported(salted_join(store.read(months), reported, KEY, "left", heavy))
-    store.rewrite(months, merged.select(*store.schema.names))
+    with small_tasks(store.read(), events):
+        _apply_latest(store, _remember_winners(store, events), unmatched_dir)

@@ -17,6 +17,9 @@ class MonthlyTable:
     Overwriting a month with rows derived from that month would lose it if the job stopped halfway.
     So the new rows are staged first, with a note of where they are, and ``recover`` finishes a
     rewrite that was cut short.
+
+    Rows are written by the task that holds them, without a shuffle. Rows that an earlier shuffle has
+    scattered should pass through ``gather_months`` first, or each task writes a file for every month.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
@@ -25,7 +28,7 @@ class MonthlyTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table with rows that were not read from it."""
-        sinks.replace_partitioned(sinks.gather_months(rows), self.path, ["year_month"])
+        sinks.replace_partitioned(rows, self.path, ["year_month"])
 
     def read(self, months: Iterable[str | None] | None = None) -> DataFrame:
         """All rows, or those of some months; the month ``None`` holds the undated rows."""
@@ -38,7 +41,7 @@ class MonthlyTable:
         if not months:
             return
         staged = files.OwnFolder(self.spark, f"{self.path}/_staging/{uuid.uuid4().hex}")
-        sinks.replace_partitioned(sinks.gather_months(rows), staged.path, ["year_month"])
+        sinks.replace_partitioned(rows, staged.path, ["year_month"])
         files.write_json(self.spark, self._note, {"staged": staged.path, "months": list(months)})
         self.recover()
         staged.remove()

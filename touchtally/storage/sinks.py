@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchtally.scale.bounded import local_frame
+from touchtally.session import overridden
 from touchtally.storage import files
 
 # The folder name under which Spark stores a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# A task writes to this many partitions at once; only beyond them does it have to sort its rows.
+OPEN_FILES = 32
+
 
 def replace_folder(rows: DataFrame, path: str, single_file: bool = False) -> DataFrame:
     """Replace a Parquet folder and return what is stored.
@@ -35,8 +39,9 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str])
 
 
 def _overwrite(rows: DataFrame, path: str, partition_by: Sequence[str], scope: str) -> None:
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", scope)
-    writer.partitionBy(*partition_by).parquet(path)
+    writer = rows.write.mode("overwrite").options(partitionOverwriteMode=scope, compression="zstd")
+    with overridden(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": OPEN_FILES}):
+        writer.partitionBy(*partition_by).parquet(path)
 
 
 def gather_months(rows: DataFrame) -> DataFrame:
