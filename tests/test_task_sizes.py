@@ -26,6 +26,7 @@ def large_dir(tmp_path, monkeypatch):
         ("campaign_rollup", "client_id"),
         ("contacts_above_recommendation", "client_id"),
         ("over_contact_episodes", "client_id"),
+        ("contact_pattern_distribution", "client_id"),
     ],
 )
 def test_the_tasks_of_a_shuffle_follow_the_input(spark, large_dir, name, key):
