@@ -15,6 +15,7 @@ from tests.builders import (
     write_parquet,
 )
 from tests.comparison import rows_of
+from tests.executions import shuffled_rows
 from tests.stops import stopped_after_write
 from touchtally.period import Period
 from touchtally.sources.csv_export import stream_deployments
@@ -169,7 +170,7 @@ def test_redeliveries_count_once_even_around_an_event_from_the_future(spark, eve
     assert rows_of(set_aside) == [(3, "no_event_time"), (5, "too_late")]
 
 
-@pytest.mark.parametrize("last_write", [5, 6])
+@pytest.mark.parametrize("last_write", [5, 6, 7])
 def test_outcome_waits_for_its_contact_and_contact_for_its_outcome(spark, deployments, events, job_dir, last_write):
     job = (outcome_match.start, deployments.stream, events.stream, job_dir)
 
@@ -210,3 +211,13 @@ def test_alerts_keep_one_count_per_client_day_and_revise_it_after_a_stop(spark,
     deployments.deliver(contact("a", 70))
     catch_up(*job)
     assert rows_of(frequency_alerts.read_alerts(spark, job_dir)) == [("a", day(40), 3, 4), ("a", day(70), 2, 5)]
+
+
+def test_contacts_without_an_outcome_stay_out_of_the_match(spark, deployments, events, job_dir):
+    contacts = 5_000
+    deployments.deliver(*[contact(str(number)) for number in range(contacts)])
+    events.deliver(event(1, "7-0", on=2))
+    with shuffled_rows(spark) as counts:
+        catch_up(outcome_match.start, deployments.stream, events.stream, job_dir)
+    assert rows_of(outcome_match.read_matches(spark, job_dir).select("tactic_id", "days_to_outcome")) == [("7-0", 2)]
+    assert sum(counts) < 3.1 * contacts

@@ -12,6 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from touchtally.functions.dates import utc_date
 from touchtally.functions.exact import Operand
 from touchtally.functions.measures import OUTCOMES
+from touchtally.scale.bloom import might_match
+from touchtally.scale.sizing import small_tasks
 from touchtally.scale.skew import HeavyKeys, salted_join
 from touchtally.storage.batch_log import BatchLog
 from touchtally.storage.sinks import append_batch, read_folder
@@ -40,11 +42,18 @@ def _contacts(seen: DataFrame) -> DataFrame:
     return seen.filter(F.col("deployment_date").isNotNull()).select(*CONTACT)
 
 
+def _unseen(arrived: DataFrame, old: DataFrame) -> DataFrame:
+    """The distinct rows that no earlier batch has brought, in one shuffle."""
+    marked = arrived.withColumn("is_new", F.lit(True)).unionByName(old.withColumn("is_new", F.lit(False)))
+    return marked.groupBy(*arrived.columns).agg(F.every("is_new").alias("is_new")).filter("is_new").drop("is_new")
+
+
 def _matches_completed_by(new: DataFrame, old: DataFrame, max_days: int) -> DataFrame:
     """The matches of which at least one side is new.
 
     Time is cut into spans as long as the window, and an outcome meets only the contacts of the one or
     two spans that it can match. So an id that is reused all year does not pair up all its rows.
+    Most contacts have no outcome, and are left out before the shuffle.
     """
 
     def span(day: Operand) -> Column:
@@ -53,11 +62,11 @@ def _matches_completed_by(new: DataFrame, old: DataFrame, max_days: int) -> Data
     def candidates(outcome_rows: DataFrame, contact_rows: DataFrame) -> DataFrame:
         spans = F.sequence(span(F.date_sub("event_date", max_days)), span("event_date"))
         outcomes = _outcomes(outcome_rows).withColumn("span", F.explode(spans))
-        contacts = _contacts(contact_rows).withColumn("span", span("deployment_date"))
+        contacts = _contacts(contact_rows).filter(may_match).withColumn("span", span("deployment_date"))
         return salted_join(outcomes, contacts, ["tactic_id", "span"], "inner", heavy).drop("span")
 
     seen = new.unionByName(old)
-    heavy = HeavyKeys.find(_outcomes(seen), ["tactic_id"])
+    heavy, may_match = HeavyKeys.find(_outcomes(seen), ["tactic_id"]), might_match(_outcomes(seen), ["tactic_id"])
     return (
         candidates(new, seen)
         .unionByName(candidates(old, new))
@@ -73,11 +82,13 @@ def start(
     log = _log(deployments.sparkSession, folder)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(batch.distinct())
-        old = materialize(log.lookup(arrived, batch_id))
-        new = materialize(arrived.subtract(old))
-        log.append(new, batch_id)
-        append_batch(_matches_completed_by(new, old, max_days), f"{folder}/matches", batch_id)
+        # A batch does not tell its size; its copy does.
+        arrived = materialize(batch, read_by=log.spark)
+        with small_tasks(arrived, log.read()):
+            old = materialize(log.lookup(arrived, batch_id))
+            new = materialize(_unseen(arrived, old))
+            log.append(new, batch_id)
+            append_batch(_matches_completed_by(new, old, max_days), f"{folder}/matches", batch_id)
 
     contacts = deployments.dropna(subset=["tactic_id", "deployment_date"]).select(*CONTACT)
     outcomes = (
