@@ -25,3 +25,10 @@ def test_a_merge_shuffles_only_the_rows_with_outcomes(spark, quiet_dir):
         merged = named_queries()["late_outcome_merge"](spark, quiet_dir)
     assert (merged.count(), merged.filter("changed").count()) == (ROWS, 1)
     assert 0 < sum(counts) < ROWS / 10
+
+
+def test_an_upsert_shuffles_only_the_delivered_rows(spark, quiet_dir):
+    with shuffled_rows(spark) as counts:
+        upserted = named_queries()["csv_delivery_upsert"](spark, quiet_dir)
+    assert (upserted.count(), upserted.filter("change_type = 'replaced'").count()) == (ROWS, 1)
+    assert 0 < sum(counts) < ROWS / 10

@@ -5,35 +5,36 @@ from pyspark.sql import functions as F
 
 from touchtally.functions.dates import year_month
 from touchtally.plans.deployment_store import DeploymentStore
+from touchtally.scale.bloom import might_match
+from touchtally.scale.sizing import small_tasks
 from touchtally.scale.skew import HeavyKeys, first_per_key, salted_join
 from touchtally.schema import DEPLOYMENTS
 from touchtally.sources.csv_export import parse_lines
-from touchtally.storage.sinks import months_of, replace_folder
+from touchtally.storage.sinks import gather_months, months_of, replace_folder
 from touchtally.storage.workspace import materialize, temporary_copies
 
 KEY = ["tactic_id"]
 
 
-@temporary_copies()
-def upsert_deliveries(store: DeploymentStore, lines: DataFrame, rejects_dir: str) -> None:
-    """Let each tactic id's last well-formed line take the place of all stored rows with that id.
-
-    Last is by file name, then line number, so a file that comes after a newer one undoes nothing. Only months
-    that gain or lose a row are rewritten. ``rejects_dir`` is replaced with the lines that were not accepted,
-    headers included. Applying the same lines again leaves the same deployments.
-    """
-    store.recover()
+def _offered_rows(lines: DataFrame, rejects_dir: str) -> DataFrame:
+    """Each tactic id's last accepted line as a row of the table. The lines that are not accepted are stored."""
     reason = F.coalesce("fault", F.when(F.col("tactic_id").isNull(), "missing_tactic_id"))
-    parsed = materialize(parse_lines(lines).withColumn("reason", reason))
-    replace_folder(parsed.filter(F.col("reason").isNotNull()).select(*lines.columns, "reason"), rejects_dir)
+    is_rejected = F.col("reason").isNotNull()
+    judged = parse_lines(lines).withColumn("reason", reason)
+    parsed = materialize(judged.withColumn("line_text", F.when(is_rejected, F.col("line_text"))))
+    replace_folder(parsed.filter(is_rejected).select(*lines.columns, "reason"), rejects_dir)
 
-    accepted = parsed.filter(F.col("reason").isNull()).withColumn("delivered_in", F.struct("file_name", "line_no"))
-    latest = first_per_key(accepted, KEY, [F.desc("file_name"), F.desc("line_no")])
-    offered = materialize(latest.select(*DEPLOYMENTS.names, "delivered_in", year_month().alias("year_month")))
+    latest = first_per_key(parsed.filter(~is_rejected), KEY, [F.desc("file_name"), F.desc("line_no")])
+    delivered_in = F.struct("file_name", "line_no").alias("delivered_in")
+    return materialize(latest.select(*DEPLOYMENTS.names, delivered_in, year_month().alias("year_month")))
 
+
+def _apply_offered(store: DeploymentStore, offered: DataFrame) -> None:
+    """Only the stored rows whose id may be on offer are shuffled; the others go straight back into their month."""
+    is_contested = might_match(offered, KEY)
     stored = store.read().select(*KEY, "year_month", "change_type", "delivered_in")
     heavy = HeavyKeys.find(stored, KEY)
-    rivals = salted_join(stored, offered.select(*KEY), KEY, "left_semi", heavy).groupBy(*KEY)
+    rivals = salted_join(stored.filter(is_contested), offered.select(*KEY), KEY, "left_semi", heavy).groupBy(*KEY)
     rivals = rivals.agg(
         # Inside a struct, the null month of undated rows is collected too.
         F.collect_set(F.struct("year_month"))["year_month"].alias("old_months"),
@@ -44,5 +45,20 @@ def upsert_deliveries(store: DeploymentStore, lines: DataFrame, rejects_dir: str
     winners = materialize(offered.join(rivals, KEY, "left").filter(is_newest).fillna({"change_type": "inserted"}))
 
     months = months_of(winners, F.explode(F.array_append(F.coalesce("old_months", F.array()), F.col("year_month"))))
-    kept = salted_join(store.read(months), winners.select(*KEY), KEY, "left_anti", heavy)
-    store.rewrite(months, kept.unionByName(winners, allowMissingColumns=True).select(*store.schema.names))
+    old = store.read(months)
+    spared = salted_join(old.filter(is_contested), winners.select(*KEY), KEY, "left_anti", heavy)
+    settled = spared.unionByName(winners, allowMissingColumns=True).select(*store.schema.names)
+    store.rewrite(months, old.filter(~is_contested).unionByName(gather_months(settled)))
+
+
+@temporary_copies()
+def upsert_deliveries(store: DeploymentStore, lines: DataFrame, rejects_dir: str) -> None:
+    """Let each tactic id's last well-formed line take the place of all stored rows with that id.
+
+    Last is by file name, then line number, so a file that comes after a newer one undoes nothing. Only months
+    that gain or lose a row are rewritten. ``rejects_dir`` is replaced with the lines that were not accepted,
+    headers included. Applying the same lines again leaves the same deployments.
+    """
+    store.recover()
+    with small_tasks(store.read(), lines):
+        _apply_offered(store, _offered_rows(lines, rejects_dir))
