@@ -116,7 +116,7 @@ def test_an_older_file_after_a_newer_one_undoes_nothing(spark, store, aside):
     assert rows_of(stored) == [("a", 100.0, "replaced"), ("b", 100.0, "inserted"), ("c", None, "inserted")]
 
 
-@pytest.mark.parametrize("last_write", [7, 18])
+@pytest.mark.parametrize("last_write", [7, 18, 26])
 def test_the_way_from_deliveries_to_reports_can_be_run_again(spark, tmp_path, last_write):
     inputs = [
         frame(spark, [contact("a"), contact("a"), contact(None)]),

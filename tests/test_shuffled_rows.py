@@ -20,6 +20,12 @@ def quiet_dir(tmp_path):
     )
 
 
+def test_validation_shuffles_the_ids_once_and_no_row_that_is_alone(spark, quiet_dir):
+    with shuffled_rows(spark) as counts:
+        assert named_queries()["validated_load"](spark, quiet_dir).first().row_count == ROWS
+    assert ROWS <= sum(counts) < 1.1 * ROWS
+
+
 def test_a_merge_shuffles_only_the_rows_with_outcomes(spark, quiet_dir):
     with shuffled_rows(spark) as counts:
         merged = named_queries()["late_outcome_merge"](spark, quiet_dir)

@@ -14,6 +14,7 @@ from touchtally.plans.deployment_store import DeploymentStore
 from touchtally.plans.outcome_merge import merge_outcomes
 from touchtally.plans.sql_report import run_sql_report
 from touchtally.plans.validated_load import load_validated
+from touchtally.scale.sizing import small_tasks
 from touchtally.storage.sinks import replace_folder
 from touchtally.storage.workspace import materialize, temporary_copies
 
@@ -54,7 +55,8 @@ def load_to_report(base: DataFrame, lines: DataFrame, events: DataFrame, output_
     totals.append(_stage_totals("clean", clean.read()))
 
     clean.read().createOrReplaceTempView(CLEAN_VIEW)
-    for name, report in run_sql_report(spark, CLEAN_VIEW, end_date).items():
-        numbered = report.select("row_no", *report.drop("row_no").columns)
-        replace_folder(numbered, f"{output_dir}/reports/{name}", single_file=True)
+    with small_tasks(clean.read()):
+        for name, report in run_sql_report(spark, CLEAN_VIEW, end_date).items():
+            numbered = report.select("row_no", *report.drop("row_no").columns)
+            replace_folder(numbered, f"{output_dir}/reports/{name}", single_file=True)
     return replace_folder(reduce(DataFrame.unionByName, totals), f"{output_dir}/stage_totals", single_file=True)

@@ -7,10 +7,12 @@ from touchtally.functions.dates import year_month
 from touchtally.functions.exact import to_money_or_zero
 from touchtally.functions.measures import tally
 from touchtally.plans.deployment_store import DeploymentStore
-from touchtally.scale.sharing import cached
+from touchtally.scale.bloom import might_match
+from touchtally.scale.sizing import small_tasks
 from touchtally.scale.skew import flag_first
 from touchtally.schema import DEPLOYMENTS
-from touchtally.storage.sinks import replace_folder
+from touchtally.storage.sinks import gather_months, replace_folder
+from touchtally.storage.workspace import materialize, temporary_copies
 
 LOADED = "loaded"
 REQUIRED_COLUMNS = ("tactic_id", "client_id", "campaign_id", "deployment_date")
@@ -31,7 +33,10 @@ def _has_bad_date(outcome: str) -> Column:
 
 
 def classify(deployments: DataFrame) -> DataFrame:
-    """Give every row a ``status``: its first defect, or else 'loaded' or 'duplicate'."""
+    """Give every row a ``status``: its first defect, or else 'loaded' or 'duplicate'.
+
+    The ids are counted on their own first, so that whole rows are shuffled only where an id may repeat.
+    """
     defect = (
         F.when(F.greatest(*map(F.isnull, REQUIRED_COLUMNS)), "missing_key")
         .when(_has_bad_flag("response") | _has_bad_flag("conversion"), "bad_flag")
@@ -40,14 +45,20 @@ def classify(deployments: DataFrame) -> DataFrame:
     rows = deployments.select(*DEPLOYMENTS.names)
     # The other columns settle ties, so that every run and every retried task picks the same row.
     ranking = [*PREFERRED_BY, *[name for name in DEPLOYMENTS.names if name not in PREFERRED_BY]]
-    valid = flag_first(rows.filter(defect.isNull()), ["tactic_id"], [F.desc(name) for name in ranking], "wins")
-    ranked = valid.withColumn("status", F.when(F.col("wins"), LOADED).otherwise("duplicate")).drop("wins")
-    return ranked.unionByName(rows.filter(defect.isNotNull()).withColumn("status", defect))
+    repeated = materialize(rows.groupBy("tactic_id").count().filter("count > 1"))
+    is_contested = defect.isNull() & might_match(repeated, ["tactic_id"])
+    rivals = flag_first(rows.filter(is_contested), ["tactic_id"], [F.desc(name) for name in ranking], "wins")
+    ranked = rivals.withColumn("status", F.when(F.col("wins"), LOADED).otherwise("duplicate")).drop("wins")
+    others = rows.filter(~is_contested).withColumn("status", F.coalesce(defect, F.lit(LOADED)))
+    settled = materialize(gather_months(ranked.withColumn("year_month", year_month())))
+    return others.unionByName(settled.drop("year_month"))
 
 
+@temporary_copies()
 def load_validated(deployments: DataFrame, store: DeploymentStore, quarantine_dir: str) -> DataFrame:
     """Replace the clean table and the quarantine; return their rows and revenue per status and month."""
-    with cached(classify(deployments)) as classified:
+    with small_tasks(deployments):
+        classified = classify(deployments)
         store.replace(classified.filter(F.col("status") == LOADED))
         quarantine = replace_folder(classified.filter(F.col("status") != LOADED), quarantine_dir)
     stored = store.read().select(*DEPLOYMENTS.names, F.lit(LOADED).alias("status")).unionByName(quarantine)
