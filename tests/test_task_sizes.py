@@ -30,6 +30,7 @@ def large_dir(tmp_path, monkeypatch):
         ("frequency_effect_adjusted", "client_id"),
         ("campaign_audience_overlap", "client_id"),
         ("frequency_impact", "client_id"),
+        ("outcome_reconciliation", "tactic_id"),
     ],
 )
 def test_the_tasks_of_a_shuffle_follow_the_input(spark, large_dir, name, key):
