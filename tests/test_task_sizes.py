@@ -38,3 +38,24 @@ def test_the_tasks_of_a_shuffle_follow_the_input(spark, large_dir, name, key):
         named_queries()[name](spark, large_dir).collect()
     tasks = re.findall(rf"hashpartitioning\({key}#[^)]*, (\d+)\)", "".join(plans))
     assert max(map(int, tasks)) >= TASKS
+
+
+@pytest.mark.parametrize(
+    "name, key",
+    [
+        ("executive_summary", "tactic_id"),
+    ],
+)
+def test_a_stored_result_sizes_its_shuffles_and_restores_the_session(spark, large_dir, monkeypatch, name, key):
+    writer = type(spark.range(1).write)
+    write, plans, before = writer.parquet, [], spark.conf.getAll
+
+    def noted_write(self, path):
+        plans.append(self._df._jdf.queryExecution().executedPlan().toString())
+        write(self, path)
+
+    monkeypatch.setattr(writer, "parquet", noted_write)
+    named_queries()[name](spark, large_dir)
+    tasks = re.findall(rf"hashpartitioning\([^)]*{key}#[^)]*, (\d+)\)", "".join(plans))
+    assert min(map(int, tasks), default=0) >= TASKS
+    assert spark.conf.getAll == before

@@ -5,12 +5,17 @@ from pyspark.sql import functions as F
 
 from touchtally.functions.exact import percent, rounded_percent, to_money
 from touchtally.functions.measures import tally, unique_clients
+from touchtally.scale.sizing import small_tasks
+from touchtally.storage.workspace import materialize
 
 SUMMARY_TITLE = "Campaign Analysis Summary"
 
 
 def executive_summary(deployments: DataFrame) -> DataFrame:
-    """Distinct non-null deployments, clients and campaigns, rounded rates in percent, and revenue."""
+    """Distinct non-null deployments, clients and campaigns, rounded rates in percent, and revenue.
+
+    Tactic ids hardly repeat, so a task holds nearly all that it reads. The row is computed at once, in small tasks.
+    """
     totals = tally(
         deployments,
         [],
@@ -18,7 +23,7 @@ def executive_summary(deployments: DataFrame) -> DataFrame:
         unique_clients(),
         F.count_distinct("campaign_id").alias("total_campaigns"),
     )
-    return totals.select(
+    headline = totals.select(
         F.lit(SUMMARY_TITLE).alias("report_title"),
         "total_deployments",
         "unique_clients",
@@ -27,6 +32,8 @@ def executive_summary(deployments: DataFrame) -> DataFrame:
         rounded_percent("conversion_sum", "conversion_values").alias("overall_conversion_rate"),
         to_money("cents").alias("total_revenue"),
     )
+    with small_tasks(deployments):
+        return materialize(headline)
 
 
 def _distinct_with_null(column: str) -> Column:
