@@ -1,5 +1,6 @@
 """The file-based and the table-based analysis, from input to stored results."""
 
+import re
 import statistics
 
 import pytest
@@ -106,3 +107,15 @@ def test_base_table_may_have_warehouse_names_and_types(spark, as_if_large):
     assert run_sql_report(spark, "base", day(5))["executive_summary"].first().total_revenue == 19.99
     sizes = {name: len(spark.table(name).collect()) for name in VIEWS}
     assert (sizes["contact_frequency"], sizes["client_engagement"], sizes["frequency_impact"]) == (41, 2, 1)
+
+
+def _view_plan(spark, messy_dir, capsys, name, *columns):
+    read_table(spark, messy_dir, "deployments").createOrReplaceTempView("base")
+    spark.table(publish_views(spark, "base", ANALYSIS_DATE)[name]).select(*columns).explain("formatted")
+    return capsys.readouterr().out
+
+
+def test_the_campaign_view_shuffles_its_ids_without_labels_and_sums(spark, messy_dir, capsys):
+    plan = _view_plan(spark, messy_dir, capsys, "campaign_performance", "*")
+    (width,) = re.findall(r"\) Exchange\nInput \[(\d+)\]: .*tactic_id", plan)
+    assert int(width) <= 6
