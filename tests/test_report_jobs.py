@@ -119,3 +119,8 @@ def test_the_campaign_view_shuffles_its_ids_without_labels_and_sums(spark, messy
     plan = _view_plan(spark, messy_dir, capsys, "campaign_performance", "*")
     (width,) = re.findall(r"\) Exchange\nInput \[(\d+)\]: .*tactic_id", plan)
     assert int(width) <= 6
+
+
+def test_the_contact_view_builds_no_timeline_for_a_reader_who_needs_none(spark, messy_dir, capsys):
+    assert "Exchange" not in _view_plan(spark, messy_dir, capsys, "contact_frequency", "revenue")
+    assert "Window" in _view_plan(spark, messy_dir, capsys, "contact_frequency", "contacts_last_30d")

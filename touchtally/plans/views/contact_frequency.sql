@@ -1,18 +1,19 @@
-WITH days AS (
-    SELECT client_id, deployment_date, unix_date(deployment_date) AS day, count(*) AS contacts
-    FROM in_period
-    GROUP BY client_id, deployment_date
+WITH keyed AS (
+    SELECT *, struct(client_id) AS client FROM in_period
+), days AS (
+    -- Grouped by the keys of the join below, which Spark then leaves out for a reader who needs no timeline.
+    SELECT client, deployment_date, count(*) AS contacts FROM keyed GROUP BY client, deployment_date
 ), timelines AS (
-    SELECT struct(client_id) AS client, deployment_date,
+    SELECT client, deployment_date,
         day - lag(day) OVER (PARTITION BY client_id ORDER BY day) AS gap,
         sum(contacts) OVER (PARTITION BY client_id ORDER BY day) - contacts AS earlier_contacts,
         {others[30]} AS contacts_last_30d,
         {others[60]} AS contacts_last_60d,
         {others[90]} AS contacts_last_90d
-    FROM days
+    FROM (SELECT *, client.client_id AS client_id, unix_date(deployment_date) AS day FROM days)
 ), numbered AS (
     SELECT *, row_number() OVER (PARTITION BY client, deployment_date ORDER BY {same_day_order}) AS place
-    FROM (SELECT *, struct(client_id) AS client FROM in_period)
+    FROM keyed
 )
 SELECT {contact_columns},
     if(place = 1, gap, 0) AS days_since_last_contact,
