@@ -44,6 +44,7 @@ def test_the_tasks_of_a_shuffle_follow_the_input(spark, large_dir, name, key):
     "name, key",
     [
         ("executive_summary", "tactic_id"),
+        ("client_value_forecast", "client_id"),
     ],
 )
 def test_a_stored_result_sizes_its_shuffles_and_restores_the_session(spark, large_dir, monkeypatch, name, key):

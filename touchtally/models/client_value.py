@@ -15,6 +15,7 @@ from touchtally.models.features import HELD_OUT_DAYS, client_standing, engagemen
 from touchtally.models.scorecard import POISSON, Scorecard
 from touchtally.period import Period
 from touchtally.scale.sharing import run_together
+from touchtally.scale.sizing import small_tasks
 from touchtally.storage.sinks import replace_folder
 from touchtally.storage.workspace import materialize, temporary_copies
 
@@ -124,14 +125,15 @@ def client_value_forecast(
     The model, the forecasts and their quality are saved in ``model_dir``.
     """
     spark = deployments.sparkSession
-    model = ValueModel.train(deployments, learn_until, days)
-    model.save(spark, model_dir)
-    forecasts = _with_sequel(clients_on(deployments, learn_until), deployments, learn_until, days).select(
-        "client_id",
-        to_money_or_zero("cents").alias("past_revenue"),
-        "actual_revenue",
-        model.predict().alias("predicted_revenue"),
-    )
-    stored = replace_folder(forecasts, f"{model_dir}/forecasts")
+    with small_tasks(deployments):
+        model = ValueModel.train(deployments, learn_until, days)
+        model.save(spark, model_dir)
+        forecasts = _with_sequel(clients_on(deployments, learn_until), deployments, learn_until, days).select(
+            "client_id",
+            to_money_or_zero("cents").alias("past_revenue"),
+            "actual_revenue",
+            model.predict().alias("predicted_revenue"),
+        )
+        stored = replace_folder(forecasts, f"{model_dir}/forecasts")
     report_quality(spark, model_dir, _forecast_quality(stored))
     return stored
