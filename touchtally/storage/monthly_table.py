@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from touchtally.scale.bounded import local_frame
+from touchtally.scale.sizing import small_tasks
 from touchtally.storage import files, sinks
 
 
@@ -28,7 +29,8 @@ class MonthlyTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table with rows that were not read from it."""
-        sinks.replace_partitioned(rows, self.path, ["year_month"])
+        with small_tasks(rows):
+            sinks.replace_partitioned(rows, self.path, ["year_month"])
 
     def read(self, months: Iterable[str | None] | None = None) -> DataFrame:
         """All rows, or those of some months; the month ``None`` holds the undated rows."""
