@@ -39,9 +39,12 @@ class BatchLog:
 
     def lookup(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The rows of earlier batches that share a key, null included, with a row of this one."""
+        layers = self._layers(before=batch_id)
+        if not layers:
+            return local_frame(self.spark, [], self.schema)
         keys = materialize(batch.select(F.col(self.key).alias("_key"), self._bucket().alias("_bucket")).distinct())
         buckets = ", ".join(str(row[0]) for row in keys.select("_bucket").distinct().collect())
-        nearby = self._rows(self._layers(before=batch_id)).filter(f"_bucket IN ({buckets or 'NULL'})").drop("_bucket")
+        nearby = self._rows(layers).filter(f"_bucket IN ({buckets or 'NULL'})").drop("_bucket")
         return nearby.join(keys, F.col(self.key).eqNullSafe(F.col("_key")), "left_semi")
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
