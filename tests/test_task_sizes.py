@@ -8,6 +8,7 @@ from tests.builders import contact, write_tables
 from tests.executions import recorded_plans
 from touchtally.catalog import named_queries
 from touchtally.scale import sizing
+from touchtally.scale.skew import HeavyKeys
 
 TASKS = 101
 
@@ -20,6 +21,13 @@ def large_dir(tmp_path, monkeypatch):
     return folder
 
 
+@pytest.fixture
+def compact_dir(tmp_path, monkeypatch, as_if_large):
+    """A data folder whose deployments take few bytes, but have the rows for ``TASKS`` tasks."""
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 9)
+    return write_tables(tmp_path, deployments=[contact(str(number % 50), number % 300) for number in range(9 * TASKS)])
+
+
 @pytest.mark.parametrize(
     "name, key",
     [
@@ -60,3 +68,28 @@ def test_a_stored_result_sizes_its_shuffles_and_restores_the_session(spark, larg
     tasks = re.findall(rf"hashpartitioning\([^)]*{key}#[^)]*, (\d+)\)", "".join(plans))
     assert min(map(int, tasks), default=0) >= TASKS
     assert spark.conf.getAll == before
+
+
+def test_a_thin_probe_estimates_all_rows_and_finds_no_key_for_them(spark):
+    heavy = HeavyKeys.find(spark.range(5_000_000), ["id"])
+    assert not heavy
+    assert heavy.total_rows == pytest.approx(5_000_000, rel=0.1)
+
+
+def test_rows_alone_never_make_the_scans_buffer_their_shuffle(spark):
+    assert sizing.spread(spark.range(10), ["id"], 1_000 * sizing.ROWS_PER_TASK).rdd.getNumPartitions() == 200
+
+
+@pytest.mark.parametrize(
+    "name, key",
+    [
+        ("contact_pattern_distribution", "client_id"),
+        ("campaign_rollup", "client_id"),
+        ("outcome_reconciliation", "tactic_id"),
+    ],
+)
+def test_the_tasks_of_a_shuffle_follow_the_rows_of_a_compact_input(spark, compact_dir, name, key):
+    with recorded_plans(spark) as plans:
+        named_queries()[name](spark, compact_dir).collect()
+    tasks = re.findall(rf"hashpartitioning\({key}#[^)]*, (\d+)\)", "".join(plans))
+    assert max(map(int, tasks)) == TASKS

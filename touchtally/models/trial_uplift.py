@@ -26,6 +26,7 @@ from touchtally.operators.timeline import (
 from touchtally.operators.trials import ARMS, trial_tallies
 from touchtally.scale.sharing import run_together
 from touchtally.scale.sizing import spread
+from touchtally.scale.skew import HeavyKeys
 from touchtally.storage.workspace import materialize, temporary_copies
 
 # The band gives a house account, with its thousands of contacts a month, a level of its own.
@@ -48,9 +49,11 @@ def with_client_features(moments: DataFrame, deployments: DataFrame) -> DataFram
         "past_contacts": F.sum("contacts").over(before(-SETTLING_DAYS - 1)),
         "past_responses": F.sum("responses").over(before(-SETTLING_DAYS - 1)),
     }
-    contacts = contact_tallies(of_known_clients(deployments), by=["segment"])
+    known = of_known_clients(deployments)
+    heavy = HeavyKeys.find(known, ["client_id"])
+    contacts = contact_tallies(known, ["segment"], heavy)
     return (
-        spread(moments.unionByName(contacts, allowMissingColumns=True), ["client_id"])
+        spread(moments.unionByName(contacts, allowMissingColumns=True), ["client_id"], heavy.total_rows)
         .withColumns(history)
         .filter(F.col("contacts").isNull())
         .withColumns(history_features() | {"pressure_band": size_band("frequency")})

@@ -27,7 +27,7 @@ from touchtally.functions.scoring import confidence_level
 from touchtally.operators.timeline import FREQUENCY, frequency_tallies
 from touchtally.scale.percentiles import exact_percentiles
 from touchtally.scale.sizing import spread
-from touchtally.scale.skew import combine_heavy
+from touchtally.scale.skew import HeavyKeys, combine_heavy
 
 CAMPAIGN_GROUP = ["campaign_id", "campaign_name", "channel", "offer_type"]
 
@@ -168,7 +168,9 @@ def campaign_rollup(
         return cells.select(*cells.drop(*dimensions).columns, F.inline(F.array(*subtotals)))
 
     labels = deployments.select("client_id", *dimensions, F.lit(1).alias("contacts"))
-    by_client = spread(combine_heavy(labels, ["client_id"], ["contacts"]).drop("contacts"), ["client_id"])
+    heavy = HeavyKeys.find(labels, ["client_id"])
+    combined = combine_heavy(labels, ["client_id"], ["contacts"], heavy).drop("contacts")
+    by_client = spread(combined, ["client_id"], heavy.total_rows)
     reached = expanded(by_client.distinct()).distinct()
     parts = expanded(tally(deployments, dimensions)).unionByName(reached, allowMissingColumns=True)
     return retally(parts, ["rollup_level", *dimensions], F.count("client_id").alias("unique_clients")).select(

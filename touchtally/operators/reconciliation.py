@@ -13,7 +13,7 @@ from touchtally.functions.keys import fingerprint
 from touchtally.functions.measures import OUTCOMES
 from touchtally.operators.outcomes import latest_outcomes, reported_outcomes
 from touchtally.scale.sizing import spread
-from touchtally.scale.skew import combine_heavy, salted_join
+from touchtally.scale.skew import HeavyKeys, combine_heavy, salted_join
 from touchtally.schema import DEPLOYMENTS
 from touchtally.storage.workspace import materialize
 
@@ -35,7 +35,9 @@ def _stored_outcomes(deployments: DataFrame) -> DataFrame:
 
     identified = deployments.filter(F.col("tactic_id").isNotNull())
     rows = identified.select("tactic_id", "deployment_date", *OUTCOME_COLUMNS, F.lit(1).alias("copies"))
-    by_tactic = spread(combine_heavy(rows, ["tactic_id"], ["copies"]), ["tactic_id"]).groupBy("tactic_id")
+    heavy = HeavyKeys.find(rows, ["tactic_id"])
+    combined = combine_heavy(rows, ["tactic_id"], ["copies"], heavy)
+    by_tactic = spread(combined, ["tactic_id"], heavy.total_rows).groupBy("tactic_id")
     return by_tactic.agg(
         *[F.bool_or(F.col(f"{outcome}_flag").eqNullSafe(1)).alias(f"has_{outcome}") for outcome in OUTCOMES],
         F.min("deployment_date").alias("deployment_date"),

@@ -49,15 +49,17 @@ def client_days(deployments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return tally(deployments, ["client_id", F.unix_date("deployment_date").alias("day"), *by])
 
 
-def contact_tallies(deployments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def contact_tallies(deployments: DataFrame, by: Sequence[str] = (), heavy: HeavyKeys | None = None) -> DataFrame:
     """Like ``client_days``, but an ordinary client keeps one tally per contact, which saves a shuffle."""
     day = F.unix_date("deployment_date").alias("day")
-    return combine_heavy(with_measures(deployments).select("client_id", day, *by, *MEASURES), ["client_id"], MEASURES)
+    tallies = with_measures(deployments).select("client_id", day, *by, *MEASURES)
+    return combine_heavy(tallies, ["client_id"], MEASURES, heavy)
 
 
 def timeline_tallies(deployments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``contact_tallies`` partitioned by client, into more tasks the larger the input is."""
-    return spread(contact_tallies(deployments, by), ["client_id"])
+    heavy = HeavyKeys.find(deployments, ["client_id"])
+    return spread(contact_tallies(deployments, by, heavy), ["client_id"], heavy.total_rows)
 
 
 def client_timeline() -> WindowSpec:
