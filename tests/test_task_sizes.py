@@ -86,6 +86,7 @@ def test_rows_alone_never_make_the_scans_buffer_their_shuffle(spark):
         ("contact_pattern_distribution", "client_id"),
         ("campaign_rollup", "client_id"),
         ("outcome_reconciliation", "tactic_id"),
+        ("frequency_effect_adjusted", "client_id"),
     ],
 )
 def test_the_tasks_of_a_shuffle_follow_the_rows_of_a_compact_input(spark, compact_dir, name, key):
@@ -93,3 +94,20 @@ def test_the_tasks_of_a_shuffle_follow_the_rows_of_a_compact_input(spark, compac
         named_queries()[name](spark, compact_dir).collect()
     tasks = re.findall(rf"hashpartitioning\({key}#[^)]*, (\d+)\)", "".join(plans))
     assert max(map(int, tasks)) == TASKS
+
+
+@pytest.mark.parametrize("name", ["frequency_effect_adjusted"])
+def test_contacts_meet_a_large_catalog_of_campaigns_in_small_tasks(spark, large_dir, as_if_large, monkeypatch, name):
+    writer = type(spark.range(1).write)
+    write, plans, before = writer.parquet, [], spark.conf.getAll
+
+    def noted_write(self, path):
+        plans.append(self._df._jdf.queryExecution().executedPlan().toString())
+        write(self, path)
+
+    monkeypatch.setattr(writer, "parquet", noted_write)
+    named_queries()[name](spark, large_dir)
+    joins = "".join(plan for plan in plans if "SortMergeJoin" in plan)
+    tasks = re.findall(r"hashpartitioning\(campaign_id#[^)]*, (\d+)\)", joins)
+    assert min(map(int, tasks), default=0) >= TASKS
+    assert spark.conf.getAll == before

@@ -7,6 +7,7 @@ from touchtally.functions.measures import retally
 from touchtally.models.matrices import solve_normal_equations
 from touchtally.operators.timeline import FREQUENCY, frequency_tallies, of_known_clients
 from touchtally.scale.bounded import local_frame
+from touchtally.scale.sizing import small_tasks
 from touchtally.scale.vocabulary import Vocabulary
 from touchtally.storage.workspace import materialize, temporary_copies
 
@@ -50,7 +51,8 @@ def frequency_effect_adjusted(deployments: DataFrame, top_level: int = 5) -> Dat
     """
     contacts = of_known_clients(deployments)
     campaigns = Vocabulary(contacts, "campaign_id", commonest_first=True)
-    clients = materialize(_client_cells(campaigns.encode(contacts), top_level))
+    with small_tasks(contacts):
+        clients = materialize(_client_cells(campaigns.encode(contacts), top_level))
     sums = [F.sum(name).alias(name) for name in ("contacts", "responses")]
     cells = materialize(clients.select(F.inline("cells")).groupBy("level", "campaign").agg(*sums))
     effects = solve_normal_equations(
