@@ -87,6 +87,7 @@ def test_rows_alone_never_make_the_scans_buffer_their_shuffle(spark):
         ("campaign_rollup", "client_id"),
         ("outcome_reconciliation", "tactic_id"),
         ("frequency_effect_adjusted", "client_id"),
+        ("campaign_audience_overlap", "client_id"),
     ],
 )
 def test_the_tasks_of_a_shuffle_follow_the_rows_of_a_compact_input(spark, compact_dir, name, key):
@@ -96,7 +97,7 @@ def test_the_tasks_of_a_shuffle_follow_the_rows_of_a_compact_input(spark, compac
     assert max(map(int, tasks)) == TASKS
 
 
-@pytest.mark.parametrize("name", ["frequency_effect_adjusted"])
+@pytest.mark.parametrize("name", ["frequency_effect_adjusted", "campaign_audience_overlap"])
 def test_contacts_meet_a_large_catalog_of_campaigns_in_small_tasks(spark, large_dir, as_if_large, monkeypatch, name):
     writer = type(spark.range(1).write)
     write, plans, before = writer.parquet, [], spark.conf.getAll

@@ -11,6 +11,7 @@ from touchtally.functions.measures import tally
 from touchtally.operators.timeline import FREQUENCY_DAYS, client_timeline, of_known_clients, timeline_tallies
 from touchtally.period import Period
 from touchtally.scale.ordering import with_global_position
+from touchtally.scale.sizing import small_tasks
 from touchtally.scale.skew import salted_join
 from touchtally.storage.workspace import materialize
 
@@ -153,7 +154,8 @@ def campaign_audience_overlap(deployments: DataFrame, collision_days: int = 7) -
         _campaign_sets(touches, words[first : first + WORDS_PER_PASS], collision_days)
         for first in words[::WORDS_PER_PASS]
     ]
-    counts = materialize(_count_bits(reduce(DataFrame.union, passes)))
+    with small_tasks(known):
+        counts = materialize(_count_bits(reduce(DataFrame.union, passes)))
     audiences = counts.filter(F.col("other") == F.col("number")).join(catalog, "number")
 
     def audience(key: str, side: str) -> DataFrame:
