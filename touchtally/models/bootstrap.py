@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from touchtally.functions.measures import retally
 from touchtally.operators.frequency import MIN_SAMPLE
 from touchtally.operators.timeline import FREQUENCY, frequency_tallies, of_known_clients
+from touchtally.scale.sizing import sized_to_input
 
 COLUMNS = (
     f"{FREQUENCY} bigint, deployments bigint, conversion_rate double, std_error double, ci_low double, ci_high double"
 )
 
 
+@sized_to_input
 def frequency_rate_bootstrap(
     deployments: DataFrame, resamples: int = 1000, min_sample: int = MIN_SAMPLE, seed: int = 0
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from touchtally.models.evaluation import probability_quality, report_quality
 from touchtally.models.features import LABELS, history_features, with_history
 from touchtally.models.scorecard import Scorecard
 from touchtally.operators.timeline import client_days, timeline_tallies
+from touchtally.scale.sizing import small_tasks_if_large
 from touchtally.scale.skew import salted_join
 from touchtally.storage.sinks import replace_folder
 
@@ -22,7 +23,8 @@ def train(deployments: DataFrame, learn_until: date) -> Scorecard:
     features = history_features()
     days = with_history(timeline_tallies(past, by=[*LABELS, "response_flag"]), learn_until).withColumns(features)
     labelled = days.filter(F.col("response_flag").isin(0, 1))
-    return Scorecard.fit(labelled, [*LABELS, *features], "responses", "contacts")
+    with small_tasks_if_large(deployments):
+        return Scorecard.fit(labelled, [*LABELS, *features], "responses", "contacts")
 
 
 def score(model: Scorecard, deployments: DataFrame, outcomes_until: date) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from touchtally.functions.exact import ratio
 from touchtally.operators.timeline import timeline_tallies
 from touchtally.scale.shipping import ship_package
+from touchtally.scale.sizing import sized_to_input
 from touchtally.storage.workspace import materialize, temporary_copies
 
 # A channel's state is its label after this mark, which sets it apart from the three other states.
@@ -83,6 +84,7 @@ def _removal_effects(steps: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"channel": states[own].str[1:], "removal_effect": [effect(state) for state in own]})
 
 
+@sized_to_input
 def channel_removal_attribution(deployments: DataFrame) -> DataFrame:
     """Each channel's removal effect, and its share of the won journeys in proportion to that effect.
 

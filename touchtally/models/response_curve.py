@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from touchtally.functions.measures import retally
 from touchtally.operators.frequency import MIN_CHANNEL_SAMPLE
 from touchtally.operators.timeline import FREQUENCY, frequency_tallies, of_known_clients
+from touchtally.scale.sizing import sized_to_input
 
 # The task code travels with the job, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -40,6 +41,7 @@ def fit_curve(contacts: np.ndarray, responses: np.ndarray) -> np.ndarray:
     return rates
 
 
+@sized_to_input
 def frequency_response_curve(
     deployments: DataFrame, top_frequency: int = 10, min_sample: int = MIN_CHANNEL_SAMPLE
 ) -> DataFrame:

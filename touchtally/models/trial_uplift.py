@@ -25,7 +25,7 @@ from touchtally.operators.timeline import (
 )
 from touchtally.operators.trials import ARMS, trial_tallies
 from touchtally.scale.sharing import run_together
-from touchtally.scale.sizing import spread
+from touchtally.scale.sizing import sized_to_input, spread
 from touchtally.scale.skew import HeavyKeys
 from touchtally.storage.workspace import materialize, temporary_copies
 
@@ -89,6 +89,7 @@ def _observed_lifts(judged: DataFrame) -> dict[str, dict]:
     return {name: found.asDict() for name, found in judged.groupBy(advice).agg(figures).collect()}
 
 
+@sized_to_input
 @temporary_copies()
 def trial_contact_uplift(
     assignments: DataFrame, deployments: DataFrame, as_of: date, model_dir: str, min_uplift: float = 0

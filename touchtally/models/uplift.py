@@ -22,6 +22,7 @@ from touchtally.models.features import (
 )
 from touchtally.models.scorecard import Scorecard
 from touchtally.operators.timeline import FREQUENCY_DAYS, of_known_clients, timeline_tallies
+from touchtally.scale.sizing import small_tasks_if_large
 from touchtally.storage.workspace import materialize, temporary_copies
 
 MODEL_FILE = "scorecard.json"
@@ -41,7 +42,8 @@ def settled_contacts(deployments: DataFrame, as_of: date) -> DataFrame:
 
 def fit_conversion_chance(contacts: DataFrame) -> Scorecard:
     """A logistic model of whether a contact converts, from rows of ``settled_contacts``."""
-    return Scorecard.fit(contacts, [*LABELS, *history_features()], "conversions", "contacts", shrinkage=30)
+    with small_tasks_if_large(contacts):
+        return Scorecard.fit(contacts, [*LABELS, *history_features()], "conversions", "contacts", shrinkage=30)
 
 
 def _with_chance_at(clients: DataFrame, model: Scorecard, contacts: Column, name: str) -> DataFrame:
@@ -81,11 +83,12 @@ def extra_contact_uplift(deployments: DataFrame, as_of: date, model_dir: str) ->
     """
     spark = deployments.sparkSession
     is_held_out = F.col("day") > F.unix_date(F.lit(as_of - timedelta(HELD_OUT_DAYS)))
-    contacts = materialize(
-        settled_contacts(deployments, as_of)
-        .groupBy(is_held_out.alias("is_held_out"), *LABELS, *history_features())
-        .agg(F.sum("contacts").alias("contacts"), F.sum("conversions").alias("conversions"))
-    )
+    with small_tasks_if_large(deployments):
+        contacts = materialize(
+            settled_contacts(deployments, as_of)
+            .groupBy(is_held_out.alias("is_held_out"), *LABELS, *history_features())
+            .agg(F.sum("contacts").alias("contacts"), F.sum("conversions").alias("conversions"))
+        )
     model = fit_conversion_chance(contacts.filter(~F.col("is_held_out")))
     model.save(spark, f"{model_dir}/{MODEL_FILE}")
     held_out = contacts.filter("is_held_out").withColumn("probability", model.predict())

@@ -11,7 +11,7 @@ from touchtally.functions.measures import tally
 from touchtally.operators.timeline import FREQUENCY_DAYS, client_timeline, of_known_clients, timeline_tallies
 from touchtally.period import Period
 from touchtally.scale.ordering import with_global_position
-from touchtally.scale.sizing import small_tasks
+from touchtally.scale.sizing import sized_to_input, small_tasks
 from touchtally.scale.skew import salted_join
 from touchtally.storage.workspace import materialize
 
@@ -22,6 +22,7 @@ WORD_BITS = 32
 WORDS_PER_PASS = 16
 
 
+@sized_to_input
 def rolling_reach(deployments: DataFrame, period: Period, window_days: int = FREQUENCY_DAYS) -> DataFrame:
     """For each channel and every day of the period, contacts and distinct clients in the trailing window.
 

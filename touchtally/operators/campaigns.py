@@ -26,7 +26,7 @@ from touchtally.functions.measures import (
 from touchtally.functions.scoring import confidence_level
 from touchtally.operators.timeline import FREQUENCY, frequency_tallies
 from touchtally.scale.percentiles import exact_percentiles
-from touchtally.scale.sizing import spread
+from touchtally.scale.sizing import sized_to_input, spread
 from touchtally.scale.skew import HeavyKeys, combine_heavy
 
 CAMPAIGN_GROUP = ["campaign_id", "campaign_name", "channel", "offer_type"]
@@ -120,6 +120,7 @@ def top_campaigns_raw(performance: DataFrame, count: int = 5) -> DataFrame:
     return _best_converting(performance, count)
 
 
+@sized_to_input
 def campaign_conversion_index(
     deployments: DataFrame, top_frequency: int = 5, prior_conversions: float = 10
 ) -> DataFrame:
@@ -147,6 +148,7 @@ def campaign_conversion_index(
     )
 
 
+@sized_to_input
 def campaign_rollup(
     deployments: DataFrame, dimensions: Sequence[str] = ("campaign_id", "channel", "offer_type")
 ) -> DataFrame:

@@ -15,10 +15,12 @@ from touchtally.operators.timeline import (
     other_contacts,
     timeline_tallies,
 )
+from touchtally.scale.sizing import sized_to_input
 from touchtally.scale.skew import salted_join
 from touchtally.storage.workspace import materialize
 
 
+@sized_to_input
 def contact_gap_response(deployments: DataFrame) -> DataFrame:
     """Rates per channel and whole weeks since the client's previous contact day; null on the first."""
     previous_day = F.max("day").over(client_timeline().rangeBetween(Window.unboundedPreceding, -1))
@@ -35,6 +37,7 @@ def contact_gap_response(deployments: DataFrame) -> DataFrame:
     )
 
 
+@sized_to_input
 def contact_sequence_fatigue(deployments: DataFrame) -> DataFrame:
     """Response on the first, second and each later day that a campaign contacts the same client."""
     in_order = Window.partitionBy("client_id", "campaign_id").orderBy("day")

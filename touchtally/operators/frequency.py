@@ -17,6 +17,7 @@ from touchtally.functions.exact import (
 from touchtally.functions.measures import mean_cents, retally, retally_with_reach, stddev_cents
 from touchtally.functions.scoring import confidence_level
 from touchtally.operators.timeline import FREQUENCY, WINDOW_DAYS, frequency_tallies, window_tallies
+from touchtally.scale.sizing import sized_to_input
 from touchtally.scale.skew import first_per_key
 from touchtally.storage.workspace import materialize
 
@@ -27,6 +28,7 @@ MIN_CHANNEL_SAMPLE = 100
 RECOMMENDATION_TITLE = "Optimal Contact Frequency by Channel"
 
 
+@sized_to_input
 def frequency_impact(deployments: DataFrame, min_sample: int = MIN_SAMPLE) -> DataFrame:
     """Reach, rates in percent and revenue at each 30-day frequency, with a confidence label."""
     groups = retally_with_reach(frequency_tallies(deployments), [FREQUENCY])
@@ -42,6 +44,7 @@ def frequency_impact(deployments: DataFrame, min_sample: int = MIN_SAMPLE) -> Da
     )
 
 
+@sized_to_input
 def frequency_impact_by_segment(
     deployments: DataFrame, window_days: Sequence[int] = WINDOW_DAYS, min_sample: int = MIN_SAMPLE
 ) -> DataFrame:
@@ -60,6 +63,7 @@ def frequency_impact_by_segment(
     )
 
 
+@sized_to_input
 def channel_frequencies(deployments: DataFrame) -> DataFrame:
     """Tallies per channel and 30-day frequency. Contacts on all channels count toward the frequency."""
     return retally(frequency_tallies(deployments, by=["channel"]), ["channel", FREQUENCY])
@@ -101,6 +105,7 @@ def _at_baseline(column: str) -> Column:
     return F.first(column).over(Window.partitionBy("channel").orderBy(FREQUENCY))
 
 
+@sized_to_input
 def optimal_frequency(deployments: DataFrame, min_sample: int = MIN_CHANNEL_SAMPLE) -> DataFrame:
     """Per channel and 30-day frequency: rates, conversion lift over the baseline and rank by revenue."""
     groups = channel_frequencies(deployments).filter(F.col("contacts") >= min_sample)
@@ -142,6 +147,7 @@ def _best_per_channel(channel_tallies: DataFrame) -> DataFrame:
     return first_per_key(channel_tallies, ["channel"], [mean_cents().desc_nulls_last(), F.asc(FREQUENCY)])
 
 
+@sized_to_input
 def frequency_backtest(deployments: DataFrame, test_start: date, min_sample: int = MIN_CHANNEL_SAMPLE) -> DataFrame:
     """Recommend each channel's frequency from the contacts before ``test_start``, and see how it did later.
 
@@ -177,6 +183,7 @@ def frequency_backtest(deployments: DataFrame, test_start: date, min_sample: int
     )
 
 
+@sized_to_input
 def frequency_lift_significance(
     deployments: DataFrame, min_sample: int = MIN_CHANNEL_SAMPLE, critical_z: float = 1.96
 ) -> DataFrame:
@@ -210,6 +217,7 @@ def frequency_lift_significance(
     )
 
 
+@sized_to_input
 def contacts_above_recommendation(deployments: DataFrame, min_sample: int = MIN_CHANNEL_SAMPLE) -> DataFrame:
     """Per campaign and channel, the contacts sent above the channel's best frequency and what they earned.
 

@@ -18,11 +18,13 @@ from touchtally.operators.timeline import (
     timeline_tallies,
     window_tallies,
 )
+from touchtally.scale.sizing import sized_to_input
 
 # The contact policy: at most this many contacts per client in a trailing window of FREQUENCY_DAYS.
 CONTACT_CAP = 3
 
 
+@sized_to_input
 def contact_pattern_distribution(
     deployments: DataFrame, window_days: Sequence[int] = WINDOW_DAYS
 ) -> DataFrame:
@@ -35,6 +37,7 @@ def contact_pattern_distribution(
     )
 
 
+@sized_to_input
 def over_contact_episodes(
     deployments: DataFrame, as_of: date, min_contacts: int = 10, window_days: int = 90
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from touchtally.functions.exact import to_cents, to_money_or_zero
 from touchtally.functions.keys import fingerprint
 from touchtally.functions.measures import OUTCOMES
 from touchtally.operators.outcomes import latest_outcomes, reported_outcomes
-from touchtally.scale.sizing import spread
+from touchtally.scale.sizing import sized_to_input, spread
 from touchtally.scale.skew import HeavyKeys, combine_heavy, salted_join
 from touchtally.schema import DEPLOYMENTS
 from touchtally.storage.workspace import materialize
@@ -67,6 +67,7 @@ def _comparison(outcome: str) -> Column:
     )
 
 
+@sized_to_input
 def outcome_reconciliation(deployments: DataFrame, outcome_events: DataFrame) -> DataFrame:
     """Per month of contact and outcome, the tactic ids on which table and feed agree or differ, and how."""
     reported = reported_outcomes(latest_outcomes(outcome_events))
